@@ -34,6 +34,19 @@ def add_vectors(left: Column, right: Column) -> Column:
     return F.zip_with(left, right, lambda a, b: a + b)
 
 
+def sum_vectors(column: str, width: int) -> Column:
+    """The aggregate sum of a column of vectors, counting null as zero.
+
+    With a plain sum per element, Spark adds up the rows of a hot key before the shuffle.
+    """
+    sums = ", ".join(f"sum(coalesce(`{column}`[{place}], 0F))" for place in range(width))
+    return F.expr(f"array({sums})")
+
+
+def scale_vector(values: Column, factor: Column) -> Column:
+    return let(factor, lambda bound: F.transform(values, lambda value: value * bound))
+
+
 def divide_vector(values: Column, count: Column) -> Column:
     """Turn a sum of ``count`` vectors into their mean. The empty sum stays zero."""
     return F.transform(values, lambda value: value / F.greatest(count, F.lit(1)))

@@ -6,6 +6,8 @@ are hashes of a row's own values and come out the same in every run and for ever
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,10 +22,15 @@ def ticket(purpose: str, seed: int, *identity: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}/{seed}"), *columns, *[column.isNull() for column in columns])
 
 
-def uniform(drawn: Column, low: float, high: float) -> Column:
-    """Map a ticket to a number between ``low`` and ``high``, far enough inside to stay so as a float."""
+def random_vector(purpose: str, seed: int, identity: Sequence[str], width: int, bound: float) -> Column:
+    """``width`` floats, uniform between ``-bound`` and ``bound`` and never equal to either."""
     steps = 2**22
-    return low + (F.pmod(drawn, F.lit(steps)) + 0.5) * ((high - low) / steps)
+
+    def entry(place: Column) -> Column:
+        step = F.pmod(ticket(purpose, seed, *identity, place), F.lit(steps))
+        return ((step + 0.5) * (2 * bound / steps) - bound).cast("float")
+
+    return F.transform(F.sequence(F.lit(1), F.lit(width)), entry)
 
 
 def distinct_ranks(drawn: Column, count: int, total: Column) -> Column:

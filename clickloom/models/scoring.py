@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from clickloom.functions.arrays import first_largest
 from clickloom.models.layers import Chain, Weights, log_softmax
-from clickloom.models.networks import DENSE, LSTM, Network, ragged, to_arrays
-
-# Few enough that a layer's activations stay in the processor's cache.
-USERS_PER_STEP = 256
+from clickloom.models.networks import DENSE, LSTM, Network, ragged
+from clickloom.models.tasks import map_users
 
 
 def _outputs_of(weights: Weights, layer: str) -> int:
@@ -43,28 +40,6 @@ def supplied_network(weights: Weights, n_inputs: int, n_classes: int, n_hidden:
     return network
 
 
-def _map_users(
-    users: DataFrame,
-    weights: Weights,
-    inputs: Sequence[str],
-    outputs: Sequence[str],
-    compute: Callable[[Chain, pa.RecordBatch], Sequence[np.ndarray]],
-) -> DataFrame:
-    """Replace the ``inputs`` columns by the arrays that ``compute`` gives, one matrix per output."""
-    kept = users.drop(*inputs).schema
-    kept_names = kept.names
-    shared = users.sparkSession.sparkContext.broadcast(weights)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), USERS_PER_STEP):
-                part = batch.slice(start, USERS_PER_STEP)
-                results = [to_arrays(matrix.astype(np.float64)) for matrix in compute(Chain(shared.value), part)]
-                yield pa.record_batch([*part.select(kept_names).columns, *results], names=[*kept_names, *outputs])
-
-    return users.mapInArrow(score, StructType([*kept, *[StructField(name, ArrayType(DoubleType())) for name in outputs]]))
-
-
 def score_users(users: DataFrame, network: Network, weights: Weights) -> DataFrame:
     """Replace the network's inputs by ``prob`` and the 1-based ``predicted``, plus any 0-based ``predicted_group``."""
     outputs = ["prob", "group_prob"] if network.n_groups else ["prob"]
@@ -73,7 +48,7 @@ def score_users(users: DataFrame, network: Network, weights: Weights) -> DataFra
         heads = np.hsplit(network.logits(chain, part).astype(np.float64), [network.n_classes])
         return [np.exp(log_softmax(head)) for head in heads[: len(outputs)]]
 
-    scored = _map_users(users, weights, network.columns, outputs, probabilities)
+    scored = map_users(users, weights, network.columns, outputs, probabilities)
     if network.n_groups:
         scored = scored.withColumn("predicted_group", first_largest(F.col("group_prob")) - 1).drop("group_prob")
     return scored.withColumn("predicted", first_largest(F.col("prob")))
@@ -81,7 +56,7 @@ def score_users(users: DataFrame, network: Network, weights: Weights) -> DataFra
 
 def encoder_states(users: DataFrame, network: Network, weights: Weights) -> DataFrame:
     """Replace ``inputs`` by ``state``, the output of the network's sequence encoder."""
-    return _map_users(users, weights, ["inputs"], ["state"], lambda chain, part: [network.encode(chain, part)])
+    return map_users(users, weights, ["inputs"], ["state"], lambda chain, part: [network.encode(chain, part)])
 
 
 def bidirectional_states(users: DataFrame, weights: Weights, n_inputs: int, depth: int) -> DataFrame:
@@ -104,4 +79,4 @@ def bidirectional_states(users: DataFrame, weights: Weights, n_inputs: int, dept
         ends = np.cumsum(lengths)
         return [np.hstack([forward[ends - 1], backward[ends - lengths]])]
 
-    return _map_users(users, weights, ["inputs"], ["state"], summarise)
+    return map_users(users, weights, ["inputs"], ["state"], summarise)

@@ -9,8 +9,7 @@ the epoch alone, so a retried task repeats its work exactly.
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +23,7 @@ from clickloom.defaults import AGE_GROUPS, SEED
 from clickloom.functions.draws import ticket
 from clickloom.models.layers import Chain, log_softmax
 from clickloom.models.networks import Network
-from clickloom.models.scoring import USERS_PER_STEP
+from clickloom.models.tasks import USERS_PER_STEP, Sums, add_sums, sum_over_tasks
 from clickloom.session import cached, task_count
 from clickloom.sources.weights import MAX_PARAMETERS
 
@@ -32,17 +31,13 @@ TRAINING_SPLIT = "tr"
 CROSS_ENTROPY, FOCAL = "cross_entropy", "focal"
 
 # Every core gets a shard unless that leaves it too few users to learn from, or too many to retry cheaply.
-FEWEST_USERS_PER_SHARD = 500
+FEWEST_USERS_PER_SHARD = 250
 MOST_USERS_PER_SHARD = 200_000
 # Small shards use smaller batches, down to the least size, so that an epoch still makes this many steps.
 FEWEST_STEPS_PER_EPOCH = 8
 LEAST_BATCH_SIZE = 16
-# How many task results one task, or at the top the application, adds up.
-FAN_IN = 16
 ADAM_DECAYS = (0.9, 0.999)
 
-Sums = dict[str, np.ndarray]
-
 
 @dataclass(frozen=True)
 class Training:
@@ -140,33 +135,6 @@ def _run_pass(shards: DataFrame, n_shards: int, task: _EpochTask, progress: Prog
         shared.destroy()
 
 
-def sum_over_tasks(df: DataFrame, n_partitions: int, work: Callable[[Iterator[pa.RecordBatch]], Sums]) -> Sums:
-    """Run ``work`` on every partition and add up its named arrays, at most ``FAN_IN`` results at a time."""
-
-    def packed(sums: Sums) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"task": pa.array([TaskContext.get().partitionId()], pa.int32()), "sums": [pickle.dumps(sums)]})
-
-    def combined(batches: Iterable[pa.RecordBatch]) -> Sums:
-        total: Sums = {}
-        for batch in batches:
-            for result in batch["sums"]:
-                _add(total, pickle.loads(result.as_buffer()))
-        return total
-
-    schema = "task int, sums binary"
-    results = df.mapInArrow(lambda batches: packed(work(batches)), schema)
-    while n_partitions > FAN_IN:
-        n_partitions = math.ceil(n_partitions / FAN_IN)
-        gathered = results.repartitionById(n_partitions, F.col("task")).sortWithinPartitions("task")
-        results = gathered.mapInArrow(lambda batches: packed(combined(batches)), schema)
-    return combined(results.toArrow().to_batches())
-
-
-def _add(total: Sums, more: Sums) -> None:
-    for name, values in more.items():
-        total[name] = total[name] + values if name in total else values
-
-
 def loss_and_slope(logits: np.ndarray, truth: np.ndarray, gamma: float | None) -> tuple[np.ndarray, np.ndarray]:
     """Each row's cross-entropy, or with ``gamma`` its focal loss over the number of classes, and its slope."""
     log_prob = log_softmax(logits.astype(np.float64))
@@ -202,10 +170,10 @@ class _EpochTask:
                 rows = np.flatnonzero(pc.equal(batch["split"], split))
                 if split != TRAINING_SPLIT:
                     for part in np.array_split(rows, math.ceil(len(rows) / USERS_PER_STEP)):
-                        _add(sums, {split: self._tally(examiner, batch.take(part))})
+                        add_sums(sums, {split: self._tally(examiner, batch.take(part))})
                 elif progress.epoch < self.training.epochs:
                     for part in np.array_split(rng.permutation(rows), max(1, round(len(rows) / self.batch_size))):
-                        _add(sums, {split: self._tally(learner, batch.take(part))})
+                        add_sums(sums, {split: self._tally(learner, batch.take(part))})
                         step, n_trained = step + 1, n_trained + len(part)
                         self._adam_step(state, gradient, step)
         return sums | {"state": state * np.float32(n_trained)} if n_trained else sums

@@ -44,10 +44,7 @@ def enrich_clicks(clicks: DataFrame, ads: DataFrame, click_cap: int = CLICK_CAP)
 
 
 def clean_clicks(clicks: DataFrame, ads: DataFrame, caps: Caps = Caps(), seed: int = SEED) -> DataFrame:
-    """Enrich the clicks, then thin every heavy user to a random ``user_cap`` of them.
-
-    ``draw_no`` numbers each user's kept rows from 1.
-    """
+    """Enrich the clicks, then thin every heavy user to a random ``user_cap`` of them."""
     return cap_per_key(enrich_clicks(clicks, ads, caps.click_cap), USER_KEY, caps.user_cap, seed)
 
 
@@ -58,13 +55,27 @@ def derive_caps(clicks: DataFrame, cohort: str, permille: int = 990) -> Caps:
     return Caps(**{measures[row.measure]: math.floor(row.value) for row in found.collect()})
 
 
-def account_for_users(clicks: DataFrame, ads: DataFrame, clean: DataFrame, click_cap: int) -> DataFrame:
-    """Per user: how many rows came in, matched an ad, were clipped and are in the clean log."""
+def _incoming_per_user(clicks: DataFrame, ads: DataFrame, click_cap: int) -> DataFrame:
     flagged = lookup(clicks, ads.select(*AD_KEY, F.lit(True).alias("matched")), AD_KEY, "left")
-    incoming = flagged.groupBy(*USER_KEY).agg(
+    return flagged.groupBy(*USER_KEY).agg(
         F.count("*").alias("n_raw"),
         F.count("matched").alias("n_matched"),
         F.count_if(F.col("matched") & (F.col("click_times") > click_cap)).alias("n_clipped"),
     )
+
+
+def cleaning_totals(clicks: DataFrame, ads: DataFrame, caps: Caps = Caps()) -> DataFrame:
+    """One row: how many rows cleaning reads, matches and keeps, and how many users remain."""
+    totals = _incoming_per_user(clicks, ads, caps.click_cap).agg(
+        F.sum("n_raw").alias("rows_read"),
+        F.sum("n_matched").alias("rows_matched"),
+        F.sum(clip_upper(F.col("n_matched"), caps.user_cap)).alias("rows_kept"),
+        F.count_if(F.col("n_matched") > 0).alias("users"),
+    )
+    return totals.fillna(0)
+
+
+def account_for_users(clicks: DataFrame, ads: DataFrame, clean: DataFrame, click_cap: int) -> DataFrame:
+    """Per user: how many rows came in, matched an ad, were clipped and are in the clean log."""
     kept = clean.groupBy(*USER_KEY).agg(F.count("*").alias("n_kept"))
-    return incoming.join(kept, list(USER_KEY), "left").fillna(0, ["n_kept"])
+    return _incoming_per_user(clicks, ads, click_cap).join(kept, list(USER_KEY), "left").fillna(0, ["n_kept"])

@@ -26,7 +26,8 @@ SELECTION_SCHEMA = pa.schema(
 
 def _opinions(scored: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per target and user, every model's prediction and probabilities, sorted so that sums repeat exactly."""
-    opinion = F.struct(*order, "predicted", softmax(F.col("logits")).alias("prob"))
+    logits = F.col("logits")
+    opinion = F.struct(*order, first_largest(logits).alias("predicted"), softmax(logits).alias("prob"))
     return scored.groupBy("target", "user_id", *by).agg(F.sort_array(F.collect_list(opinion)).alias("opinions"))
 
 

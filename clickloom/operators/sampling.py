@@ -20,10 +20,10 @@ THREE_WAY = {"tr": 0.9, "va_1": 0.5, "va_2": 1.0}
 def cap_per_key(df: DataFrame, by: Sequence[str], limit: int, seed: int = SEED) -> DataFrame:
     """Keep groups of up to ``limit`` rows whole and draw exactly ``limit`` rows of each larger one.
 
-    Identical rows are separate candidates. ``draw_no`` numbers a group's rows from 1.
+    Identical rows are separate candidates.
     """
     tickets = number_copies(df, "_copy").select(*df.columns, ticket("cap", seed, *df.columns, "_copy").alias("_ticket"))
-    return first_rows(tickets, by, ["_ticket"], limit, "draw_no").drop("_ticket")
+    return first_rows(tickets, by, ["_ticket"], limit, "_place").drop("_ticket", "_place")
 
 
 def sample_rows(df: DataFrame, by: Sequence[str], count: int, seed: int = SEED) -> DataFrame:

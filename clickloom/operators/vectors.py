@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.defaults import RESERVED_TOKENS, SEED, SEQUENCE_LENGTH, UNKNOWN_INDEX, USER_KEY, VECTOR_WIDTH
-from clickloom.functions.arrays import add_vectors, divide_vector, is_finite_vector, zeros
-from clickloom.functions.draws import ticket, uniform
+from clickloom.functions.arrays import add_vectors, divide_vector, is_finite_vector, sum_vectors, zeros
+from clickloom.functions.draws import random_vector
 from clickloom.functions.text import token_value
 from clickloom.operators.cleaning import match_clicks
 from clickloom.operators.joins import lookup
@@ -45,10 +45,7 @@ def embedding_table(
     Reserved entries are always drawn, so the padding row is not zero.
     """
     supplied = usable_vectors(token_vectors.where(~F.col("token").isin(*RESERVED_TOKENS)), width)
-    drawn = F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda place: uniform(ticket("embedding", seed, "domain", "token", place), -0.1, 0.1).cast("float"),
-    )
+    drawn = random_vector("embedding", seed, ["domain", "token"], width, 0.1)
     return vocabulary.join(supplied, ["domain", "token"], "left").select(
         "domain", "idx", "token", F.col("vector").alias("pretrained"), F.when(F.isnull("vector"), drawn).alias("drawn")
     )
@@ -88,16 +85,12 @@ def sequence_inputs(embedded_steps: DataFrame) -> DataFrame:
 def sum_click_vectors(
     clicks: DataFrame, token_vectors: DataFrame, domain: str = "creative_id", width: int = VECTOR_WIDTH
 ) -> DataFrame:
-    """Per user: ``n_clicks``, the ``n_known`` of them with a usable vector, and those vectors' ``total``.
-
-    A plain sum per element lets Spark add up a hot user's clicks before the shuffle.
-    """
+    """Per user: ``n_clicks``, the ``n_known`` of them with a usable vector, and those vectors' ``total``."""
     vector = f"{domain}_vector"
-    sums = ", ".join(f"sum(coalesce({vector}[{place}], 0F))" for place in range(width))
     return (
         lookup(clicks, _vectors_by_value(token_vectors, domain, width), [domain], "left")
         .groupBy(*USER_KEY)
-        .agg(F.count("*").alias("n_clicks"), F.count(vector).alias("n_known"), F.expr(f"array({sums})").alias("total"))
+        .agg(F.count("*").alias("n_clicks"), F.count(vector).alias("n_known"), sum_vectors(vector, width).alias("total"))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.defaults import VECTOR_WIDTH
-from clickloom.models.skipgram import SkipGram
+from clickloom.models.skipgram import SkipGram, learn_vectors
 from clickloom.operators.cleaning import match_clicks
 from clickloom.operators.joins import lookup
 from clickloom.operators.vectors import pool_user_vectors
@@ -35,7 +35,8 @@ def train_item_vectors(
     Returns the saved model: domain, token, idx, n, vector and context_vector.
     """
     folder = embedding_folder(output_dir, domain, model.width)
-    learned = model.fit(read_corpus(spark, corpus_folder(corpus_dir, domain))).withColumn("domain", F.lit(domain))
+    corpus = read_corpus(spark, corpus_folder(corpus_dir, domain))
+    learned = learn_vectors(corpus, model).withColumn("domain", F.lit(domain))
     saved = store(index_tokens(learned, model.min_count), f"{folder}/model")
     run_together(
         spark,

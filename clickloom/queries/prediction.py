@@ -52,7 +52,7 @@ def softmax_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a gender model, then score all users in a separate job that knows only its folder."""
     model_dir = f"{new_folder(spark, 'models')}/{ModelId('linear', GENDER, VERSION).name}"
-    learner = LinearSoftmax(l2=1e-2, standardise=True)
+    learner = LinearSoftmax(l2=1e-2, standardise=True, tolerance=1e-4)
     classic.fit_on_all_labelled(_labelled_features(spark, data_dir, GENDER), model_dir, GENDER, learner)
     return classic.score_with_saved_model(spark, data_dir, model_dir, labels_dir=data_dir).select(
         "user_id",

@@ -39,14 +39,16 @@ SPECIAL_LAYOUTS = {
 }
 
 
-def shuffle_samples(samples: DataFrame, partition_by: Sequence[str], seed: int = SEED) -> DataFrame:
-    """Put the users of each output in random order. Rows that are already grouped by user do not move."""
-    return samples.repartition(*USER_KEY).sortWithinPartitions(*partition_by, ticket("sample files", seed, "user_id"))
+def write_samples(
+    samples: DataFrame, fields: Sequence[Column], path: str, partition_by: Sequence[str], seed: int = SEED
+) -> None:
+    """Write each user's id and the arrays in ``fields`` as one line, with the users in random order.
 
-
-def write_samples(samples: DataFrame, fields: Sequence[Column], path: str, partition_by: Sequence[str]) -> None:
-    """Write each user's id and the arrays in ``fields`` as one line."""
-    write_lines(samples, join_fields(F.array("user_id"), *fields), path, partition_by)
+    Rows that are already partitioned by user are only sorted, not shuffled again.
+    """
+    order = ticket("sample files", seed, "user_id")
+    shuffled = samples.repartition(*USER_KEY).sortWithinPartitions(*partition_by, order)
+    write_lines(shuffled, join_fields(F.array("user_id"), *fields), path, partition_by)
 
 
 def _parse(lines: DataFrame, n_integers: int, n_decimals: int, first_flag: int, n_classes: int) -> DataFrame:

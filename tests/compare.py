@@ -1,9 +1,11 @@
 """Comparing Spark results with DuckDB's, whatever the row order."""
 
+import json
 import math
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
 
 from clickloom.sources.tables import SCHEMAS
 
@@ -52,3 +54,32 @@ def assert_matches_sql(df, sql, folder):
         expected = connection.sql(sql)
         assert df.columns == expected.columns
         assert_same_rows(rows_of(df), expected.fetchall())
+
+
+def sql_rows(sql, folder):
+    with database(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def largest_partition_share(df):
+    sizes = [count for _, count in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def lines_in(folder):
+    """The lines of all part files below a folder, in name order."""
+    return [line for part in sorted(Path(folder).rglob("part-*")) for line in part.read_text().splitlines()]
+
+
+def csv_in(folder):
+    """The header and the sorted data lines of a CSV output."""
+    header, *lines = lines_in(folder)
+    return header, sorted(line for line in lines if line != header)
+
+
+def json_in(path):
+    return json.loads(Path(path).read_text())
