@@ -16,6 +16,8 @@ from clickloom.models.classifiers import BoostedTrees
 from clickloom.models.skipgram import SkipGram
 from clickloom.models.training import Training
 from clickloom.operators.cleaning import Caps
+from clickloom.operators.vectors import embedding_table
+from clickloom.operators.vocabulary import with_reserved
 from clickloom.plans import classic, cleaning, datasets, embeddings, neural, sequences, submission
 from clickloom.plans.deliveries import ClickIntake, UserSequenceTable
 from clickloom.plans.end_to_end import EndToEnd
@@ -33,9 +35,12 @@ from clickloom.session import build_session
 from clickloom.sources.click_files import read_click_lines
 from clickloom.sources.feature_files import FIRST_VERSION
 from clickloom.sources.tables import read_clicks
+from clickloom.sources.workspace import tidy_workspace
+from clickloom.streaming.catalogue import STREAMED_TABLES, open_job
 
 Settings = TypeVar("Settings")
 Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], None]
 
 QUERY_MODULES = (exploration, preparation, exchange, representations, prediction, evaluation, ensembles, streams)
 
@@ -47,23 +52,40 @@ OPTIONS = {
     "domain": {"default": DOMAINS[0], "choices": DOMAINS},
     "domains": {"nargs": "+", "choices": DOMAINS},
     "length": {"type": int, "default": SEQUENCE_LENGTH},
-    "model-type": {"required": True, "choices": MODEL_TYPES},
+    "model-type": {"required": True, "choices": [datasets.DENSE_MODEL_TYPE, *MODEL_TYPES]},
     "model-version": {"required": True},
     "data-version": {"default": FIRST_VERSION},
     "model": {"required": True, "help": "folder of a saved model"},
     "labels": {"help": "folder with the user labels, if not the input folder"},
     "vectors": {"help": "folder with the item vectors, if not the input folder"},
-    "gender-export": {"help": "name of the model whose export gives the test users' gender flag"},
+    "gender-export": {"help": "model, relative to the input folder, whose export gives the test users' gender"},
+    "from-samples": {"action": "store_true", "help": "the input folder holds written sample files"},
     "hidden": {"type": int, "nargs": "+", "help": "widths of the hidden layers"},
+    "class-factors": {"type": float, "nargs": "+", "help": "how often each class is drawn, from class 1"},
     "members": {"required": True, "nargs": "+", "help": "model names, in the order that breaks ties"},
     "age-model": {"required": True},
     "gender-model": {"required": True},
     "tag": {"required": True, "help": "name of the submission"},
     "history": {"help": "folder with the click log that a new table starts from"},
+    "job": {"required": True, "choices": STREAMED_TABLES},
+    "inbox": {"required": True, "help": "folder in which Parquet files arrive"},
+    "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "name": {"required": True, "help": "a function of clickloom.queries"},
     "save": {"help": "folder to write the result to as Parquet, instead of showing its first rows"},
 }
 
+_commands: list[tuple[Command, list[str], tuple[type, ...]]] = []
+
+
+def command(options: str, *settings: type) -> Callable[[Command], Command]:
+    """Make a function a subcommand with the named ``OPTIONS``, plus one for each field of the settings classes."""
+
+    def register(function: Command) -> Command:
+        _commands.append((function, options.split(), settings))
+        return function
+
+    return register
+
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of ``clickloom.queries`` that take just a session and a data folder."""
@@ -80,88 +102,110 @@ def _overridden(defaults: Settings, args: Arguments) -> Settings:
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
-def _model_id(kind: str, args: Arguments) -> ModelId:
-    return ModelId(kind, TARGETS[args.target], args.model_version)
-
-
+@command("input output cohort", Caps)
 def clean(spark: SparkSession, args: Arguments) -> None:
     """Turn a cohort's raw clicks and ads into the clean log."""
     cleaning.clean_cohort(spark, args.input, args.output, args.cohort, _overridden(Caps(), args))
 
 
+@command("input cohort domains")
 def build_sequences(spark: SparkSession, args: Arguments) -> None:
     """Write sequence and corpus files beside a cohort's clean log."""
     sequences.write_sequence_files(spark, args.input, args.cohort, args.domains or DOMAINS)
 
 
+@command("input output domain", SkipGram)
 def learn_vectors(spark: SparkSession, args: Arguments) -> None:
     """Learn a domain's item vectors from a corpus folder."""
     embeddings.train_item_vectors(spark, args.input, args.output, args.domain, _overridden(SkipGram(), args))
 
 
+@command("input output")
 def import_vectors(spark: SparkSession, args: Arguments) -> None:
     """Check a folder of vector text files and store the faultless ones."""
-    embeddings.import_vector_files(spark, args.input, args.output).groupBy("file_name", "accepted").count().show()
+    entries = embeddings.import_vector_files(spark, args.input, args.output)
+    entries.groupBy("accepted", "file_name").count().orderBy("accepted", "file_name").show(truncate=False)
 
 
+@command("input output domain data-version vectors")
 def pool_users(spark: SparkSession, args: Arguments) -> None:
     """Write each user's mean item vector as the dense feature data set."""
     embeddings.write_user_vectors(spark, args.input, args.output, args.domain, args.data_version, args.vectors)
 
 
+@command("input output target model-type data-version domains length labels vectors gender-export")
 def sequence_dataset(spark: SparkSession, args: Arguments) -> None:
     """Write encoded, padded and labelled sequence samples."""
-    layout = {"domains": args.domains, "length": args.length, "gender_model": args.gender_export}
-    target = TARGETS[args.target]
-    datasets.write_sequence_dataset(spark, args.input, args.output, target, args.model_type, args.data_version, **layout)
+    if args.model_type not in MODEL_TYPES:
+        raise SystemExit(f"{args.model_type} takes dense samples; use dense-dataset")
+    datasets.write_sequence_dataset(
+        spark,
+        args.input,
+        args.output,
+        TARGETS[args.target],
+        args.model_type,
+        args.data_version,
+        domains=args.domains,
+        length=args.length,
+        gender_model=args.gender_export,
+        labels_dir=args.labels,
+        vectors_dir=args.vectors,
+    )
 
 
+@command("input output target cohort data-version labels")
 def dense_dataset(spark: SparkSession, args: Arguments) -> None:
     """Write a cohort's dense features as labelled samples."""
-    datasets.write_dense_dataset(spark, args.input, args.output, TARGETS[args.target], args.cohort, args.data_version)
+    datasets.write_dense_dataset(
+        spark, args.input, args.output, TARGETS[args.target], args.cohort, args.data_version, labels_dir=args.labels
+    )
 
 
+@command("input output target model-version data-version labels class-factors", BoostedTrees)
 def train_trees(spark: SparkSession, args: Arguments) -> None:
     """Train, evaluate and export boosted trees on dense features."""
-    model, learner = _model_id("trees", args), _overridden(BoostedTrees(), args)
-    data = {"data_version": args.data_version, "labels_dir": args.labels}
-    classic.train_classifier(spark, args.input, args.output, model, learner, **data)
-
+    model, learner = ModelId("trees", TARGETS[args.target], args.model_version), _overridden(BoostedTrees(), args)
+    factors = dict(enumerate(args.class_factors or [], 1))
+    classic.train_classifier(spark, args.input, args.output, model, learner, factors, args.data_version, args.labels)
 
-def train_dense(spark: SparkSession, args: Arguments) -> None:
-    """Train or resume a fully connected network on dense features."""
-    model, training = _model_id("mlp", args), _overridden(neural.DENSE_TRAINING, args)
-    options = {"hidden": args.hidden or neural.DENSE_HIDDEN, "data_version": args.data_version}
-    neural.train_dense_network(spark, args.input, args.output, model, training, labels_dir=args.labels, **options)
 
-
-def train_sequence(spark: SparkSession, args: Arguments) -> None:
-    """Train or resume a recurrent or attention network on click sequences."""
-    usual = neural.ATTENTION_TRAINING if MODEL_TYPES[args.model_type].with_cls else neural.RECURRENT_TRAINING
-    neural.train_sequence_network(
-        spark,
-        args.input,
-        args.output,
-        _model_id(args.model_type, args),
-        _overridden(usual, args),
-        hidden=args.hidden or neural.SEQUENCE_HIDDEN,
-        domains=args.domains,
-        length=args.length,
-        vectors_dir=args.vectors,
-        gender_model=args.gender_export,
-    )
+@command(
+    "input output target model-type model-version data-version from-samples domains labels vectors gender-export",
+    Training,
+    neural.Shape,
+)
+def train_network(spark: SparkSession, args: Arguments) -> None:
+    """Train or resume a dense, recurrent or attention network."""
+    model = ModelId(args.model_type, TARGETS[args.target], args.model_version)
+    training, shape = _overridden(neural.usual_training(model.kind), args), _overridden(neural.Shape(), args)
+    job = (spark, args.input, args.output, model, training, shape)
+    if args.from_samples:
+        table = None
+        if model.kind in MODEL_TYPES:
+            domains = MODEL_TYPES[model.kind].domains
+            saved = embeddings.read_saved_models(spark, args.vectors or args.input, domains)
+            table = embedding_table(with_reserved(saved.select("domain", "token", "idx"), domains), saved)
+        neural.train_on_dataset(*job, data_version=args.data_version, embeddings=table)
+    elif model.kind in MODEL_TYPES:
+        folders = {"labels_dir": args.labels, "vectors_dir": args.vectors}
+        neural.train_sequence_network(*job, domains=args.domains, gender_model=args.gender_export, **folders)
+    else:
+        neural.train_dense_network(*job, data_version=args.data_version, labels_dir=args.labels)
 
 
+@command("input model data-version labels")
 def score(spark: SparkSession, args: Arguments) -> None:
     """Score dense features with a saved tree or linear model."""
     classic.score_with_saved_model(spark, args.input, args.model, args.data_version, args.labels)
 
 
+@command("input output target model-version members")
 def fuse(spark: SparkSession, args: Arguments) -> None:
     """Combine model exports by majority vote."""
     submission.fuse_exports(spark, [args.input], args.output, TARGETS[args.target], args.model_version, args.members)
 
 
+@command("input output age-model gender-model tag")
 def submit(spark: SparkSession, args: Arguments) -> None:
     """Check an age and a gender export and write the submission."""
     outcome = submission.submit(spark, [args.input], args.output, args.age_model, args.gender_model, args.tag)
@@ -169,16 +213,19 @@ def submit(spark: SparkSession, args: Arguments) -> None:
         raise SystemExit("not published: an export has labels outside its classes")
 
 
+@command("input output tag")
 def end_to_end(spark: SparkSession, args: Arguments) -> None:
     """Run, or continue, all stages from raw logs to the submission."""
     EndToEnd(spark, args.input, args.output, args.tag).run()
 
 
+@command("input output")
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Load newly delivered click files, setting bad lines aside."""
     print(ClickIntake(spark, args.output).load(read_click_lines(spark, args.input)), "new files loaded")
 
 
+@command("input output history")
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Upsert newly delivered click files into the per-user table."""
     table = UserSequenceTable(spark, args.output)
@@ -187,6 +234,17 @@ def merge(spark: SparkSession, args: Arguments) -> None:
     print(table.merge(read_click_lines(spark, args.input)), "new files merged")
 
 
+@command("job inbox input output every")
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Bring a streaming job up to date with its inbox. The input folder holds the static tables."""
+    job = open_job(spark, args.job, args.inbox, args.input, args.output)
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up()
+
+
+@command("name input save")
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run one of the ready-made queries."""
     known = ready_made_queries()
@@ -199,38 +257,17 @@ def query(spark: SparkSession, args: Arguments) -> None:
         result.show()
 
 
-# Each command with its options, and a settings class whose fields become further options.
-COMMANDS = (
-    (clean, "input output cohort", Caps),
-    (build_sequences, "input cohort domains", None),
-    (learn_vectors, "input output domain", SkipGram),
-    (import_vectors, "input output", None),
-    (pool_users, "input output domain data-version vectors", None),
-    (sequence_dataset, "input output target model-type data-version domains length gender-export", None),
-    (dense_dataset, "input output target cohort data-version", None),
-    (train_trees, "input output target model-version data-version labels", BoostedTrees),
-    (train_dense, "input output target model-version data-version labels hidden", Training),
-    (train_sequence, "input output target model-type model-version domains length vectors gender-export hidden", Training),
-    (score, "input model data-version labels", None),
-    (fuse, "input output target model-version members", None),
-    (submit, "input output age-model gender-model tag", None),
-    (end_to_end, "input output tag", None),
-    (ingest, "input output", None),
-    (merge, "input output history", None),
-    (query, "name input save", None),
-)
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("clickloom", description="Click-sequence analytics and audience prediction.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for command, options, settings in COMMANDS:
-        subcommand = subcommands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
-        subcommand.set_defaults(command=command)
-        for option in options.split():
+    for function, options, settings in _commands:
+        subcommand = subcommands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__)
+        subcommand.set_defaults(command=function)
+        for option in options:
             subcommand.add_argument(f"--{option}", **OPTIONS[option])
-        for field in fields(settings) if settings else ():
-            subcommand.add_argument(f"--{field.name.replace('_', '-')}", type=type(field.default))
+        for field in [field for kind in settings for field in fields(kind)]:
+            option = field.name.replace("_", "-")
+            subcommand.add_argument(f"--{option}", **OPTIONS.get(option, {"type": type(field.default)}))
     return parser
 
 
@@ -238,4 +275,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("clickloom").setLevel(logging.INFO)
-    args.command(build_session(), args)
+    spark = build_session()
+    with tidy_workspace(spark):
+        args.command(spark, args)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -50,10 +51,9 @@ def four_decimals(value: Column) -> Column:
     if it rounds to zero. ``format_string`` would round the shortest decimal form, halves up.
     """
     size = F.abs(value.cast("double"))
-    units = F.rint(size * TEN_THOUSAND).cast("bigint")
-    decimals = F.lpad((units % TEN_THOUSAND).cast("string"), 4, "0")
+    units = F.rint(size * TEN_THOUSAND).cast("bigint").cast("decimal(18,0)")
     digits = (
-        F.when(size < 2.0**46, F.concat(floor_divide(units, TEN_THOUSAND).cast("string"), F.lit("."), decimals))
+        F.when(size < 2.0**46, (units * Decimal("0.0001")).cast("string"))
         .when(size < 2.0**62, _multiple_in_full(size, 1))
         .when(size < 2.0**100, _multiple_in_full(size, 2**38))
         .when(size < 2.0**128, _multiple_in_full(size, 2**66))

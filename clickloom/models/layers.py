@@ -100,37 +100,43 @@ class Chain:
     def lstm(self, steps: np.ndarray, lengths: np.ndarray, name: str, reverse: bool = False) -> np.ndarray:
         """The hidden state at every step. The kernel maps input and state to the gates i, j, f, o."""
         kernel, bias = self.weights[name]
-        from_input, from_state = kernel[: steps.shape[1]], kernel[steps.shape[1] :]
+        width, units = steps.shape[1], len(bias) // 4
         order, ticks = _by_time(lengths, reverse)
-        x = steps[order]
-        gates = x @ from_input + bias
-        hidden = np.empty((len(x), len(from_state)), gates.dtype)
-        earlier, trace = np.empty_like(hidden), []
-        h = c = np.zeros((len(lengths), len(from_state)), gates.dtype)
+        # sigmoid(x) is tanh(x / 2) / 2 + 1 / 2, so one tanh in place serves all four gates.
+        halving = np.repeat(np.array([0.5, 1, 0.5, 0.5], bias.dtype), units)
+        offset = bias + np.repeat(np.array([0, 0, FORGET_BIAS, 0], bias.dtype), units)
+        hidden, trace = np.empty((len(steps), units), bias.dtype), []
+        h = c = np.zeros((len(lengths), units), bias.dtype)
         for now in ticks:
-            h, c_before = h[: now.stop - now.start], c[: now.stop - now.start]
-            earlier[now] = h
-            i, j, f, o = (gates[now] + h @ from_state).reshape(len(h), 4, -1).swapaxes(0, 1)
-            i, j, f, o = sigmoid(i), np.tanh(j), sigmoid(f + FORGET_BIAS), sigmoid(o)
+            rows = order[now]
+            joined, c_before = np.hstack([steps[rows], h[: len(rows)]]), c[: len(rows)]
+            gates = joined @ kernel
+            gates += offset
+            gates *= halving
+            np.tanh(gates, out=gates)
+            gates *= halving
+            gates += 1 - halving
+            i, j, f, o = gates.reshape(len(rows), 4, units).swapaxes(0, 1)
             c = f * c_before + i * j
             squashed = np.tanh(c)
-            hidden[order[now]] = h = o * squashed
+            hidden[rows] = h = o * squashed
             if self.gradients is not None:
-                trace.append((now, i, j, f, o, c_before, squashed))
+                trace.append((joined, i, j, f, o, c_before, squashed))
 
         def back(slope: np.ndarray) -> np.ndarray:
-            to_state = np.ascontiguousarray(from_state.T)
-            at_h, at_c = np.zeros((2, len(lengths), len(from_state)), gates.dtype)
-            at_gates = np.empty_like(gates)
-            for now, i, j, f, o, c_before, squashed in reversed(trace):
-                dh = at_h[: len(i)] + slope[order[now]]
-                dc = at_c[: len(i)] + dh * o * (1 - squashed * squashed)
-                parts = [dc * j * i * (1 - i), dc * i * (1 - j * j), dc * c_before * f * (1 - f), dh * squashed * o * (1 - o)]
+            to_state = np.ascontiguousarray(kernel[width:].T)
+            at_h, at_c = np.zeros((2, len(lengths), units), bias.dtype)
+            at_gates = np.empty((len(steps), 4 * units), bias.dtype)
+            for now, (_, i, j, f, o, c_before, squashed) in zip(reversed(ticks), reversed(trace)):
+                dh = (at_h[: len(i)] + slope[order[now]]) * o
+                dc = at_c[: len(i)] + dh * (1 - squashed * squashed)
+                di, df = dc * i, dc * f
+                parts = [di * j * (1 - i), di * (1 - j * j), df * c_before * (1 - f), dh * squashed * (1 - o)]
                 np.concatenate(parts, axis=1, out=at_gates[now])
-                at_h[: len(i)], at_c[: len(i)] = at_gates[now] @ to_state, dc * f
-            self.gradients[name][0][:] = np.vstack([x.T @ at_gates, earlier.T @ at_gates])
-            self.gradients[name][1][:] = at_gates.sum(axis=0)
-            return (at_gates @ from_input.T)[np.argsort(order)] if self._way_back else slope
+                at_h[: len(i)], at_c[: len(i)] = at_gates[now] @ to_state, df
+            np.matmul(np.vstack([tick[0] for tick in trace]).T, at_gates, out=self.gradients[name][0])
+            at_gates.sum(axis=0, out=self.gradients[name][1])
+            return (at_gates @ kernel[:width].T)[np.argsort(order)] if self._way_back else slope
 
         self._remember(back, has_weights=True)
         return hidden
@@ -161,7 +167,8 @@ class Chain:
         def per_sequence(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
             return np.repeat(combine.reduceat(values, first), lengths, axis=0)
 
-        query = np.repeat(steps[first] @ kernel[:, :width] + bias[:width], lengths, axis=0).reshape(len(steps), heads, -1)
+        first_query = steps[first] @ kernel[:, :width] + bias[:width]
+        query = np.repeat(first_query, lengths, axis=0).reshape(len(steps), heads, -1)
         key, value = (steps @ kernel[:, width:] + bias[width:]).reshape(len(steps), 2, heads, -1).swapaxes(0, 1)
         scores = np.einsum("shd,shd->sh", query, key) * scale
         shares = np.exp(scores - per_sequence(np.maximum, scores))
@@ -186,7 +193,11 @@ class Chain:
         """Layer normalisation. Gain and shift are left to the dense layer that follows."""
         deviation = np.sqrt(x.var(axis=1, keepdims=True) + 1e-5)
         y = (x - x.mean(axis=1, keepdims=True)) / deviation
-        self._remember(lambda d: (d - d.mean(axis=1, keepdims=True) - y * (d * y).mean(axis=1, keepdims=True)) / deviation)
+
+        def back(slope: np.ndarray) -> np.ndarray:
+            return (slope - slope.mean(axis=1, keepdims=True) - y * (slope * y).mean(axis=1, keepdims=True)) / deviation
+
+        self._remember(back)
         return y
 
 
@@ -196,7 +207,10 @@ def _places(lengths: np.ndarray) -> np.ndarray:
 
 
 def _by_time(lengths: np.ndarray, reverse: bool) -> tuple[np.ndarray, list[slice]]:
-    """An order of the steps by time, and its slice per tick. Longer sequences lead, so each tick is a prefix of the last."""
+    """An order of the steps by time, and its slice per tick.
+
+    Longer sequences lead, so those still running are always the first rows of the state.
+    """
     own_length = np.repeat(lengths, lengths)
     time = own_length - 1 - _places(lengths) if reverse else _places(lengths)
     ends = np.cumsum(np.bincount(time)).tolist()

@@ -182,7 +182,8 @@ class _EpochTask:
         """Loss, right predictions and predictions per class, summed. A learning chain also gets its gradients."""
         n_classes, truth = self.network.n_classes, users["label"].to_numpy() - 1
         logits = self.network.logits(chain, users, self.training.dropout)
-        loss, slope = loss_and_slope(logits[:, :n_classes], truth, self.training.gamma if self.training.loss == FOCAL else None)
+        gamma = self.training.gamma if self.training.loss == FOCAL else None
+        loss, slope = loss_and_slope(logits[:, :n_classes], truth, gamma)
         if self.network.n_groups:
             group_loss, group_slope = loss_and_slope(logits[:, n_classes:], np.take(AGE_GROUPS, truth), None)
             loss = loss + self.training.group_weight * group_loss
@@ -195,8 +196,9 @@ class _EpochTask:
         """Update ``state`` in place. ``gradient`` is used up as scratch space."""
         parameters, mean, square = state
         if self.training.l2:
-            for (kernel, _), (slope, _) in zip(self.network.views(parameters).values(), self.network.views(gradient).values()):
-                slope += self.training.l2 * kernel
+            slopes = self.network.views(gradient)
+            for layer, (kernel, _) in self.network.views(parameters).items():
+                slopes[layer][0][:] += self.training.l2 * kernel
         fast, slow = ADAM_DECAYS
         # The moments are plain decayed sums; their usual factors and bias corrections are folded into the rate.
         rate = self.training.learning_rate * (1 - fast) / (1 - fast**step) * math.sqrt((1 - slow**step) / (1 - slow))

@@ -34,10 +34,10 @@ def rows_per_key(clicks: DataFrame, key: str, name: str = "n_rows") -> DataFrame
 def activity_counts(clicks: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """``rows_per_key`` for several keys, as cohort, key_name, key_value and n_rows."""
     parts = [
-        rows_per_key(clicks, key).select("cohort", F.lit(key).alias("key_name"), F.col(key).alias("key_value"), "n_rows")
+        rows_per_key(clicks, key).withColumnRenamed(key, "key_value").withColumn("key_name", F.lit(key))
         for key in keys
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).select("cohort", "key_name", "key_value", "n_rows")
 
 
 def activity_measures(clicks: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -60,9 +60,9 @@ def activity_thresholds(
 
 def activity_histogram(clicks: DataFrame, bounds: Mapping[tuple[str, str], int] = HISTOGRAM_BOUNDS) -> DataFrame:
     """How many keys have each row count, up to the bound for their cohort and key name."""
-    bound = F.coalesce(
-        *[F.when((F.col("cohort") == cohort) & (F.col("key_name") == key), top) for (cohort, key), top in bounds.items()]
-    )
+    bound = F.lit(None)
+    for (cohort, key), top in bounds.items():
+        bound = F.when((F.col("cohort") == cohort) & (F.col("key_name") == key), top).otherwise(bound)
     below_tail = activity_counts(clicks).where(F.col("n_rows") <= bound)
     return below_tail.groupBy("cohort", "key_name", "n_rows").agg(F.count("*").alias("n_keys"))
 

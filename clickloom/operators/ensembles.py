@@ -20,7 +20,13 @@ from clickloom.session import collect_at_most
 from clickloom.sources.workspace import materialize
 
 SELECTION_SCHEMA = pa.schema(
-    {"target": pa.string(), "round_no": pa.int32(), "model_name": pa.string(), "n_users": pa.int64(), "n_correct": pa.int64()}
+    {
+        "target": pa.string(),
+        "round_no": pa.int32(),
+        "model_name": pa.string(),
+        "n_users": pa.int64(),
+        "n_correct": pa.int64(),
+    }
 )
 
 
@@ -91,10 +97,11 @@ def greedy_selection(labelled: DataFrame) -> DataFrame:
 def _try_candidates(users: DataFrame, members: list[str], candidates: dict[str, str]) -> DataFrame:
     """Per candidate, given as name and target: the users that it and ``members`` predict right together."""
     names = F.array_compact(F.array(*[F.when(F.col("target") == target, name) for name, target in candidates.items()]))
-    team = F.filter("opinions", lambda one: one["model_name"].isin(members) | (one["model_name"] == F.col("model_name")))
+    team = F.filter("opinions", lambda opinion: opinion["model_name"].isin(*members, F.col("model_name")))
+    is_right = _soft_winner(F.col("team")) == F.col("label")
     return (
         users.withColumn("model_name", F.explode(names))
         .withColumn("team", team)
         .groupBy("target", "model_name")
-        .agg(F.count("*").alias("n_users"), F.count_if(_soft_winner(F.col("team")) == F.col("label")).alias("n_correct"))
+        .agg(F.count("*").alias("n_users"), F.count_if(is_right).alias("n_correct"))
     )

@@ -23,7 +23,7 @@ from clickloom.defaults import (
 from clickloom.functions.arrays import is_finite_vector, zeros
 from clickloom.functions.labels import age_group, class_index, one_hot, valid_label
 from clickloom.operators.activity import rows_per_key
-from clickloom.operators.joins import lookup
+from clickloom.operators.joins import finest_first, lookup
 from clickloom.operators.sampling import draw_splits
 
 TEST_SPLIT = "te"
@@ -48,14 +48,16 @@ def encode_labels(labels: DataFrame) -> DataFrame:
 
 
 def labelled_users(labels: DataFrame, target: Target) -> DataFrame:
-    """``user_id`` and ``label`` of the users whose label is one of the target's classes."""
-    return labels.select("user_id", valid_label(F.col(target.name), target).alias("label")).where("label IS NOT NULL")
+    """``cohort``, ``user_id`` and ``label`` of the train users whose label is one of the target's classes."""
+    label = valid_label(F.col(target.name), target)
+    # A constant cohort would be folded out of the join key, and users already partitioned by it shuffled again.
+    cohort = F.when(label.isNotNull(), TRAIN)
+    return labels.where(label.isNotNull()).select(cohort.alias("cohort"), "user_id", label.alias("label"))
 
 
 def attach_labels(users: DataFrame, labels: DataFrame, target: Target) -> DataFrame:
     """Add ``label`` to one row per user. It is null for test users and where no valid label exists."""
-    joined = users.join(labelled_users(labels, target), "user_id", "left")
-    return joined.select(*users.columns, F.when(F.col("cohort") == TRAIN, F.col("label")).alias("label"))
+    return users.join(labelled_users(labels, target), finest_first(USER_KEY), "left").select(*users.columns, "label")
 
 
 def drop_unlabelled(users: DataFrame) -> DataFrame:

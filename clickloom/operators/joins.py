@@ -17,6 +17,14 @@ PROBE_FRACTION = 0.02
 SLOTS_PER_PARTITION = 4
 
 
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Turn keys listed from coarse to fine, such as cohort and user, into the order that sorts fastest.
+
+    Spark sorts on a prefix of the first key and compares whole rows only where prefixes tie.
+    """
+    return list(reversed(keys))
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys too frequent for one task, each with ``_ways``, the number of tasks it needs.
 
@@ -38,12 +46,12 @@ def lookup(
     with the rows of each hot key dealt over several tasks that all get a copy of its table row.
     Hot keys are sought in ``probe``, if a table with the same keys is cheaper to read than ``facts``.
     """
-    keys = list(keys)
+    added = [] if how in ("semi", "anti") else [name for name in table.columns if name not in keys]
     if fits_broadcast(table):
-        return facts.join(F.broadcast(table), keys, how)
+        return facts.join(F.broadcast(table), list(keys), how).select(*facts.columns, *added)
     hot = F.broadcast(hot_keys(facts if probe is None else probe, keys))
     ways = F.coalesce("_ways", F.lit(1))
     # Dealing by input partition also parts identical rows, and a retried task deals the same way.
-    dealt = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.spark_partition_id(), ways))
-    copied = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.drop("_ways").join(copied.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+    dealt = facts.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.spark_partition_id(), ways))
+    copied = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.join(copied, [*finest_first(keys), "_salt"], how).select(*facts.columns, *added)

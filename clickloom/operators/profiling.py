@@ -99,13 +99,15 @@ def ads_with_traffic(clicks: DataFrame, ads: DataFrame) -> DataFrame:
 
     Counting first keeps the click log out of the join, whatever its skew.
     """
-    joined = ads.withColumn("listed", F.lit(True)).join(rows_per_key(clicks, "creative_id", "n_clicks"), list(AD_KEY), "full")
+    traffic = rows_per_key(clicks, "creative_id", "n_clicks")
+    joined = ads.withColumn("listed", F.lit(True)).join(traffic, list(AD_KEY), "full")
     return joined.fillna({"listed": False, "n_clicks": 0})
 
 
 def missing_rates(clicks: DataFrame, ads: DataFrame, columns: Sequence[str] = OPTIONAL_DOMAINS) -> DataFrame:
     """How often a column is missing, per ad and per click. A click on an unlisted ad is not missing."""
-    cells = ads_with_traffic(clicks, ads).unpivot(["cohort", "listed", "n_clicks"], list(columns), "column_name", "value")
+    per_ad = ads_with_traffic(clicks, ads)
+    cells = per_ad.unpivot(["cohort", "listed", "n_clicks"], list(columns), "column_name", "value")
     weighted = cells.select(
         "cohort",
         "column_name",
@@ -126,7 +128,8 @@ def labelled_clicks(clicks: DataFrame, labels: DataFrame, ads: DataFrame) -> Dat
     users = materialize(rows_per_key(clicks, "user_id", "user_record").join(labels, "user_id", "left"), "users")
     rows = lookup(clicks, users, USER_KEY)
     rows = lookup(rows, ads.withColumn("ad_matched", F.lit(True)), AD_KEY, "left", probe=clicks)
-    return rows.fillna({"ad_matched": False}).select(*clicks.columns, "user_record", *TARGETS, "ad_matched", *DOMAINS[1:])
+    columns = [*clicks.columns, "user_record", *TARGETS, "ad_matched", *DOMAINS[1:]]
+    return rows.fillna({"ad_matched": False}).select(*columns)
 
 
 def audience_mix(clicks: DataFrame, ads: DataFrame, labels: DataFrame, domain: str = "advertiser_id") -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.operators.joins import hot_keys
+from clickloom.operators.joins import finest_first, hot_keys
 from clickloom.session import shuffle_partitions
 from clickloom.sources.workspace import materialize
 
@@ -33,11 +33,11 @@ def first_rows(df: DataFrame, by: Sequence[str], order: Order, limit: int, name:
     """
 
     def trim(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        place = F.row_number().over(Window.partitionBy(*finest_first(groups)).orderBy(*order))
         return rows.withColumn(name, place).where(F.col(name) <= limit)
 
     if limit > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        df = trim(df.withColumn("_source", F.spark_partition_id()), [*by, "_source"]).drop("_source", name)
+        df = trim(df.withColumn("_source", F.spark_partition_id()), ["_source", *by]).drop("_source", name)
     return trim(df, by)
 
 
@@ -63,9 +63,8 @@ def _bucket_offsets(rows: DataFrame, by: Sequence[str], weight: Column, *extra:
     """Per group and bucket: its ``_size``, the weight ``_before`` it and the group's ``_total``."""
     group = Window.partitionBy(*by)
     sizes = rows.groupBy(*by, "_bucket").agg(F.sum(weight).alias("_size"), *extra)
-    return sizes.withColumns(
-        {"_before": F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size"), "_total": F.sum("_size").over(group)}
-    )
+    before = F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size")
+    return sizes.withColumns({"_before": before, "_total": F.sum("_size").over(group)})
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Order, name: str = "position") -> DataFrame:
@@ -76,10 +75,15 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Order, name: str = "pos
     return rows.join(F.broadcast(offsets), [*by, "_bucket"]).select(*df.columns, position.alias(name))
 
 
-def number_within(df: DataFrame, by: Sequence[str], order: Order, name: str = "position") -> DataFrame:
-    """Number the rows of any number of groups from 1: by window, or by buckets for the hot groups."""
-    hot = hot_keys(df, by).select(*by)
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")
+def number_within(
+    df: DataFrame, by: Sequence[str], order: Order, name: str = "position", probe: DataFrame | None = None
+) -> DataFrame:
+    """Number the rows of any number of groups from 1: by window, or by buckets for the hot groups.
+
+    Hot groups are sought in ``probe``, if a table with the same groups is cheaper to read than ``df``.
+    """
+    hot = hot_keys(df if probe is None else probe, by).select(*by)
+    place = F.row_number().over(Window.partitionBy(*finest_first(by)).orderBy(*order)).cast("bigint")
     if hot.isEmpty():
         return df.withColumn(name, place)
     ordinary = df.join(F.broadcast(hot), list(by), "anti").select(*df.columns, place.alias(name))
@@ -89,7 +93,7 @@ def number_within(df: DataFrame, by: Sequence[str], order: Order, name: str = "p
 def number_at_random(df: DataFrame, by: Sequence[str], ticket: Column, name: str = "position") -> DataFrame:
     """Number the rows of few, large groups from 1 in the order of their tickets."""
     rows = random_buckets(df, ticket)
-    place = F.row_number().over(Window.partitionBy(*by, "_bucket").orderBy("_ticket"))
+    place = F.row_number().over(Window.partitionBy("_bucket", *by).orderBy("_ticket"))
     placed = rows.withColumn("_place", place).join(F.broadcast(_bucket_offsets(rows, by, F.lit(1))), [*by, "_bucket"])
     return placed.select(*df.columns, (F.col("_before") + F.col("_place")).alias(name))
 
@@ -100,29 +104,28 @@ def rows_at_ranks(
     order: Sequence[str],
     ranks: Callable[[Column], Column],
     weight: Column | None = None,
+    may_repeat: bool = False,
 ) -> DataFrame:
     """Pick the rows at a few 1-based ranks from bucketed rows of few groups.
 
     ``ranks`` maps a group's size to the array of wanted ranks; a rank outside the group gives no
     row. A row with a ``weight`` holds that many ranks. Only the buckets that hold a wanted rank
-    are shuffled. Returns ``by``, ``order``, ``_pick`` (the 0-based place in that array) and ``_total``.
+    are shuffled, and if rows ``may_repeat``, their copies are folded into one before that.
+    Returns ``by``, ``order``, ``_pick`` (the 0-based place in the array) and ``_total``.
     """
     weight = F.lit(1) if weight is None else weight
-    rank, before = F.col("_rank"), F.col("_before")
-    wanted = (
-        _bucket_offsets(rows, by, weight)
-        .select("*", F.posexplode(ranks(F.col("_total"))).alias("_pick", "_rank"))
-        .where(rank.between(before + 1, before + F.col("_size")))
-    )
-    candidates = (
-        rows.join(F.broadcast(wanted), [*by, "_bucket"])
-        .groupBy(*by, "_pick", "_rank", "_before", "_total", *order)
-        .agg(F.sum(weight).alias("_weight"))
-    )
-    last_rank = before + F.sum("_weight").over(Window.partitionBy(*by, "_pick").orderBy(*order))
+    before = F.col("_before")
+    offsets = _bucket_offsets(rows, by, weight).withColumn("_ranks", ranks(F.col("_total")))
+    wanted = offsets.where(F.exists("_ranks", lambda rank: rank.between(before + 1, before + F.col("_size"))))
+    candidates = rows.join(F.broadcast(wanted), [*by, "_bucket"]).withColumn("_weight", weight)
+    if may_repeat:
+        distinct = candidates.groupBy(*by, "_bucket", "_before", "_total", "_ranks", *order)
+        candidates = distinct.agg(F.sum("_weight").alias("_weight"))
+    so_far = Window.partitionBy("_bucket", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        candidates.withColumn("_last", last_rank)
-        .where(rank.between(F.col("_last") - F.col("_weight") + 1, F.col("_last")))
+        candidates.withColumn("_last", before + F.sum("_weight").over(so_far))
+        .select("*", F.posexplode("_ranks").alias("_pick", "_rank"))
+        .where("_rank BETWEEN _last - _weight + 1 AND _last")
         .select(*by, *order, "_pick", "_total")
     )
 

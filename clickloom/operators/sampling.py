@@ -11,6 +11,7 @@ from clickloom.defaults import SEED
 from clickloom.functions.draws import distinct_ranks, ticket
 from clickloom.functions.numbers import divide_half_even, floor_divide, share_of
 from clickloom.operators.ranking import first_rows, number_at_random, number_copies, random_buckets, rows_at_ranks
+from clickloom.sources.workspace import materialize
 
 # Each split takes its share of the users that the splits before it have left.
 TWO_WAY = {"tr": 0.9, "va": 1.0}
@@ -35,7 +36,8 @@ def sample_rows(df: DataFrame, by: Sequence[str], count: int, seed: int = SEED)
         raise ValueError("count must be positive")
     values = [name for name in df.columns if name not in by]
     rows = random_buckets(df, ticket("sample order", seed, *df.columns))
-    drawn = rows_at_ranks(rows, by, values, lambda total: distinct_ranks(ticket("sample", seed, *by), count, total))
+    chance = ticket("sample", seed, *by)
+    drawn = rows_at_ranks(rows, by, values, lambda total: distinct_ranks(chance, count, total), may_repeat=True)
     return drawn.select(*by, (F.col("_pick") + 1).alias("draw_no"), *values)
 
 
@@ -71,7 +73,8 @@ def resample(df: DataFrame, by: Sequence[str], factor: float, seed: int = SEED)
 
     Identical rows are separate candidates. ``copy_no`` numbers a row's copies from 1.
     """
-    rows = random_buckets(number_copies(df, "_copy"), ticket("resample", seed, *df.columns, "_copy"))
+    numbered = materialize(number_copies(df, "_copy"), "numbered-copies")
+    rows = random_buckets(numbered, ticket("resample", seed, *df.columns, "_copy"))
     return _repeat(rows, by, F.lit(_percent(factor))).select(*df.columns, "copy_no")
 
 

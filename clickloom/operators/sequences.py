@@ -15,6 +15,7 @@ from clickloom.defaults import AUGMENT_ABOVE, SEED, SEQUENCE_LENGTH, TRAIN, USER
 from clickloom.functions.arrays import drop_position
 from clickloom.functions.draws import ticket
 from clickloom.functions.numbers import floor_divide
+from clickloom.operators.cleaning import match_clicks
 from clickloom.operators.ranking import first_rows, number_within
 
 # The creative decides all ad attributes, so this one order keeps every domain aligned.
@@ -23,9 +24,9 @@ EVENT_ORDER = (*CLICK_ORDER, "click_times")
 PIECE_LENGTH = 1_000
 
 
-def number_clicks(clicks: DataFrame) -> DataFrame:
-    """Add each click's ``position`` within its user's whole history, however long that is."""
-    return number_within(clicks, USER_KEY, EVENT_ORDER)
+def number_clicks(clicks: DataFrame, ads: DataFrame, domains: Sequence[str]) -> DataFrame:
+    """Every matched click with its ``domains`` and its ``position`` in the user's whole history, however long."""
+    return number_within(match_clicks(clicks, ads, domains), USER_KEY, EVENT_ORDER, probe=clicks)
 
 
 def earliest_clicks(clicks: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -50,10 +51,9 @@ def build_sequences(clean: DataFrame, domains: Sequence[str]) -> DataFrame:
     return collect_in_order(clean, USER_KEY, EVENT_ORDER, ["time", "click_times", *domains])
 
 
-def history_pieces(clicks: DataFrame, domains: Sequence[str], length: int = PIECE_LENGTH) -> DataFrame:
+def history_pieces(clicks: DataFrame, ads: DataFrame, domains: Sequence[str], length: int = PIECE_LENGTH) -> DataFrame:
     """Whole, unthinned histories as arrays per domain, cut into numbered pieces of at most ``length``."""
-    numbered = number_within(clicks.select(*dict.fromkeys([*USER_KEY, *CLICK_ORDER, *domains])), USER_KEY, CLICK_ORDER)
-    pieces = numbered.withColumn("piece", floor_divide(F.col("position") - 1, length))
+    pieces = number_clicks(clicks, ads, domains).withColumn("piece", floor_divide(F.col("position") - 1, length))
     return collect_in_order(pieces, [*USER_KEY, "piece"], ["position"], domains)
 
 

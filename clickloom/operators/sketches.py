@@ -55,11 +55,15 @@ def approx_cohort_overlap(ads: DataFrame, columns: Sequence[str] = DOMAINS) -> D
         own = {cohort: F.when(F.col("cohort") == cohort, F.col(name)) for cohort in COHORTS}
         return F.struct(*[F.theta_sketch_agg(value, SKETCH_BITS).alias(cohort) for cohort, value in own.items()])
 
-    tall = ads.agg(*[sketches(name).alias(name) for name in columns]).unpivot([], list(columns), "column_name", "sketch")
+    wide = ads.agg(*[sketches(name).alias(name) for name in columns])
+    tall = wide.unpivot([], list(columns), "column_name", "sketch")
     train, test = F.col("sketch")[TRAIN], F.col("sketch")[TEST]
     sizes = [F.theta_sketch_estimate(sketch) for sketch in (train, test, F.theta_intersection(train, test))]
     return tall.select(
-        "column_name", sizes[0].alias("train_values"), sizes[1].alias("test_values"), F.least(*sizes).alias("shared_values")
+        "column_name",
+        sizes[0].alias("train_values"),
+        sizes[1].alias("test_values"),
+        F.least(*sizes).alias("shared_values"),
     )
 
 

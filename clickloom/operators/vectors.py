@@ -11,11 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.defaults import RESERVED_TOKENS, SEED, SEQUENCE_LENGTH, UNKNOWN_INDEX, USER_KEY, VECTOR_WIDTH
+from clickloom.defaults import (
+    AD_KEY,
+    CLS_INDEX,
+    RESERVED_TOKENS,
+    SEED,
+    SEQUENCE_LENGTH,
+    UNKNOWN_INDEX,
+    USER_KEY,
+    VECTOR_WIDTH,
+)
 from clickloom.functions.arrays import add_vectors, divide_vector, is_finite_vector, sum_vectors, zeros
 from clickloom.functions.draws import random_vector
 from clickloom.functions.text import token_value
-from clickloom.operators.cleaning import match_clicks
+from clickloom.operators.cleaning import fill_missing, match_clicks
 from clickloom.operators.joins import lookup
 from clickloom.operators.sequences import collect_steps, earliest_clicks
 from clickloom.session import fits_broadcast
@@ -62,19 +71,42 @@ def embed_steps(
     """One row for each of a user's earliest matched clicks, with the domains' vectors side by side.
 
     A token without a usable vector takes its domain's UNK vector, or zeros; ``n_unknown`` counts those.
-    Histories are cut before the wide vectors are attached.
+    Histories are cut before the wide vectors are attached. Vector tables too large to broadcast are
+    first joined to the ads, so that the steps take one shuffle rather than one per domain.
     """
     tables = {domain: _vectors_by_value(token_vectors, domain, width) for domain in domains}
-    steps = earliest_clicks(match_clicks(clicks, ads, domains), length).select(*USER_KEY, "position", *domains)
-    if not all(map(fits_broadcast, tables.values())):
-        # Every shuffled lookup reads the steps once more to find their hot keys.
-        steps = materialize(steps, "steps")
-    rows, n_unknown, vectors = steps, F.lit(0), []
-    for domain, table in tables.items():
-        rows = lookup(rows, table, [domain], "left", probe=steps)
-        n_unknown += F.isnull(f"{domain}_vector").cast("int")
-        vectors.append(F.coalesce(f"{domain}_vector", _unknown_vector(token_vectors, domain, width)))
-    return rows.select(*USER_KEY, "position", n_unknown.alias("n_unknown"), F.concat(*vectors).alias("vector"))
+
+    def with_vectors(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        joined, n_unknown, vectors = rows, F.lit(0), []
+        for domain, table in tables.items():
+            joined = lookup(joined, table, [domain], "left", probe=rows)
+            n_unknown += F.isnull(f"{domain}_vector").cast("int")
+            vectors.append(F.coalesce(f"{domain}_vector", _unknown_vector(token_vectors, domain, width)))
+        return joined.select(*keep, n_unknown.alias("n_unknown"), F.concat(*vectors).alias("vector"))
+
+    step_key = [*USER_KEY, "position"]
+    if all(map(fits_broadcast, tables.values())):
+        return with_vectors(earliest_clicks(match_clicks(clicks, ads, domains), length), step_key)
+    steps = earliest_clicks(match_clicks(clicks, ads, []), length).select(*step_key, "creative_id")
+    return lookup(steps, with_vectors(fill_missing(ads), AD_KEY), AD_KEY, probe=clicks).drop("creative_id")
+
+
+def embed_indexes(samples: DataFrame, table: DataFrame, domains: Sequence[str]) -> DataFrame:
+    """Like ``embed_steps``, for users whose sequences are already encoded as ``idx_1``, ``idx_2`` and so on.
+
+    ``table`` is the ``embedding_table`` of the vocabulary they were encoded with; an index that it
+    lacks fails the job. Padding and a leading CLS give no step.
+    """
+    zipped = F.arrays_zip(*[F.col(f"idx_{place}").alias(domain) for place, domain in enumerate(domains, 1)])
+    real = samples.select(*USER_KEY, F.posexplode(F.slice(zipped, 1, F.col("seq_len"))).alias("position", "step"))
+    rows = steps = real.select(*USER_KEY, "position", "step.*").where(F.col(domains[0]) != CLS_INDEX)
+    for domain in domains:
+        columns = [F.col("idx").alias(domain), F.coalesce("pretrained", "drawn").alias(f"{domain}_vector")]
+        own = materialize(table.where(F.col("domain") == domain).select(*columns), "embedding-table")
+        rows = lookup(rows, own, [domain], "left", probe=steps)
+    vector = F.concat(*[f"{domain}_vector" for domain in domains])
+    complaint = F.raise_error("the samples hold an index that the embedding table lacks")
+    return rows.select(*USER_KEY, "position", F.coalesce(vector, complaint).alias("vector"))
 
 
 def sequence_inputs(embedded_steps: DataFrame) -> DataFrame:
@@ -82,32 +114,42 @@ def sequence_inputs(embedded_steps: DataFrame) -> DataFrame:
     return collect_steps(embedded_steps, ["vector"]).select(*USER_KEY, "seq_len", F.flatten("vector").alias("inputs"))
 
 
-def sum_click_vectors(
-    clicks: DataFrame, token_vectors: DataFrame, domain: str = "creative_id", width: int = VECTOR_WIDTH
+def click_vectors(
+    clicks: DataFrame,
+    ads: DataFrame | None,
+    token_vectors: DataFrame,
+    domain: str = "creative_id",
+    width: int = VECTOR_WIDTH,
 ) -> DataFrame:
-    """Per user: ``n_clicks``, the ``n_known`` of them with a usable vector, and those vectors' ``total``."""
-    vector = f"{domain}_vector"
-    return (
-        lookup(clicks, _vectors_by_value(token_vectors, domain, width), [domain], "left")
-        .groupBy(*USER_KEY)
-        .agg(F.count("*").alias("n_clicks"), F.count(vector).alias("n_known"), sum_vectors(vector, width).alias("total"))
+    """The user and ``vector`` of every matched click, null unless usable. A clean log needs no ``ads``."""
+    table = _vectors_by_value(token_vectors, domain, width)
+    if ads is None or fits_broadcast(table):
+        rows = lookup(clicks if ads is None else match_clicks(clicks, ads, [domain]), table, [domain], "left")
+    else:
+        # Going through the ads lets one shuffle of the clicks both match them and fetch their vectors.
+        rows = lookup(clicks, lookup(fill_missing(ads), table, [domain], "left"), AD_KEY)
+    return rows.select(*USER_KEY, F.col(f"{domain}_vector").alias("vector"))
+
+
+def sum_per_user(vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
+    """From ``click_vectors``: each user's ``n_clicks``, the ``n_known`` with a vector, and those vectors' ``total``."""
+    return vectors.groupBy(*USER_KEY).agg(
+        F.count("*").alias("n_clicks"), F.count("vector").alias("n_known"), sum_vectors("vector", width).alias("total")
     )
 
 
 def merge_vector_sums(stored: DataFrame, fresh: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
-    """Combine two results of ``sum_click_vectors``."""
+    """Combine two results of ``sum_per_user``."""
     total = F.aggregate(F.collect_list("total"), zeros(width, "double"), add_vectors)
     both = stored.select(*fresh.columns).unionByName(fresh).groupBy(*USER_KEY)
     return both.agg(F.sum("n_clicks").alias("n_clicks"), F.sum("n_known").alias("n_known"), total.alias("total"))
 
 
 def mean_vector() -> Column:
-    """The mean over the known clicks of a ``sum_click_vectors`` row; zeros without any."""
+    """The mean over the known clicks of a ``sum_per_user`` row; zeros without any."""
     return divide_vector(F.col("total"), F.col("n_known"))
 
 
-def pool_user_vectors(
-    clicks: DataFrame, token_vectors: DataFrame, domain: str = "creative_id", width: int = VECTOR_WIDTH
-) -> DataFrame:
-    """One dense vector per user, ``features``: the mean vector of the clicks that have one."""
-    return sum_click_vectors(clicks, token_vectors, domain, width).withColumn("features", mean_vector()).drop("total")
+def pool_per_user(vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
+    """From ``click_vectors``: one dense vector per user, ``features``, the mean over the clicks that have one."""
+    return sum_per_user(vectors, width).withColumn("features", mean_vector()).drop("total")

@@ -57,7 +57,9 @@ def with_reserved(indexed: DataFrame, domains: Sequence[str]) -> DataFrame:
     return indexed.unionByName(reserved_entries(names), allowMissingColumns=True)
 
 
-def build_vocabulary(clicks: DataFrame, ads: DataFrame, domains: Sequence[str], min_count: int = MIN_COUNT) -> DataFrame:
+def build_vocabulary(
+    clicks: DataFrame, ads: DataFrame, domains: Sequence[str], min_count: int = MIN_COUNT
+) -> DataFrame:
     """The vocabulary of every domain over all matched clicks: domain, token, idx and n."""
     return with_reserved(index_tokens(click_token_counts(clicks, ads, domains), min_count), domains)
 
@@ -97,7 +99,11 @@ def encode_clicks(
 
 
 def encode_token_sequences(
-    sequences: DataFrame, word_map: DataFrame, scope: Sequence[str], domains: Sequence[str], length: int = SEQUENCE_LENGTH
+    sequences: DataFrame,
+    word_map: DataFrame,
+    scope: Sequence[str],
+    domains: Sequence[str],
+    length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
     """Encode and pad sequences that are stored per domain, and put each user's domains side by side.
 

@@ -51,8 +51,12 @@ class ClickIntake:
         n_files = names.count()
         if n_files:
             good = F.col("status") == OK
-            tables = {"clicks": parsed.where(good).drop("line", "status"), "quarantine": parsed.where(~good).drop(*CLICK_SYNTAX)}
-            self._store.add(self._store.next_batch(), tables | {"files": names})
+            tables = {
+                "clicks": parsed.where(good).drop("line", "status"),
+                "quarantine": parsed.where(~good).drop(*CLICK_SYNTAX),
+                "files": names,
+            }
+            self._store.add(self._store.next_batch(), tables)
         return n_files
 
     def clicks(self) -> DataFrame:
@@ -95,7 +99,7 @@ class UserSequenceTable:
         return n_files
 
     def read(self) -> DataFrame:
-        """The users with ``creative_ids`` and ``action``: whether files have inserted, updated or left them unchanged."""
+        """The users with their ``creative_ids``, and as ``action`` what the merged files have done to each."""
         logged = F.col("n_logged")
         action = F.when(logged == 0, "inserted").when(logged < F.col("n_clicks"), "updated").otherwise("unchanged")
         creatives = F.col("head.creative_id").alias("creative_ids")

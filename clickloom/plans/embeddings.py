@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from clickloom.defaults import VECTOR_WIDTH
 from clickloom.models.skipgram import SkipGram, learn_vectors
-from clickloom.operators.cleaning import match_clicks
 from clickloom.operators.joins import lookup
-from clickloom.operators.vectors import pool_user_vectors
+from clickloom.operators.vectors import click_vectors, pool_per_user
 from clickloom.operators.vocabulary import index_tokens, reserved_entries, with_reserved
 from clickloom.session import run_together
 from clickloom.sources.embedding_files import parse_vector_lines, write_vector_text, write_word_map
@@ -20,7 +19,7 @@ from clickloom.sources.feature_files import FIRST_VERSION, write_features
 from clickloom.sources.lines import read_numbered_lines
 from clickloom.sources.sequence_files import corpus_folder, read_corpus
 from clickloom.sources.tables import has_table, read_ads, read_clicks, read_table
-from clickloom.sources.workspace import materialize, store
+from clickloom.sources.workspace import materialize, store, tidy_workspace
 
 
 def embedding_folder(output_dir: str, domain: str, width: int = VECTOR_WIDTH) -> str:
@@ -36,8 +35,9 @@ def train_item_vectors(
     """
     folder = embedding_folder(output_dir, domain, model.width)
     corpus = read_corpus(spark, corpus_folder(corpus_dir, domain))
-    learned = learn_vectors(corpus, model).withColumn("domain", F.lit(domain))
-    saved = store(index_tokens(learned, model.min_count), f"{folder}/model")
+    with tidy_workspace(spark):
+        learned = learn_vectors(corpus, model).withColumn("domain", F.lit(domain))
+        saved = store(index_tokens(learned, model.min_count), f"{folder}/model")
     run_together(
         spark,
         lambda: write_vector_text(saved, f"{folder}/w2v_embed_{model.width}.txt", model.width),
@@ -46,12 +46,17 @@ def train_item_vectors(
     return saved
 
 
+def read_saved_models(spark: SparkSession, folder: str, domains: Sequence[str], width: int = VECTOR_WIDTH) -> DataFrame:
+    """What ``train_item_vectors`` has saved in ``folder`` for the domains. It is also their vocabulary."""
+    models = [spark.read.parquet(f"{embedding_folder(folder, domain, width)}/model") for domain in domains]
+    return reduce(DataFrame.unionByName, models)
+
+
 def read_item_vectors(spark: SparkSession, folder: str, domains: Sequence[str], width: int = VECTOR_WIDTH) -> DataFrame:
     """``domain``, ``token`` and ``vector`` from the folder's table ``token_vectors``, or else its saved models."""
     if has_table(spark, folder, "token_vectors"):
         return read_table(spark, folder, "token_vectors")
-    models = [spark.read.parquet(f"{embedding_folder(folder, domain, width)}/model") for domain in domains]
-    return reduce(DataFrame.unionByName, models).select("domain", "token", "vector")
+    return read_saved_models(spark, folder, domains, width).select("domain", "token", "vector")
 
 
 def write_user_vectors(
@@ -63,9 +68,9 @@ def write_user_vectors(
     vectors_dir: str | None = None,
 ) -> DataFrame:
     """Write each user's mean item vector as the dense feature data set, and return the unrounded vectors."""
-    clicks = match_clicks(read_clicks(spark, input_dir), read_ads(spark, input_dir), [domain])
+    clicks, ads = read_clicks(spark, input_dir), read_ads(spark, input_dir)
     vectors = read_item_vectors(spark, vectors_dir or input_dir, [domain])
-    users = materialize(pool_user_vectors(clicks, vectors, domain), "user-vectors")
+    users = materialize(pool_per_user(click_vectors(clicks, ads, vectors, domain)), "user-vectors")
     write_features(users, output_dir, data_version)
     return users
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.defaults import COHORTS, MODEL_DOMAINS
+from clickloom.defaults import MODEL_DOMAINS
 from clickloom.operators import vocabulary
 from clickloom.plans.datasets import DENSE_MODEL_TYPE
 from clickloom.plans.deliveries import ClickIntake, UserSequenceTable
@@ -20,7 +18,7 @@ from clickloom.sources.lines import last_line_wins, read_lines
 from clickloom.sources.run_log import RunLog
 from clickloom.sources.sample_files import parse_dense_samples, parse_samples_by_model_type
 from clickloom.sources.sequence_files import parse_corpus_lines, parse_sequence_lines
-from clickloom.sources.tables import read_clicks, read_table
+from clickloom.sources.tables import read_clicks, read_table, stack_cohorts
 from clickloom.sources.workspace import new_folder
 
 _NUMBER = r"'-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?'"
@@ -90,9 +88,9 @@ def export_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dense features as four-decimal CSV per cohort, and read each user's line back."""
     folder = new_folder(spark, "feature-csv")
     write_features(read_features(spark, data_dir), folder)
-    parts = [read_lines(spark, feature_path(folder, cohort)).withColumn("cohort", F.lit(cohort)) for cohort in COHORTS]
-    lines = reduce(DataFrame.unionByName, parts).where(~F.col("line").startswith("user_id"))
-    return lines.select(F.substring_index("line", ",", 1).try_cast("bigint").alias("user_id"), "cohort", "line")
+    lines = stack_cohorts(lambda cohort: read_lines(spark, feature_path(folder, cohort)))
+    user_id = F.substring_index("line", ",", 1).try_cast("bigint")
+    return lines.where(~F.col("line").startswith("user_id")).select(user_id.alias("user_id"), "cohort", "line")
 
 
 EXPORT_FEATURE_CSV_SQL = """

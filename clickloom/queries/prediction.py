@@ -16,8 +16,10 @@ from clickloom.functions.labels import true_class
 from clickloom.models.classifiers import LinearSoftmax
 from clickloom.operators.features import attach_labels, usable_features
 from clickloom.plans import classic, neural, supplied
+from clickloom.plans.datasets import write_sequence_dataset
 from clickloom.plans.end_to_end import EndToEnd
 from clickloom.queries.ensembles import CHOSEN_GENDER_MODEL
+from clickloom.queries.representations import embedding_table
 from clickloom.sources.feature_files import read_features
 from clickloom.sources.tables import read_labels
 from clickloom.sources.workspace import materialize, new_folder
@@ -78,12 +80,21 @@ def train_recurrent_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_side_recurrent_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age LSTM with category flags crossed by gender beside its state, and a second head for the age group."""
-    model, training = ModelId("rnn2cross", AGE, VERSION), replace(neural.RECURRENT_TRAINING, epochs=15, group_weight=0.5)
-    folder = new_folder(spark, "models")
+    folder, model = new_folder(spark, "models"), ModelId("rnn2cross", AGE, VERSION)
+    training = replace(neural.RECURRENT_TRAINING, epochs=15, group_weight=0.5)
     run = neural.train_sequence_network(spark, data_dir, folder, model, training, gender_model=CHOSEN_GENDER_MODEL)
     return run.folder.scores().select(*USER_KEY, *OUTCOME, "predicted_group")
 
 
+def train_from_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-domain age LSTM, trained from written sample files and the embedding table of their vocabulary."""
+    folder, model = new_folder(spark, "models"), ModelId("rnn3", AGE, VERSION)
+    write_sequence_dataset(spark, data_dir, folder, model.target, model.kind)
+    training, table = replace(neural.RECURRENT_TRAINING, epochs=10), embedding_table(spark, data_dir)
+    run = neural.train_on_dataset(spark, folder, folder, model, training, embeddings=table)
+    return run.folder.scores().select(*USER_KEY, *OUTCOME)
+
+
 def train_transformer_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """An attention model for age over CLS-prefixed creative and advertiser vectors, as a further ensemble member."""
     model = ModelId("txs2", AGE, VERSION)

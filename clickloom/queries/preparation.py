@@ -77,7 +77,7 @@ def build_sequence_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.join(sizes.where(F.col("n_rows") > USER_CAP), list(USER_KEY), "left").select(
         *USER_KEY,
         "domain",
-        F.regexp_count(line, F.lit(" ")).alias("n_events"),
+        (F.size(F.split(line, " ")) - 1).alias("n_events"),
         F.when(is_whole, line).alias("line"),
         F.when(is_whole, corpus_line_of(line)).alias("corpus_line"),
         F.when(~is_whole, line).alias("drawn_line"),
@@ -86,9 +86,9 @@ def build_sequence_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matched click with its position in the user's whole history and its three main tokens."""
-    clicks = match_clicks(read_clicks(spark, data_dir), read_ads(spark, data_dir), MODEL_DOMAINS)
+    clicks = sequences.number_clicks(read_clicks(spark, data_dir), read_ads(spark, data_dir), MODEL_DOMAINS)
     tokens = [to_token(domain, F.col(domain)).alias(domain.replace("_id", "_token")) for domain in MODEL_DOMAINS]
-    return sequences.number_clicks(clicks).select(*USER_KEY, "position", "time", "click_times", *tokens)
+    return clicks.select(*USER_KEY, "position", "time", "click_times", *tokens)
 
 
 ORDER_USER_CLICKS_SQL = f"""

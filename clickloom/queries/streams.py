@@ -5,19 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.defaults import AGE
-from clickloom.operators.voting import ensemble_members
-from clickloom.plans.supplied import DENSE_NET, read_supplied_net
 from clickloom.queries.sql_parts import MATCHED, VOTED
-from clickloom.sources.tables import read_ads, read_clicks, read_table
-from clickloom.sources.workspace import new_folder
-from clickloom.streaming import clicks, votes
-from clickloom.streaming.job import backfill
+from clickloom.sources.tables import read_clicks, read_table
+from clickloom.streaming.catalogue import backfill
 
 
 def stream_clean_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean log that results from enriching and clipping clicks as they arrive."""
-    ads, folder = read_ads(spark, data_dir), new_folder(spark, "live-clean-log")
-    return backfill(read_clicks(spark, data_dir), "click_log", lambda stream: clicks.clean_log(stream, ads, folder))
+    return backfill(read_clicks(spark, data_dir), "clean-log", data_dir)
 
 
 STREAM_CLEAN_CLICKS_SQL = f"""
@@ -28,8 +23,7 @@ SELECT * EXCLUDE (position) REPLACE (if(click_times > 2, 2, click_times) AS clic
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct users and clipped clicks per day, kept current while clicks arrive, late ones included."""
-    folder = new_folder(spark, "live-days")
-    return backfill(read_clicks(spark, data_dir), "click_log", lambda stream: clicks.daily_activity(stream, folder))
+    return backfill(read_clicks(spark, data_dir), "daily-activity", data_dir)
 
 
 STREAM_DAILY_ACTIVITY_SQL = """
@@ -41,8 +35,7 @@ FROM click_log GROUP BY ALL
 
 def stream_user_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's earliest 46 creatives and advertisers, kept current while clicks arrive out of order."""
-    history, ads, folder = read_clicks(spark, data_dir), read_ads(spark, data_dir), new_folder(spark, "live-sequences")
-    return backfill(history, "click_log", lambda stream: clicks.user_sequences(stream, ads, folder))
+    return backfill(read_clicks(spark, data_dir), "user-sequences", data_dir)
 
 
 STREAM_USER_SEQUENCES_SQL = f"""
@@ -56,17 +49,13 @@ FROM matched GROUP BY cohort, user_id
 
 def stream_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's age prediction from their mean creative vector, refreshed as their clicks arrive."""
-    history, ads, folder = read_clicks(spark, data_dir), read_ads(spark, data_dir), new_folder(spark, "live-scores")
-    vectors, net = read_table(spark, data_dir, "token_vectors"), read_supplied_net(spark, data_dir, DENSE_NET)
-    users = backfill(history, "click_log", lambda stream: clicks.user_scores(stream, ads, vectors, *net, folder))
+    users = backfill(read_clicks(spark, data_dir), "user-scores", data_dir)
     return users.drop("n_clicks").withColumnRenamed("predicted", AGE.export_column)
 
 
 def stream_vote_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The majority vote, kept current while the members' exports arrive."""
-    members, folder = ensemble_members(read_table(spark, data_dir, "model_runs")), new_folder(spark, "live-votes")
-    history = read_table(spark, data_dir, "model_exports")
-    return backfill(history, "model_exports", lambda stream: votes.vote_fusion(stream, members, folder))
+    return backfill(read_table(spark, data_dir, "model_exports"), "vote-fusion", data_dir)
 
 
 STREAM_VOTE_FUSION_SQL = f"WITH {VOTED} SELECT target, user_id, n_votes, predicted, max_freq FROM voted"

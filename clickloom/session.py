@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,8 +22,13 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spares the click log a sort whenever every partition of the other side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    # A user's embedded sequence is a row of some 20 KB, which makes the default batches too large.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a call site for every column expression triples the time it takes to build a plan.
+    # Recording a call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -81,7 +87,7 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
 def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark job per item, side by side, and return the results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
 
 

@@ -54,5 +54,6 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
     status = F.when(F.isnull("header"), "bad_header").when(F.size("fields") != len(CLICK_SYNTAX), "bad_width")
     for name, (pattern, _) in CLICK_SYNTAX.items():
         status = status.when(~matches(texts[name], pattern), "bad_value")
-    values = {name: F.when(F.col("status") == OK, texts[name].try_cast(kind)) for name, (_, kind) in CLICK_SYNTAX.items()}
+    is_ok = F.col("status") == OK
+    values = {name: F.when(is_ok, texts[name].try_cast(kind)) for name, (_, kind) in CLICK_SYNTAX.items()}
     return rows.withColumn("status", status.otherwise(OK)).withColumns(values).drop("header", "fields")

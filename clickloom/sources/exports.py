@@ -21,13 +21,15 @@ def export_path(model_dir: str, target: Target) -> str:
 
 def write_export(predictions: DataFrame, model_dir: str, target: Target) -> None:
     """Write ``user_id`` and ``predicted`` as ``user_id, predicted_<target>``."""
-    write_delimited(predictions.select("user_id", F.col("predicted").alias(target.export_column)), export_path(model_dir, target))
+    export = predictions.select("user_id", F.col("predicted").alias(target.export_column))
+    write_delimited(export, export_path(model_dir, target))
 
 
 def write_detail(scored: DataFrame, path: str, target: Target) -> None:
     """Write each user's 0-based true and predicted class and a four-decimal probability per class."""
     classes = [true_class(F.col("label")).alias("y_true"), (F.col("predicted") - 1).alias("y_pred")]
-    write_delimited(spread_decimals(scored.select("user_id", *classes, "prob"), "prob", "pred_prob_", target.n_classes), path)
+    detail = scored.select("user_id", *classes, "prob")
+    write_delimited(spread_decimals(detail, "prob", "pred_prob_", target.n_classes), path)
 
 
 def read_exports(spark: SparkSession, folders: Sequence[str], target: Target, model_names: Sequence[str]) -> DataFrame:
@@ -44,7 +46,7 @@ def read_exports(spark: SparkSession, folders: Sequence[str], target: Target, mo
             in_table.append(name)
             continue
         export = read_delimited(spark, path, f"user_id bigint, {target.export_column} int", missing="")
-        parts.append(export.select("user_id", F.lit(name).alias("model_name"), F.col(target.export_column).alias("predicted")))
+        parts.append(export.withColumnRenamed(target.export_column, "predicted").withColumn("model_name", F.lit(name)))
     if in_table:
         folder = next((folder for folder in folders if has_table(spark, folder, "model_exports")), None)
         if folder is None:

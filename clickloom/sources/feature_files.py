@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.defaults import COHORTS, VECTOR_WIDTH
 from clickloom.session import fill_cores, run_each
 from clickloom.sources.delimited import read_delimited, spread_decimals, write_delimited
-from clickloom.sources.tables import has_table, read_table
+from clickloom.sources.tables import has_table, read_table, stack_cohorts
 
 FIRST_VERSION = "001"
 FEATURE_PREFIX = "fea_"
@@ -52,10 +51,8 @@ def read_features(
         return read_table(spark, folder, "user_features").where(F.col("cohort").isin(*cohorts))
     names = [f"{FEATURE_PREFIX}{place}" for place in range(width)]
     schema = ", ".join(["user_id bigint", *[f"{name} float" for name in names]])
-    parts = [
-        read_delimited(spark, feature_path(folder, cohort, version), schema, missing="").select(
-            "user_id", F.lit(cohort).alias("cohort"), F.array(*names).alias("features")
-        )
-        for cohort in cohorts
-    ]
-    return reduce(DataFrame.unionByName, parts)
+
+    def read(cohort: str) -> DataFrame:
+        return read_delimited(spark, feature_path(folder, cohort, version), schema, missing="")
+
+    return stack_cohorts(read, cohorts).select("user_id", "cohort", F.array(*names).alias("features"))

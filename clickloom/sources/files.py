@@ -9,25 +9,26 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme, host or URI escapes."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().getPath()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -35,19 +36,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename to a path that is still free."""
-    system, location = _locate(spark, source)
-    if exists(spark, destination) or not system.rename(location, _locate(spark, destination)[1]):
+    system, location = locate(spark, source)
+    if exists(spark, destination) or not system.rename(location, locate(spark, destination)[1]):
         raise OSError(f"could not move {source} to {destination}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.create(location, True)) as stream:
         stream.write(text.encode())
 
@@ -57,6 +58,6 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))

@@ -42,7 +42,8 @@ def read_numbered_lines(spark: SparkSession, folder: str, join_parts: bool = Fal
     )
     rows = materialize(rows, "lines")
     blocks = rows.groupBy("part", "block").agg(F.count("*").alias("size"), F.min("row").alias("first_row"))
-    blocks = blocks.withColumn("file_name", F.regexp_replace("part", r"(\A|/)part-[^/]*\z", "") if join_parts else F.col("part"))
+    file_name = F.regexp_replace("part", r"(\A|/)part-[^/]*\z", "") if join_parts else F.col("part")
+    blocks = blocks.withColumn("file_name", file_name)
     before = F.sum("size").over(Window.partitionBy("file_name").orderBy("part", "block")) - F.col("size")
     shifts = blocks.select("part", "block", "file_name", (before - F.col("first_row") + 1).alias("shift"))
     placed = lookup(rows, materialize(shifts, "line-blocks"), ["part", "block"])

@@ -40,7 +40,9 @@ class RunLog:
     def record_rows(self, rows: DataFrame, kind: str) -> None:
         """Append one record per row, with all columns but ``model_name`` as its content."""
         content = F.to_json(F.struct(*[name for name in rows.columns if name != "model_name"]))
-        records = rows.select("model_name", F.lit(kind).alias("kind"), F.lit(_now()).alias("recorded_at"), content.alias("content"))
+        records = rows.select(
+            "model_name", F.lit(kind).alias("kind"), F.lit(_now()).alias("recorded_at"), content.alias("content")
+        )
         records.write.json(f"{self.folder}/{uuid.uuid4().hex}")
 
     def read(self, kind: str, schema: str) -> DataFrame:

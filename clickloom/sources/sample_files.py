@@ -6,9 +6,8 @@ id, then per domain the padded indexes and a length, then the flags, then any si
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from clickloom.functions.arrays import is_finite_vector
 from clickloom.functions.draws import ticket
 from clickloom.functions.labels import flagged_label
 from clickloom.functions.text import DECIMAL_NUMBER, ID_DIGITS, INT_DIGITS, join_fields, matches, split_fields
+from clickloom.operators.joins import finest_first
 from clickloom.sources.lines import read_numbered_lines, write_lines
 
 
@@ -30,6 +30,10 @@ class SequenceLayout:
     n_classes: int = AGE.n_classes
     side_width: int = 0
 
+    @property
+    def n_integers(self) -> int:
+        return self.n_domains * (self.length + 1)
+
 
 # The recurrent model types whose stored samples are not just two domains and the flags.
 SPECIAL_LAYOUTS = {
@@ -47,58 +51,75 @@ def write_samples(
     Rows that are already partitioned by user are only sorted, not shuffled again.
     """
     order = ticket("sample files", seed, "user_id")
-    shuffled = samples.repartition(*USER_KEY).sortWithinPartitions(*partition_by, order)
+    shuffled = samples.repartition(*finest_first(USER_KEY)).sortWithinPartitions(*partition_by, order)
     write_lines(shuffled, join_fields(F.array("user_id"), *fields), path, partition_by)
 
 
-def _parse(lines: DataFrame, n_integers: int, n_decimals: int, first_flag: int, n_classes: int) -> DataFrame:
-    """Check lines of an id, integers and finite decimals, among which the flags start at ``first_flag``.
-
-    Replaces ``line`` by ``ok``, ``user_id``, ``integers``, ``decimals`` and ``label``; null unless ok.
-    """
+def _has_fields(n_integers: int, n_decimals: int) -> Column:
+    """Whether ``line`` is an id followed by exactly that many integers and then decimal numbers."""
     pattern = f" *+{ID_DIGITS}(?: ++{INT_DIGITS}){{{n_integers}}}+(?: ++{DECIMAL_NUMBER}){{{n_decimals}}}+ *+"
-    fields = F.when(matches(F.col("line"), pattern), split_fields(F.col("line"), " "))
-    split = lines.withColumn("fields", fields).withColumn(
-        "decimals", F.slice("fields", n_integers + 2, n_decimals).cast("array<float>")
-    )
+    return matches(F.col("line"), pattern)
+
+
+def _read_numbers(lines: DataFrame, is_well_formed: Column, n_integers: Column) -> DataFrame:
+    """Replace ``line`` by ``ok``, ``user_id``, ``integers`` and ``decimals``; null unless all are finite."""
+    split = lines.withColumn("fields", F.when(is_well_formed, split_fields(F.col("line"), " ")))
+    split = split.withColumn("decimals", F.slice("fields", n_integers + 2, F.size("fields")).cast("array<float>"))
     parsed = {
         "user_id": F.get("fields", 0).cast("bigint"),
         "integers": F.slice("fields", 2, n_integers).cast("array<int>"),
         "decimals": F.col("decimals"),
-        "label": flagged_label(F.slice("decimals", first_flag, n_classes)),
     }
-    checked = split.withColumn("ok", is_finite_vector(F.col("decimals"), n_decimals))
-    return checked.withColumns({name: F.when(F.col("ok"), value) for name, value in parsed.items()}).drop("line", "fields")
+    checked = split.withColumn("ok", is_finite_vector(F.col("decimals"), F.size("decimals")))
+    if_ok = {name: F.when(F.col("ok"), value) for name, value in parsed.items()}
+    return checked.withColumns(if_ok).drop("line", "fields")
+
+
+def _name_parts(numbers: DataFrame, parts: dict[str, Column]) -> DataFrame:
+    return numbers.withColumns(parts).withColumn("label", flagged_label(F.col("flags"))).drop("integers", "decimals")
 
 
 def parse_dense_samples(lines: DataFrame, n_classes: int = AGE.n_classes, width: int = VECTOR_WIDTH) -> DataFrame:
     """Replace ``line`` by ``ok``, ``user_id``, ``features``, ``flags`` and the ``label`` they stand for."""
-    parsed = _parse(lines, 0, width + n_classes, width + 1, n_classes)
     parts = {"features": F.slice("decimals", 1, width), "flags": F.slice("decimals", width + 1, n_classes)}
-    return parsed.withColumns(parts).drop("integers", "decimals")
+    return _name_parts(_read_numbers(lines, _has_fields(0, width + n_classes), F.lit(0)), parts)
 
 
-def parse_sequence_samples(lines: DataFrame, layout: SequenceLayout) -> DataFrame:
-    """Replace ``line`` by ``ok``, ``user_id``, ``idx_1`` and so on, ``seq_len``, ``flags``, ``label`` and ``side``.
+def parse_sequence_samples(
+    lines: DataFrame, layout: SequenceLayout, exceptions: Sequence[tuple[Column, SequenceLayout]] = ()
+) -> DataFrame:
+    """Replace ``line`` by ``ok``, ``user_id``, ``idx_1`` and so on, ``seq_len``, ``flags``, ``side`` and ``label``.
 
-    The domains are aligned, so the first one's length stands for all.
+    Lines that meet the condition of one of the ``exceptions`` have its layout instead, and indexes
+    that a layout lacks are null. The domains are aligned, so the first one's length stands for all.
     """
-    stride = layout.length + 1
-    parsed = _parse(lines, layout.n_domains * stride, layout.n_classes + layout.side_width, 1, layout.n_classes)
-    parts = {f"idx_{place + 1}": F.slice("integers", place * stride + 1, layout.length) for place in range(layout.n_domains)}
+
+    def by_layout(value: Callable[[SequenceLayout], Column | int]) -> Column:
+        chosen = F.lit(value(layout))
+        for condition, other in exceptions:
+            chosen = F.when(condition, value(other)).otherwise(chosen)
+        return chosen
+
+    n_domains, length = by_layout(lambda own: own.n_domains), by_layout(lambda own: own.length)
+    n_classes, side_width = by_layout(lambda own: own.n_classes), by_layout(lambda own: own.side_width)
+    is_well_formed = by_layout(lambda own: _has_fields(own.n_integers, own.n_classes + own.side_width))
+    most_domains = max(own.n_domains for own in [layout, *[other for _, other in exceptions]])
+    parts = {
+        f"idx_{place + 1}": F.when(place < n_domains, F.slice("integers", place * (length + 1) + 1, length))
+        for place in range(most_domains)
+    }
     parts |= {
-        "seq_len": F.get("integers", layout.length),
-        "flags": F.slice("decimals", 1, layout.n_classes),
-        "side": F.slice("decimals", layout.n_classes + 1, layout.side_width),
+        "seq_len": F.get("integers", length),
+        "flags": F.slice("decimals", 1, n_classes),
+        "side": F.slice("decimals", n_classes + 1, side_width),
     }
-    return parsed.withColumns(parts).drop("integers", "decimals")
+    return _name_parts(_read_numbers(lines, is_well_formed, by_layout(lambda own: own.n_integers)), parts)
 
 
 def parse_samples_by_model_type(lines: DataFrame, model_type: Column) -> DataFrame:
-    """``parse_sequence_samples`` for age samples of mixed model types. Indexes that a layout lacks are null."""
-    parts = [parse_sequence_samples(lines.where(model_type == name), layout) for name, layout in SPECIAL_LAYOUTS.items()]
-    parts.append(parse_sequence_samples(lines.where(~model_type.isin(*SPECIAL_LAYOUTS)), SequenceLayout(2)))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    """``parse_sequence_samples`` for age samples of mixed model types, in one pass."""
+    exceptions = [(model_type == name, layout) for name, layout in SPECIAL_LAYOUTS.items()]
+    return parse_sequence_samples(lines, SequenceLayout(2), exceptions)
 
 
 def read_dense_samples(spark: SparkSession, folder: str, n_classes: int, width: int = VECTOR_WIDTH) -> DataFrame:

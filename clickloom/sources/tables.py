@@ -5,11 +5,14 @@ files with a header, in a subfolder per cohort::
 
     train/click_log.csv   train/ad.csv   train/user.csv
     test/click_log.csv    test/ad.csv
+
+Failing both, clicks and ads are taken from a clean log in the folder, so every job can also run
+on thinned histories.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +52,12 @@ SCHEMAS = {
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty."""
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]).limit(0)
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(0).select(*columns).limit(0)
+
+
+def clean_log_folder(folder: str, cohort: str) -> str:
+    return f"{folder}/clean/cohort={cohort}"
 
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
@@ -87,8 +95,17 @@ def _read_cohorts(
     if has_table(spark, folder, table):
         rows = read_table(spark, folder, table)
         return rows if set(cohorts) == set(COHORTS) else rows.where(F.col("cohort").isin(*cohorts))
-    parts = [
-        read_delimited(spark, f"{folder}/{cohort}/{file_name}", fields).select(F.lit(cohort).alias("cohort"), "*")
-        for cohort in cohorts
-    ]
-    return reduce(DataFrame.unionByName, parts)
+
+    def read(cohort: str) -> DataFrame:
+        raw, clean = f"{folder}/{cohort}/{file_name}", clean_log_folder(folder, cohort)
+        if files.exists(spark, raw) or not files.exists(spark, clean):
+            return read_delimited(spark, raw, fields)
+        rows = read_delimited(spark, clean, fields)
+        return rows.distinct() if table == "ad_catalog" else rows
+
+    return stack_cohorts(read, cohorts)
+
+
+def stack_cohorts(read: Callable[[str], DataFrame], cohorts: Sequence[str] = COHORTS) -> DataFrame:
+    """The tables that ``read`` gives for the cohorts, one below the other, with ``cohort`` as the first column."""
+    return reduce(DataFrame.unionByName, [read(name).select(F.lit(name).alias("cohort"), "*") for name in cohorts])

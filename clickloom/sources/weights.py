@@ -26,7 +26,8 @@ def read_weights(net_weights: DataFrame, net: str, dtype: type = np.float64) ->
     for row in range(len(table)):
         name, n_in, n_out = (table[column][row].as_py() for column in ("layer", "n_in", "n_out"))
         kernel, bias = (table[column][row].values.to_numpy(zero_copy_only=False) for column in ("kernel", "bias"))
-        if (len(kernel), len(bias)) != (n_in * n_out, n_out) or not (np.isfinite(kernel).all() and np.isfinite(bias).all()):
+        is_whole = (len(kernel), len(bias)) == (n_in * n_out, n_out)
+        if not (is_whole and np.isfinite(kernel).all() and np.isfinite(bias).all()):
             raise ValueError(f"layer {name} of net {net} is not a finite {n_in} x {n_out} layer")
         weights[name] = (kernel.astype(dtype).reshape(n_in, n_out), bias.astype(dtype))
     return weights

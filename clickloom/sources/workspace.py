@@ -5,10 +5,16 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.sources import files
+
 _choosing_folder = threading.Lock()
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +51,26 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     This cuts lineage, survives the loss of executors, lets later scans prune columns and tells
     the optimizer the true size.
     """
-    return store(df, new_folder(df.sparkSession, purpose))
+    path = new_folder(df.sparkSession, purpose)
+    _made_in_block.get([]).append(path)
+    return store(df, path)
+
+
+@contextmanager
+def tidy_workspace(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that ``materialize`` made within it, and nothing else.
+
+    No DataFrame that reads such a table may outlive the block.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for path in made:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
 
 
 def store(df: DataFrame, path: str) -> DataFrame:

@@ -19,7 +19,7 @@ from clickloom.models.networks import Network
 from clickloom.models.scoring import score_users
 from clickloom.operators.cleaning import enrich_clicks, match_clicks
 from clickloom.operators.sequences import merge_summaries, summarise_users
-from clickloom.operators.vectors import mean_vector, merge_vector_sums, sum_click_vectors
+from clickloom.operators.vectors import click_vectors, mean_vector, merge_vector_sums, sum_per_user
 from clickloom.sources.clean_log import CLEAN_FIELDS
 from clickloom.sources.increments import BatchedTables, UpsertTable
 from clickloom.sources.workspace import materialize
@@ -38,7 +38,10 @@ SCORE_SCHEMA = (
 
 
 def clean_log(clicks: DataFrame, ads: DataFrame, output_dir: str, click_cap: int = CLICK_CAP) -> StreamJob:
-    """Append matched, filled and clipped clicks to a log split by cohort. Thinning needs whole histories and is left out."""
+    """Append matched, filled and clipped clicks to a log split by cohort.
+
+    Thinning needs whole histories and is left to the batch job.
+    """
     store = BatchedTables(clicks.sparkSession, output_dir)
 
     def append(rows: DataFrame, batch: int) -> None:
@@ -93,7 +96,7 @@ def user_scores(
     table = UpsertTable(BatchedTables(clicks.sparkSession, output_dir), "users", USER_KEY, SCORE_SCHEMA)
 
     def upsert(rows: DataFrame, batch: int) -> None:
-        fresh = materialize(sum_click_vectors(match_clicks(rows, ads, []), token_vectors), "new-users")
+        fresh = materialize(sum_per_user(click_vectors(rows, ads, token_vectors)), "new-users")
         merged = merge_vector_sums(table.read(fresh), fresh)
         table.upsert(batch, score_users(merged.withColumn("inputs", mean_vector()), network, weights))
 

@@ -6,13 +6,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.sources import files
 from clickloom.sources.increments import BatchedTables
 from clickloom.sources.tables import SCHEMAS
-from clickloom.sources.workspace import new_folder
+from clickloom.sources.workspace import tidy_workspace
 
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
 BATCH_BYTES = 64 * 2**30
@@ -51,22 +49,6 @@ class StreamJob:
         if self.store.has(batch):
             # The rows must still be computed, for the stream's own state to move on.
             rows.write.format("noop").mode("append").save()
-        else:
+            return
+        with tidy_workspace(rows.sparkSession):
             self.apply_batch(rows, batch)
-
-
-def backfill(history: DataFrame, table: str, make_job: Callable[[DataFrame], StreamJob], instalments: int = 3) -> DataFrame:
-    """Feed a stored table, unchanged, through a streaming job and return the job's result.
-
-    The rows arrive in several instalments, and the job is stopped and restarted between them.
-    """
-    spark = history.sparkSession
-    folder = new_folder(spark, "backfill")
-    dealt = history.withColumn("instalment", F.pmod(F.xxhash64(*history.columns), F.lit(instalments)))
-    dealt.write.partitionBy("instalment").parquet(f"{folder}/waiting")
-    files.make_folder(spark, f"{folder}/inbox")
-    job = make_job(read_arrivals(spark, f"{folder}/inbox", table))
-    for number, name in enumerate(files.list_names(spark, f"{folder}/waiting")):
-        files.move(spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{number}")
-        job.catch_up()
-    return job.result()

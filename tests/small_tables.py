@@ -75,7 +75,7 @@ def _features(rng):
 
 
 def _vectors(rng):
-    creatives = {n: _vector(rng) for n in (1, 2, 3, 9, 10, 777)} | {4: None, 5: [0.5], 6: [NAN] * 64, "07": _vector(rng)}
+    creatives = {n: _vector(rng) for n in (1, 2, 3, 9, 10, 777, "07")} | {4: None, 5: [0.5], 6: [NAN] * 64}
     return [
         *[(f"creative_id_{n}", "creative_id", vector) for n, vector in creatives.items()],
         ("UNK", "creative_id", _vector(rng)),
@@ -88,7 +88,7 @@ def _vectors(rng):
 
 def _runs():
     return [
-        ("rnn2_age_0101", "rnn2", "age", "0101", 0, '{"learning_rate": 5e-05, "hidden_layers": [4, 2], "note": "a\\nü"}'),
+        ("rnn2_age_0101", "rnn2", "age", "0101", 0, '{"learning_rate":5e-05,"hidden_layers":[4,2],"note":"a\\nü"}'),
         ("b_age", "mlp", "age", "007", 5, '{"learning_rate": "0.1", "hidden_layers": [1, "2"], "note": 3}'),
         ("a_age", "mlp", "age", "", 5, '{\n "learning_rate": 1,\n "hidden_layers": [],\n "note": ""\n}\n'),
         ("Z_age", "mlp", "age", "1", 9, '{"inner": {"learning_rate": 1, "note": "x"}, "hidden_layers": [1.5]}'),
@@ -171,7 +171,11 @@ def _stage_lines():
         ("corpus", "creative_id", "a"): ["a  b\ta\r", "", " ", "A a\x0ba b", "a b"],
         ("corpus", "creative_id", "b"): ["a b"],
         ("vectors", "creative_id", "good"): ["2 64", f"a {numbers} ", f"\ta\t{numbers}\r", f"UNK {numbers}"],
-        ("vectors", "creative_id", "bad"): ["", f"a {numbers}", "", "b 1 2", f"c nan {numbers[4:]}", f"d .5 {numbers[4:]}"],
+        ("vectors", "creative_id", "bad"): [
+            *["", f"a {numbers}", "", "b 1 2"],
+            f"c nan {numbers[4:]}",
+            f"d .5 {numbers[4:]}",
+        ],
         ("vectors", "creative_id", "header"): ["0 64"],
         ("sample", "mlp", "a"): [
             f"  1  {numbers} {flags} ",

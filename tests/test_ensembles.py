@@ -18,7 +18,7 @@ def test_one_confident_model_can_outweigh_two_doubtful_ones(spark):
 
 def greedy_by_brute_force(users):
     def n_correct(team):
-        votes = [(label, [probs[name] for name in sorted(team) if name in probs]) for (_, label), probs in users.items()]
+        votes = [(label, [own[name] for name in sorted(team) if name in own]) for (_, label), own in users.items()]
         return sum(int(np.argmax(np.mean(probs, axis=0))) + 1 == label for label, probs in votes if probs)
 
     team, unused = [], sorted({name for probs in users.values() for name in probs})

@@ -10,7 +10,7 @@ from clickloom import cli
 from clickloom.defaults import AGE, GENDER
 from clickloom.operators.cleaning import Caps
 from clickloom.plans import cleaning, datasets, sequences, submission
-from clickloom.queries import exploration, preparation, streams
+from clickloom.queries import exploration, preparation, representations, streams
 from clickloom.queries.sql_parts import VOCABULARY
 from clickloom.sources import sample_files, sequence_files
 from clickloom.sources.feature_files import read_features, write_features
@@ -23,7 +23,9 @@ ADS = r"""creative_id,ad_id,product_id,product_category,advertiser_id,industry
 """
 RAW_FILES = {
     "train/ad.csv": ADS,
-    "train/click_log.csv": "time,user_id,creative_id,click_times\n3,1,2,1\n1,1,1,5\n3,1,3,1\n9,1,1,2\n2,2,2,1\n4,2,99,1\n5,3,99,1\n",
+    "train/click_log.csv": (
+        "time,user_id,creative_id,click_times\n3,1,2,1\n1,1,1,5\n3,1,3,1\n9,1,1,2\n2,2,2,1\n4,2,99,1\n5,3,99,1\n"
+    ),
     "train/user.csv": "user_id,age,gender\n1,3,1\n2,11,2\n3,3,1\n",
     "test/ad.csv": ADS,
     "test/click_log.csv": "user_id,click_times,creative_id,time\n50,\\N,3,8\n",
@@ -38,6 +40,10 @@ def write_files(folder, contents):
     return str(folder)
 
 
+def run(command):
+    cli.main(command.split())
+
+
 def at_four_decimals(values):
     return [float(np.float32(f"{value:.4f}")) for value in values]
 
@@ -66,7 +72,8 @@ def test_cleaning_csv_files_and_rerunning_one_cohort(spark, raw, out):
 
 def test_profiling_accepts_csv_files(spark, raw):
     profile = exploration.profile_cohorts(spark, raw).where("cohort = 'train' AND column_name = 'product_id'")
-    assert_same_rows(rows_of(profile), [("train", "ad_catalog", "product_id", 3, 1, 3, 7.5, 0.5**0.5, 7, 7.25, 7.5, 7.75, 8)])
+    expected = ("train", "ad_catalog", "product_id", 3, 1, 3, 7.5, 0.5**0.5, 7, 7.25, 7.5, 7.75, 8)
+    assert_same_rows(rows_of(profile), [expected])
 
 
 def test_sequence_and_corpus_files(spark, raw, out):
@@ -119,7 +126,8 @@ def test_dense_samples_from_csv_features(spark, odd_tables, raw, out):
 
 
 def test_clean_click_log_thins_only_heavy_users(spark, odd_tables):
-    kept, matched = rows_of(preparation.clean_click_log(spark, odd_tables)), sql_rows(streams.STREAM_CLEAN_CLICKS_SQL, odd_tables)
+    kept = rows_of(preparation.clean_click_log(spark, odd_tables))
+    matched = sql_rows(streams.STREAM_CLEAN_CLICKS_SQL, odd_tables)
     sizes = Counter((row[0], row[2]) for row in matched)
     assert Counter(kept) <= Counter(matched) and max(sizes.values()) > 156
     assert Counter((row[0], row[2]) for row in kept) == {user: min(n, 156) for user, n in sizes.items()}
@@ -130,7 +138,8 @@ def test_build_sequence_files(spark, odd_tables):
         WITH {VOCABULARY}
         SELECT cohort, user_id, domain, least(count(*), 156),
                if(count(*) > 156, NULL, 'user_' || user_id || ' ' || string_agg(concat_ws(
-                   ':', token, time, if(click_times ISNULL, '\\N', least(click_times, 2)::VARCHAR)), ' ' ORDER BY position)),
+                   ':', token, time, if(click_times ISNULL, '\\N', least(click_times, 2)::VARCHAR)
+                   ), ' ' ORDER BY position)),
                if(count(*) > 156, NULL, string_agg(token, ' ' ORDER BY position))
         FROM tokens JOIN matched USING (cohort, user_id, position) GROUP BY cohort, user_id, domain"""
     rows = rows_of(preparation.build_sequence_files(spark, odd_tables))
@@ -160,13 +169,33 @@ def test_sequence_dataset(spark, request, folder):
 
 def test_dense_dataset_keeps_unlabelled_users(spark, odd_tables):
     rows = sorted(rows_of(preparation.dense_dataset(spark, odd_tables)))
-    stored = sql_rows("SELECT features, age FROM user_features LEFT JOIN user_labels USING (user_id) WHERE user_id > 5 ORDER BY user_id", odd_tables)
+    sql = "SELECT features, age FROM user_features LEFT JOIN user_labels USING (user_id) WHERE user_id > 5"
+    stored = sql_rows(f"{sql} ORDER BY user_id", odd_tables)
     assert Counter(row[2] for row in rows) == {"tr": 22, "va": 3, "te": 10}
     for (_, cohort, _, features, flags), (original, age) in zip(rows, stored, strict=True):
         assert features == at_four_decimals(original)
         assert flags == [int(cohort == "train" and label == age) for label in range(1, 11)]
 
 
+@pytest.mark.parametrize("model_type", ["rnn2cate", "txs2"])
+def test_written_samples_are_read_back_as_the_vectors_of_their_clicks(spark, odd_tables, out, model_type):
+    datasets.write_sequence_dataset(spark, odd_tables, out, AGE, model_type, length=4)
+    table, folder = representations.embedding_table(spark, odd_tables), f"{out}/{model_type}/001/age"
+    vectors = {(domain, token): pretrained or drawn for domain, _, token, pretrained, drawn in rows_of(table)}
+    samples = datasets.read_dataset(spark, folder, model_type, AGE, table, length=4)
+    sql = f"""
+        WITH {VOCABULARY} SELECT user_id, list([domain, token] ORDER BY position, domain DESC) FROM tokens
+        WHERE cohort = 'test' AND domain IN ('creative_id', 'advertiser_id')
+          AND position <= {3 if model_type == "txs2" else 4} GROUP BY ALL"""
+    expected = [
+        (user, [value for domain, token in tokens for value in vectors.get((domain, token), vectors[domain, "UNK"])])
+        for user, tokens in sql_rows(sql, odd_tables)
+    ]
+    assert_same_rows(rows_of(samples.where("split = 'te'").select("user_id", "inputs")), expected)
+    with pytest.raises(Exception, match="no mlp sample"):
+        datasets.read_dataset(spark, folder, "mlp", AGE).count()
+
+
 EXPORTS = {
     "a/age_export.csv": "user_id,predicted_age\n1,7\n1,7\n2,\n3,11\n",
     "b/age_export.csv": "predicted_age,user_id\n3,1\n4,3\n4,9\n",
@@ -198,23 +227,24 @@ def test_fusing_csv_exports_and_submitting_the_vote(spark, tmp_path, out):
 def test_a_label_out_of_range_holds_the_submission_back(spark, tmp_path, out, age_model, gender_model):
     models = write_files(tmp_path / "models", EXPORTS)
     with pytest.raises(SystemExit, match="not published"):
-        cli.main(f"submit --input {models} --output {out} --age-model {age_model} --gender-model {gender_model} --tag t".split())
+        run(f"submit --input {models} --output {out} --age-model {age_model} --gender-model {gender_model} --tag t")
     assert not Path(out, "t").exists()
 
 
 def test_the_stages_chain_on_the_command_line(spark, raw, out):
-    def run(command):
-        cli.main(command.split())
-
     for cohort in ("train", "test"):
         run(f"clean --input {raw} --output {out} --cohort {cohort} --click-cap 4")
         run(f"build-sequences --input {out} --cohort {cohort} --domains creative_id")
     run(f"learn-vectors --input {out}/corpus --output {out}/models --epochs 1 --min-count 1")
-    run(f"pool-users --input {raw} --vectors {out}/models --output {out}/features")
-    common = f"--output {out}/models --model-version 1 --epochs 1 --hidden 4"
-    run(f"train-dense --input {out}/features --labels {raw} --target gender {common}")
-    run(f"train-sequence --input {raw} --vectors {out}/models --model-type rnn --target age {common}")
-    run(f"submit --input {out}/models --output {out} --age-model rnn_age_1 --gender-model mlp_gender_1 --tag t")
+    run(f"pool-users --input {out} --vectors {out}/models --output {out}/features")
+    sources = f"--labels {raw} --vectors {out}/models"
+    run(f"sequence-dataset --input {out} --output {out}/samples --target age --model-type txs {sources}")
+    common = f"--output {out}/models --model-version 1 --epochs 1 --hidden 4 {sources}"
+    run(f"train-network --input {out}/features --model-type mlp --target gender {common}")
+    run(f"train-network --input {out} --model-type rnn --target age --units 3 {common}")
+    run(f"train-network --input {out}/samples --from-samples --model-type txs --target age {common}")
+    run(f"fuse --input {out}/models --output {out}/models --target age --model-version 1 --members rnn_age_1 txs_age_1")
+    run(f"submit --input {out}/models --output {out} --age-model fusion_age_1 --gender-model mlp_gender_1 --tag t")
     run(f"query --name table_shapes --input {raw} --save {out}/shapes")
 
     assert csv_in(f"{out}/clean/cohort=train")[1][0].startswith("1,1,1,4,")

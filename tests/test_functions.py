@@ -27,7 +27,8 @@ def test_division_rounds_halves_to_even(spark):
 
 
 def test_rates_round_the_exact_fraction(spark):
-    assert evaluate(spark, numbers.rounded_rate, n=[1, 3, 2, 1], total=[32, 32, 3, 20_000]) == [0.0312, 0.0938, 0.6667, 0]
+    rates = evaluate(spark, numbers.rounded_rate, n=[1, 3, 2, 1], total=[32, 32, 3, 20_000])
+    assert rates == [0.0312, 0.0938, 0.6667, 0]
 
 
 def test_four_decimals_equal_printf_over_the_whole_float_range(spark):

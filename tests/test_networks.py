@@ -14,7 +14,7 @@ from clickloom.models.tasks import sum_over_tasks
 from clickloom.models.training import Training, loss_and_slope
 from clickloom.plans import supplied
 from clickloom.plans.model_folder import ModelFolder
-from clickloom.plans.neural import NetworkRun
+from clickloom.plans.network_run import NetworkRun
 from clickloom.queries import prediction, representations
 from clickloom.sources.exports import read_exports
 from clickloom.sources.tables import read_table
@@ -36,7 +36,8 @@ SMALL_NETWORKS = {
 def test_gradients_equal_finite_differences(network, gamma):
     rng = np.random.default_rng(0)
     lengths = [2, 5, 1, 5] if network.encoder in (LSTM, ATTENTION) else [1] * 4
-    users = pa.record_batch({"inputs": [rng.normal(size=4 * n) for n in lengths], "side": list(rng.normal(size=(4, 2)))})
+    inputs = [rng.normal(size=4 * n) for n in lengths]
+    users = pa.record_batch({"inputs": inputs, "side": list(rng.normal(size=(4, 2)))})
     parameters, gradient = rng.normal(0, 0.5, network.n_parameters), np.full(network.n_parameters, np.nan)
 
     def loss_at(point, into):
@@ -89,7 +90,8 @@ def test_dense_scores(spark, tables):
 
 
 def test_unusable_features_get_no_score(spark, odd_tables_with_nets):
-    unscored = prediction.score_dense_network(spark, odd_tables_with_nets).where("prob IS NULL AND predicted_age IS NULL")
+    scored = prediction.score_dense_network(spark, odd_tables_with_nets)
+    unscored = scored.where("prob IS NULL AND predicted_age IS NULL")
     assert sorted(row[0] for row in rows_of(unscored)) == [1, 2, 3, 4, 5]
 
 

@@ -83,7 +83,9 @@ def run_with_two_stops(spark, folder, table, inbox, make_job):
     [
         pytest.param(clicks.clean_log, streams.STREAM_CLEAN_CLICKS_SQL, id="clean log"),
         pytest.param(clicks.user_sequences, streams.STREAM_USER_SEQUENCES_SQL, id="sequences"),
-        pytest.param(lambda rows, _, out: clicks.daily_activity(rows, out), streams.STREAM_DAILY_ACTIVITY_SQL, id="days"),
+        pytest.param(
+            lambda rows, _, out: clicks.daily_activity(rows, out), streams.STREAM_DAILY_ACTIVITY_SQL, id="days"
+        ),
     ],
 )
 def test_click_streams(spark, odd_tables, tmp_path, make_job, sql):
@@ -95,7 +97,8 @@ def test_click_streams(spark, odd_tables, tmp_path, make_job, sql):
 
 def test_vote_stream(spark, odd_tables, tmp_path):
     def job(stream):
-        return votes.vote_fusion(stream, ensemble_members(read_table(spark, odd_tables, "model_runs")), f"{tmp_path}/out")
+        members = ensemble_members(read_table(spark, odd_tables, "model_runs"))
+        return votes.vote_fusion(stream, members, f"{tmp_path}/out")
 
     fused = run_with_two_stops(spark, odd_tables, "model_exports", f"{tmp_path}/in", job)
     assert_matches_sql(fused, streams.STREAM_VOTE_FUSION_SQL, odd_tables)

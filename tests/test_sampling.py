@@ -63,13 +63,15 @@ def test_resampling_an_ungrouped_table(spark, factor, size):
 def test_rebalancing_drops_classes_without_a_factor(spark):
     users = spark.range(40).selectExpr("id AS user_id", "nullif(id % 4, 0) AS label")
     copies = rows_of(sampling.rebalance_classes(users, "label", {1: 1.2, 2: 2.5}, ["user_id"]))
-    assert Counter((label, number) for _, label, number in copies) == {(1, 1): 10, (1, 2): 2, (2, 1): 10, (2, 2): 10, (2, 3): 5}
+    per_class_and_copy = Counter((label, number) for _, label, number in copies)
+    assert per_class_and_copy == {(1, 1): 10, (1, 2): 2, (2, 1): 10, (2, 2): 10, (2, 3): 5}
     assert len(set(copies)) == len(copies)
 
 
 def test_sample_clicks(spark, odd_tables):
     drawn = preparation.sample_clicks(spark, odd_tables)
-    assert sorted(rows_of(drawn.select("cohort", "draw_no"))) == [(c, n) for c in ("test", "train") for n in range(1, 6)]
+    expected = [(cohort, number) for cohort in ("test", "train") for number in range(1, 6)]
+    assert sorted(rows_of(drawn.select("cohort", "draw_no"))) == expected
     assert Counter(rows_of(drawn.drop("draw_no"))) <= Counter(rows_of(read_clicks(spark, odd_tables)))
 
 
@@ -95,7 +97,8 @@ def test_shuffle_feature_rows(spark, larger_tables):
     shuffled = preparation.shuffle_feature_rows(spark, larger_tables)
     assert_same_rows(rows_of(shuffled.drop("position")), sql_rows("FROM user_features", larger_tables))
     for cohort in ("train", "test"):
-        users, positions = zip(*sorted(rows_of(shuffled.where(F.col("cohort") == cohort).select("user_id", "position"))))
+        own = shuffled.where(F.col("cohort") == cohort).select("user_id", "position")
+        users, positions = zip(*sorted(rows_of(own)))
         assert sorted(positions) == list(range(1, len(users) + 1))
         assert abs(np.corrcoef(range(len(users)), positions)[0, 1]) < 0.15
 
@@ -104,7 +107,8 @@ def test_augment_drop_one(spark, odd_tables):
     sql = f"WITH {MATCHED} SELECT cohort, user_id, list(creative_id ORDER BY position) FROM matched GROUP BY ALL"
     histories = {(cohort, user): history for cohort, user, history in sql_rows(sql, odd_tables)}
     rows = rows_of(preparation.augment_drop_one(spark, odd_tables))
-    expected = [(*key, n) for key, history in histories.items() for n in range(3 if key[0] == "train" and len(history) > 11 else 1)]
+    n_rows = {key: 3 if key[0] == "train" and len(history) > 11 else 1 for key, history in histories.items()}
+    expected = [(*key, number) for key, count in n_rows.items() for number in range(count)]
     assert sorted(row[:3] for row in rows) == sorted(expected)
     for cohort, user, number, is_resample, dropped, creatives, length in rows:
         history = list(histories[cohort, user])

@@ -1,7 +1,9 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from clickloom.session import run_together
 from clickloom.sources import workspace
 from clickloom.sources.delimited import read_delimited, write_delimited
 from clickloom.sources.increments import BatchedTables, UpsertTable
@@ -13,7 +15,8 @@ from tests.conftest import setting
 
 def test_space_separated_text_without_header_round_trips(spark, tmp_path):
     schema = "id bigint, share float"
-    write_delimited(spark.createDataFrame([(1, 0.03125), (2, None)], schema), f"{tmp_path}/t", " ", False, missing="\\N")
+    rows = spark.createDataFrame([(1, 0.03125), (2, None)], schema)
+    write_delimited(rows, f"{tmp_path}/t", " ", False, missing="\\N")
     assert sorted(lines_in(tmp_path / "t")) == ["1 0.0312", "2 \\N"]
     read_back = sorted(rows_of(read_delimited(spark, f"{tmp_path}/t", schema, " ", False)))
     assert read_back == [(1, pytest.approx(0.0312)), (2, None)]
@@ -41,7 +44,8 @@ def test_the_run_log_only_ever_grows(spark, tmp_path):
     log = RunLog(spark, str(tmp_path))
     log.record("a", "parameters", {"note": "first\nversion ü"})
     log.record("a", "counts", {"n": 1})
-    log.record_rows(spark.createDataFrame([("a", "second"), ("b", None)], "model_name string, note string"), "parameters")
+    later = spark.createDataFrame([("a", "second"), ("b", None)], "model_name string, note string")
+    log.record_rows(later, "parameters")
     records = rows_of(log.read("parameters", "note string").drop("recorded_at"))
     assert_same_rows(records, [("a", "first\nversion ü"), ("a", "second"), ("b", None)])
     assert_same_rows(rows_of(log.latest("parameters", "note string")), [("a", "second"), ("b", None)])
@@ -64,6 +68,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_tidy_block_removes_its_own_intermediate_tables_only(spark, tmp_path):
+    shared, earlier = Path(spark.conf.get("spark.checkpoint.dir")), workspace.materialize(spark.range(3), "earlier")
+    with workspace.tidy_workspace(spark):
+        (passing,) = run_together(spark, lambda: workspace.materialize(earlier, "passing"))
+        kept = workspace.store(passing, f"{tmp_path}/kept")
+        assert list(shared.glob("passing-*"))
+    assert not list(shared.glob("passing-*")) and earlier.count() == kept.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -41,7 +41,8 @@ def assert_is_a_good_model(folder):
     assert_beats_the_commonest_class([row[2:4] for row in rows if row[1].startswith("va")])
 
     exported = sorted(f"{user},{predicted}" for user, split, _, predicted, _ in rows if split == "te")
-    assert csv_in(f"{folder.path}/{folder.target.name}_export.csv") == (f"user_id,{folder.target.export_column}", exported)
+    header = f"user_id,{folder.target.export_column}"
+    assert csv_in(f"{folder.path}/{folder.target.name}_export.csv") == (header, exported)
     drift = rows_of(folder.log.read("test_drift", "n_users bigint").select("n_users"))
     assert len(drift) == folder.target.n_classes and sum(n for (n,) in drift) == sizes["te"]
 
@@ -53,7 +54,8 @@ def test_boosted_trees_for_gender(spark, larger_tables, tmp_path):
 
     assert json_in(f"{folder.path}/parameters.json")["trees"] == 5
     assert json_in(f"{folder.path}/class_factors.json") == {"1": 1.0, "2": 1.2}
-    shares = {row[2:4]: row[4] for row in rows_of(folder.log.read("class_shares", "part string, label int, n_users int"))}
+    records = rows_of(folder.log.read("class_shares", "part string, label int, n_users int"))
+    shares = {(part, label): n_users for *_, part, label, n_users in records}
     assert shares["tr_rebalanced", 1] == shares["tr", 1] and shares["tr_rebalanced", 2] == round(shares["tr", 2] * 1.2)
     for part, name in {"va": "eval_detail", "va_rebalanced": "eval_detail_sample"}.items():
         header, lines = csv_in(f"{folder.path}/gender_{name}.csv")
@@ -70,7 +72,8 @@ def test_boosted_trees_for_age(spark, larger_tables, tmp_path):
 
 @pytest.mark.parametrize("learner", [BoostedTrees(trees=1, depth=2), LinearSoftmax(max_iterations=15)], ids=repr)
 def test_an_absent_class_shifts_nothing(spark, learner):
-    users = spark.range(60).selectExpr("id AS user_id", "array(id % 2, sin(id)) AS features", "if(id % 2 = 0, 3, 7) AS label")
+    columns = ["id AS user_id", "array(id % 2, sin(id)) AS features", "if(id % 2 = 0, 3, 7) AS label"]
+    users = spark.range(60).selectExpr(*columns)
     scored = rows_of(learner.fit(users, AGE).score(users).select("label", "predicted", F.size("prob")))
     assert set(scored) == {(3, 3, 10), (7, 7, 10)}
 
@@ -96,7 +99,8 @@ def lowest_softmax_objective(x, labels, l2):
     for _ in range(20):
         value, prob = objective(weights)
         crossed = (x[:, :, None] * prob[:, None, :]).reshape(len(x), -1)
-        within = np.einsum("abk,kl->akbl", np.einsum("na,nb,nk->abk", x, x, prob, optimize=True), np.eye(truth.shape[1]))
+        per_class = np.einsum("na,nb,nk->abk", x, x, prob, optimize=True)
+        within = np.einsum("abk,kl->akbl", per_class, np.eye(truth.shape[1]))
         hessian = (within.reshape(len(weights), -1) - crossed.T @ crossed) / len(x) + np.diag(penalty + 1e-10)
         step = np.linalg.solve(hessian, (x.T @ (prob - truth)).ravel() / len(x) + penalty * weights)
         while objective(weights - step)[0] > value + 1e-12:
@@ -107,7 +111,8 @@ def lowest_softmax_objective(x, labels, l2):
 
 def test_softmax_converges_even_on_separable_classes(spark, tables):
     scored = prediction.softmax_classifier(spark, tables).where("label IS NOT NULL")
-    x, labels, reached = zip(*rows_of(scored.join(read_features(spark, tables), "user_id").select("features", "label", "objective")))
+    fitted_on = scored.join(read_features(spark, tables), "user_id")
+    x, labels, reached = zip(*rows_of(fitted_on.select("features", "label", "objective")))
     lowest = lowest_softmax_objective(np.array(x), np.array(labels), 1e-5)
     assert len(set(reached)) == 1 and lowest - 1e-9 <= reached[0] <= 1.01 * lowest
 
@@ -118,7 +123,8 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, larger_tables, tmp_path
         classic.score_with_saved_model(spark, larger_tables, model_dir)
     assert not list(tmp_path.iterdir())
 
-    users = attach_labels(usable_features(read_features(spark, larger_tables)), read_labels(spark, larger_tables), GENDER)
+    features = usable_features(read_features(spark, larger_tables))
+    users = attach_labels(features, read_labels(spark, larger_tables), GENDER)
     fitted = classic.fit_on_all_labelled(users, model_dir, GENDER, LinearSoftmax(max_iterations=10))
     scored = classic.score_with_saved_model(spark, larger_tables, model_dir, labels_dir=larger_tables)
     assert_same_rows(rows_of(scored), rows_of(fitted.score(users).select(*scored.columns)))
@@ -151,7 +157,9 @@ def assert_predicts_age_groups(folder):
 
 def test_recurrent_network_with_side_features_and_group_head(spark, larger_tables, tmp_path):
     model, training = ModelId("rnn2cross", AGE, "1"), replace(neural.RECURRENT_TRAINING, epochs=3, group_weight=0.5)
-    run = neural.train_sequence_network(spark, larger_tables, str(tmp_path), model, training, gender_model="rnn2_gender_0202")
+    run = neural.train_sequence_network(
+        spark, larger_tables, str(tmp_path), model, training, gender_model="rnn2_gender_0202"
+    )
     assert_is_a_good_model(run.folder)
     assert_predicts_age_groups(run.folder)
 
@@ -164,7 +172,8 @@ def test_heads_on_frozen_states(spark, larger_tables, tmp_path):
 
 
 def test_end_to_end_continues_with_the_stage_that_was_cut_short(spark, larger_tables, tmp_path, monkeypatch):
-    job, store = end_to_end.EndToEnd(spark, larger_tables, str(tmp_path), embedding=SkipGram(epochs=3)), end_to_end.store
+    job = end_to_end.EndToEnd(spark, larger_tables, str(tmp_path), embedding=SkipGram(epochs=3))
+    store = end_to_end.store
 
     def store_half(df, path):
         store(df.where("user_id % 2 = 0"), path)
