@@ -60,7 +60,10 @@ def random_buckets(df: DataFrame, ticket: Column) -> DataFrame:
 
 
 def _bucket_offsets(rows: DataFrame, by: Sequence[str], weight: Column, *extra: Column) -> DataFrame:
-    """Per group and bucket: its ``_size``, the weight ``_before`` it and the group's ``_total``."""
+    """Per group and bucket: its ``_size``, the weight ``_before`` it and the group's ``_total``.
+
+    The windows here see one row per bucket, whatever the size of the group.
+    """
     group = Window.partitionBy(*by)
     sizes = rows.groupBy(*by, "_bucket").agg(F.sum(weight).alias("_size"), *extra)
     before = F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size")

@@ -88,11 +88,10 @@ def import_vector_lines(lines: DataFrame, output_dir: str, width: int = VECTOR_W
     judged = lookup(entries, verdicts, ["file_name"]).unionByName(reserved_entries(verdicts), allowMissingColumns=True)
 
     accepted = judged.where("accepted").drop("accepted")
-    vectors = accepted.where("vector IS NOT NULL").write.mode("overwrite").partitionBy("file_name")
     run_together(
         lines.sparkSession,
         lambda: write_word_map(accepted, f"{output_dir}/word_maps", ["file_name"]),
-        lambda: vectors.parquet(f"{output_dir}/vectors"),
+        lambda: store(accepted.where("vector IS NOT NULL"), f"{output_dir}/vectors", ["file_name"]),
     )
     return judged
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from clickloom.defaults import MISSING
 from clickloom.functions.numbers import four_decimals
+from clickloom.sources.files import replaceable
 
 
 def read_delimited(
@@ -36,7 +37,8 @@ def write_delimited(df: DataFrame, path: str, separator: str = ",", header: bool
     """Write ``df`` as a folder of part files, with fractional numbers at four decimals."""
     fractional = [field.name for field in df.schema if isinstance(field.dataType, (FloatType, DoubleType))]
     formatted = df.withColumns({name: four_decimals(F.col(name)) for name in fractional})
-    formatted.write.csv(path, mode="overwrite", sep=separator, header=header, nullValue=missing)
+    writer = formatted.write.mode("overwrite")
+    writer.csv(replaceable(df.sparkSession, path), sep=separator, header=header, nullValue=missing)
 
 
 def spread_array(df: DataFrame, column: str, prefix: str, width: int) -> DataFrame:

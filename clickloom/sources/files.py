@@ -35,6 +35,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """``path``, if it is free or holds a whole or half-written Spark output. Anything else must not be overwritten."""
+    if exists(spark, path) and not exists(spark, f"{path}/_SUCCESS"):
+        foreign = [name for name in list_names(spark, path) if not name.startswith("part-") and "=" not in name]
+        if foreign:
+            raise FileExistsError(f"will not replace {path}: {foreign[0]} is not the output of a job")
+    return path
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = locate(spark, folder)
     system.mkdirs(location)

@@ -16,6 +16,7 @@ from clickloom.operators.ranking import first_rows
 from clickloom.session import run_each
 from clickloom.sources import files
 from clickloom.sources.tables import no_rows
+from clickloom.sources.workspace import store
 
 
 @dataclass(frozen=True)
@@ -41,8 +42,8 @@ class BatchedTables:
             return
 
         def write(name: str) -> None:
-            split = ["cohort"] if "cohort" in tables[name].columns else None
-            tables[name].write.parquet(f"{self.folder}/{name}/batch={batch}", mode="overwrite", partitionBy=split)
+            split = ["cohort"] if "cohort" in tables[name].columns else []
+            store(tables[name], f"{self.folder}/{name}/batch={batch}", split)
 
         run_each(self.spark, write, tables)
         files.write_text(self.spark, f"{self.folder}/finished/{batch}", "")

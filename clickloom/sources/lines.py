@@ -14,7 +14,8 @@ from clickloom.sources.workspace import materialize
 
 def write_lines(df: DataFrame, line: Column, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write one line per row, in the order the rows have, into ``key=value`` subfolders if asked."""
-    df.select(*partition_by, line.alias("line")).write.mode("overwrite").partitionBy(list(partition_by)).text(path)
+    writer = df.select(*partition_by, line.alias("line")).write.mode("overwrite").partitionBy(list(partition_by))
+    writer.text(files.replaceable(df.sparkSession, path))
 
 
 def read_lines(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

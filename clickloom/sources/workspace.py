@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -73,7 +73,7 @@ def tidy_workspace(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as the Parquet table at ``path`` and return that table."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(list(partition_by)).parquet(files.replaceable(df.sparkSession, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)

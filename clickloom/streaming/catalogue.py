@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.voting import ensemble_members
 from clickloom.plans.embeddings import read_item_vectors
 from clickloom.plans.supplied import DENSE_NET, read_supplied_net
+from clickloom.session import estimated_bytes, task_count
 from clickloom.sources import files
 from clickloom.sources.tables import read_ads, read_table
 from clickloom.sources.workspace import new_folder
@@ -23,6 +24,10 @@ STREAMED_TABLES = {
     "vote-fusion": "model_exports",
 }
 
+# How much of a stored table one state partition of a backfill looks after.
+FEWEST_BYTES_PER_TASK = 2**16
+MOST_BYTES_PER_TASK = 2**26
+
 
 def open_job(spark: SparkSession, name: str, inbox: str, data_dir: str, output_dir: str) -> StreamJob:
     """The named job on the files that arrive in ``inbox``. Opened on an earlier ``output_dir``, it continues."""
@@ -51,7 +56,8 @@ def backfill(history: DataFrame, name: str, data_dir: str, instalments: int = 3)
     dealt.write.partitionBy("instalment").parquet(f"{folder}/waiting")
     files.make_folder(spark, f"{folder}/inbox")
     job = open_job(spark, name, f"{folder}/inbox", data_dir, f"{folder}/output")
+    partitions = task_count(spark, estimated_bytes(history), FEWEST_BYTES_PER_TASK, MOST_BYTES_PER_TASK)
     for number, instalment in enumerate(files.list_names(spark, f"{folder}/waiting")):
         files.move(spark, f"{folder}/waiting/{instalment}", f"{folder}/inbox/{number}")
-        job.catch_up()
+        job.catch_up(partitions)
     return job.result()

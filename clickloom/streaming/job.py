@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.session import setting, shuffle_partitions
 from clickloom.sources.increments import BatchedTables
 from clickloom.sources.tables import SCHEMAS
 from clickloom.sources.workspace import tidy_workspace
@@ -35,15 +36,21 @@ class StreamJob:
     apply_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
 
-    def start(self, **trigger: object) -> StreamingQuery:
-        """Start, or continue where an earlier run stopped; for instance ``start(processingTime="1 minute")``."""
+    def start(self, partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Start, or continue where an earlier run stopped; for instance ``start(processingTime="1 minute")``.
+
+        Spark fixes the number of state ``partitions`` at the first start and never coalesces them.
+        It defaults to the session's shuffle width.
+        """
+        spark = self.stream.sparkSession
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._apply_once)
         writer = writer.option("checkpointLocation", f"{self.store.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with setting(spark, "spark.sql.shuffle.partitions", str(partitions or shuffle_partitions(spark))):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(partitions, availableNow=True).awaitTermination()
 
     def _apply_once(self, rows: DataFrame, batch: int) -> None:
         if self.store.has(batch):

@@ -1,11 +1,10 @@
 import os
 import shutil
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from clickloom.session import build_session
+from clickloom.session import build_session, setting
 from tests import small_tables
 
 
@@ -46,16 +45,6 @@ def empty_tables(tmp_path_factory):
     return small_tables.write(tmp_path_factory.mktemp("empty"), dict.fromkeys(small_tables.odd_rows(), []))
 
 
-@contextmanager
-def setting(spark, name, value):
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 @pytest.fixture
 def no_broadcast(spark):
     """Take the paths that tables beyond the broadcast limit take."""

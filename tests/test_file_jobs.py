@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 
 from clickloom import cli
-from clickloom.defaults import AGE, GENDER
+from clickloom.defaults import AGE, GENDER, SEED
+from clickloom.functions.draws import ticket
 from clickloom.operators.cleaning import Caps
 from clickloom.plans import cleaning, datasets, sequences, submission
 from clickloom.queries import exploration, preparation, representations, streams
 from clickloom.queries.sql_parts import VOCABULARY
 from clickloom.sources import sample_files, sequence_files
+from clickloom.sources.embedding_files import write_word_map
 from clickloom.sources.feature_files import read_features, write_features
 from tests.compare import assert_same_rows, csv_in, json_in, lines_in, rows_of, sql_rows
 
@@ -121,8 +123,24 @@ def test_dense_samples_from_csv_features(spark, odd_tables, raw, out):
     samples = sample_files.read_dense_samples(spark, f"{out}/mlp/v/gender", n_classes=2).select("user_id", "features")
     stored = sql_rows("SELECT user_id, features FROM user_features WHERE user_id BETWEEN 6 AND 30", odd_tables)
     assert_same_rows(rows_of(samples), [(user, at_four_decimals(features)) for user, features in stored])
-    order = [int(line.split()[0]) for line in lines_in(f"{out}/mlp/v/gender/cohort=train/split=tr")]
-    assert order != sorted(order)
+
+
+@pytest.mark.parametrize("cohort", ["train", "test"])
+def test_every_sample_file_is_in_random_order(spark, tables, out, cohort):
+    if cohort == "train":
+        datasets.write_sequence_dataset(spark, tables, out, AGE, "rnn")
+    datasets.write_dense_dataset(spark, tables, out, AGE, cohort)
+    parts = [[int(line.split()[0]) for line in path.read_text().splitlines()] for path in Path(out).rglob("part-*")]
+    users = spark.createDataFrame([(user,) for part in parts for user in part], "user_id bigint")
+    tickets = dict(rows_of(users.select("user_id", ticket("sample files", SEED, "user_id"))))
+    assert max(map(len, parts)) > 10 and all(part == sorted(part, key=tickets.get) for part in parts)
+
+
+def test_word_maps_are_in_index_order_across_their_part_files(spark, tables, out, no_coalescing):
+    vocabulary = preparation.build_vocabulary(spark, tables)
+    write_word_map(vocabulary.repartition(5), out, ["domain"])
+    entries = sorted(rows_of(vocabulary.select("domain", "idx", "token")))
+    assert lines_in(out) == [f"{token}\t{idx}" for _, idx, token in entries]
 
 
 def test_clean_click_log_thins_only_heavy_users(spark, odd_tables):

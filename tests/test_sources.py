@@ -3,14 +3,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from clickloom.session import run_together
+from clickloom.session import run_together, setting
 from clickloom.sources import workspace
 from clickloom.sources.delimited import read_delimited, write_delimited
 from clickloom.sources.increments import BatchedTables, UpsertTable
 from clickloom.sources.lines import read_numbered_lines
 from clickloom.sources.run_log import RunLog
 from tests.compare import assert_same_rows, lines_in, rows_of
-from tests.conftest import setting
 
 
 def test_space_separated_text_without_header_round_trips(spark, tmp_path):
@@ -22,6 +21,16 @@ def test_space_separated_text_without_header_round_trips(spark, tmp_path):
     assert read_back == [(1, pytest.approx(0.0312)), (2, None)]
 
 
+def test_only_earlier_outputs_are_replaced(spark, tmp_path):
+    (tmp_path / "mine.csv").write_text("id\n1\n")
+    for path in (tmp_path, tmp_path / "mine.csv"):
+        with pytest.raises(FileExistsError):
+            write_delimited(spark.range(1), str(path))
+    for size in (3, 1):
+        write_delimited(spark.range(size), f"{tmp_path}/output", header=False)
+    assert lines_in(tmp_path / "output") == ["0"] and (tmp_path / "mine.csv").exists()
+
+
 def test_a_missing_column_or_malformed_value_fails_the_read(spark, tmp_path):
     (tmp_path / "t.csv").write_text("id,other\n1,a\nx,b\n")
     with pytest.raises(ValueError, match="lacks the columns"):
