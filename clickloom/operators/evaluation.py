@@ -16,6 +16,7 @@ from clickloom.functions.labels import age_group, class_count, per_target, true_
 from clickloom.functions.scores import cross_entropy, focal_loss, softmax
 from clickloom.operators.distributions import count_labels, drift_from_prior
 from clickloom.operators.joins import lookup
+from clickloom.sources.workspace import materialize
 
 EVALUATION = ("model_name", "epoch", "split")
 # Upper ends of the activity bands: the 10th, 50th, 80th and 99th percentiles of rows per user.
@@ -43,8 +44,8 @@ def labelled_scores(scored: DataFrame, labels: DataFrame) -> DataFrame:
 
 def final_epoch(scored: DataFrame) -> DataFrame:
     """Each model's rows of its highest epoch."""
-    one_row_per_model = scored.groupBy("model_name").agg(F.max("epoch").alias("epoch"))
-    return scored.join(F.broadcast(one_row_per_model), ["model_name", "epoch"], "semi")
+    last = materialize(scored.groupBy("model_name").agg(F.max("epoch").alias("epoch")), "last-epochs")
+    return lookup(scored, last, ["model_name", "epoch"], "semi")
 
 
 def accuracy(among: Column | None = None) -> Column:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.defaults import AD_KEY, DOMAINS, OPTIONAL_DOMAINS, TARGETS, USER_KEY
+from clickloom.defaults import AD_KEY, COHORTS, DOMAINS, OPTIONAL_DOMAINS, TARGETS, USER_KEY
 from clickloom.functions.labels import class_count
 from clickloom.operators.activity import rows_per_key
 from clickloom.operators.cleaning import match_clicks
@@ -28,7 +28,10 @@ def _data_columns(df: DataFrame) -> list[str]:
 def preview(df: DataFrame, count: int = 5) -> DataFrame:
     """Each cohort's first rows when ordered by all columns, numbered by ``place``."""
     columns = _data_columns(df)
-    return first_rows(df, ["cohort"], columns, count, "place").select("cohort", "place", *columns)
+    # A sort with a limit keeps a small heap per task, where a window would sort every partition.
+    heads = [df.where(F.col("cohort") == cohort).orderBy(*columns).limit(count) for cohort in COHORTS]
+    numbered = first_rows(reduce(DataFrame.unionByName, heads), ["cohort"], columns, count, "place")
+    return numbered.select("cohort", "place", *columns)
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -142,11 +142,13 @@ def number_copies(df: DataFrame, name: str = "copy") -> DataFrame:
     count = F.col("_copies")
     counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     one = F.lit(1).cast("bigint")
+    # The square root keeps both a chunk and the list of chunks short, however many copies there are.
+    chunk = F.greatest(F.ceil(F.sqrt(count)), F.lit(COPIES_PER_CHUNK))
     rare = counted.where(count <= COPIES_PER_CHUNK).withColumn("_start", one)
     frequent = (
         counted.where(count > COPIES_PER_CHUNK)
-        .withColumn("_start", F.explode(F.sequence(one, count, F.lit(COPIES_PER_CHUNK))))
+        .withColumn("_start", F.explode(F.sequence(one, count, chunk)))
         .repartition(shuffle_partitions(df.sparkSession), *df.columns, "_start")
     )
-    numbers = F.sequence("_start", F.least(F.col("_start") + COPIES_PER_CHUNK - 1, count))
+    numbers = F.sequence("_start", F.least(F.col("_start") + chunk - 1, count))
     return rare.unionByName(frequent).select(*df.columns, F.explode(numbers).alias(name))

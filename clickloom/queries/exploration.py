@@ -49,10 +49,11 @@ cells AS (
     FROM user_labels UNPIVOT INCLUDE NULLS (value FOR column_name IN (user_id, age, gender))
 )
 SELECT cohort, table_name, column_name, count(*) AS n_rows, count(*) - count(value) AS n_missing,
-       count(DISTINCT value) + (n_missing > 0)::INT AS n_distinct, avg(value) AS mean, stddev_samp(value) AS stddev,
-       min(value) AS min_value, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
-       quantile_cont(value, 0.75) AS p75, max(value) AS max_value
-FROM cells GROUP BY cohort, table_name, column_name
+       count(DISTINCT value) + (n_missing > 0)::INT AS n_distinct, avg(value) AS mean,
+       stddev_samp(value - lowest) AS stddev, min(value) AS min_value, quantile_cont(value, 0.25) AS p25,
+       quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75, max(value) AS max_value
+FROM (SELECT *, min(value) OVER (PARTITION BY cohort, table_name, column_name) AS lowest FROM cells)
+GROUP BY cohort, table_name, column_name
 """
 
 

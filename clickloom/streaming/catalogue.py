@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.voting import ensemble_members
 from clickloom.plans.embeddings import read_item_vectors
 from clickloom.plans.supplied import DENSE_NET, read_supplied_net
-from clickloom.session import estimated_bytes, task_count
+from clickloom.session import estimated_bytes, session_with, task_count
 from clickloom.sources import files
 from clickloom.sources.tables import read_ads, read_table
 from clickloom.sources.workspace import new_folder
@@ -55,9 +55,11 @@ def backfill(history: DataFrame, name: str, data_dir: str, instalments: int = 3)
     dealt = history.withColumn("instalment", F.pmod(F.xxhash64(*history.columns), F.lit(instalments)))
     dealt.write.partitionBy("instalment").parquet(f"{folder}/waiting")
     files.make_folder(spark, f"{folder}/inbox")
-    job = open_job(spark, name, f"{folder}/inbox", data_dir, f"{folder}/output")
+    # Spark never coalesces state partitions, so their number is fitted to the table here.
     partitions = task_count(spark, estimated_bytes(history), FEWEST_BYTES_PER_TASK, MOST_BYTES_PER_TASK)
+    session = session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    job = open_job(session, name, f"{folder}/inbox", data_dir, f"{folder}/output")
     for number, instalment in enumerate(files.list_names(spark, f"{folder}/waiting")):
         files.move(spark, f"{folder}/waiting/{instalment}", f"{folder}/inbox/{number}")
-        job.catch_up(partitions)
+        job.catch_up()
     return job.result()

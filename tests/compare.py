@@ -1,7 +1,8 @@
-"""Comparing Spark results with DuckDB's, whatever the row order."""
+"""Helpers for looking at results, plans and written files, and for comparing rows whatever their order."""
 
 import json
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -83,3 +84,13 @@ def csv_in(folder):
 
 def json_in(path):
     return json.loads(Path(path).read_text())
+
+
+@contextmanager
+def setting(spark, name, value):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

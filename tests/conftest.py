@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from clickloom.session import build_session, setting
+from clickloom.session import build_session
 from tests import small_tables
+from tests.compare import setting
 
 
 @pytest.fixture(scope="session")
@@ -35,9 +36,19 @@ def larger_tables():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+def _with_supplied_nets(folder, rows, tables):
+    shutil.copy(Path(tables, "net_weights.parquet"), folder)
+    return small_tables.write(folder, rows)
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory, tables):
+    return _with_supplied_nets(tmp_path_factory.mktemp("odd"), small_tables.odd_rows(), tables)
+
+
 @pytest.fixture(scope="session")
-def odd_tables(tmp_path_factory):
-    return small_tables.write(tmp_path_factory.mktemp("odd"), small_tables.odd_rows())
+def learnable_tables(tmp_path_factory, tables):
+    return _with_supplied_nets(tmp_path_factory.mktemp("learnable"), small_tables.learnable_rows(), tables)
 
 
 @pytest.fixture(scope="session")
@@ -57,10 +68,3 @@ def no_coalescing(spark):
     """Keep all shuffle partitions, however small, so that their balance can be seen."""
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         yield
-
-
-@pytest.fixture(scope="session")
-def odd_tables_with_nets(tmp_path_factory, tables):
-    folder = small_tables.write(tmp_path_factory.mktemp("odd-nets"), small_tables.odd_rows())
-    shutil.copy(Path(tables, "net_weights.parquet"), folder)
-    return folder

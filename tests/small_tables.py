@@ -39,6 +39,30 @@ def odd_rows():
     }
 
 
+def learnable_rows(n_users=1_300):
+    """The odd rows, plus enough users whose clicks and features hint at their labels to train and judge a model."""
+    rng, tables = random.Random(2), odd_rows()
+
+    def hint(age, gender):
+        return [rng.gauss(0, 0.25) + (place % 12 in (age - 1, 9 + gender)) / 2 for place in range(64)]
+
+    audiences = [(age, gender) for age in range(1, 11) for gender in (1, 2)]
+    creatives = dict(enumerate(audiences * 3, 1_000))
+    for creative, (age, gender) in creatives.items():
+        ad = (creative, creative, str(gender), 10 + age, 200 + age, "1")
+        tables["ad_catalog"] += [("train", *ad), ("test", *ad)]
+        tables["token_vectors"].append((f"creative_id_{creative}", "creative_id", hint(age, gender)))
+    for user in range(10_000, 10_000 + n_users):
+        cohort, labels = "test" if user % 8 == 0 else "train", rng.choice(audiences)
+        liking = [30 if audience == labels else 1 for audience in creatives.values()]
+        clicked = rng.choices(list(creatives), liking, k=rng.randint(1, 12))
+        tables["click_log"] += [(cohort, rng.randint(1, 91), user, creative, 1) for creative in clicked]
+        tables["user_features"].append((user, cohort, hint(*labels)))
+        if cohort == "train":
+            tables["user_labels"].append((user, *labels))
+    return tables
+
+
 def _vector(rng, width=64):
     return [round(rng.uniform(-1, 1), 4) for _ in range(width)]
 

@@ -57,27 +57,27 @@ def embedded_histories(folder):
     return sql_rows(f"{sql} GROUP BY ALL", folder)
 
 
-def test_recurrent_scores_and_export(spark, odd_tables_with_nets, tmp_path):
-    net = plain_networks.read_net(odd_tables_with_nets, "rnn2")
+def test_recurrent_scores_and_export(spark, odd_tables, tmp_path):
+    net = plain_networks.read_net(odd_tables, "rnn2")
     expected = [
         (cohort, user, len(steps), *plain_networks.classify(plain_networks.lstm(steps, net["lstm_0"])[-1], net))
-        for cohort, user, steps in embedded_histories(odd_tables_with_nets)
+        for cohort, user, steps in embedded_histories(odd_tables)
     ]
-    assert_same_rows(rows_of(supplied.score_sequences(spark, odd_tables_with_nets, str(tmp_path))), expected)
+    assert_same_rows(rows_of(supplied.score_sequences(spark, odd_tables, str(tmp_path))), expected)
     exported = [(user, "rnn2", age) for cohort, user, *_, age in expected if cohort == "test"]
     assert_same_rows(rows_of(read_exports(spark, [str(tmp_path)], AGE, ["rnn2"])), exported)
 
 
-def test_bidirectional_states(spark, odd_tables_with_nets):
-    net, expected = plain_networks.read_net(odd_tables_with_nets, "birnn"), []
-    for cohort, user, steps in embedded_histories(odd_tables_with_nets):
+def test_bidirectional_states(spark, odd_tables):
+    net, expected = plain_networks.read_net(odd_tables, "birnn"), []
+    for cohort, user, steps in embedded_histories(odd_tables):
         steps = np.array(steps)[:, :64]
         for level in (0, 1):
             forward = plain_networks.lstm(steps, net[f"fw_{level}"])
             backward = plain_networks.lstm(steps[::-1], net[f"bw_{level}"])[::-1]
             steps = np.hstack([forward, backward])
         expected.append((cohort, user, len(steps), [*forward[-1].tolist(), *backward[0].tolist()]))
-    assert_same_rows(rows_of(representations.bidirectional_states(spark, odd_tables_with_nets)), expected)
+    assert_same_rows(rows_of(representations.bidirectional_states(spark, odd_tables)), expected)
 
 
 def test_dense_scores(spark, tables):
@@ -89,8 +89,8 @@ def test_dense_scores(spark, tables):
     assert_same_rows(rows_of(prediction.score_dense_network(spark, tables)), expected)
 
 
-def test_unusable_features_get_no_score(spark, odd_tables_with_nets):
-    scored = prediction.score_dense_network(spark, odd_tables_with_nets)
+def test_unusable_features_get_no_score(spark, odd_tables):
+    scored = prediction.score_dense_network(spark, odd_tables)
     unscored = scored.where("prob IS NULL AND predicted_age IS NULL")
     assert sorted(row[0] for row in rows_of(unscored)) == [1, 2, 3, 4, 5]
 

@@ -1,29 +1,37 @@
 """Every query that has a statement in SQL gives what DuckDB gives for it."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from clickloom.cli import ready_made_queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, setting
 
-STATED = [
-    pytest.param(query, sql, id=name)
+STATED = {
+    name: (query, sql)
     for name, query in ready_made_queries().items()
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
-]
+}
 
+# The broadcast limit for each set of tables. The odd rows go down the paths that large tables take.
+BROADCAST_LIMITS = {"tables": "10m", "odd_tables": "-1", "empty_tables": "10m"}
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_generated_tables(spark, tables, query, sql):
-    assert_matches_sql(query(spark, tables), sql, tables)
 
+@pytest.fixture(scope="module", params=BROADCAST_LIMITS)
+def comparisons(request, spark):
+    """The selected comparisons, run side by side because each alone keeps barely one core busy."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_odd_rows_without_broadcasts(spark, odd_tables, no_broadcast, query, sql):
-    assert_matches_sql(query(spark, odd_tables), sql, odd_tables)
+    def compare(query, sql):
+        assert_matches_sql(query(spark, folder), sql, folder)
 
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", BROADCAST_LIMITS[request.param]):
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(compare, *STATED[name]) for name in sorted(selected)}
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_empty_tables(spark, empty_tables, query, sql):
-    assert_matches_sql(query(spark, empty_tables), sql, empty_tables)
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -104,8 +104,8 @@ def test_vote_stream(spark, odd_tables, tmp_path):
     assert_matches_sql(fused, streams.STREAM_VOTE_FUSION_SQL, odd_tables)
 
 
-def test_score_stream(spark, odd_tables_with_nets, tmp_path):
-    folder, net = odd_tables_with_nets, plain_networks.read_net(odd_tables_with_nets, "mlp")
+def test_score_stream(spark, odd_tables, tmp_path):
+    folder, net = odd_tables, plain_networks.read_net(odd_tables, "mlp")
 
     def job(stream):
         ads, vectors = read_ads(spark, folder), read_table(spark, folder, "token_vectors")

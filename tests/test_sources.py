@@ -3,13 +3,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from clickloom.session import run_together, setting
+from clickloom.session import run_together
 from clickloom.sources import workspace
 from clickloom.sources.delimited import read_delimited, write_delimited
 from clickloom.sources.increments import BatchedTables, UpsertTable
 from clickloom.sources.lines import read_numbered_lines
 from clickloom.sources.run_log import RunLog
-from tests.compare import assert_same_rows, lines_in, rows_of
+from tests.compare import assert_same_rows, lines_in, rows_of, setting
 
 
 def test_space_separated_text_without_header_round_trips(spark, tmp_path):
