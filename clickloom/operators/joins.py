@@ -51,7 +51,9 @@ def lookup(
         return facts.join(F.broadcast(table), list(keys), how).select(*facts.columns, *added)
     hot = F.broadcast(hot_keys(facts if probe is None else probe, keys))
     ways = F.coalesce("_ways", F.lit(1))
-    # Dealing by input partition also parts identical rows, and a retried task deals the same way.
-    dealt = facts.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.spark_partition_id(), ways))
+    # A retried task deals the same way. The input partition is hashed too, so that identical rows also part.
+    numbers = [name for name, data_type in facts.dtypes if data_type in ("int", "bigint")]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), ways)
+    dealt = facts.join(hot, list(keys), "left").withColumn("_salt", salt)
     copied = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*finest_first(keys), "_salt"], how).select(*facts.columns, *added)

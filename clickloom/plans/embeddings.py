@@ -8,12 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.defaults import VECTOR_WIDTH
+from clickloom.defaults import DOMAINS, VECTOR_WIDTH
 from clickloom.models.skipgram import SkipGram, learn_vectors
 from clickloom.operators.joins import lookup
 from clickloom.operators.vectors import click_vectors, pool_per_user
 from clickloom.operators.vocabulary import index_tokens, reserved_entries, with_reserved
 from clickloom.session import run_together
+from clickloom.sources import files
 from clickloom.sources.embedding_files import parse_vector_lines, write_vector_text, write_word_map
 from clickloom.sources.feature_files import FIRST_VERSION, write_features
 from clickloom.sources.lines import read_numbered_lines
@@ -47,9 +48,22 @@ def train_item_vectors(
 
 
 def read_saved_models(spark: SparkSession, folder: str, domains: Sequence[str], width: int = VECTOR_WIDTH) -> DataFrame:
-    """What ``train_item_vectors`` has saved in ``folder`` for the domains. It is also their vocabulary."""
+    """domain, token, idx and vector, as learned into or imported into ``folder``. It is also a vocabulary."""
+    if files.exists(spark, f"{folder}/vectors"):
+        return _read_imported(spark, folder).where(F.col("domain").isin(*domains))
     models = [spark.read.parquet(f"{embedding_folder(folder, domain, width)}/model") for domain in domains]
-    return reduce(DataFrame.unionByName, models)
+    return reduce(DataFrame.unionByName, models).select("domain", "token", "idx", "vector")
+
+
+def _read_imported(spark: SparkSession, folder: str) -> DataFrame:
+    """Imported vectors, of one file per domain. A token names its domain, and of its lines the last counts."""
+    entries = spark.read.parquet(f"{folder}/vectors").withColumn("domain", F.regexp_extract("token", r"(.*)_\d+", 1))
+    entries = entries.where(F.col("domain").isin(*DOMAINS))
+    ambiguous = entries.groupBy("domain").agg(F.count_distinct("file_name").alias("n")).where("n > 1").first()
+    if ambiguous:
+        raise ValueError(f"{folder} holds {ambiguous.n} vector files of domain {ambiguous.domain}")
+    last = F.max_by(F.struct("idx", "vector"), "idx")
+    return entries.groupBy("domain", "token").agg(last.alias("last")).select("domain", "token", "last.*")
 
 
 def read_item_vectors(spark: SparkSession, folder: str, domains: Sequence[str], width: int = VECTOR_WIDTH) -> DataFrame:

@@ -42,6 +42,11 @@ def test_salted_lookup_splits_the_hot_key(skewed, table, no_broadcast, no_coales
     assert largest_partition_share(lookup(skewed, table, ["key"], "left")) < 0.25
 
 
+def test_salted_lookup_splits_a_hot_key_that_comes_from_one_partition(spark, table, no_broadcast, no_coalescing):
+    rows = spark.range(0, 20_000, 1, 1).withColumn("key", F.when(F.col("id") % 2 == 0, HOT).otherwise(F.col("id")))
+    assert largest_partition_share(lookup(rows, table, ["key"], "left")) < 0.25
+
+
 def test_a_small_table_is_broadcast_and_nothing_is_shuffled(skewed, table):
     plan = plan_of(lookup(skewed, table, ["key"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
