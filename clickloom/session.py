@@ -17,26 +17,31 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
 
-SESSION_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording a call site for every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These yield to whatever the cluster or the caller has configured.
+SQL_DEFAULTS = {
     # Spares the click log a sort whenever every partition of the other side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
-    # A user's embedded sequence is a row of some 20 KB, which makes the default batches too large.
+    # A user's embedded sequence is a row of some 20 KB, which makes the usual batches too large.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording a call site for every column expression slows down the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("clickloom").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("clickloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if name not in spark.conf.getAll:
+            spark.conf.set(name, value)
+    return spark
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

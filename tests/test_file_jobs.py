@@ -1,5 +1,6 @@
 """The jobs that turn files into files, on inputs small enough to work out by hand."""
 
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -268,3 +269,22 @@ def test_the_stages_chain_on_the_command_line(spark, raw, out):
     assert csv_in(f"{out}/clean/cohort=train")[1][0].startswith("1,1,1,4,")
     assert [line.split(",")[0] for line in csv_in(f"{out}/t/submission_t.csv")[1]] == ["50"]
     assert spark.read.parquet(f"{out}/shapes").count() == 5
+
+
+def test_dense_and_incremental_jobs_on_the_command_line(spark, odd_tables, tmp_path, out, capsys):
+    run(f"dense-dataset --input {odd_tables} --output {out} --target gender --cohort train")
+    run(f"dense-dataset --input {odd_tables} --output {out} --target gender --cohort test")
+    model = f"--output {out} --target gender --model-version 1"
+    run(f"train-network --input {out} --from-samples --model-type mlp --epochs 1 --hidden 4 {model}")
+    run(f"train-trees --input {odd_tables} --trees 1 --depth 1 --class-factors 1 1 {model}")
+    run(f"score --input {odd_tables} --model {out}/trees_gender_1")
+    assert [len(csv_in(f"{out}/{kind}_gender_1/gender_export.csv")[1]) for kind in ("mlp", "trees")] == [10, 10]
+
+    run(f"ingest --input {odd_tables} --output {out}/intake")
+    run(f"merge --input {odd_tables} --output {out}/users --history {odd_tables}")
+    assert capsys.readouterr().out == "5 new files loaded\n5 new files merged\n"
+
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(Path(odd_tables, "click_log.parquet"), tmp_path / "inbox")
+    run(f"stream --job clean-log --inbox {tmp_path}/inbox --input {odd_tables} --output {out}/live")
+    assert spark.read.parquet(f"{out}/live/clean").count() == len(sql_rows(streams.STREAM_CLEAN_CLICKS_SQL, odd_tables))
