@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ PROBE_FRACTION = 0.02
 # A key is hot once it would fill more than one of this many slots of a shuffle partition.
 SLOTS_PER_PARTITION = 4
 
+Probe = Callable[[], DataFrame]
+
 
 def finest_first(keys: Sequence[str]) -> list[str]:
     """Turn keys listed from coarse to fine, such as cohort and user, into the order that sorts fastest.
@@ -34,22 +37,27 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     slots = SLOTS_PER_PARTITION * shuffle_partitions(df.sparkSession)
     counts = df.select(*keys).sample(PROBE_FRACTION, SEED).groupBy(*keys).count()
     ways = F.ceil(F.col("count") * slots / counts.select(F.sum("count")).scalar()).cast("int")
-    return materialize(counts.select(*keys, ways.alias("_ways")).where("_ways > 1"), "hot-keys")
+    return materialize(counts.select(*keys, ways.alias("_ways")).where("_ways > 1").repartition(1), "hot-keys")
+
+
+def shared_probe(df: DataFrame, keys: Sequence[str]) -> Probe:
+    """``hot_keys`` for any number of lookups: found when the first one needs them, and only once."""
+    return cache(lambda: hot_keys(df, keys))
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | Probe | None = None
 ) -> DataFrame:
     """Join ``facts`` to ``table``, which has one row per key. ``how`` is inner, left, semi or anti.
 
     A table within the session's broadcast limit is broadcast. Otherwise both sides are shuffled,
     with the rows of each hot key dealt over several tasks that all get a copy of its table row.
-    Hot keys are sought in ``probe``, if a table with the same keys is cheaper to read than ``facts``.
+    Hot keys are sought in ``facts``, unless ``probe`` is a cheaper table with the same keys, or a ``shared_probe``.
     """
     added = [] if how in ("semi", "anti") else [name for name in table.columns if name not in keys]
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how).select(*facts.columns, *added)
-    hot = F.broadcast(hot_keys(facts if probe is None else probe, keys))
+    hot = F.broadcast(probe() if callable(probe) else hot_keys(facts if probe is None else probe, keys))
     ways = F.coalesce("_ways", F.lit(1))
     # A retried task deals the same way. The input partition is hashed too, so that identical rows also part.
     numbers = [name for name, data_type in facts.dtypes if data_type in ("int", "bigint")]

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.session import setting
 from clickloom.sources import files
 
 _choosing_folder = threading.Lock()
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, which MLlib also uses for its checkpoints.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a temporary folder until the process ends.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -29,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="clickloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -53,7 +59,29 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, purpose)
     _made_in_block.get([]).append(path)
-    return store(df, path)
+    table = store(df, path)
+    _table_paths[table] = path
+    return table
+
+
+def settle(df: DataFrame, purpose: str) -> DataFrame:
+    """``materialize``, and release the shuffle files of the job at once rather than at some later garbage collection.
+
+    A chain of large steps then needs the local disk of its largest step, not of all of them together.
+    """
+    with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return materialize(df, purpose)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _table_paths.pop(table))
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    system, location = files.locate(spark, path)
+    system.delete(location, True)
 
 
 @contextmanager
@@ -69,8 +97,7 @@ def tidy_workspace(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_block.reset(outer)
         for path in made:
-            system, location = files.locate(spark, path)
-            system.delete(location, True)
+            _remove(spark, path)
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

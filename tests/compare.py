@@ -2,7 +2,6 @@
 
 import json
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -84,13 +83,3 @@ def csv_in(folder):
 
 def json_in(path):
     return json.loads(Path(path).read_text())
-
-
-@contextmanager
-def setting(spark, name, value):
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)

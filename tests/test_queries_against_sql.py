@@ -6,7 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from clickloom.cli import ready_made_queries
-from tests.compare import assert_matches_sql, setting
+from clickloom.session import setting
+from tests.compare import assert_matches_sql
 
 STATED = {
     name: (query, sql)
