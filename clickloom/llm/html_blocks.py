@@ -38,11 +38,16 @@ LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Step(NamedTuple):
-    """The last step of a tag path. ``names`` are its id, classes and roles, without the digits that number them."""
+    """The last step of a tag path.
+
+    ``names`` are the element's id, classes and roles, without the digits that number them. It ``leads`` if it is or
+    holds a top-level heading, which tells an article's division from nameless ones beside it.
+    """
 
     parent: int
     tag: str
-    names: tuple[str, ...]
+    names: tuple[str, ...] = ()
+    leads: bool = False
 
 
 class Block(NamedTuple):
@@ -53,7 +58,7 @@ class Block(NamedTuple):
 
 class _Open(NamedTuple):
     tag: str
-    path: int
+    element: int
     block_depth: int
     unseen: bool
     linked: bool
@@ -64,16 +69,22 @@ def read_blocks(html: str) -> tuple[list[Step], list[Block]]:
     reader = _BlockReader()
     reader.feed(LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
-    return list(reader.paths), reader.blocks
+    leads = [element.tag == "h1" for element in reader.elements]
+    for place in reversed(range(len(leads))):
+        leads[reader.elements[place].parent] |= leads[place]
+    paths, path_of = {reader.elements[0]: 0}, [0]
+    for (parent, tag, names, _), leading in zip(reader.elements[1:], leads[1:]):
+        path_of.append(paths.setdefault(Step(path_of[parent], tag, names, leading), len(paths)))
+    return list(paths), [Block(path_of[element], *texts) for element, *texts in reader.blocks]
 
 
 class _BlockReader(HTMLParser):
-    """Inline elements neither end a block nor add to its path."""
+    """Lists the block elements, and each block of text with its element. Inline elements end no block."""
 
     def __init__(self) -> None:
         super().__init__()
-        self.paths = {Step(0, "html", ()): 0}
-        self.blocks: list[Block] = []
+        self.elements = [Step(0, "html")]
+        self.blocks: list[tuple[int, str, str]] = []
         self._open = [_Open("", 0, 0, False, False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[tuple[str, bool]] = []
@@ -88,14 +99,14 @@ class _BlockReader(HTMLParser):
             self._close_from(self._open[-1].block_depth)
         outer, values = self._open[-1], {name: value or "" for name, value in attrs}
         hidden = "hidden" in values or HIDING_STYLE.search(values.get("style", ""))
-        path, block_depth = outer.path, outer.block_depth
+        element, block_depth = outer.element, outer.block_depth
         if tag in BLOCKS:
             names = " ".join(values.get(name, "") for name in ("id", "class", "role", "itemprop"))
-            step = Step(outer.path, tag, tuple(DIGITS.sub("", names).split()))
-            path, block_depth = self.paths.setdefault(step, len(self.paths)), len(self._open)
+            element, block_depth = len(self.elements), len(self._open)
+            self.elements.append(Step(outer.element, tag, tuple(DIGITS.sub("", names).split())))
         unseen, linked = outer.unseen or tag in UNSEEN or bool(hidden), outer.linked or tag == "a" and "href" in values
         self._depths[tag].append(len(self._open))
-        self._open.append(_Open(tag, path, block_depth, unseen, linked))
+        self._open.append(_Open(tag, element, block_depth, unseen, linked))
 
     def handle_endtag(self, tag: str) -> None:
         if not self._depths[tag]:
@@ -133,5 +144,5 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(piece for piece, _ in self._pieces).split()):
             plain = [piece for piece, linked in self._pieces if not linked]
             unlinked = text if len(plain) == len(self._pieces) else " ".join("".join(plain).split())
-            self.blocks.append(Block(self._open[-1].path, text, unlinked))
+            self.blocks.append((self._open[-1].element, text, unlinked))
         self._pieces.clear()

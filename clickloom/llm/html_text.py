@@ -28,11 +28,11 @@ PUNCTUATION = ".,;:!?…。，、；：！？،؛؟।"
 
 # Elements, and words in ids, classes and roles, that declare something other than the article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social "
-    "sponsor sponsored subscribe widget".split()
+COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs complementary consent "
+    "contentinfo cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
 # First words of names that tell of an element's state or subject, such as "has-sidebar", and not what it is.
 QUALIFIERS = frozenset("category has is no tag with without".split())
@@ -44,8 +44,9 @@ FLOW_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p
 # What is left of a feature after one step down the tree, up within a region, and up out of a region.
 DOWNWARD, UPWARD, OUTWARD = 0.95, 0.95, 0.2
 LANDMARK_WEIGHT = 5.0
-# The share of the page's text from which the element around the headline counts as a landmark.
-HEADLINE_SHARE = 0.15
+# An article without the headline is a landmark from this share of the page's text. So is any element with the
+# headline, if it has this many blocks, more than a headline, byline and summary make, or most of the text.
+LANDMARK_SHARE, LANDMARK_BLOCKS = 0.15, 4
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
@@ -79,7 +80,7 @@ def path_scores(steps: Sequence[Step], blocks: Sequence[Block]) -> np.ndarray:
         sums[path] += 1, len(text), len(unlinked), sum(map(unlinked.count, PUNCTUATION))
     n_blocks, n_shown, n_chars, n_marks = sums.T
     eligible = ~_furniture(steps, n_chars)
-    ranks = _landmark_ranks(steps, n_chars * eligible)
+    ranks = _landmark_ranks(steps, n_blocks * eligible, n_chars * eligible)
     is_title = np.array([step.tag == "h1" for step in steps]) & (ranks > 0)
     weights = (eligible & (n_blocks > 0) & ((3 * n_chars >= n_shown) | is_title)) * LANDMARK_WEIGHT**ranks
 
@@ -92,7 +93,7 @@ def path_scores(steps: Sequence[Step], blocks: Sequence[Block]) -> np.ndarray:
 def _smooth(features: np.ndarray, steps: Sequence[Step], n_blocks: np.ndarray, ranks: np.ndarray) -> None:
     """Raise each path's features to the best that reach it from another path, fading with every step between."""
     for path in range(len(steps) - 1, 0, -1):
-        parent, tag, _ = steps[path]
+        parent, tag, *_ = steps[path]
         in_flow = tag in FLOW_TAGS or n_blocks[path] > 1 and tag == "div"
         same_region = ranks[path] == ranks[parent] and (in_flow or ranks[path] > 0)
         np.maximum(features[parent], features[path] * (UPWARD if same_region else OUTWARD), out=features[parent])
@@ -119,31 +120,39 @@ def _landmark(step: Step) -> str | None:
 def _furniture(steps: Sequence[Step], n_chars: np.ndarray) -> np.ndarray:
     """Which paths lie in a menu, header, footer, sidebar, notice, advert, form or comment section.
 
-    An element so named that wraps the page itself, that is most of its text along with its headline, does not count.
+    An element so named does not count if it wraps the page itself: most of the text, along with the headline or the
+    main region, or with all articles that are not comments.
     """
     held = _subtree_sums(steps, n_chars)
     leads = _subtree_sums(steps, [step.tag in ("h1", "main") for step in steps])
+    articles = _subtree_sums(steps, [step.tag == "article" for step in steps])
     furniture, in_landmark = [False] * len(steps), [False] * len(steps)
     for path, step in enumerate(steps):
         names = ([word.lower() for word in NAME_WORDS.findall(name)] for name in step.names)
         words = {word for name in names if name and name[0] not in QUALIFIERS for word in name}
         page_header = "header" in {step.tag, *words} and not in_landmark[step.parent] and step.tag not in HEADINGS
         declared = step.tag in FURNITURE_TAGS or page_header or not words.isdisjoint(FURNITURE_WORDS)
-        wraps_page = step.tag in ("html", "body", "main") or leads[path] > 0 and 2 * held[path] > held[0]
+        is_central = leads[path] > 0 or articles[path] == articles[0] > 0 and words.isdisjoint(COMMENT_WORDS)
+        wraps_page = step.tag in ("html", "body", "main") or is_central and 2 * held[path] > held[0]
         furniture[path] = furniture[step.parent] or declared and not wraps_page
         in_landmark[path] = in_landmark[step.parent] or _landmark(step) is not None
     return np.array(furniture)
 
 
-def _landmark_ranks(steps: Sequence[Step], n_chars: np.ndarray) -> np.ndarray:
-    """How many kinds of landmark enclose each path: the main region, an article, and the headline's element."""
-    held, around_headline = _subtree_sums(steps, n_chars), set()
+def _landmark_ranks(steps: Sequence[Step], n_blocks: np.ndarray, n_chars: np.ndarray) -> np.ndarray:
+    """How many kinds of landmark enclose each path: the main region, and an article.
+
+    The element around the headline counts as an article, declared or not.
+    """
+    blocks, shares = _subtree_sums(steps, n_blocks), _subtree_sums(steps, n_chars / max(n_chars.sum(), 1))
+    own = [_landmark(step) if step.leads or share >= LANDMARK_SHARE else None for step, share in zip(steps, shares)]
     for path, step in enumerate(steps):
-        if step.tag == "h1" and held[path]:
-            outer = (step.parent, steps[step.parent].parent)
-            ample = [place for place in outer if held[place] - held[path] >= HEADLINE_SHARE * held[0]]
-            around_headline.update(place for place in ample[:1] if steps[place].tag not in ("html", "body", "header"))
+        for place in (step.parent, steps[step.parent].parent) if step.tag == "h1" and n_blocks[path] else ():
+            needed = LANDMARK_SHARE if blocks[place] >= LANDMARK_BLOCKS else 0.5
+            if shares[place] - shares[path] >= needed and steps[place].tag not in ("html", "body", "header"):
+                own[place] = own[place] or "article"
+                break
     kinds: list[set[str | None]] = [{None} for _ in steps]
     for path, step in enumerate(steps):
-        kinds[path] = kinds[step.parent] | {_landmark(step), "headline" if path in around_headline else None}
+        kinds[path] = kinds[step.parent] | {own[path]}
     return np.array([len(found) - 1 for found in kinds])
