@@ -61,7 +61,7 @@ def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def byte_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The bytes of ``data[start:end]`` for every start and end."""
-    content, size = data.tobytes(), data.itemsize
+    content, size = data.tobytes(), data[:1].nbytes
     pieces = [content[start:end] for start, end in zip((starts * size).tolist(), (ends * size).tolist())]
     return pa.array(pieces, pa.binary())
 

@@ -2,23 +2,27 @@
 
 A *passage* is a piece of a document: ``IDENTITY``, the ``start`` of the piece, and its ``text`` as bytes.
 
-A corpus has a window for every word or byte, too many to shuffle each with its address. So passages are grouped
-into blocks, and a question takes three groupings:
+A corpus has a window for every word or byte, too many to shuffle each as a row with its address. So passages are
+grouped into blocks, and a question takes three groupings:
 
 1. Each block states its distinct keys, in one parcel for each *owner*, a hash range of the keys.
 2. Each owner sees all statements of its keys and returns every parcel with a reply per key.
-3. Each block works out its keys again and reads the replies off in the same order.
+3. Each block works out its keys again and reads the replies off in the same order, so no address ever travels.
 
-No address travels, and a key that fills a third of the corpus is still sent only once per block.
+Where there are more than ``FAN_OUT`` owners, parcels go there and back through relays, each of which acts as one
+block for the parcels it gets. Parcels thus stay large at any size of corpus. Equal keys are folded at every step,
+so a key that fills a third of the corpus costs no group more than one entry per parcel.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,21 +30,41 @@ from clickloom.llm.arrays import byte_slices, distinct_rows, offsets_of, runs, s
 from clickloom.llm.documents import IDENTITY, identity, text_bytes
 
 BLOCK_BYTES = 2 << 20
+FAN_OUT = 4096
 
 SPAN_FIELDS = "doc bigint, checksum bigint, start bigint, end bigint"
-PARCEL_FIELDS = "owner int, block int, parcel binary"
+PARCEL_FIELDS = "group bigint, sender bigint, keys binary, values binary, routes binary"
+REPLY_FIELDS = "group bigint, sender bigint, replies binary"
 
 Conclude = Callable[[np.ndarray], pa.Table]
 
 
 class Inquiry(NamedTuple):
-    """What a block asks. Questions with equal 64-bit ``routes`` reach the same owner."""
+    """What a group asks: a row of bytes per key, with a value, and what it concludes from a reply to each.
 
+    Keys with equal 32-bit ``routes`` reach the same owner.
+    """
+
+    keys: np.ndarray
+    values: np.ndarray
     routes: np.ndarray
-    questions: np.ndarray
     conclude: Conclude
 
 
+class Poll(NamedTuple):
+    """How keys are answered.
+
+    ``fold`` takes the number of each key and its value, and gives one value per number. ``judge`` takes an owner's
+    distinct keys and their folded values, and gives the replies.
+    """
+
+    key_bytes: int
+    value_type: np.dtype
+    fold: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    reply_type: np.dtype
+    judge: Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
 def whole_passages(docs: DataFrame) -> DataFrame:
     return docs.select(*identity(), F.lit(0).cast("bigint").alias("start"), text_bytes().alias("text"))
 
@@ -56,47 +80,81 @@ def spans_of(block: pa.Table, passage: np.ndarray, starts: np.ndarray, ends: np.
 
 
 def consult_owners(
-    passages: DataFrame,
-    ask: Callable[[pa.Table], Inquiry],
-    answer: Callable[[np.ndarray], np.ndarray],
-    schema: str,
-    *,
-    question_type: np.dtype,
-    reply_type: np.dtype,
-    n_blocks: int,
-    n_owners: int,
+    passages: DataFrame, ask: Callable[[pa.Table], Inquiry], poll: Poll, schema: str, *, n_blocks: int, n_owners: int
 ) -> DataFrame:
     """The rows, under ``schema``, that the blocks conclude from the owners' answers to what they ask."""
+    # Rows arrive in any order, but both visits of a block must put its questions alike.
+    order = [(name, "ascending") for name in [*IDENTITY, "start", "text"]]
+    blocks = passages.withColumn("group", F.pmod(F.xxhash64(*IDENTITY, "start"), F.lit(n_blocks)))
+    return _exchange(blocks, lambda block: ask(block.sort_by(order)), poll, schema, FAN_OUT, n_owners)
+
 
-    def addressed(block: pa.Table) -> tuple[Inquiry, np.ndarray, np.ndarray]:
-        # Rows arrive in any order, but both visits of a block must put its questions alike.
-        inquiry = ask(block.sort_by([(name, "ascending") for name in [*IDENTITY, "start", "text"]]))
-        owners = ((inquiry.routes >> 32) * n_owners >> 32).astype(np.min_scalar_type(n_owners))
-        order = np.argsort(owners, kind="stable")
-        return inquiry, order, owners[order].astype(np.int32)
-
-    def send(block: pa.Table) -> pa.Table:
-        inquiry, order, owners = addressed(block)
-        first, last = runs(owners)
-        parcels = byte_slices(inquiry.questions.take(order), first, last + 1)
-        return pa.table({"owner": owners[first], "block": pa.repeat(block["block"][0], len(first)), "parcel": parcels})
-
-    def reply(received: pa.Table) -> pa.Table:
-        parcels = received["parcel"].to_pylist()
-        bounds = offsets_of(map(len, parcels)) // question_type.itemsize
-        replies = answer(np.frombuffer(b"".join(parcels), question_type)).astype(reply_type, copy=False)
-        return received.drop("parcel").append_column("parcel", byte_slices(replies, bounds[:-1], bounds[1:]))
-
-    def receive(block: pa.Table, returned: pa.Table) -> pa.Table:
-        inquiry, order, _ = addressed(block)
-        replies = np.empty(len(order), reply_type)
-        replies[order] = np.frombuffer(b"".join(returned.sort_by("owner")["parcel"].to_pylist()), reply_type)
+def _exchange(
+    rows: DataFrame, ask: Callable[[pa.Table], Inquiry], poll: Poll, schema: str, n_ranges: int, n_owners: int
+) -> DataFrame:
+    """Send every group's keys on to ``n_ranges`` ranges of routes, and have the group conclude from the replies."""
+    n_ranges = min(n_ranges, n_owners)
+    per_range = math.ceil(n_owners / n_ranges)
+    relayed = per_range > 1
+
+    def addressed(group: pa.Table) -> tuple[Inquiry, np.ndarray, np.ndarray]:
+        inquiry = _folded(ask(group), poll)
+        ranges = (inquiry.routes.astype(np.int64) * n_ranges >> 32).astype(np.min_scalar_type(n_ranges))
+        order = np.argsort(ranges, kind="stable")
+        return inquiry, order, ranges[order]
+
+    def send(group: pa.Table) -> pa.Table:
+        (keys, values, routes, _), order, ranges = addressed(group)
+        sender, (first, last) = group["group"][0].as_py(), runs(ranges)
+        content = {"keys": keys, "values": values, "routes": routes if relayed else np.empty((len(keys), 0))}
+        parcels = {name: byte_slices(part.take(order, axis=0), first, last + 1) for name, part in content.items()}
+        receivers = ranges[first].astype(np.int64) * per_range + sender % per_range
+        return pa.table({"group": receivers, "sender": np.full(len(first), sender), **parcels})
+
+    def answer(received: pa.Table) -> pa.Table:
+        keys, values, _, conclude = _opened(received, poll)
+        distinct, which = distinct_rows(keys)
+        return conclude(poll.judge(distinct, poll.fold(which, values)).take(which))
+
+    def receive(group: pa.Table, returned: pa.Table) -> pa.Table:
+        inquiry, order, _ = addressed(group)
+        replies = np.empty(len(order), poll.reply_type)
+        replies[order] = _joined(returned.sort_by("sender")["replies"], poll.reply_type)
         return inquiry.conclude(replies)
 
-    number = F.pmod(F.xxhash64(*IDENTITY, "start"), F.lit(n_blocks)).cast("int")
-    blocks = passages.withColumn("block", number).repartition("block").groupBy("block")
-    answered = blocks.applyInArrow(send, PARCEL_FIELDS).groupBy("owner").applyInArrow(reply, PARCEL_FIELDS)
-    return blocks.cogroup(answered.groupBy("block")).applyInArrow(receive, schema)
+    groups = rows.repartition("group").groupBy("group")
+    sent = groups.applyInArrow(send, PARCEL_FIELDS)
+    if relayed:
+        answered = _exchange(sent, lambda got: _opened(got, poll), poll, REPLY_FIELDS, n_ranges * FAN_OUT, n_owners)
+    else:
+        answered = sent.groupBy("group").applyInArrow(answer, REPLY_FIELDS)
+    return groups.cogroup(answered.groupBy("group")).applyInArrow(receive, schema)
+
+
+def _folded(inquiry: Inquiry, poll: Poll) -> Inquiry:
+    """The same inquiry with each key stated once."""
+    distinct, which = distinct_rows(np.hstack([inquiry.keys, inquiry.routes[:, None].view(np.uint8)]))
+    keys, routes = distinct[:, : poll.key_bytes], distinct[:, poll.key_bytes :].view(np.uint32)[:, 0]
+    values = poll.fold(which, inquiry.values)
+    return Inquiry(keys, values, routes, lambda replies: inquiry.conclude(replies.take(which)))
+
+
+def _opened(received: pa.Table, poll: Poll) -> Inquiry:
+    """The parcels that a group has got, as one inquiry. Its conclusion is a parcel of replies to each sender."""
+    received = received.sort_by("sender")
+    bounds = offsets_of(pc.binary_length(received["keys"]).to_pylist()) // poll.key_bytes
+
+    def send_back(replies: np.ndarray) -> pa.Table:
+        parcels = byte_slices(replies, bounds[:-1], bounds[1:])
+        return pa.table({"group": received["sender"], "sender": received["group"], "replies": parcels})
+
+    keys = _joined(received["keys"], np.uint8).reshape(-1, poll.key_bytes)
+    values, routes = _joined(received["values"], poll.value_type), _joined(received["routes"], np.uint32)
+    return Inquiry(keys, values, routes, send_back)
+
+
+def _joined(parcels: pa.ChunkedArray, item_type: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(parcels.to_pylist()), item_type)
 
 
 def count_hashes(
@@ -114,30 +172,17 @@ def count_hashes(
     Owners compare the first ``key_bytes`` bytes. With few of them a count can be too high, but never too low.
     """
     count_type = np.min_scalar_type(up_to)
-    question_type = np.dtype([("key", np.uint8, (key_bytes,)), ("count", count_type)])
 
     def ask(block: pa.Table) -> Inquiry:
         hashes, conclude = find(block)
-        distinct, which = distinct_rows(hashes)
-        questions = np.empty(len(distinct), question_type)
-        questions["key"] = distinct.view(np.uint8)[:, :key_bytes]
-        questions["count"] = np.bincount(which).clip(max=up_to)
-        return Inquiry(distinct[:, 0], questions, lambda counts: conclude(counts[which]))
-
-    def answer(questions: np.ndarray) -> np.ndarray:
-        _, which = distinct_rows(questions["key"])
-        return np.bincount(which, questions["count"]).clip(max=up_to)[which]
-
-    return consult_owners(
-        passages,
-        ask,
-        answer,
-        schema,
-        question_type=question_type,
-        reply_type=count_type,
-        n_blocks=n_blocks,
-        n_owners=n_blocks,
-    )
+        routes = (hashes[:, 0] >> 32).astype(np.uint32)
+        return Inquiry(hashes.view(np.uint8)[:, :key_bytes], np.ones(len(hashes), count_type), routes, conclude)
+
+    def add(which: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.bincount(which, counts).clip(max=up_to).astype(count_type)
+
+    poll = Poll(key_bytes, count_type, add, count_type, lambda _, counts: counts)
+    return consult_owners(passages, ask, poll, schema, n_blocks=n_blocks, n_owners=n_blocks)
 
 
 def cut_spans(

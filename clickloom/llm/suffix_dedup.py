@@ -20,13 +20,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.arrays import GOLDEN, byte_slices, distinct_rows, mix, octets, offsets_of, runs, spread
+from clickloom.llm.arrays import GOLDEN, byte_slices, mix, octets, offsets_of, runs, spread
 from clickloom.llm.documents import LAST_ID, group_count
 from clickloom.llm.passages import (
     BLOCK_BYTES,
     SPAN_FIELDS,
     Conclude,
     Inquiry,
+    Poll,
     consult_owners,
     count_hashes,
     cut_spans,
@@ -38,6 +39,8 @@ from clickloom.sources.workspace import discard, settle
 
 FIRST_DEPTH = 8
 SUFFIXES_PER_PART = 2 << 20
+# Sorting a suffix takes several times the memory that sending it does.
+PARTS_PER_BLOCK = 8
 # A long text is worked on, and handed on, in stretches of this many suffixes.
 STRETCH = 1 << 14
 
@@ -69,16 +72,9 @@ def repeated_byte_spans(docs: DataFrame, length: int, crowd: int) -> DataFrame:
 
     per_segment = F.when(F.col("crowded"), 1).otherwise((search.reach + 1) / 2)
     n_parts = group_count(spark, search.width * total(shared, F.ceil(size / per_segment)), SUFFIXES_PER_PART)
-    spans = consult_owners(
-        shared,
-        search.state_segments,
-        search.judge_segments,
-        SPAN_FIELDS,
-        question_type=search.question_type,
-        reply_type=search.reply_type,
-        n_blocks=group_count(spark, n_parts, 8),
-        n_owners=n_parts,
-    )
+    poll = Poll(search.width + 1, np.dtype(np.int64), _earliest, search.reply_type, search.judge_segments)
+    n_blocks = group_count(spark, n_parts, PARTS_PER_BLOCK)
+    spans = consult_owners(shared, search.state_segments, poll, SPAN_FIELDS, n_blocks=n_blocks, n_owners=n_parts)
     spans = settle(spans, "repeated-bytes")
     discard(shared)
     return spans
@@ -152,11 +148,6 @@ class _Search:
         """The bytes of the longest segment."""
         return self.reach + self.length - 1
 
-    @property
-    def question_type(self) -> np.dtype:
-        """A segment, closed by a 1 and filled up with zeros, and the earliest document that has it in a block."""
-        return np.dtype([("segment", np.uint8, (self.width + 1,)), ("doc", np.int64)])
-
     @property
     def reply_type(self) -> np.dtype:
         """The segment's earliest document of all, and a bit for each of its strings that a still earlier one has."""
@@ -203,7 +194,7 @@ class _Search:
         return _hash_grams(data, anchors[first], self.gram)[:, None], conclude
 
     def state_segments(self, block: pa.Table) -> Inquiry:
-        """A block's distinct segments; from the replies follow the spans to remove."""
+        """A block's segments, each closed by a 1 and filled with zeros; from the replies follow the spans to cut."""
         data, offsets = _laid_out(block)
         anchors, crowded = self.anchors(data, offsets), block["crowded"].to_numpy()
         # One part could not hold a crowded anchor, so there each suffix goes alone, by the hash of its whole string.
@@ -217,25 +208,20 @@ class _Search:
         content = sliding_window_view(np.pad(data, (0, self.width)), self.width + 1)[first]
         content *= np.tri(self.width + 1, k=-1, dtype=np.uint8)[sizes]
         content[np.arange(len(sizes)), sizes] = 1
-        distinct, which = distinct_rows(content)
-        questions, distinct_routes = np.empty(len(distinct), self.question_type), np.empty(len(distinct), np.uint64)
-        questions["segment"], questions["doc"], distinct_routes[which] = distinct, _earliest(which, docs), routes
 
         def conclude(replies: np.ndarray) -> pa.Table:
-            seen = np.unpackbits(replies["seen"][which], axis=1, count=self.reach).view(bool)
-            seen[replies["doc"][which] < docs] = True
+            seen = np.unpackbits(replies["seen"], axis=1, count=self.reach).view(bool)
+            seen[replies["doc"] < docs] = True
             segment, nth = spread(last - first + 1)
             removed = np.flatnonzero(seen[segment, nth])
             holder, places = passage[segment[removed]], (first - offsets[passage])[segment[removed]] + nth[removed]
             head, tail = runs(holder, places - np.arange(len(places)))
             return spans_of(block, holder[head], places[head], places[tail] + self.length)
 
-        return Inquiry(distinct_routes, questions, conclude)
+        return Inquiry(content, docs, routes.astype(np.uint32), conclude)
 
-    def judge_segments(self, questions: np.ndarray) -> np.ndarray:
+    def judge_segments(self, segments: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """Build one part of the suffix array, and mark the suffixes whose bucket holds an earlier document."""
-        segments, which = distinct_rows(questions["segment"])
-        docs = _earliest(which, questions["doc"])
         sizes = self.width - np.argmax(segments[:, ::-1] > 0, axis=1)
         room = sizes.astype(np.int32)[:, None] - np.arange(self.width + 1, dtype=np.int32)
         pointers = bucket_pointers(segments.ravel(), room.ravel(), self.length).reshape(room.shape)
@@ -245,4 +231,4 @@ class _Search:
         seen[segment, nth] = _earliest(buckets, docs[segment])[buckets] < docs[segment]
         replies = np.empty(len(segments), self.reply_type)
         replies["doc"], replies["seen"] = docs, np.packbits(seen, axis=1)
-        return replies.take(which)
+        return replies
