@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.chats import format_chats
+from clickloom.llm.edit_fingerprints import fingerprint_documents, group_fingerprints
 from clickloom.llm.exact_dedup import exact_duplicates
 from clickloom.llm.html_text import extract_main_text
 from clickloom.llm.language import fit_language_model, identify_languages
@@ -66,6 +67,11 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def edit_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's edit fingerprint, and its group of texts that differ by few edits."""
+    return group_fingerprints(fingerprint_documents(read_table(spark, folder, "documents")))
+
+
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 50-byte strings of earlier documents."""
     left = remove_repeated_bytes(read_table(spark, folder, "documents"), length=50)
