@@ -56,12 +56,15 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one setting of the session for the length of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

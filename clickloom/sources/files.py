@@ -66,7 +66,25 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_text(spark, path, json.dumps(content, ensure_ascii=False) + "\n")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def publish_json(spark: SparkSession, folder: str, name: str, content: Any) -> None:
+    """Write a new file that becomes visible only once it is complete."""
+    write_json(spark, f"{folder}/_{name}", content)
+    move(spark, f"{folder}/_{name}", f"{folder}/{name}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for paths that the caller itself has made in this run."""
+    system, location = locate(spark, path)
+    system.delete(location, True)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
     with closing(system.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_text(spark, path))

@@ -33,9 +33,7 @@ class RunLog:
     def record(self, model_name: str, kind: str, content: dict[str, Any]) -> None:
         """Append one record. It becomes visible only once it is complete."""
         record = {"model_name": model_name, "kind": kind, "recorded_at": _now(), "content": json.dumps(content)}
-        name = f"{uuid.uuid4().hex}.json"
-        files.write_json(self.spark, f"{self.folder}/_{name}", record)
-        files.move(self.spark, f"{self.folder}/_{name}", f"{self.folder}/{name}")
+        files.publish_json(self.spark, self.folder, f"{uuid.uuid4().hex}.json", record)
 
     def record_rows(self, rows: DataFrame, kind: str) -> None:
         """Append one record per row, with all columns but ``model_name`` as its content."""

@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -76,28 +76,29 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
 def discard(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned and that nothing will read again."""
     for table in tables:
-        _remove(table.sparkSession, _table_paths.pop(table))
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    system, location = files.locate(spark, path)
-    system.delete(location, True)
+        files.remove_own(table.sparkSession, _table_paths.pop(table))
 
 
 @contextmanager
-def tidy_workspace(spark: SparkSession) -> Iterator[None]:
+def tidy_workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """At the end of the block, remove the tables that ``materialize`` made within it, and nothing else.
 
-    No DataFrame that reads such a table may outlive the block.
+    No DataFrame that reads such a table may outlive the block, unless the table is passed to the yielded function.
     """
-    made: list[str] = []
+    made, made_outside = [], _made_in_block.get([])
+
+    def spare(table: DataFrame) -> DataFrame:
+        made.remove(_table_paths[table])
+        made_outside.append(_table_paths[table])
+        return table
+
     outer = _made_in_block.set(made)
     try:
-        yield
+        yield spare
     finally:
         _made_in_block.reset(outer)
         for path in made:
-            _remove(spark, path)
+            files.remove_own(spark, path)
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

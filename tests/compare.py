@@ -2,11 +2,15 @@
 
 import json
 import math
+import uuid
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import functions as F
 
+from clickloom.session import setting
 from clickloom.sources.tables import SCHEMAS
 
 
@@ -83,3 +87,25 @@ def csv_in(folder):
 
 def json_in(path):
     return json.loads(Path(path).read_text())
+
+
+@contextmanager
+def cluster_of(spark, cores):
+    """Make the session look, and cut its scans and shuffles, as if it had that many cores."""
+    with ExitStack() as stack:
+        stack.enter_context(mock.patch.object(type(spark.sparkContext), "defaultParallelism", cores))
+        for name in ("shuffle.partitions", "files.minPartitionNum", "leafNodeDefaultParallelism"):
+            stack.enter_context(setting(spark, f"spark.sql.{name}", str(cores)))
+        yield
+
+
+def records_shuffled(spark, job):
+    """How many records ``job`` writes to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    job()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    # Skipped stages, which wrote nothing, are the first that Spark forgets.
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
