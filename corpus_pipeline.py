@@ -6,6 +6,8 @@ return the columns they were given. The odd cases are those of the operators; se
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.llm.exact_dedup import drop_exact_duplicates
@@ -15,7 +17,8 @@ from clickloom.llm.packing import pack_documents
 from clickloom.llm.queries import read_table
 from clickloom.llm.simhash import drop_near_duplicates
 from clickloom.llm.tokens import read_ranks
-from clickloom.sources.workspace import discard, settle
+from clickloom.session import build_session
+from clickloom.sources.workspace import discard, settle, tidy_workspace
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +59,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each result is written as Parquet, and read again by the next."""
     docs, spent = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        with tidy_workspace(spark) as spare:
+            docs = spare(settle(stage(spark, docs, sf_dir), name))
         discard(*spent)
         spent = [docs]
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training batches.")
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the batches, as Parquet")
+    args, spark = parser.parse_args(), build_session()
+    with tidy_workspace(spark):
+        run(spark, args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
