@@ -133,7 +133,9 @@ def greedy_ensemble_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _submit(spark: SparkSession, model_dirs: list[str], age_model: str) -> DataFrame:
-    submission = submit(spark, model_dirs, new_folder(spark, "submit"), age_model, CHOSEN_GENDER_MODEL, VERSION)
+    """The names are fixed here, so a model without rows has just not exported anything yet."""
+    folder = new_folder(spark, "submit")
+    submission = submit(spark, model_dirs, folder, age_model, CHOSEN_GENDER_MODEL, VERSION, check_names=False)
     return submission.rows.withColumn("publishable", F.lit(submission.published))
 
 

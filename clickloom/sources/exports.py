@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,3 +54,22 @@ def read_exports(spark: SparkSession, folders: Sequence[str], target: Target, mo
             raise FileNotFoundError(f"no {target.name} export of {in_table} in {list(folders)}")
         parts.append(read_table(spark, folder, "model_exports").where(F.col("model_name").isin(in_table)))
     return reduce(DataFrame.unionByName, parts)
+
+
+def require_models(spark: SparkSession, folders: Sequence[str], target: Target, model_names: Sequence[str]) -> None:
+    """Fail unless each name is a model of ``target``, so that a mistyped one does not pass for an empty export.
+
+    A model is known by its CSV export, or else by the table ``model_runs``, or else by rows in ``model_exports``.
+    """
+    unknown, mistaken = set(model_names), set()
+    for folder in folders:
+        unknown -= {name for name in unknown if files.exists(spark, export_path(f"{folder}/{name}", target))}
+    for table, folder in product(("model_runs", "model_exports"), folders):
+        if unknown and has_table(spark, folder, table):
+            rows = read_table(spark, folder, table).where(F.col("model_name").isin(*unknown))
+            fits = F.col("target") == target.name if "target" in rows.columns else F.lit(True)
+            found = dict(rows.groupBy("model_name").agg(F.bool_or(fits)).collect())
+            unknown -= found.keys()
+            mistaken |= {name for name, is_fit in found.items() if not is_fit}
+    if unknown | mistaken:
+        raise ValueError(f"no {target.name} model named {sorted(unknown | mistaken)} in {list(folders)}")
