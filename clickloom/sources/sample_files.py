@@ -35,11 +35,11 @@ class SequenceLayout:
         return self.n_domains * (self.length + 1)
 
 
-# The recurrent model types whose stored samples are not just two domains and the flags.
+# The model types whose stored samples are not just one domain and the flags.
 SPECIAL_LAYOUTS = {
     name: SequenceLayout(len(kind.domains), side_width=kind.side_width)
     for name, kind in MODEL_TYPES.items()
-    if not kind.with_cls and (len(kind.domains), kind.side_width) != (2, 0)
+    if (len(kind.domains), kind.side_width) != (1, 0)
 }
 
 
@@ -119,7 +119,7 @@ def parse_sequence_samples(
 def parse_samples_by_model_type(lines: DataFrame, model_type: Column) -> DataFrame:
     """``parse_sequence_samples`` for age samples of mixed model types, in one pass."""
     exceptions = [(model_type == name, layout) for name, layout in SPECIAL_LAYOUTS.items()]
-    return parse_sequence_samples(lines, SequenceLayout(2), exceptions)
+    return parse_sequence_samples(lines, SequenceLayout(1), exceptions)
 
 
 def read_dense_samples(spark: SparkSession, folder: str, n_classes: int, width: int = VECTOR_WIDTH) -> DataFrame:

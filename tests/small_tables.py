@@ -210,7 +210,8 @@ def _stage_lines():
         ("sample", "rnn", "a"): [f"1 {indexes} {flags}", f"1 {indexes} {indexes} {flags}", f"1 -{indexes} {flags}"],
         ("sample", "rnn3", "a"): [f"1 {indexes} {indexes} {indexes} {flags}"],
         ("sample", "rnn2gender", "a"): [f"1 {indexes} {indexes} {flags} {side}" for side in ("1.0", "nan", "")],
-        ("sample", "novel", "a"): [f" 1 {indexes}  {indexes} {flags}"],
+        ("sample", "txs2", "a"): [f" 1 {indexes}  {indexes} {flags}", f"1 {indexes} {flags}"],
+        ("sample", "novel", "a"): [f" 1 {indexes}  {indexes} {flags}", f"1 {indexes} {flags}"],
     }
     return [
         (f"v1/{kind}/{subject}/{name}.txt", no, "v1", kind, subject, line)
