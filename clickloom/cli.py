@@ -16,11 +16,10 @@ from clickloom.models.classifiers import BoostedTrees
 from clickloom.models.skipgram import SkipGram
 from clickloom.models.training import Training
 from clickloom.operators.cleaning import Caps
-from clickloom.operators.vectors import embedding_table
-from clickloom.operators.vocabulary import with_reserved
-from clickloom.plans import classic, cleaning, datasets, embeddings, neural, sequences, submission
+from clickloom.plans import classic, cleaning, datasets, embeddings, neural, sequences, submission, widths
 from clickloom.plans.deliveries import ClickIntake, UserSequenceTable
 from clickloom.plans.end_to_end import EndToEnd
+from clickloom.plans.model_inputs import DENSE_MODEL_TYPE
 from clickloom.queries import (
     ensembles,
     evaluation,
@@ -52,12 +51,18 @@ OPTIONS = {
     "domain": {"default": DOMAINS[0], "choices": DOMAINS},
     "domains": {"nargs": "+", "choices": DOMAINS},
     "length": {"type": int, "default": SEQUENCE_LENGTH},
-    "model-type": {"required": True, "choices": [datasets.DENSE_MODEL_TYPE, *MODEL_TYPES]},
+    "model-type": {"required": True, "choices": [DENSE_MODEL_TYPE, *MODEL_TYPES]},
     "model-version": {"required": True},
     "data-version": {"default": FIRST_VERSION},
     "model": {"required": True, "help": "folder of a saved model"},
     "labels": {"help": "folder with the user labels, if not the input folder"},
     "vectors": {"help": "folder with the item vectors, if not the input folder"},
+    "width": {"type": int, "help": "width of the item vectors; for stored ones, needed only if there are several"},
+    "widths": {"required": True, "type": int, "nargs": "+"},
+    "word-maps": {"required": True, "help": "folder with a word map per domain, or with learned vectors"},
+    "cohorts": {"nargs": "+", "choices": COHORTS, "default": COHORTS, "help": "the cohorts to read"},
+    "folds": {"type": int, "default": 5},
+    "out-of-fold": {"action": "store_true", "help": "the gender export also gives the train users' gender"},
     "gender-export": {"help": "model, relative to the input folder, whose export gives the test users' gender"},
     "from-samples": {"action": "store_true", "help": "the input folder holds written sample files"},
     "hidden": {"type": int, "nargs": "+", "help": "widths of the hidden layers"},
@@ -127,17 +132,23 @@ def import_vectors(spark: SparkSession, args: Arguments) -> None:
     entries.groupBy("accepted", "file_name").count().orderBy("accepted", "file_name").show(truncate=False)
 
 
-@command("input output domain data-version vectors")
+@command("input output domain data-version vectors width")
 def pool_users(spark: SparkSession, args: Arguments) -> None:
     """Write each user's mean item vector as the dense feature data set."""
-    embeddings.write_user_vectors(spark, args.input, args.output, args.domain, args.data_version, args.vectors)
+    embeddings.write_user_vectors(
+        spark, args.input, args.output, args.domain, args.data_version, args.vectors, args.width
+    )
+
+
+@command("input output widths domain target labels")
+def compare_widths(spark: SparkSession, args: Arguments) -> None:
+    """Learn vectors, pool them and train the dense network at several widths."""
+    widths.compare_widths(spark, args.input, args.output, args.widths, args.domain, TARGETS[args.target], args.labels)
 
 
-@command("input output target model-type data-version domains length labels vectors gender-export")
+@command("input output target model-type data-version domains length labels vectors width gender-export")
 def sequence_dataset(spark: SparkSession, args: Arguments) -> None:
     """Write encoded, padded and labelled sequence samples."""
-    if args.model_type not in MODEL_TYPES:
-        raise SystemExit(f"{args.model_type} takes dense samples; use dense-dataset")
     datasets.write_sequence_dataset(
         spark,
         args.input,
@@ -150,6 +161,17 @@ def sequence_dataset(spark: SparkSession, args: Arguments) -> None:
         gender_model=args.gender_export,
         labels_dir=args.labels,
         vectors_dir=args.vectors,
+        width=args.width,
+    )
+
+
+@command("input word-maps output cohort target model-type data-version domains length labels width")
+def samples_from_files(spark: SparkSession, args: Arguments) -> None:
+    """Write one cohort's sequence samples from its sequence files and stored word maps."""
+    folders = (args.input, args.word_maps, args.output)
+    layout = (args.model_type, args.data_version, args.domains, args.length)
+    datasets.write_samples_from_files(
+        spark, *folders, args.cohort, TARGETS[args.target], *layout, labels_dir=args.labels, width=args.width
     )
 
 
@@ -169,8 +191,18 @@ def train_trees(spark: SparkSession, args: Arguments) -> None:
     classic.train_classifier(spark, args.input, args.output, model, learner, factors, args.data_version, args.labels)
 
 
+@command("input output target model-version folds data-version labels")
+def cross_validate(spark: SparkSession, args: Arguments) -> None:
+    """Cross-validate a linear model, and export every user's label as predicted without their own."""
+    model = ModelId("folds", TARGETS[args.target], args.model_version)
+    classic.predict_out_of_fold(
+        spark, args.input, args.output, model, args.folds, data_version=args.data_version, labels_dir=args.labels
+    )
+
+
 @command(
-    "input output target model-type model-version data-version from-samples domains labels vectors gender-export",
+    "input output target model-type model-version data-version from-samples cohorts domains labels vectors width "
+    "gender-export out-of-fold",
     Training,
     neural.Shape,
 )
@@ -180,15 +212,15 @@ def train_network(spark: SparkSession, args: Arguments) -> None:
     training, shape = _overridden(neural.usual_training(model.kind), args), _overridden(neural.Shape(), args)
     job = (spark, args.input, args.output, model, training, shape)
     if args.from_samples:
-        table = None
-        if model.kind in MODEL_TYPES:
-            domains = MODEL_TYPES[model.kind].domains
-            saved = embeddings.read_saved_models(spark, args.vectors or args.input, domains)
-            table = embedding_table(with_reserved(saved.select("domain", "token", "idx"), domains), saved)
-        neural.train_on_dataset(*job, data_version=args.data_version, embeddings=table)
+        folder = datasets.dataset_folder(args.input, model.kind, args.data_version, model.target)
+        dataset = datasets.read_dataset(spark, folder, model.target, args.vectors or args.input, args.width)
+        if args.domains and tuple(args.domains) != dataset.layout.domains:
+            raise SystemExit(f"the samples hold the domains {' '.join(dataset.layout.domains)}")
+        neural.train_on_samples(dataset, args.output, model, training, shape)
     elif model.kind in MODEL_TYPES:
-        folders = {"labels_dir": args.labels, "vectors_dir": args.vectors}
-        neural.train_sequence_network(*job, domains=args.domains, gender_model=args.gender_export, **folders)
+        sources = {"cohorts": args.cohorts, "labels_dir": args.labels, "vectors_dir": args.vectors, "width": args.width}
+        gender = {"gender_model": args.gender_export, "out_of_fold": args.out_of_fold}
+        neural.train_sequence_network(*job, domains=args.domains, **sources, **gender)
     else:
         neural.train_dense_network(*job, data_version=args.data_version, labels_dir=args.labels)
 
@@ -199,6 +231,14 @@ def score(spark: SparkSession, args: Arguments) -> None:
     classic.score_with_saved_model(spark, args.input, args.model, args.data_version, args.labels)
 
 
+@command("input output model cohort data-version gender-export")
+def score_network(spark: SparkSession, args: Arguments) -> None:
+    """Score one cohort, which needs no labels, with a saved network."""
+    neural.score_with_saved_network(
+        spark, args.model, args.input, args.output, args.cohort, args.data_version, args.gender_export
+    )
+
+
 @command("input output target model-version members")
 def fuse(spark: SparkSession, args: Arguments) -> None:
     """Combine model exports by majority vote."""

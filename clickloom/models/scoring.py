@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def supplied_network(weights: Weights, n_inputs: int, n_classes: int, n_hidden:
     return network
 
 
-def score_users(users: DataFrame, network: Network, weights: Weights) -> DataFrame:
+def score_users(users: DataFrame, network: Network, weights: Weights | Broadcast[Weights]) -> DataFrame:
     """Replace the network's inputs by ``prob`` and the 1-based ``predicted``, plus any 0-based ``predicted_group``."""
     outputs = ["prob", "group_prob"] if network.n_groups else ["prob"]
 

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
@@ -26,15 +26,18 @@ Sums = dict[str, np.ndarray]
 
 def map_users(
     users: DataFrame,
-    weights: Weights,
+    weights: Weights | Broadcast[Weights],
     inputs: Sequence[str],
     outputs: Sequence[str],
     compute: Callable[[Chain, pa.RecordBatch], Sequence[np.ndarray]],
 ) -> DataFrame:
-    """Replace the ``inputs`` columns by the arrays that ``compute`` gives, one matrix per output."""
+    """Replace the ``inputs`` columns by the arrays that ``compute`` gives, one matrix per output.
+
+    A caller that maps many tables with the same weights passes them already broadcast.
+    """
     kept = users.drop(*inputs).schema
     kept_names = kept.names
-    shared = users.sparkSession.sparkContext.broadcast(weights)
+    shared = weights if isinstance(weights, Broadcast) else users.sparkSession.sparkContext.broadcast(weights)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,8 +51,12 @@ def map_users(
 
 
 def add_sums(total: Sums, more: Sums) -> None:
+    """Add in double precision, so that the order in which single-precision results arrive leaves no trace."""
     for name, values in more.items():
-        total[name] = total[name] + values if name in total else values
+        if name in total:
+            total[name] += values
+        else:
+            total[name] = values.astype(np.float64)
 
 
 def sum_over_tasks(df: DataFrame, n_partitions: int, work: Callable[[Iterator[pa.RecordBatch]], Sums]) -> Sums:

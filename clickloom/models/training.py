@@ -1,21 +1,23 @@
 """Data-parallel training of the neural classifiers by periodic model averaging.
 
-The users are dealt into shards once and cached. An epoch is one Spark job: every task starts
-from the broadcast weights and runs Adam over its shard, and the results are averaged up a tree.
-Only weights and a few sums leave the executors. A task's random numbers depend on its shard and
-the epoch alone, so a retried task repeats its work exactly.
+The users are dealt once into Parquet files, one for each round and shard. A round is one Spark job: every task
+starts from the broadcast weights and runs Adam over its file, and the results are averaged up a tree. An epoch goes
+through all rounds. Only weights and a few sums leave the executors. A task's random numbers depend on the settings
+and on its place in this order alone, so neither a retry nor the size of the cluster changes the model.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,28 +26,32 @@ from clickloom.functions.draws import ticket
 from clickloom.models.layers import Chain, log_softmax
 from clickloom.models.networks import Network
 from clickloom.models.tasks import USERS_PER_STEP, Sums, add_sums, sum_over_tasks
-from clickloom.session import cached, task_count
+from clickloom.session import session_with
+from clickloom.sources import files
 from clickloom.sources.weights import MAX_PARAMETERS
+from clickloom.sources.workspace import new_folder
 
 TRAINING_SPLIT = "tr"
 CROSS_ENTROPY, FOCAL = "cross_entropy", "focal"
 
-# Every core gets a shard unless that leaves it too few users to learn from, or too many to retry cheaply.
-FEWEST_USERS_PER_SHARD = 250
-MOST_USERS_PER_SHARD = 200_000
-# Small shards use smaller batches, down to the least size, so that an epoch still makes this many steps.
-FEWEST_STEPS_PER_EPOCH = 8
-LEAST_BATCH_SIZE = 16
+# With these settings a scan neither splits a file nor packs two into one task.
+TASK_PER_FILE = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], str(2**40))
 ADAM_DECAYS = (0.9, 0.999)
 
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit a network. ``l2`` applies to kernels only, ``group_weight`` to a group head's loss."""
+    """How to fit a network. ``l2`` applies to kernels only, ``group_weight`` to a group head's loss.
+
+    ``shards`` copies of the network learn side by side, each from batches of ``batch_size`` users, and are averaged
+    after about ``average_every`` steps and at the end of an epoch. Set ``shards`` to the cores that should be busy.
+    """
 
     epochs: int = 50
     learning_rate: float = 1e-3
-    batch_size: int = 256
+    batch_size: int = 64
+    shards: int = 8
+    average_every: int = 64
     dropout: float = 0.2
     l2: float = 0.0
     loss: str = CROSS_ENTROPY
@@ -57,6 +63,8 @@ class Training:
     def __post_init__(self) -> None:
         if self.loss not in (CROSS_ENTROPY, FOCAL):
             raise ValueError(f"unknown loss {self.loss!r}")
+        if min(self.batch_size, self.shards, self.average_every) < 1:
+            raise ValueError("batch_size, shards and average_every must be positive")
 
 
 @dataclass(frozen=True)
@@ -103,22 +111,34 @@ def train_epochs(
     n_users = samples.where(F.col("split") == TRAINING_SPLIT).count()
     if not n_users:
         raise ValueError("there are no users to train on")
-    n_shards = task_count(samples.sparkSession, n_users, FEWEST_USERS_PER_SHARD, MOST_USERS_PER_SHARD)
-    batch_size = min(training.batch_size, max(LEAST_BATCH_SIZE, math.ceil(n_users / n_shards / FEWEST_STEPS_PER_EPOCH)))
-    task = _EpochTask(network, training, batch_size, steps_per_epoch=math.ceil(n_users / n_shards / batch_size))
-
-    order = ticket("shards", training.seed, "user_id")
-    dealt = samples.repartition(n_shards, order).sortWithinPartitions(order)
-    with cached(dealt.select("split", "label", *network.columns)) as shards:
-        sums = _run_pass(shards, n_shards, task, progress)
+    n_steps = n_users / (training.shards * training.batch_size)
+    n_rounds = math.ceil(n_steps / training.average_every)
+    task = _RoundTask(network, training, n_rounds, steps_per_round=math.ceil(n_steps / n_rounds))
+    with _dealt(samples.select("user_id", "split", "label", *network.columns), training, n_rounds) as rounds:
+        state, tallies = _run_epoch(rounds, task, progress)
         while progress.epoch < training.epochs:
-            progress = Progress(progress.epoch + 1, sums["state"] / np.float32(n_users))
-            trained = _outcome(progress.epoch, TRAINING_SPLIT, sums[TRAINING_SPLIT])
+            progress = Progress(progress.epoch + 1, state)
+            trained = _outcome(progress.epoch, TRAINING_SPLIT, tallies[TRAINING_SPLIT])
             if not math.isfinite(trained.loss):
                 raise FloatingPointError(f"training diverged in epoch {progress.epoch}")
-            sums = _run_pass(shards, n_shards, task, progress)
-            held_out = sorted(sums.keys() - {"state", TRAINING_SPLIT})
-            yield progress, [trained, *[_outcome(progress.epoch, split, sums[split]) for split in held_out]]
+            state, tallies = _run_epoch(rounds, task, progress)
+            held_out = sorted(tallies.keys() - {TRAINING_SPLIT})
+            yield progress, [trained, *[_outcome(progress.epoch, split, tallies[split]) for split in held_out]]
+
+
+@contextmanager
+def _dealt(users: DataFrame, training: Training, n_rounds: int) -> Iterator[list[DataFrame]]:
+    """The users of every round, as a stored table in which each partition is one whole shard."""
+    n_files = n_rounds * training.shards
+    placed = users.withColumn("shard", F.pmod(ticket("shards", training.seed, "user_id"), F.lit(n_files)).cast("int"))
+    placed = placed.withColumn("round", F.col("shard") % n_rounds).repartitionById(n_files, "shard")
+    spark, folder = session_with(users.sparkSession, TASK_PER_FILE), new_folder(users.sparkSession, "shards")
+    try:
+        placed.sortWithinPartitions("round", "user_id").drop("user_id").write.partitionBy("round").parquet(folder)
+        reader = spark.read.schema(placed.drop("user_id", "round").schema)
+        yield [reader.parquet(f"{folder}/{name}") for name in files.list_names(spark, folder)]
+    finally:
+        files.remove_own(spark, folder)
 
 
 def _outcome(epoch: int, split: str, tally: np.ndarray) -> Outcome:
@@ -127,12 +147,19 @@ def _outcome(epoch: int, split: str, tally: np.ndarray) -> Outcome:
     return Outcome(epoch, split, n_users, loss / n_users, n_right / n_users, [round(n) for n in n_predicted])
 
 
-def _run_pass(shards: DataFrame, n_shards: int, task: _EpochTask, progress: Progress) -> Sums:
-    shared, epoch = shards.sparkSession.sparkContext.broadcast(progress.state), progress.epoch
-    try:
-        return sum_over_tasks(shards, n_shards, lambda batches: task.run(Progress(epoch, shared.value), batches))
-    finally:
-        shared.destroy()
+def _run_epoch(rounds: Sequence[DataFrame], task: _RoundTask, progress: Progress) -> tuple[np.ndarray, Sums]:
+    """The state after one more epoch, unless all are done, and a tally per split."""
+    state, tallies = progress.state, {}
+    for number, users in enumerate(rounds):
+        shared = users.sparkSession.sparkContext.broadcast((state, progress.state[0] if number else None))
+        try:
+            sums = sum_over_tasks(users, task.training.shards, partial(task.run, progress.epoch, number, shared))
+        finally:
+            shared.destroy()
+        if "state" in sums:
+            state = (sums.pop("state") / sums.pop("n_trained")).astype(np.float32)
+        add_sums(tallies, sums)
+    return state, tallies
 
 
 def loss_and_slope(logits: np.ndarray, truth: np.ndarray, gamma: float | None) -> tuple[np.ndarray, np.ndarray]:
@@ -149,34 +176,38 @@ def loss_and_slope(logits: np.ndarray, truth: np.ndarray, gamma: float | None) -
 
 
 @dataclass(frozen=True)
-class _EpochTask:
-    """What one task does with its shard in one pass."""
+class _RoundTask:
+    """What one task does with its shard in one round."""
 
     network: Network
     training: Training
-    batch_size: int
-    steps_per_epoch: int
-
-    def run(self, progress: Progress, batches: Iterator[pa.RecordBatch]) -> Sums:
-        """A tally per split and, unless all epochs are done, the next ``state`` times the users trained on."""
-        rng = np.random.default_rng([self.training.seed, progress.epoch, TaskContext.get().partitionId()])
-        state, gradient = progress.state.copy(), np.zeros_like(progress.state[0])
-        learner = Chain(self.network.views(state[0]), self.network.views(gradient), rng)
-        examiner = Chain(self.network.views(progress.state[0]))
+    n_rounds: int
+    steps_per_round: int
+
+    def run(self, epoch: int, number: int, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Sums:
+        """A tally per split and, unless all epochs are done, the next ``state`` times the users trained on.
+
+        ``shared`` holds the state to start from and, after an epoch's first round, the parameters that it began with.
+        """
+        start, examined = shared.value
+        users, size = pa.concat_batches(list(batches)), self.training.batch_size
+        rng = np.random.default_rng([self.training.seed, epoch, users["shard"][0].as_py()])
         sums: Sums = {}
-        step, n_trained = progress.epoch * self.steps_per_epoch, 0
-        for batch in batches:
-            for split in batch["split"].unique().to_pylist():
-                rows = np.flatnonzero(pc.equal(batch["split"], split))
-                if split != TRAINING_SPLIT:
-                    for part in np.array_split(rows, math.ceil(len(rows) / USERS_PER_STEP)):
-                        add_sums(sums, {split: self._tally(examiner, batch.take(part))})
-                elif progress.epoch < self.training.epochs:
-                    for part in np.array_split(rng.permutation(rows), max(1, round(len(rows) / self.batch_size))):
-                        add_sums(sums, {split: self._tally(learner, batch.take(part))})
-                        step, n_trained = step + 1, n_trained + len(part)
-                        self._adam_step(state, gradient, step)
-        return sums | {"state": state * np.float32(n_trained)} if n_trained else sums
+        for split in users["split"].unique().to_pylist():
+            rows = np.flatnonzero(pc.equal(users["split"], split))
+            if split != TRAINING_SPLIT:
+                examiner = Chain(self.network.views(start[0] if examined is None else examined))
+                for part in np.split(rows, range(USERS_PER_STEP, len(rows), USERS_PER_STEP)):
+                    add_sums(sums, {split: self._tally(examiner, users.take(part))})
+            elif epoch < self.training.epochs:
+                state, gradient = start.copy(), np.zeros_like(start[0])
+                learner = Chain(self.network.views(state[0]), self.network.views(gradient), rng)
+                first_step = (epoch * self.n_rounds + number) * self.steps_per_round + 1
+                for step, part in enumerate(np.split(rng.permutation(rows), range(size, len(rows), size)), first_step):
+                    add_sums(sums, {split: self._tally(learner, users.take(part))})
+                    self._adam_step(state, gradient, step)
+                sums |= {"state": state * np.float32(len(rows)), "n_trained": np.array([len(rows)])}
+        return sums
 
     def _tally(self, chain: Chain, users: pa.RecordBatch) -> np.ndarray:
         """Loss, right predictions and predictions per class, summed. A learning chain also gets its gradients."""
@@ -188,7 +219,8 @@ class _EpochTask:
             group_loss, group_slope = loss_and_slope(logits[:, n_classes:], np.take(AGE_GROUPS, truth), None)
             loss = loss + self.training.group_weight * group_loss
             slope = np.hstack([slope, self.training.group_weight * group_slope])
-        chain.backward((slope / len(users)).astype(logits.dtype))
+        # Every user weighs the same, also in the short batch that ends a shard.
+        chain.backward((slope / self.training.batch_size).astype(logits.dtype))
         predicted = logits[:, :n_classes].argmax(axis=1)
         return np.array([loss.sum(), (predicted == truth).sum(), *np.bincount(predicted, minlength=n_classes)])
 

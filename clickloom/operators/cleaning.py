@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from clickloom.functions.numbers import clip_upper
 from clickloom.operators.activity import activity_thresholds
 from clickloom.operators.joins import lookup
 from clickloom.operators.sampling import cap_per_key
+from clickloom.session import fits_broadcast
+from clickloom.sources.workspace import materialize
 
 CLEAN_COLUMNS = ("time", "user_id", "creative_id", "click_times", *DOMAINS[1:])
 
@@ -26,6 +29,13 @@ class Caps:
     click_cap: int = CLICK_CAP
 
 
+class Cleaned(NamedTuple):
+    """The clean ``clicks``, and for all ``users`` the rows that came in, matched an ad, were clipped and were kept."""
+
+    clicks: DataFrame
+    users: DataFrame
+
+
 def fill_missing(ads: DataFrame) -> DataFrame:
     """Give a missing product or industry the code 0, which from here on is a value like any other."""
     return ads.fillna(0, list(OPTIONAL_DOMAINS))
@@ -43,9 +53,28 @@ def enrich_clicks(clicks: DataFrame, ads: DataFrame, click_cap: int = CLICK_CAP)
     return clipped.select("cohort", *CLEAN_COLUMNS)
 
 
-def clean_clicks(clicks: DataFrame, ads: DataFrame, caps: Caps = Caps(), seed: int = SEED) -> DataFrame:
-    """Enrich the clicks, then thin every heavy user to a random ``user_cap`` of them."""
-    return cap_per_key(enrich_clicks(clicks, ads, caps.click_cap), USER_KEY, caps.user_cap, seed)
+def clean_clicks(clicks: DataFrame, ads: DataFrame, caps: Caps = Caps(), seed: int = SEED) -> Cleaned:
+    """Enrich the clicks, then thin every heavy user to a random ``user_cap`` of them.
+
+    The log is joined to the ads once. Only the clicks of the few heavy users are shuffled for the draw.
+    """
+    described = fill_missing(ads).select(*AD_KEY, *DOMAINS[1:], F.lit(True).alias("matched"))
+    joined = materialize(lookup(clicks, described, AD_KEY, "left"), "joined-clicks")
+    counted = joined.groupBy(*USER_KEY).agg(
+        F.count("*").alias("n_raw"),
+        F.count("matched").alias("n_matched"),
+        F.count_if(F.col("matched") & (F.col("click_times") > caps.click_cap)).alias("n_clipped"),
+        clip_upper(F.count("matched"), caps.user_cap).alias("n_kept"),
+    )
+    users = materialize(counted, "user-counts")
+    heavy = materialize(users.where("n_kept < n_matched").select(*USER_KEY, F.lit(True).alias("heavy")), "heavy-users")
+
+    clipped = joined.where("matched").withColumn("click_times", clip_upper(F.col("click_times"), caps.click_cap))
+    rows = lookup(clipped.select("cohort", *CLEAN_COLUMNS), heavy, USER_KEY, "left")
+    if not fits_broadcast(heavy):
+        rows = materialize(rows, "flagged-clicks")
+    thinned = cap_per_key(rows.where("heavy").drop("heavy"), USER_KEY, caps.user_cap, seed)
+    return Cleaned(rows.where("heavy IS NULL").drop("heavy").unionByName(thinned), users)
 
 
 def derive_caps(clicks: DataFrame, cohort: str, permille: int = 990) -> Caps:
@@ -55,27 +84,12 @@ def derive_caps(clicks: DataFrame, cohort: str, permille: int = 990) -> Caps:
     return Caps(**{measures[row.measure]: math.floor(row.value) for row in found.collect()})
 
 
-def _incoming_per_user(clicks: DataFrame, ads: DataFrame, click_cap: int) -> DataFrame:
-    flagged = lookup(clicks, ads.select(*AD_KEY, F.lit(True).alias("matched")), AD_KEY, "left")
-    return flagged.groupBy(*USER_KEY).agg(
-        F.count("*").alias("n_raw"),
-        F.count("matched").alias("n_matched"),
-        F.count_if(F.col("matched") & (F.col("click_times") > click_cap)).alias("n_clipped"),
-    )
-
-
-def cleaning_totals(clicks: DataFrame, ads: DataFrame, caps: Caps = Caps()) -> DataFrame:
-    """One row: how many rows cleaning reads, matches and keeps, and how many users remain."""
-    totals = _incoming_per_user(clicks, ads, caps.click_cap).agg(
+def cleaning_totals(users: DataFrame) -> DataFrame:
+    """From ``Cleaned.users``, one row: how many rows cleaning read, matched and kept, and how many users remain."""
+    totals = users.agg(
         F.sum("n_raw").alias("rows_read"),
         F.sum("n_matched").alias("rows_matched"),
-        F.sum(clip_upper(F.col("n_matched"), caps.user_cap)).alias("rows_kept"),
-        F.count_if(F.col("n_matched") > 0).alias("users"),
+        F.sum("n_kept").alias("rows_kept"),
+        F.count_if(F.col("n_kept") > 0).alias("users"),
     )
     return totals.fillna(0)
-
-
-def account_for_users(clicks: DataFrame, ads: DataFrame, clean: DataFrame, click_cap: int) -> DataFrame:
-    """Per user: how many rows came in, matched an ad, were clipped and are in the clean log."""
-    kept = clean.groupBy(*USER_KEY).agg(F.count("*").alias("n_kept"))
-    return _incoming_per_user(clicks, ads, click_cap).join(kept, list(USER_KEY), "left").fillna(0, ["n_kept"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from clickloom.functions.arrays import is_finite_vector, zeros
 from clickloom.functions.labels import age_group, class_index, one_hot, valid_label
 from clickloom.operators.activity import rows_per_key
 from clickloom.operators.joins import finest_first, lookup
-from clickloom.operators.sampling import draw_splits
+from clickloom.operators.sampling import SplitRule, draw_splits
 
 TEST_SPLIT = "te"
 
@@ -69,35 +69,51 @@ def assign_splits(
     users: DataFrame, shares: Mapping[str, float], seed: int = SEED, among: DataFrame | None = None
 ) -> DataFrame:
     """Add ``split``: ``te`` for test users, and for train users a draw among themselves or ``among``."""
-    drawn = draw_splits(users.where(F.col("cohort") == TRAIN) if among is None else among, shares, seed)
-    return users.withColumn("split", F.when(F.col("cohort") == TRAIN, drawn).otherwise(TEST_SPLIT))
+    among = users.where(F.col("cohort") == TRAIN) if among is None else among
+    return with_splits(users, draw_splits(among, shares, seed))
 
 
-def category_flags(clicks: DataFrame, ads: DataFrame, width: int = SIDE_CATEGORIES) -> DataFrame:
-    """Per user with matched clicks: one flag for each of the ``width`` most clicked product categories."""
-    if not 0 < width < 64:
-        raise ValueError("between 1 and 63 categories can be flagged")
-    ads = ads.select(*AD_KEY, "product_category")
+def with_splits(users: DataFrame, rule: SplitRule) -> DataFrame:
+    """Add ``split``: ``te`` for test users, and for train users what the rule says."""
+    return users.withColumn("split", F.when(F.col("cohort") == TRAIN, rule.column()).otherwise(TEST_SPLIT))
+
+
+def top_categories(clicks: DataFrame, ads: DataFrame) -> list[int]:
+    """The most clicked product categories, as many as the side features have flags."""
     traffic = rows_per_key(clicks, "creative_id").join(ads, list(AD_KEY)).groupBy("product_category")
-    top = traffic.agg(F.sum("n_rows").alias("n")).orderBy(F.desc("n"), "product_category").limit(width).collect()
+    top = traffic.agg(F.sum("n_rows").alias("n")).orderBy(F.desc("n"), "product_category").limit(SIDE_CATEGORIES)
+    return [row.product_category for row in top.collect()]
+
+
+def category_flags(clicks: DataFrame, ads: DataFrame, categories: Sequence[int] | None = None) -> DataFrame:
+    """Per user with matched clicks: one flag for each of ``categories``, by default the ``top_categories``."""
     bit = F.lit(0).cast("bigint")
-    for place, row in enumerate(top):
-        bit = F.when(F.col("product_category") == row.product_category, 1 << place).otherwise(bit)
+    for place, category in enumerate(top_categories(clicks, ads) if categories is None else categories):
+        bit = F.when(F.col("product_category") == category, 1 << place).otherwise(bit)
     marked = lookup(clicks, ads.select(*AD_KEY, bit.alias("bit")), AD_KEY)
     users = marked.groupBy(*USER_KEY).agg(F.bit_or("bit").alias("bits"))
-    flags = F.array(*[F.getbit("bits", F.lit(place)).cast("int") for place in range(width)])
+    flags = F.array(*[F.getbit("bits", F.lit(place)).cast("int") for place in range(SIDE_CATEGORIES)])
     return users.select(*USER_KEY, flags.alias("category_flags"))
 
 
-def side_features(clicks: DataFrame, ads: DataFrame, labels: DataFrame, gender_export: DataFrame) -> DataFrame:
+def side_features(
+    clicks: DataFrame,
+    ads: DataFrame,
+    labels: DataFrame | None,
+    gender_export: DataFrame,
+    categories: Sequence[int] | None = None,
+) -> DataFrame:
     """Category flags, a flag for gender 2, their cross and their concatenation.
 
     Test users have no labels, so their gender is the ``predicted`` of a gender model's export.
+    Without ``labels``, so is that of the train users.
     """
+    if labels is None:
+        labels = gender_export.select("user_id", F.col("predicted").alias("gender")).distinct()
     from_labels = labels.where("gender = 2").select(F.lit(TRAIN).alias("cohort"), "user_id")
     from_export = gender_export.where("predicted = 2").select(F.lit(TEST).alias("cohort"), "user_id").distinct()
     flagged = from_labels.unionByName(from_export).withColumn("gender_flag", F.lit(1))
-    users = category_flags(clicks, ads).join(flagged, list(USER_KEY), "left").fillna(0, ["gender_flag"])
+    users = category_flags(clicks, ads, categories).join(flagged, list(USER_KEY), "left").fillna(0, ["gender_flag"])
     flags, blank = F.col("category_flags"), zeros(SIDE_CATEGORIES)
     crossed = F.when(F.col("gender_flag") == 0, F.concat(flags, blank)).otherwise(F.concat(blank, flags))
     return users.withColumns({"cross_flags": crossed, "concat_flags": F.array_append(flags, F.col("gender_flag"))})

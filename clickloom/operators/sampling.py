@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +47,23 @@ def shuffle_rows(df: DataFrame, by: Sequence[str], identity: Sequence[str], seed
     return number_at_random(df, by, ticket("shuffle", seed, *identity))
 
 
-def draw_splits(users: DataFrame, shares: Mapping[str, float], seed: int = SEED) -> Column:
-    """Split the distinct users of ``users`` at random into parts of exact size, rounding halves to even.
+class SplitRule(NamedTuple):
+    """A drawn split in a form that can be stored: a user belongs to the first cut that their ticket is within."""
 
-    Returns an expression on ``user_id`` that names the split. It only compares the user's ticket
-    with the tickets at the cuts, so it applies to any table of these users without a join.
-    """
+    seed: int
+    cuts: dict[str, int]
+    rest: str
+
+    def column(self) -> Column:
+        """An expression on ``user_id`` that names the split. It applies to any table of users without a join."""
+        split = F.lit(self.rest)
+        for name, cut in reversed(self.cuts.items()):
+            split = F.when(ticket("split", self.seed, "user_id") <= cut, name).otherwise(split)
+        return split
+
+
+def draw_splits(users: DataFrame, shares: Mapping[str, float], seed: int = SEED) -> SplitRule:
+    """Split the distinct users of ``users`` at random into parts of exact size, rounding halves to even."""
     *leading, last = shares
 
     def cuts(total: Column) -> Column:
@@ -62,10 +74,8 @@ def draw_splits(users: DataFrame, shares: Mapping[str, float], seed: int = SEED)
 
     drawn = ticket("split", seed, "user_id")
     at_cuts = rows_at_ranks(random_buckets(users.select("user_id"), drawn), [], ["_ticket"], cuts)
-    split = F.lit(last)
-    for pick, cut in sorted(at_cuts.select("_pick", "_ticket").collect(), reverse=True):
-        split = F.when(drawn <= cut, leading[pick]).otherwise(split)
-    return split
+    found = sorted(at_cuts.select("_pick", "_ticket").collect())
+    return SplitRule(seed, {leading[pick]: cut for pick, cut in found}, last)
 
 
 def resample(df: DataFrame, by: Sequence[str], factor: float, seed: int = SEED) -> DataFrame:

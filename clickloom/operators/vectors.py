@@ -91,11 +91,11 @@ def embed_steps(
     return lookup(steps, with_vectors(fill_missing(ads), AD_KEY), AD_KEY, probe=clicks).drop("creative_id")
 
 
-def embed_indexes(samples: DataFrame, table: DataFrame, domains: Sequence[str]) -> DataFrame:
+def embed_indexes(samples: DataFrame, table: DataFrame, domains: Sequence[str], strict: bool = True) -> DataFrame:
     """Like ``embed_steps``, for users whose sequences are already encoded as ``idx_1``, ``idx_2`` and so on.
 
-    ``table`` is the ``embedding_table`` of the vocabulary they were encoded with; an index that it
-    lacks fails the job. Padding and a leading CLS give no step.
+    ``table`` is the ``embedding_table`` of the vocabulary they were encoded with; an index that it lacks
+    fails the job if ``strict``, and is otherwise the unknown token. Padding and a leading CLS give no step.
     """
     zipped = F.arrays_zip(*[F.col(f"idx_{place}").alias(domain) for place, domain in enumerate(domains, 1)])
     real = samples.select(*USER_KEY, F.posexplode(F.slice(zipped, 1, F.col("seq_len"))).alias("position", "step"))
@@ -104,14 +104,27 @@ def embed_indexes(samples: DataFrame, table: DataFrame, domains: Sequence[str])
         columns = [F.col("idx").alias(domain), F.coalesce("pretrained", "drawn").alias(f"{domain}_vector")]
         own = materialize(table.where(F.col("domain") == domain).select(*columns), "embedding-table")
         rows = lookup(rows, own, [domain], "left", probe=steps)
+        if not strict:
+            unknown = own.where(F.col(domain) == UNKNOWN_INDEX).drop(domain).scalar()
+            rows = rows.withColumn(f"{domain}_vector", F.coalesce(f"{domain}_vector", unknown))
     vector = F.concat(*[f"{domain}_vector" for domain in domains])
     complaint = F.raise_error("the samples hold an index that the embedding table lacks")
     return rows.select(*USER_KEY, "position", F.coalesce(vector, complaint).alias("vector"))
 
 
-def sequence_inputs(embedded_steps: DataFrame) -> DataFrame:
-    """Per user: ``seq_len`` and ``inputs``, the vectors of all steps end to end, as sequence models take them."""
-    return collect_steps(embedded_steps, ["vector"]).select(*USER_KEY, "seq_len", F.flatten("vector").alias("inputs"))
+def sequence_inputs(embedded_steps: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    """Per user: ``seq_len``, the totals of the ``summed`` counts, and ``inputs``, all step vectors end to end."""
+    totals = [F.aggregate(name, F.lit(0), lambda total, count: total + count).alias(name) for name in summed]
+    users = collect_steps(embedded_steps, [*summed, "vector"])
+    return users.select(*USER_KEY, "seq_len", *totals, F.flatten("vector").alias("inputs"))
+
+
+def ad_vectors(
+    ads: DataFrame, token_vectors: DataFrame, domain: str = "creative_id", width: int = VECTOR_WIDTH
+) -> DataFrame:
+    """The ``vector`` of every ad, null unless usable. One lookup in this both matches clicks and embeds them."""
+    described = lookup(fill_missing(ads), _vectors_by_value(token_vectors, domain, width), [domain], "left")
+    return described.select(*AD_KEY, F.col(f"{domain}_vector").alias("vector"))
 
 
 def click_vectors(
@@ -123,11 +136,9 @@ def click_vectors(
 ) -> DataFrame:
     """The user and ``vector`` of every matched click, null unless usable. A clean log needs no ``ads``."""
     table = _vectors_by_value(token_vectors, domain, width)
-    if ads is None or fits_broadcast(table):
-        rows = lookup(clicks if ads is None else match_clicks(clicks, ads, [domain]), table, [domain], "left")
-    else:
-        # Going through the ads lets one shuffle of the clicks both match them and fetch their vectors.
-        rows = lookup(clicks, lookup(fill_missing(ads), table, [domain], "left"), AD_KEY)
+    if ads is not None and not fits_broadcast(table):
+        return lookup(clicks, ad_vectors(ads, token_vectors, domain, width), AD_KEY).select(*USER_KEY, "vector")
+    rows = lookup(clicks if ads is None else match_clicks(clicks, ads, [domain]), table, [domain], "left")
     return rows.select(*USER_KEY, F.col(f"{domain}_vector").alias("vector"))
 
 

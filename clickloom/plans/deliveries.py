@@ -7,6 +7,7 @@ so loading a file again, or rerunning after a stop, neither loses nor doubles a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ class ClickIntake:
     spark: SparkSession
     folder: str
 
-    @property
+    @cached_property
     def _store(self) -> BatchedTables:
         return BatchedTables(self.spark, self.folder)
 
@@ -75,7 +76,7 @@ class UserSequenceTable:
     folder: str
     length: int = SEQUENCE_LENGTH
 
-    @property
+    @cached_property
     def _users(self) -> UpsertTable:
         return UpsertTable(BatchedTables(self.spark, self.folder), "users", USER_KEY, USER_SCHEMA)
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,15 @@ from clickloom.sources.sequence_files import corpus_folder, read_corpus
 from clickloom.sources.tables import has_table, read_ads, read_clicks, read_table
 from clickloom.sources.workspace import materialize, store, tidy_workspace
 
+MODEL_FOLDER = re.compile(r"w2v_(\d+)_(\w+)")
+
+
+class ItemVectors(NamedTuple):
+    """A table with ``domain``, ``token`` and ``vector``, and the width of its usable vectors."""
+
+    table: DataFrame
+    width: int
+
 
 def embedding_folder(output_dir: str, domain: str, width: int = VECTOR_WIDTH) -> str:
     return f"{output_dir}/w2v_{width}_{domain}"
@@ -30,7 +42,7 @@ def embedding_folder(output_dir: str, domain: str, width: int = VECTOR_WIDTH) ->
 def train_item_vectors(
     spark: SparkSession, corpus_dir: str, output_dir: str, domain: str, model: SkipGram = SkipGram()
 ) -> DataFrame:
-    """Learn a domain's vectors from both cohorts' corpus; save the model, the vector text and the word map.
+    """Learn a domain's vectors from both cohorts' corpus; save model, settings, vector text and word map.
 
     Returns the saved model: domain, token, idx, n, vector and context_vector.
     """
@@ -39,6 +51,7 @@ def train_item_vectors(
     with tidy_workspace(spark):
         learned = learn_vectors(corpus, model).withColumn("domain", F.lit(domain))
         saved = store(index_tokens(learned, model.min_count), f"{folder}/model")
+    files.write_json(spark, f"{folder}/parameters.json", asdict(model))
     run_together(
         spark,
         lambda: write_vector_text(saved, f"{folder}/w2v_embed_{model.width}.txt", model.width),
@@ -47,12 +60,34 @@ def train_item_vectors(
     return saved
 
 
-def read_saved_models(spark: SparkSession, folder: str, domains: Sequence[str], width: int = VECTOR_WIDTH) -> DataFrame:
-    """domain, token, idx and vector, as learned into or imported into ``folder``. It is also a vocabulary."""
+def learned_width(spark: SparkSession, folder: str, domains: Sequence[str]) -> int:
+    """The one width at which vectors of all the domains have been learned into ``folder``."""
+    found = [match.groups() for name in files.list_names(spark, folder) if (match := MODEL_FOLDER.fullmatch(name))]
+    widths = sorted({int(width) for width, _ in found if all((width, domain) in found for domain in domains)})
+    if not widths:
+        raise FileNotFoundError(f"no learned vectors of {list(domains)} in {folder}")
+    if len(widths) > 1:
+        raise ValueError(f"{folder} holds vectors of the widths {widths}; name one")
+    return widths[0]
+
+
+def read_saved_models(
+    spark: SparkSession, folder: str, domains: Sequence[str], width: int | None = None
+) -> ItemVectors:
+    """The vectors learned into or imported into ``folder``. With their ``idx`` they are also a vocabulary.
+
+    ``width`` is needed only where there are several. Fails if a stored vector does not have it.
+    """
     if files.exists(spark, f"{folder}/vectors"):
-        return _read_imported(spark, folder).where(F.col("domain").isin(*domains))
-    models = [spark.read.parquet(f"{embedding_folder(folder, domain, width)}/model") for domain in domains]
-    return reduce(DataFrame.unionByName, models).select("domain", "token", "idx", "vector")
+        table = _read_imported(spark, folder).where(F.col("domain").isin(*domains))
+        width = width or table.select(F.max(F.size("vector"))).first()[0] or VECTOR_WIDTH
+    else:
+        width = width or learned_width(spark, folder, domains)
+        models = [spark.read.parquet(f"{embedding_folder(folder, domain, width)}/model") for domain in domains]
+        table = reduce(DataFrame.unionByName, models).select("domain", "token", "idx", "vector")
+    if not table.where(F.size("vector") != width).isEmpty():
+        raise ValueError(f"{folder} holds vectors whose width is not {width}")
+    return ItemVectors(table, width)
 
 
 def _read_imported(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,11 +101,14 @@ def _read_imported(spark: SparkSession, folder: str) -> DataFrame:
     return entries.groupBy("domain", "token").agg(last.alias("last")).select("domain", "token", "last.*")
 
 
-def read_item_vectors(spark: SparkSession, folder: str, domains: Sequence[str], width: int = VECTOR_WIDTH) -> DataFrame:
-    """``domain``, ``token`` and ``vector`` from the folder's table ``token_vectors``, or else its saved models."""
+def read_item_vectors(
+    spark: SparkSession, folder: str, domains: Sequence[str], width: int | None = None
+) -> ItemVectors:
+    """The domains' vectors from the folder's table ``token_vectors``, or else from its saved models."""
     if has_table(spark, folder, "token_vectors"):
-        return read_table(spark, folder, "token_vectors")
-    return read_saved_models(spark, folder, domains, width).select("domain", "token", "vector")
+        table = read_table(spark, folder, "token_vectors").where(F.col("domain").isin(*domains))
+        return ItemVectors(table, width or VECTOR_WIDTH)
+    return read_saved_models(spark, folder, domains, width)
 
 
 def write_user_vectors(
@@ -80,12 +118,13 @@ def write_user_vectors(
     domain: str = "creative_id",
     data_version: str = FIRST_VERSION,
     vectors_dir: str | None = None,
+    width: int | None = None,
 ) -> DataFrame:
     """Write each user's mean item vector as the dense feature data set, and return the unrounded vectors."""
     clicks, ads = read_clicks(spark, input_dir), read_ads(spark, input_dir)
-    vectors = read_item_vectors(spark, vectors_dir or input_dir, [domain])
-    users = materialize(pool_per_user(click_vectors(clicks, ads, vectors, domain)), "user-vectors")
-    write_features(users, output_dir, data_version)
+    vectors, width = read_item_vectors(spark, vectors_dir or input_dir, [domain], width)
+    users = materialize(pool_per_user(click_vectors(clicks, ads, vectors, domain, width), width), "user-vectors")
+    write_features(users, output_dir, data_version, width=width)
     return users
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -48,11 +49,11 @@ class ModelFolder:
     def write_detail(self, scored: DataFrame, name: str) -> None:
         write_detail(scored, f"{self.path}/{self.target.name}_{name}.csv", self.target)
 
-    def export(self, scored: DataFrame) -> None:
-        """Write the test users' labels, and record their class shares and how those differ from the prior."""
-        test = scored.where(F.col("cohort") == TEST).withColumn("target", F.lit(self.target.name))
+    def export(self, scored: DataFrame, cohorts: Sequence[str] = (TEST,)) -> None:
+        """Write the labels of the cohorts' users, and record their class shares and how those differ from the prior."""
+        chosen = scored.where(F.col("cohort").isin(*cohorts)).withColumn("target", F.lit(self.target.name))
         run_together(
             self.spark,
-            lambda: write_export(test, self.path, self.target),
-            lambda: self.record_rows("test_drift", prediction_drift(test, [])),
+            lambda: write_export(chosen, self.path, self.target),
+            lambda: self.record_rows("_".join([*cohorts, "drift"]), prediction_drift(chosen, [])),
         )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from clickloom.defaults import MODEL_DOMAINS
 from clickloom.operators import vocabulary
-from clickloom.plans.datasets import DENSE_MODEL_TYPE
 from clickloom.plans.deliveries import ClickIntake, UserSequenceTable
 from clickloom.plans.embeddings import import_vector_lines
+from clickloom.plans.model_inputs import DENSE_MODEL_TYPE
 from clickloom.plans.register import read_runs, record_runs
 from clickloom.sources.click_files import CLICK_SYNTAX, OK, read_click_lines
 from clickloom.sources.embedding_files import parse_word_map
@@ -164,7 +164,8 @@ def read_sequence_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_SEQUENCE_SAMPLES_SQL = f"""
 WITH checked AS (
     SELECT *, [x FOR x IN string_split(line, ' ') IF x <> ''] AS fields,
-           47 * CASE subject WHEN 'rnn' THEN 1 WHEN 'rnn3' THEN 3 ELSE 2 END AS n_integers,
+           47 * CASE WHEN subject IN ('rnn2', 'rnn2cate', 'rnn2gender', 'rnn2cross', 'rnn2concat', 'txs2') THEN 2
+                     WHEN subject = 'rnn3' THEN 3 ELSE 1 END AS n_integers,
            CASE subject WHEN 'rnn2cate' THEN 25 WHEN 'rnn2gender' THEN 11 WHEN 'rnn2cross' THEN 40
                         WHEN 'rnn2concat' THEN 26 ELSE 10 END AS n_decimals,
            len(fields) = 1 + n_integers + n_decimals AND regexp_full_match(fields[1], '[0-9]{{1,18}}')

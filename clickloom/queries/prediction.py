@@ -7,21 +7,24 @@ probabilities ``prob``. Only split ``tr`` is trained on.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.defaults import AGE, GENDER, USER_KEY, ModelId, Target
+from clickloom.defaults import AGE, COHORTS, GENDER, TRAIN, USER_KEY, ModelId, Target
 from clickloom.functions.labels import true_class
 from clickloom.models.classifiers import LinearSoftmax
 from clickloom.operators.features import attach_labels, usable_features
 from clickloom.plans import classic, neural, supplied
-from clickloom.plans.datasets import write_sequence_dataset
+from clickloom.plans.datasets import dataset_folder, read_dataset, write_sequence_dataset
+from clickloom.plans.delivered_dataset import read_delivered_dataset
 from clickloom.plans.end_to_end import EndToEnd
+from clickloom.plans.widths import compare_widths
 from clickloom.queries.ensembles import CHOSEN_GENDER_MODEL
-from clickloom.queries.representations import embedding_table
-from clickloom.sources.feature_files import read_features
-from clickloom.sources.tables import read_labels
+from clickloom.session import run_each
+from clickloom.sources.feature_files import FIRST_VERSION, read_features
+from clickloom.sources.tables import read_labels, read_table
 from clickloom.sources.workspace import materialize, new_folder
 
 VERSION = "0001"
@@ -54,8 +57,7 @@ def softmax_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a gender model, then score all users in a separate job that knows only its folder."""
     model_dir = f"{new_folder(spark, 'models')}/{ModelId('linear', GENDER, VERSION).name}"
-    learner = LinearSoftmax(l2=1e-2, standardise=True, tolerance=1e-4)
-    classic.fit_on_all_labelled(_labelled_features(spark, data_dir, GENDER), model_dir, GENDER, learner)
+    classic.fit_on_all_labelled(_labelled_features(spark, data_dir, GENDER), model_dir, GENDER, classic.QUICK_LINEAR)
     return classic.score_with_saved_model(spark, data_dir, model_dir, labels_dir=data_dir).select(
         "user_id",
         "cohort",
@@ -81,7 +83,7 @@ def train_recurrent_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_side_recurrent_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age LSTM with category flags crossed by gender beside its state, and a second head for the age group."""
     folder, model = new_folder(spark, "models"), ModelId("rnn2cross", AGE, VERSION)
-    training = replace(neural.RECURRENT_TRAINING, epochs=15, group_weight=0.5)
+    training = replace(neural.RECURRENT_TRAINING, group_weight=0.5)
     run = neural.train_sequence_network(spark, data_dir, folder, model, training, gender_model=CHOSEN_GENDER_MODEL)
     return run.folder.scores().select(*USER_KEY, *OUTCOME, "predicted_group")
 
@@ -90,15 +92,22 @@ def train_from_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-domain age LSTM, trained from written sample files and the embedding table of their vocabulary."""
     folder, model = new_folder(spark, "models"), ModelId("rnn3", AGE, VERSION)
     write_sequence_dataset(spark, data_dir, folder, model.target, model.kind)
-    training, table = replace(neural.RECURRENT_TRAINING, epochs=10), embedding_table(spark, data_dir)
-    run = neural.train_on_dataset(spark, folder, folder, model, training, embeddings=table)
+    dataset = read_dataset(spark, dataset_folder(folder, model.kind, FIRST_VERSION, AGE), AGE, data_dir)
+    run = neural.train_on_samples(dataset, folder, model, neural.RECURRENT_TRAINING)
+    return run.folder.scores().select(*USER_KEY, *OUTCOME)
+
+
+def train_from_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-domain age LSTM, trained from a delivery of word maps, vector files and sample files alone."""
+    folder, model = new_folder(spark, "models"), ModelId("rnn3", AGE, VERSION)
+    dataset = read_delivered_dataset(read_table(spark, data_dir, "dataset_lines"), model.kind, AGE, folder)
+    run = neural.train_on_samples(dataset, folder, model, neural.RECURRENT_TRAINING)
     return run.folder.scores().select(*USER_KEY, *OUTCOME)
 
 
 def train_transformer_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """An attention model for age over CLS-prefixed creative and advertiser vectors, as a further ensemble member."""
-    model = ModelId("txs2", AGE, VERSION)
-    run = neural.train_sequence_network(spark, data_dir, new_folder(spark, "models"), model, neural.ATTENTION_TRAINING)
+    run = neural.train_sequence_network(spark, data_dir, new_folder(spark, "models"), ModelId("txs2", AGE, VERSION))
     return run.folder.scores().select(*USER_KEY, *OUTCOME)
 
 
@@ -117,6 +126,28 @@ def sequence_head_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.folder.scores().select(*USER_KEY, *OUTCOME, "predicted_group")
 
 
+def score_with_saved_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the age LSTM on the train cohort, then score each cohort in a run that knows only the model's folder."""
+    folder = new_folder(spark, "models")
+    trained = neural.train_sequence_network(spark, data_dir, folder, ModelId("rnn2", AGE, VERSION), cohorts=[TRAIN])
+    score = partial(neural.score_with_saved_network, spark, trained.folder.path, data_dir, f"{folder}/scored")
+    scored = reduce(DataFrame.unionByName, run_each(spark, score, COHORTS))
+    users = scored.join(trained.folder.scores().select(*USER_KEY, "split"), list(USER_KEY), "left")
+    return users.select(*USER_KEY, "seq_len", "n_unknown", "split", "prob", F.col("predicted").alias(AGE.export_column))
+
+
+def out_of_fold_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's gender as predicted without their own label, by five-fold cross-validation of a linear model."""
+    model = ModelId("folds", GENDER, VERSION)
+    scored = classic.predict_out_of_fold(spark, data_dir, new_folder(spark, "models"), model)
+    return scored.withColumnRenamed("predicted", GENDER.export_column)
+
+
+def compare_vector_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense age network on pooled creative vectors that were learned at widths 32, 64 and 128."""
+    return compare_widths(spark, data_dir, new_folder(spark, "widths"), [32, 64, 128])
+
+
 def score_recurrent_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's age probabilities from the supplied two-domain LSTM; the test cohort is also exported."""
     scored = supplied.score_sequences(spark, data_dir, new_folder(spark, "models"))

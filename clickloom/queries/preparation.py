@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.defaults import AGE, COHORTS, DOMAINS, GENDER, MODEL_DOMAINS, MODEL_TYPES, USER_CAP, USER_KEY
+from clickloom.defaults import AGE, COHORTS, DOMAINS, GENDER, MODEL_DOMAINS, MODEL_TYPES, SEQUENCE_LENGTH, USER_KEY
 from clickloom.functions.text import to_token
 from clickloom.operators import features, sampling, sequences, vocabulary
-from clickloom.operators.activity import rows_per_key
-from clickloom.operators.cleaning import account_for_users, match_clicks
+from clickloom.operators.cleaning import match_clicks
+from clickloom.operators.joins import lookup
 from clickloom.plans import cleaning, datasets
 from clickloom.plans.classic import CLASS_FACTORS
+from clickloom.plans.model_inputs import DENSE_MODEL_TYPE
 from clickloom.plans.sequences import write_sequence_files
 from clickloom.queries.sql_parts import AD_COLUMNS, MATCHED, VOCABULARY
 from clickloom.session import run_each
-from clickloom.sources.clean_log import read_clean_log
+from clickloom.sources.clean_log import read_clean_log, read_user_counts
 from clickloom.sources.embedding_files import write_word_map
 from clickloom.sources.feature_files import FIRST_VERSION, read_features
 from clickloom.sources.lines import read_lines
 from clickloom.sources.sample_files import SequenceLayout, parse_dense_samples, parse_sequence_samples
 from clickloom.sources.sequence_files import corpus_line_of
 from clickloom.sources.tables import read_ads, read_clicks, read_labels, read_table
-from clickloom.sources.workspace import new_folder
+from clickloom.sources.workspace import materialize, new_folder
 
 
 def clean_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +40,7 @@ def clean_with_derived_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean with caps taken from the train cohort itself, and account for every user's rows."""
     output_dir = new_folder(spark, "clean-log")
     caps = cleaning.clean_with_derived_caps(spark, data_dir, output_dir)
-    clicks, ads = read_clicks(spark, data_dir), read_ads(spark, data_dir)
-    users = account_for_users(clicks, ads, read_clean_log(spark, output_dir), caps.click_cap)
+    users = read_user_counts(spark, output_dir)
     limits = [F.lit(caps.user_cap).cast("bigint").alias("user_cap"), F.lit(caps.click_cap).alias("click_cap")]
     return users.select(*USER_KEY, *limits, "n_raw", "n_matched", "n_clipped", "n_kept")
 
@@ -57,29 +60,44 @@ FROM click_log LEFT JOIN ad_catalog USING (cohort, creative_id) GROUP BY cohort,
 """
 
 
-def build_sequence_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, write sequence and corpus text for every domain, and read the sequences back.
-
-    The line of a user whom cleaning has thinned is a random draw, and is set apart as ``drawn_line``.
-    """
+def _write_sequences(spark: SparkSession, data_dir: str, domains: Sequence[str]) -> str:
+    """A new folder with both cohorts' clean logs, sequence files and corpus."""
     output_dir = new_folder(spark, "sequence-files")
 
     def write(cohort: str) -> None:
         cleaning.clean_cohort(spark, data_dir, output_dir, cohort)
-        write_sequence_files(spark, output_dir, cohort)
+        write_sequence_files(spark, output_dir, cohort, domains)
 
     run_each(spark, write, COHORTS)
-    line = F.col("line")
+    return output_dir
+
+
+def _with_is_whole(users: DataFrame, cleaned_dir: str) -> DataFrame:
+    """Add ``is_whole``: whether cleaning has kept all the user's matched clicks."""
+    thinned = read_user_counts(users.sparkSession, cleaned_dir).where("n_kept < n_matched").select(*USER_KEY, "n_kept")
+    return users.join(thinned, list(USER_KEY), "left").withColumn("is_whole", F.isnull("n_kept"))
+
+
+def build_sequence_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, write sequence and corpus text for every domain, and read the sequences back.
+
+    The line of a user whom cleaning has thinned is a random draw, and is set apart as ``drawn_line``.
+    """
+    output_dir = _write_sequences(spark, data_dir, DOMAINS)
+    line, is_whole = F.col("line"), F.col("is_whole")
     user_id = F.substring_index(F.substring_index(line, " ", 1), "_", -1).cast("bigint")
     lines = read_lines(spark, f"{output_dir}/sequences", ["cohort", "domain"]).withColumn("user_id", user_id)
-    sizes = rows_per_key(match_clicks(read_clicks(spark, data_dir), read_ads(spark, data_dir), []), "user_id")
-    is_whole = F.isnull("n_rows")
-    return lines.join(sizes.where(F.col("n_rows") > USER_CAP), list(USER_KEY), "left").select(
+    # A corpus line names no user, so it is derived from the sequence line and then looked up in the written corpus.
+    in_corpus = F.xxhash64("cohort", "corpus_line").alias("in_corpus")
+    corpus = read_lines(spark, f"{output_dir}/corpus", ["cohort"]).withColumnRenamed("line", "corpus_line")
+    written = materialize(corpus.select(in_corpus, F.lit(True).alias("is_written")).distinct(), "corpus-lines")
+    lines = _with_is_whole(lines, output_dir).withColumn("corpus_line", corpus_line_of(line))
+    return lookup(lines.select("*", in_corpus), written, ["in_corpus"], "left").select(
         *USER_KEY,
         "domain",
         (F.size(F.split(line, " ")) - 1).alias("n_events"),
         F.when(is_whole, line).alias("line"),
-        F.when(is_whole, corpus_line_of(line)).alias("corpus_line"),
+        F.when(is_whole & F.col("is_written"), F.col("corpus_line")).alias("corpus_line"),
         F.when(~is_whole, line).alias("drawn_line"),
     )
 
@@ -160,11 +178,32 @@ def sequence_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.select(*USER_KEY, "split", *indexes, "seq_len", F.col("flags").cast("array<int>").alias("onehot"))
 
 
+def samples_from_sequence_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sequence files and word maps, build each cohort's age samples from those alone, and read the lines back.
+
+    The line of a user whom cleaning has thinned is a random draw, and is set apart as ``drawn_line``.
+    """
+    folder = _write_sequences(spark, data_dir, MODEL_DOMAINS)
+    entries = vocabulary.build_vocabulary(read_clicks(spark, data_dir), read_ads(spark, data_dir), MODEL_DOMAINS)
+    write_word_map(entries, f"{folder}/maps", ["domain"])
+    write = partial(datasets.write_samples_from_files, spark, folder, f"{folder}/maps", folder, labels_dir=data_dir)
+    run_each(spark, write, COHORTS)
+    line, is_whole = F.col("line"), F.col("is_whole")
+    lines = read_lines(spark, datasets.dataset_folder(folder, "rnn3", FIRST_VERSION, AGE), ["cohort", "split"])
+    return _with_is_whole(lines.withColumn("user_id", F.substring_index(line, " ", 1).cast("bigint")), folder).select(
+        *USER_KEY,
+        "split",
+        F.split(line, " ")[SEQUENCE_LENGTH + 1].cast("int").alias("seq_len"),
+        F.when(is_whole, line).alias("line"),
+        F.when(~is_whole, line).alias("drawn_line"),
+    )
+
+
 def dense_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dense age samples as train, validation and test splits, and read them back."""
     output_dir = new_folder(spark, "dense-dataset")
     run_each(spark, lambda cohort: datasets.write_dense_dataset(spark, data_dir, output_dir, AGE, cohort), COHORTS)
-    folder = datasets.dataset_folder(output_dir, datasets.DENSE_MODEL_TYPE, FIRST_VERSION, AGE)
+    folder = datasets.dataset_folder(output_dir, DENSE_MODEL_TYPE, FIRST_VERSION, AGE)
     samples = parse_dense_samples(read_lines(spark, folder, ["cohort", "split"]))
     return samples.select("user_id", "cohort", "split", "features", F.col("flags").cast("array<int>").alias("onehot"))
 

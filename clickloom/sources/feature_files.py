@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.defaults import COHORTS, VECTOR_WIDTH
+from clickloom.defaults import COHORTS, TRAIN, VECTOR_WIDTH
 from clickloom.session import fill_cores, run_each
 from clickloom.sources.delimited import read_delimited, spread_decimals, write_delimited
 from clickloom.sources.tables import has_table, read_table, stack_cohorts
@@ -39,17 +39,22 @@ def write_features(
     run_each(features.sparkSession, write, COHORTS)
 
 
+def feature_width(spark: SparkSession, folder: str, version: str = FIRST_VERSION, cohort: str = TRAIN) -> int:
+    """How many features a user has: as the CSV header says, or the ``width`` in the metadata of the table's column."""
+    if has_table(spark, folder, "user_features"):
+        column = spark.read.parquet(f"{folder}/user_features.parquet").schema["features"]
+        return column.metadata.get("width", VECTOR_WIDTH)
+    header = spark.read.csv(feature_path(folder, cohort, version), header=True).columns
+    return sum(name.startswith(FEATURE_PREFIX) for name in header)
+
+
 def read_features(
-    spark: SparkSession,
-    folder: str,
-    version: str = FIRST_VERSION,
-    cohorts: Sequence[str] = COHORTS,
-    width: int = VECTOR_WIDTH,
+    spark: SparkSession, folder: str, version: str = FIRST_VERSION, cohorts: Sequence[str] = COHORTS
 ) -> DataFrame:
     """``user_id``, ``cohort`` and ``features`` from the folder's table ``user_features``, or else its CSV data sets."""
     if has_table(spark, folder, "user_features"):
         return read_table(spark, folder, "user_features").where(F.col("cohort").isin(*cohorts))
-    names = [f"{FEATURE_PREFIX}{place}" for place in range(width)]
+    names = [f"{FEATURE_PREFIX}{place}" for place in range(feature_width(spark, folder, version, cohorts[0]))]
     schema = ", ".join(["user_id bigint", *[f"{name} float" for name in names]])
 
     def read(cohort: str) -> DataFrame:

@@ -6,8 +6,8 @@ files with a header, in a subfolder per cohort::
     train/click_log.csv   train/ad.csv   train/user.csv
     test/click_log.csv    test/ad.csv
 
-Failing both, clicks and ads are taken from a clean log in the folder, so every job can also run
-on thinned histories.
+To run a job on thinned histories, give it the clean log's own folder, ``<output>/clean``. A clean log
+never stands in for raw files that are absent.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from clickloom.functions.text import parse_id
 from clickloom.sources import files
 from clickloom.sources.delimited import read_delimited
 
+CLEAN_LOG = "clean"
+
 CLICK_FIELDS = "time int, user_id bigint, creative_id bigint, click_times int"
 AD_FIELDS = (
     "creative_id bigint, ad_id bigint, product_id string, product_category bigint, "
@@ -47,6 +49,7 @@ SCHEMAS = {
     ),
     "click_lines": "file_name string, line_no bigint, cohort string, line string",
     "stage_lines": "file_name string, line_no bigint, data_version string, kind string, subject string, line string",
+    "dataset_lines": "file_name string, line_no bigint, kind string, subject string, split string, line string",
 }
 
 
@@ -57,7 +60,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def clean_log_folder(folder: str, cohort: str) -> str:
-    return f"{folder}/clean/cohort={cohort}"
+    return f"{folder}/{CLEAN_LOG}/cohort={cohort}"
 
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
@@ -97,10 +100,9 @@ def _read_cohorts(
         return rows if set(cohorts) == set(COHORTS) else rows.where(F.col("cohort").isin(*cohorts))
 
     def read(cohort: str) -> DataFrame:
-        raw, clean = f"{folder}/{cohort}/{file_name}", clean_log_folder(folder, cohort)
-        if files.exists(spark, raw) or not files.exists(spark, clean):
-            return read_delimited(spark, raw, fields)
-        rows = read_delimited(spark, clean, fields)
+        if not folder.rstrip("/").endswith(f"/{CLEAN_LOG}") or files.exists(spark, f"{folder}/{cohort}"):
+            return read_delimited(spark, f"{folder}/{cohort}/{file_name}", fields)
+        rows = read_delimited(spark, f"{folder}/cohort={cohort}", fields)
         return rows.distinct() if table == "ad_catalog" else rows
 
     return stack_cohorts(read, cohorts)

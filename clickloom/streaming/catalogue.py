@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.defaults import VECTOR_WIDTH
 from clickloom.operators.voting import ensemble_members
 from clickloom.plans.embeddings import read_item_vectors
 from clickloom.plans.supplied import DENSE_NET, read_supplied_net
@@ -41,18 +42,19 @@ def open_job(spark: SparkSession, name: str, inbox: str, data_dir: str, output_d
         return clicks.clean_log(stream, ads, output_dir)
     if name == "user-sequences":
         return clicks.user_sequences(stream, ads, output_dir)
-    vectors = read_item_vectors(spark, data_dir, DENSE_NET.domains)
+    vectors = read_item_vectors(spark, data_dir, DENSE_NET.domains, VECTOR_WIDTH).table
     return clicks.user_scores(stream, ads, vectors, *read_supplied_net(spark, data_dir, DENSE_NET), output_dir)
 
 
 def backfill(history: DataFrame, name: str, data_dir: str, instalments: int = 3) -> DataFrame:
     """Feed a stored table, unchanged, through the named job and return the job's result.
 
-    The rows arrive in several instalments, and the job is stopped and restarted between them.
+    The rows are dealt in turn into several instalments, which also parts the copies of a repeated row.
+    The job is stopped and restarted between them.
     """
     spark = history.sparkSession
     folder = new_folder(spark, name)
-    dealt = history.withColumn("instalment", F.pmod(F.xxhash64(*history.columns), F.lit(instalments)))
+    dealt = history.withColumn("instalment", F.monotonically_increasing_id() % instalments)
     dealt.write.partitionBy("instalment").parquet(f"{folder}/waiting")
     files.make_folder(spark, f"{folder}/inbox")
     # Spark never coalesces state partitions, so their number is fitted to the table here.

@@ -1,25 +1,23 @@
 """Jobs on a stream of clicks.
 
-Those that look up ads or vectors do so per batch with the batch operators, and so share their
-handling of hot users and creatives. A user's stored row is all the state that they need.
+They work on each batch with the batch operators, and so share their handling of hot users and
+creatives. Their stored tables are all the state that they need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.defaults import CLICK_CAP, SEQUENCE_LENGTH, USER_KEY
+from clickloom.defaults import AD_KEY, CLICK_CAP, SEQUENCE_LENGTH, USER_KEY
 from clickloom.functions.numbers import clip_upper
 from clickloom.models.layers import Weights
 from clickloom.models.networks import Network
 from clickloom.models.scoring import score_users
 from clickloom.operators.cleaning import enrich_clicks, match_clicks
+from clickloom.operators.joins import lookup
 from clickloom.operators.sequences import merge_summaries, summarise_users
-from clickloom.operators.vectors import click_vectors, mean_vector, merge_vector_sums, sum_per_user
+from clickloom.operators.vectors import ad_vectors, mean_vector, merge_vector_sums, sum_per_user
 from clickloom.sources.clean_log import CLEAN_FIELDS
 from clickloom.sources.increments import BatchedTables, UpsertTable
 from clickloom.sources.workspace import materialize
@@ -27,6 +25,8 @@ from clickloom.streaming.job import StreamJob
 
 DAY_KEY = ("cohort", "time")
 DAY_SCHEMA = "cohort string, time int, n_rows bigint, n_users bigint, n_clicks bigint"
+VISIT_KEY = (*DAY_KEY, "user_id")
+VISIT_SCHEMA = "cohort string, time int, user_id bigint"
 SEQUENCE_SCHEMA = (
     "cohort string, user_id bigint, n_clicks bigint, last_time int, "
     "head array<struct<time: int, creative_id: bigint, advertiser_id: bigint>>"
@@ -50,27 +50,26 @@ def clean_log(clicks: DataFrame, ads: DataFrame, output_dir: str, click_cap: int
     return StreamJob(clicks, store, append, lambda: store.read("clean", f"cohort string, {CLEAN_FIELDS}").drop("batch"))
 
 
-def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-
 def daily_activity(clicks: DataFrame, output_dir: str, click_cap: int = CLICK_CAP) -> StreamJob:
     """Keep rows, exact distinct users and clipped clicks per cohort and day.
 
-    Spark's state holds one key per user and day, so that a user adds to a day only once.
+    A second table holds the days on which each user has been seen, so that a user adds to a day only once.
     """
-    # Streaming deduplication does not combine before its shuffle, so a hot user is thinned out first.
-    visits = clicks.select(*DAY_KEY, "user_id")
-    first_visits = visits.mapInArrow(_distinct_per_batch, visits.schema).dropDuplicates()
-    volume = clicks.select(*DAY_KEY, F.coalesce(clip_upper(F.col("click_times"), click_cap), F.lit(0)).alias("clicks"))
-    days = (
-        volume.unionByName(first_visits, allowMissingColumns=True)
-        .groupBy(*DAY_KEY)
-        .agg(F.count("clicks").alias("n_rows"), F.count("user_id").alias("n_users"), F.sum("clicks").alias("n_clicks"))
-    )
-    table = UpsertTable(BatchedTables(clicks.sparkSession, output_dir), "days", DAY_KEY, DAY_SCHEMA)
-    return StreamJob(days, table.store, lambda rows, batch: table.upsert(batch, rows), table.read)
+    store = BatchedTables(clicks.sparkSession, output_dir)
+    days = UpsertTable(store, "days", DAY_KEY, DAY_SCHEMA)
+    visits = UpsertTable(store, "visits", VISIT_KEY, VISIT_SCHEMA)
+
+    def upsert(rows: DataFrame, batch: int) -> None:
+        clipped = F.coalesce(clip_upper(F.col("click_times"), click_cap), F.lit(0))
+        fresh = rows.groupBy(*VISIT_KEY).agg(F.count("*").alias("n_rows"), F.sum(clipped).alias("n_clicks"))
+        fresh = materialize(fresh, "visits")
+        first = materialize(fresh.select(*VISIT_KEY).join(visits.read(fresh), list(VISIT_KEY), "anti"), "first-visits")
+        added = fresh.unionByName(first.withColumn("n_users", F.lit(1)), allowMissingColumns=True)
+        both = added.unionByName(days.read(fresh.select(*DAY_KEY).distinct()), allowMissingColumns=True)
+        changed = both.groupBy(*DAY_KEY).agg(*[F.sum(name).alias(name) for name in ("n_rows", "n_users", "n_clicks")])
+        store.add(batch, upserts={days: changed, visits: first})
+
+    return StreamJob(clicks, store, upsert, days.read)
 
 
 def user_sequences(clicks: DataFrame, ads: DataFrame, output_dir: str, length: int = SEQUENCE_LENGTH) -> StreamJob:
@@ -94,10 +93,12 @@ def user_scores(
 ) -> StreamJob:
     """Keep each user's sum of creative vectors, and rescore the users with new clicks from its mean."""
     table = UpsertTable(BatchedTables(clicks.sparkSession, output_dir), "users", USER_KEY, SCORE_SCHEMA)
+    vectors = materialize(ad_vectors(ads, token_vectors), "ad-vectors")
+    shared = clicks.sparkSession.sparkContext.broadcast(weights)
 
     def upsert(rows: DataFrame, batch: int) -> None:
-        fresh = materialize(sum_per_user(click_vectors(rows, ads, token_vectors)), "new-users")
+        fresh = materialize(sum_per_user(lookup(rows, vectors, AD_KEY)), "new-users")
         merged = merge_vector_sums(table.read(fresh), fresh)
-        table.upsert(batch, score_users(merged.withColumn("inputs", mean_vector()), network, weights))
+        table.upsert(batch, score_users(merged.withColumn("inputs", mean_vector()), network, shared))
 
     return StreamJob(clicks, table.store, upsert, lambda: table.read().drop("total"))

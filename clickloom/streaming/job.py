@@ -8,12 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.session import setting
 from clickloom.sources.increments import BatchedTables
 from clickloom.sources.tables import SCHEMAS
 from clickloom.sources.workspace import tidy_workspace
 
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
 BATCH_BYTES = 64 * 2**30
+# Without a watermark a stream's state only grows, so it is kept on disk and not on the heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -39,7 +42,8 @@ class StreamJob:
         """Start, or continue where an earlier run stopped; for instance ``start(processingTime="1 minute")``."""
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._apply_once)
         writer = writer.option("checkpointLocation", f"{self.store.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with setting(self.stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", STATE_STORE):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""

@@ -8,15 +8,17 @@ import numpy as np
 import pytest
 
 from clickloom import cli
-from clickloom.defaults import AGE, GENDER, SEED
+from clickloom.defaults import AGE, GENDER, MODEL_DOMAINS, SEED
 from clickloom.functions.draws import ticket
 from clickloom.operators.cleaning import Caps
-from clickloom.plans import cleaning, datasets, sequences, submission
+from clickloom.operators.vocabulary import build_vocabulary
+from clickloom.plans import cleaning, datasets, embeddings, sequences, submission
 from clickloom.queries import exploration, preparation, representations, streams
 from clickloom.queries.sql_parts import VOCABULARY
 from clickloom.sources import sample_files, sequence_files
 from clickloom.sources.embedding_files import write_word_map
 from clickloom.sources.feature_files import read_features, write_features
+from clickloom.sources.tables import read_ads, read_clicks
 from tests.compare import assert_same_rows, csv_in, json_in, lines_in, rows_of, sql_rows
 
 ADS = r"""creative_id,ad_id,product_id,product_category,advertiser_id,industry
@@ -131,7 +133,8 @@ def test_every_sample_file_is_in_random_order(spark, tables, out, cohort):
     if cohort == "train":
         datasets.write_sequence_dataset(spark, tables, out, AGE, "rnn")
     datasets.write_dense_dataset(spark, tables, out, AGE, cohort)
-    parts = [[int(line.split()[0]) for line in path.read_text().splitlines()] for path in Path(out).rglob("part-*")]
+    texts = [path.read_text() for path in Path(out).rglob("split=*/part-*")]
+    parts = [[int(line.split()[0]) for line in text.splitlines()] for text in texts]
     users = spark.createDataFrame([(user,) for part in parts for user in part], "user_id bigint")
     tickets = dict(rows_of(users.select("user_id", ticket("sample files", SEED, "user_id"))))
     assert max(map(len, parts)) > 10 and all(part == sorted(part, key=tickets.get) for part in parts)
@@ -201,7 +204,7 @@ def test_written_samples_are_read_back_as_the_vectors_of_their_clicks(spark, odd
     datasets.write_sequence_dataset(spark, odd_tables, out, AGE, model_type, length=4)
     table, folder = representations.embedding_table(spark, odd_tables), f"{out}/{model_type}/001/age"
     vectors = {(domain, token): pretrained or drawn for domain, _, token, pretrained, drawn in rows_of(table)}
-    samples = datasets.read_dataset(spark, folder, model_type, AGE, table, length=4)
+    samples = datasets.read_dataset(spark, folder, AGE, odd_tables).samples
     sql = f"""
         WITH {VOCABULARY} SELECT user_id, list([domain, token] ORDER BY position, domain DESC) FROM tokens
         WHERE cohort = 'test' AND domain IN ('creative_id', 'advertiser_id')
@@ -211,8 +214,45 @@ def test_written_samples_are_read_back_as_the_vectors_of_their_clicks(spark, odd
         for user, tokens in sql_rows(sql, odd_tables)
     ]
     assert_same_rows(rows_of(samples.where("split = 'te'").select("user_id", "inputs")), expected)
-    with pytest.raises(Exception, match="no mlp sample"):
-        datasets.read_dataset(spark, folder, "mlp", AGE).count()
+    Path(folder, "cohort=test/split=te/part-stray.txt").write_text("7 1 2\n")
+    with pytest.raises(Exception, match=f"no {model_type} sample"):
+        datasets.read_dataset(spark, folder, AGE, odd_tables).samples.count()
+
+
+def test_samples_find_their_vectors_by_token_however_the_vector_folder_numbers_them(spark, raw, out):
+    datasets.write_sequence_dataset(spark, raw, out, AGE, "rnn", domains=["ad_id"], min_count=1)
+    write_files(out, {"delivered/ads.txt": "2 1\nad_id_11 11\nad_id_10 10\n"})
+    embeddings.import_vector_files(spark, f"{out}/delivered", f"{out}/imported", width=1)
+    dataset = datasets.read_dataset(spark, f"{out}/rnn/001/age", AGE, f"{out}/imported")
+    assert dict(rows_of(dataset.samples.select("user_id", "inputs"))) == {1: [10, 10, 11, 10], 50: [11]}
+    assert (dataset.layout.domains, dataset.layout.width) == (("ad_id",), 1)
+
+
+@pytest.mark.parametrize("model_type", ["rnn3", "txs2"])
+def test_samples_from_stored_files_equal_those_from_clicks(spark, tables, out, model_type):
+    cleaning.clean_all(spark, tables, out)
+    datasets.write_sequence_dataset(spark, f"{out}/clean", f"{out}/a", AGE, model_type, labels_dir=tables)
+    clicks, ads = read_clicks(spark, f"{out}/clean"), read_ads(spark, f"{out}/clean")
+    write_word_map(build_vocabulary(clicks, ads, MODEL_DOMAINS), f"{out}/maps", ["domain"])
+    for cohort, labels in {"test": None, "train": tables}.items():
+        job = (spark, out, f"{out}/maps", f"{out}/b", cohort, AGE, model_type)
+        from_clicks, from_files = (Path(out, way, model_type, "001/age", f"cohort={cohort}") for way in "ab")
+        with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+            datasets.write_samples_from_files(*job, labels_dir=labels)
+        assert not from_files.exists()
+        sequences.write_sequence_files(spark, out, cohort, MODEL_DOMAINS)
+        for split, n_rows in datasets.write_samples_from_files(*job, labels_dir=labels)["rows"].items():
+            lines = sorted(lines_in(from_files / f"split={split}"))
+            assert lines == sorted(lines_in(from_clicks / f"split={split}")) and len(lines) == n_rows > 0
+    samples = datasets.read_dataset(spark, str(from_files.parent), AGE, tables).samples
+    assert samples.select("cohort").distinct().count() == 2
+
+
+def test_a_clean_log_does_not_stand_in_for_absent_raw_files(spark, raw, out):
+    cleaning.clean_all(spark, raw, out)
+    assert read_clicks(spark, f"{out}/clean").count() == 6
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_clicks(spark, out)
 
 
 EXPORTS = {
@@ -250,20 +290,38 @@ def test_a_label_out_of_range_holds_the_submission_back(spark, tmp_path, out, ag
     assert not Path(out, "t").exists()
 
 
+def test_a_mistyped_model_name_publishes_nothing(spark, tables, out):
+    age, gender = "rnn2_age_0101", "rnn2_gender_0202"
+    for names in [(age, "rnn2_gendre_0202"), ("rnn2_aeg_0101", gender), (gender, gender)]:
+        with pytest.raises(ValueError, match="model named"):
+            submission.submit(spark, [tables], out, *names, "t")
+    with pytest.raises(ValueError, match="model named"):
+        submission.fuse_exports(spark, [tables], out, AGE, "1", [age, "rnn2_aeg_0101"])
+    assert not Path(out).exists()
+    assert submission.submit(spark, [tables], out, age, gender, "t").published
+
+
 def test_the_stages_chain_on_the_command_line(spark, raw, out):
     for cohort in ("train", "test"):
         run(f"clean --input {raw} --output {out} --cohort {cohort} --click-cap 4")
         run(f"build-sequences --input {out} --cohort {cohort} --domains creative_id")
-    run(f"learn-vectors --input {out}/corpus --output {out}/models --epochs 1 --min-count 1")
-    run(f"pool-users --input {out} --vectors {out}/models --output {out}/features")
+    run(f"learn-vectors --input {out}/corpus --output {out}/models --epochs 1 --min-count 1 --width 32")
+    run(f"pool-users --input {out}/clean --vectors {out}/models --output {out}/features")
     sources = f"--labels {raw} --vectors {out}/models"
-    run(f"sequence-dataset --input {out} --output {out}/samples --target age --model-type txs {sources}")
+    samples = f"--output {out}/samples --target age --model-type txs"
+    run(f"sequence-dataset --input {out}/clean {samples} {sources}")
+    run(f"samples-from-files --input {out} --word-maps {out}/models --cohort test {samples}")
     common = f"--output {out}/models --model-version 1 --epochs 1 --hidden 4 {sources}"
     run(f"train-network --input {out}/features --model-type mlp --target gender {common}")
-    run(f"train-network --input {out} --model-type rnn --target age --units 3 {common}")
+    run(f"train-network --input {out}/clean --model-type rnn --target age --units 3 {common}")
     run(f"train-network --input {out}/samples --from-samples --model-type txs --target age {common}")
     run(f"fuse --input {out}/models --output {out}/models --target age --model-version 1 --members rnn_age_1 txs_age_1")
     run(f"submit --input {out}/models --output {out} --age-model fusion_age_1 --gender-model mlp_gender_1 --tag t")
+    for model, source in {"mlp_gender_1": f"{out}/features", "rnn_age_1": raw, "txs_age_1": raw}.items():
+        run(f"score-network --input {source} --model {out}/models/{model} --output {out}/new --cohort test")
+        before, after = (spark.read.parquet(f"{out}/{folder}/{model}/scores") for folder in ("models", "new/test"))
+        assert after.first().prob == pytest.approx(before.where("cohort = 'test'").first().prob, abs=1e-6)
+        assert json_in(f"{out}/models/{model}/inputs.json")["width"] == 32
     run(f"query --name table_shapes --input {raw} --save {out}/shapes")
 
     assert csv_in(f"{out}/clean/cohort=train")[1][0].startswith("1,1,1,4,")
@@ -277,6 +335,7 @@ def test_dense_and_incremental_jobs_on_the_command_line(spark, odd_tables, tmp_p
     model = f"--output {out} --target gender --model-version 1"
     run(f"train-network --input {out} --from-samples --model-type mlp --epochs 1 --hidden 4 {model}")
     run(f"train-trees --input {odd_tables} --trees 1 --depth 1 --class-factors 1 1 {model}")
+    run(f"cross-validate --input {odd_tables} --folds 2 {model}")
     run(f"score --input {odd_tables} --model {out}/trees_gender_1")
     assert [len(csv_in(f"{out}/{kind}_gender_1/gender_export.csv")[1]) for kind in ("mlp", "trees")] == [10, 10]
 

@@ -11,7 +11,7 @@ from clickloom.models.layers import Chain
 from clickloom.models.networks import ATTENTION, LSTM, Network
 from clickloom.models.scoring import supplied_network
 from clickloom.models.tasks import sum_over_tasks
-from clickloom.models.training import Training, loss_and_slope
+from clickloom.models.training import Training, fresh_start, loss_and_slope, train_epochs
 from clickloom.plans import supplied
 from clickloom.plans.model_folder import ModelFolder
 from clickloom.plans.network_run import NetworkRun
@@ -20,7 +20,7 @@ from clickloom.sources.exports import read_exports
 from clickloom.sources.tables import read_table
 from clickloom.sources.weights import read_weights
 from tests import plain_networks
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_same_rows, cluster_of, rows_of, sql_rows
 
 SMALL_NETWORKS = {
     "dense": Network(4, 3, (5, 4)),
@@ -125,14 +125,33 @@ def separable_users(spark):
     )
 
 
+SHORT_TRAINING = Training(epochs=6, learning_rate=0.05, batch_size=32, shards=2, checkpoint_every=2)
+
+
+def test_the_model_depends_on_its_settings_and_not_on_the_cluster(spark, separable_users):
+    def trained(training):
+        network = Network(2, 2, (16,))
+        *_, (progress, outcomes) = train_epochs(separable_users, network, training, fresh_start(network, 1))
+        assert [outcome.n_users for outcome in outcomes] == [500, 100]
+        return progress.state
+
+    training = replace(SHORT_TRAINING, epochs=2, shards=3, average_every=2)
+    with cluster_of(spark, 2):
+        small = trained(training)
+    with cluster_of(spark, 40):
+        np.testing.assert_array_equal(trained(training), small)
+    for change in ({"batch_size": 8}, {"shards": 20}, {"average_every": 64}):
+        assert not np.allclose(trained(replace(training, **change)), small)
+
+
 def test_a_resumed_run_ends_exactly_like_an_unbroken_one(spark, separable_users, tmp_path):
-    network, training = Network(2, 2, (16,)), Training(epochs=6, learning_rate=0.05, checkpoint_every=2)
+    network, training = Network(2, 2, (16,)), SHORT_TRAINING
     whole, broken = (NetworkRun(ModelFolder(spark, f"{tmp_path}/{name}", GENDER), network) for name in "ab")
     whole.train(separable_users, training)
     broken.train(separable_users, training, stop_after=2)
     # What a run that died while saving epoch 4 would leave behind.
-    (tmp_path / "b/checkpoints/epochs/batch=4").mkdir()
-    (tmp_path / "b/checkpoints/epochs/batch=4/part-0.parquet").write_text("cut off")
+    (tmp_path / "b/checkpoints/epochs/batch=1").mkdir()
+    (tmp_path / "b/checkpoints/epochs/batch=1/part-0.parquet").write_text("cut off")
     broken.train(separable_users.repartition(3), training)
 
     assert_same_rows(rows_of(broken.curve().drop("run_no")), rows_of(whole.curve().drop("run_no")))
@@ -142,3 +161,5 @@ def test_a_resumed_run_ends_exactly_like_an_unbroken_one(spark, separable_users,
     assert right > 0.85 and right == whole.curve().where("epoch = 6 AND split = 'va'").first().accuracy
     with pytest.raises(ValueError, match="different network"):
         NetworkRun(broken.folder, replace(network, hidden=(8,))).train(separable_users, training)
+    with pytest.raises(ValueError, match="other settings: {'seed': 7}"):
+        broken.train(separable_users, replace(training, seed=8, epochs=8))

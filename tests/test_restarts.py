@@ -22,15 +22,15 @@ from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_row
 @contextmanager
 def dying_at_the_marker(written):
     """Stop a job once its data is written: just before, or just after, it marks the batch as finished."""
-    write_text = files.write_text
+    publish_json = files.publish_json
 
     def die(*arguments):
         if written:
-            write_text(*arguments)
+            publish_json(*arguments)
         raise OSError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(files, "write_text", die)
+        patch.setattr(files, "publish_json", die)
         yield
 
 
@@ -74,7 +74,7 @@ def run_with_two_stops(spark, folder, table, inbox, make_job):
             make_job(read_arrivals(spark, inbox, table)).catch_up()
         job = make_job(read_arrivals(spark, inbox, table))
         job.catch_up()
-    assert job.store.batches() == [0, 1]
+    assert job.store.next_batch() == 2
     return job.result()
 
 
@@ -102,6 +102,7 @@ def test_vote_stream(spark, odd_tables, tmp_path):
 
     fused = run_with_two_stops(spark, odd_tables, "model_exports", f"{tmp_path}/in", job)
     assert_matches_sql(fused, streams.STREAM_VOTE_FUSION_SQL, odd_tables)
+    assert "RocksDB" in (tmp_path / "out/progress/offsets/1").read_text()
 
 
 def test_score_stream(spark, odd_tables, tmp_path):

@@ -51,7 +51,8 @@ def test_a_small_group_is_sampled_whole(spark):
 )
 def test_splits_have_exact_sizes_with_halves_to_even(spark, n_users, sizes):
     users = spark.range(n_users).toDF("user_id")
-    drawn = Counter(split for (split,) in rows_of(users.select(sampling.draw_splits(users, sampling.THREE_WAY))))
+    rule = sampling.draw_splits(users, sampling.THREE_WAY)
+    drawn = Counter(split for (split,) in rows_of(users.select(rule.column())))
     assert tuple(drawn[split] for split in sampling.THREE_WAY) == sizes
 
 

@@ -4,7 +4,7 @@ The users are made up and easy to tell apart, so a few trees and epochs are enou
 """
 
 from collections import Counter
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from clickloom.defaults import AGE, AGE_GROUPS, GENDER, ModelId
 from clickloom.models.classifiers import BoostedTrees, LinearSoftmax
 from clickloom.models.skipgram import SkipGram
+from clickloom.models.training import Training
 from clickloom.operators.features import attach_labels, usable_features
 from clickloom.plans import classic, end_to_end, neural
+from clickloom.plans.delivered_dataset import read_delivered_dataset
+from clickloom.plans.embeddings import read_item_vectors
 from clickloom.plans.model_folder import ModelFolder
+from clickloom.plans.widths import compare_widths
 from clickloom.queries import prediction
 from clickloom.queries.sql_parts import MATCHED
 from clickloom.sources.feature_files import read_features
-from clickloom.sources.tables import read_labels
-from tests.compare import assert_same_rows, csv_in, json_in, rows_of, sql_rows
+from clickloom.sources.tables import SCHEMAS, read_labels, read_table
+from tests.compare import assert_same_rows, cluster_of, csv_in, json_in, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -176,8 +180,124 @@ def test_heads_on_frozen_states(spark, data, tmp_path):
     assert_predicts_age_groups(run.folder)
 
 
+def test_trees_do_not_depend_on_the_cluster(spark, data):
+    users = attach_labels(usable_features(read_features(spark, data)), read_labels(spark, data), GENDER).dropna()
+    scores = []
+    for cores in (2, 40):
+        with cluster_of(spark, cores):
+            scores.append(rows_of(BoostedTrees(trees=2, users_per_shard=300).fit(users, GENDER).score(users)))
+    assert_same_rows(*scores)
+
+
+def test_a_resumed_run_keeps_its_split_when_users_are_added(spark, data, tmp_path):
+    read_labels(spark, data).where("user_id % 3 > 0").write.parquet(f"{tmp_path}/fewer/user_labels.parquet")
+    job = (spark, data, str(tmp_path), ModelId("mlp", AGE, "1"))
+
+    def splits(training, labels):
+        run = neural.train_dense_network(*job, training, neural.Shape([4]), labels_dir=labels)
+        return dict(rows_of(run.folder.scores().select("user_id", "split")))
+
+    first = splits(Training(epochs=1), f"{tmp_path}/fewer")
+    assert first.items() < splits(Training(epochs=2), data).items()
+    with pytest.raises(ValueError, match="other settings"):
+        splits(Training(epochs=3, seed=8), data)
+
+
+def test_a_saved_network_scores_a_cohort_that_it_has_never_seen(spark, data, tmp_path):
+    for name in ("click_log", "ad_catalog"):
+        rows = read_table(spark, data, name).where("cohort = 'train'").withColumn("cohort", F.lit("test"))
+        rows.where("user_id % 9 = 0" if name == "click_log" else "true").write.parquet(f"{tmp_path}/new/{name}.parquet")
+    job = (spark, f"{tmp_path}/rnn2cate_age_1", f"{tmp_path}/new", f"{tmp_path}/out", "test")
+    with pytest.raises(FileNotFoundError):
+        neural.score_with_saved_network(*job)
+
+    model = ModelId("rnn2cate", AGE, "1")
+    run = neural.train_sequence_network(spark, data, str(tmp_path), model, Training(epochs=1), cohorts=["train"])
+    marker = tmp_path / "rnn2cate_age_1/checkpoints/finished/0"
+    unfinished = marker.rename(marker.with_name("_0"))
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        neural.score_with_saved_network(*job)
+    assert not (tmp_path / "out").exists()
+    unfinished.rename(marker)
+
+    before = dict(rows_of(run.folder.scores().where("user_id % 9 = 0").select("user_id", "prob")))
+    after = dict(rows_of(neural.score_with_saved_network(*job).select("user_id", "prob")))
+    assert len(after) > 20 and after == {user: pytest.approx(prob, abs=1e-5) for user, prob in before.items()}
+    assert len(csv_in(tmp_path / "out/test/rnn2cate_age_1/age_export.csv")[1]) == len(after)
+
+
+@dataclass(frozen=True)
+class Recogniser:
+    """A stand-in model that tells whether it was fitted on a user, and on how many."""
+
+    seen: tuple = ()
+
+    def fit(self, users, target):
+        return Recogniser(tuple(user for (user,) in rows_of(users.select("user_id"))))
+
+    def score(self, users):
+        recognised = F.expr(f"double(user_id IN {self.seen})")
+        return users.withColumn("prob", F.array(recognised, F.lit(float(len(self.seen)))))
+
+
+def test_out_of_fold_predictions_never_come_from_a_model_that_saw_the_user(spark, data, tmp_path):
+    scored = classic.predict_out_of_fold(spark, data, str(tmp_path), ModelId("folds", GENDER, "1"), 7, Recogniser())
+    sizes = dict(scored.where("label IS NOT NULL").groupBy("fold").count().collect())
+    total = sum(sizes.values())
+    assert sorted(sizes) == [*range(1, 8)] and max(sizes.values()) - min(sizes.values()) <= 1
+    expected = [(fold, [0.0, float(total - size)]) for fold, size in {**sizes, None: total / 7}.items()]
+    assert_same_rows(rows_of(scored.select("fold", "prob").distinct()), expected)
+    folder = ModelFolder(spark, f"{tmp_path}/folds_gender_1", GENDER)
+    assert len(csv_in(f"{folder.path}/gender_export.csv")[1]) == scored.count()
+    assert dict(rows_of(folder.log.read("fold_accuracy", "fold int, n_users int").select("fold", "n_users"))) == sizes
+
+
+def test_widths_are_compared_on_one_split(spark, data, tmp_path):
+    settings = {"embedding": SkipGram(shards=2), "training": Training(epochs=5, shards=2)}
+    rows = compare_widths(spark, data, str(tmp_path), [8, 32], **settings).collect()
+    reported = json_in(tmp_path / "reports/widths.json")["held_out_accuracy"]
+    assert all(len(row.features) == row.width for row in rows)
+    assert set(Counter((row.user_id, row.split, row.n_known) for row in rows).values()) == {2}
+    for width in (8, 32):
+        held_out = [(row.label, row.predicted) for row in rows if row.width == width and row.split.startswith("va")]
+        assert_beats_the_commonest_class(held_out)
+        assert reported[str(width)] == pytest.approx(np.mean([label == guess for label, guess in held_out]))
+    with pytest.raises(ValueError, match=r"widths \[8, 32\]"):
+        read_item_vectors(spark, f"{tmp_path}/models", ["creative_id"])
+
+
+def test_delivered_files_are_read_leniently(spark, tmp_path):
+    def sample(user, indexes, length, flag=1):
+        return " ".join(map(str, [user, *indexes, *[0] * (46 - len(indexes)), length, 0, flag]))
+
+    delivery = {
+        ("word_map", "creative_id", "all"): ["<Dummy>\t0", "CLS\t1", "UNK\t2", "creative_id_5\t9"],
+        ("vectors", "creative_id", "all"): ["2 2", "creative_id_6 0 0", "creative_id_5 0.5 -1 "],
+        ("sample", "rnn", "tr"): [sample(1, [2], 1), sample(1, [9, 77], 2), sample(2, [], 0), sample(3, [9], 1, 0), ""],
+        ("sample", "rnn", "te"): [sample(4, [9] * 46, 50, 0)],
+    }
+    rows = [("/".join(key), no, *key, line) for key, lines in delivery.items() for no, line in enumerate(lines, 1)]
+    lines = spark.createDataFrame(rows, SCHEMAS["dataset_lines"])
+    dataset = read_delivered_dataset(lines, "rnn", GENDER, str(tmp_path))
+    unknown = dataset.vectors.table.where("token = 'UNK'").first().vector
+    expected = [("train", 1, [0.5, -1.0, *unknown], "tr", 2), ("test", 4, [0.5, -1.0] * 46, "te", None)]
+    assert_same_rows(rows_of(dataset.samples), expected)
+    fates = {"usable": 3, "malformed": 1, "without_steps": 1, "without_label": 1}
+    assert json_in(tmp_path / "reports/delivered_samples.json") == fates
+
+
+def test_end_to_end_repeats_the_stages_that_a_change_concerns(spark, data, tables, tmp_path, monkeypatch):
+    job = end_to_end.EndToEnd(spark, data, str(tmp_path))
+    names = list(job.stages())
+    monkeypatch.setattr(end_to_end.EndToEnd, "stages", lambda _: dict.fromkeys(names, lambda: None))
+    assert [job.run(), job.run()] == [names, []]
+    assert replace(job, tag="other").run() == job.run() == ["models", "submission"]
+    assert replace(job, embedding=SkipGram(width=32)).run() == names[2:]
+    assert replace(job, raw_dir=tables).run() == names
+
+
 def test_end_to_end_continues_with_the_stage_that_was_cut_short(spark, data, tmp_path, monkeypatch):
-    job = end_to_end.EndToEnd(spark, data, str(tmp_path), embedding=SkipGram(epochs=3))
+    job = end_to_end.EndToEnd(spark, data, str(tmp_path), embedding=SkipGram(width=32, epochs=3))
     store = end_to_end.store
 
     def store_half(df, path):
