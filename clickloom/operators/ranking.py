@@ -47,7 +47,9 @@ def sorted_buckets(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     The result is stored, because range bounds are sampled and would differ between two readers.
     """
     # Ranging on the input partition as well lets a long run of equal rows span several buckets.
-    ranged = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(*by, *order, "_source")
+    # With a fixed count, buckets of rows that compress well are not merged into one task.
+    sourced = df.withColumn("_source", F.spark_partition_id())
+    ranged = sourced.repartitionByRange(shuffle_partitions(df.sparkSession), *by, *order, "_source")
     placed = ranged.drop("_source").sortWithinPartitions(*by, *order)
     marks = {"_bucket": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     return materialize(placed.withColumns(marks), "sorted")
