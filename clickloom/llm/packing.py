@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from clickloom.defaults import SEED
 from clickloom.functions.draws import ticket
 from clickloom.llm.arrays import byte_slices, offsets_of, small_batches, spread
-from clickloom.llm.documents import IDENTITY, identity, repeat_rows, text_bytes
-from clickloom.llm.tokens import Ranks, build_encoding, encode, id_type
+from clickloom.llm.documents import IDENTITY, identity, repeat_rows, whole_text
+from clickloom.llm.tokens import Ranks, build_encoding, encode_all, id_type
 from clickloom.operators.ranking import number_at_random
 from clickloom.sources.workspace import settle
 
-BYTES_PER_STEP = 1 << 20
+BYTES_PER_STEP = 8 << 20
 PIECE_FIELDS = "doc bigint, checksum bigint, doc_id bigint, copies bigint, piece bigint, n_tokens bigint, tokens binary"
 
 
@@ -96,16 +96,17 @@ def _tokenized_pieces(docs: DataFrame, ranks: Ranks, max_length: int) -> DataFra
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = build_encoding(shared.value)
         for batch in small_batches(batches, "text", BYTES_PER_STEP):
-            encoded = [encode(encoding, text.decode(errors="replace")) for text in batch["text"].to_pylist()]
-            offsets = offsets_of(map(len, encoded))
+            encoded = encode_all(encoding, batch["text"].to_pylist(), stored_type)
+            offsets = encoded.offsets.to_numpy()
             row, piece = spread(np.maximum(-(-np.diff(offsets) // max_length), 1))
             starts = offsets[row] + piece * max_length
             ends = np.minimum(starts + max_length, offsets[row + 1])
-            tokens = byte_slices(np.concatenate(encoded).astype(stored_type), starts, ends)
+            tokens = byte_slices(encoded.values.to_numpy(), starts, ends)
             known = batch.drop_columns("text").take(row)
             names = [*known.column_names, "piece", "n_tokens", "tokens"]
             yield pa.record_batch([*known.columns, piece, ends - starts, tokens], names=names)
 
-    texts = docs.select(*identity(), F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
+    valid_text = F.make_valid_utf8(whole_text()).cast("binary")
+    texts = docs.select(*identity(), F.col("doc_id").cast("bigint"), valid_text.alias("text"))
     different = texts.groupBy(*IDENTITY, "doc_id").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
     return different.mapInArrow(cut, PIECE_FIELDS)

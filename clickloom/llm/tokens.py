@@ -5,11 +5,16 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
+from clickloom.llm.arrays import offsets_of
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -18,6 +23,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # They end before a space that starts a word, which no token spans; only a stretch without any is cut anywhere.
 LONGEST_STRETCH = 50_000
 STRETCHES = re.compile(rf".{{1,{LONGEST_STRETCH}}}(?= \S|\Z)|.{{1,{LONGEST_STRETCH}}}", re.DOTALL)
+# By first byte in UTF-8: whether a character is certainly no white space.
+SURELY_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 
 Ranks = dict[bytes, int]
 
@@ -42,3 +49,28 @@ def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     """The token ids of a whole text."""
     stretches = STRETCHES.findall(text) if len(text) > LONGEST_STRETCH else [text]
     return np.concatenate([encoding.encode_to_numpy(stretch) for stretch in stretches])
+
+
+def encode_all(encoding: tiktoken.Encoding, texts: Sequence[bytes], stored_type: np.dtype) -> pa.LargeListArray:
+    """``encode`` for many texts in valid UTF-8, with each different word encoded only once.
+
+    A word here reaches from one space that a visible character follows to the next, and no token spans such a cut.
+    """
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(map(len, texts))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & SURELY_VISIBLE[data[1:]]
+    is_cut[offsets - 1], is_cut[offsets] = False, True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    numbered, first_words = words.dictionary_encode(), np.searchsorted(cuts, offsets)
+
+    # The different words are encoded end to end. Only one that opens a text may lack its space, and starts afresh.
+    different = numbered.dictionary.to_pylist()
+    fresh = np.unique(numbered.indices.to_numpy()[first_words[first_words < len(words)]]).tolist()
+    chunks = (b"".join(different[start:stop]).decode() for start, stop in pairwise([0, *fresh, len(different)]))
+    ids = np.concatenate([encode(encoding, chunk) for chunk in chunks])
+    used, which = np.unique(ids, return_inverse=True)
+    ends = np.cumsum(np.array([*map(len, encoding.decode_tokens_bytes(used.tolist()))], int)[which])
+    bounds = np.searchsorted(ends, offsets_of(map(len, different)), "right")
+    per_word = pa.LargeListArray.from_arrays(bounds, ids.astype(stored_type)).take(numbered.indices)
+    return pa.LargeListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
