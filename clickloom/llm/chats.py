@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm.documents import LAST_ID
 from clickloom.operators.joins import lookup
 from clickloom.operators.ranking import number_within
-from clickloom.sources.workspace import materialize
+from clickloom.sources.workspace import settle, tidy_workspace
 
 TURN = ["conv", "order", "digest"]
 PART = ["conv", "part"]
@@ -47,20 +47,25 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     """
     if turns_per_part < 1:
         raise ValueError("a part has at least one turn")
-    role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
     rows = turns.select(
         "conv_id",
         F.coalesce(F.col("conv_id").cast("bigint"), F.lit(LAST_ID)).alias("conv"),
         F.coalesce(F.col("turn").cast("bigint"), F.lit(LAST_ID)).alias("order"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
-        role.alias("role"),
-        text.alias("text"),
-    )
-    distinct = materialize(rows.select(*TURN).distinct(), "turns")
-    numbered = number_within(distinct, ["conv"], ["order", "digest"])
-    prefixes = _prefix_hashes(numbered.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part)))
-    kept = lookup(prefixes.drop(*LANES), _maximal_conversations(prefixes), ["conv"])
-    return _render(rows.dropDuplicates(TURN).join(kept, TURN), template)
+        F.coalesce("role", F.lit(template.missing_role)).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    ).withColumn("digest", F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)).substr(1, 16))
+    with tidy_workspace(turns.sparkSession) as spare:
+        numbered = number_within(settle(rows.select(*TURN).distinct(), "turns"), ["conv"], ["order", "digest"])
+        prefixes = _prefix_hashes(numbered.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part)))
+        parts = prefixes.where((F.col("position") - 1) % turns_per_part == 0).select(*PART)
+        kept = spare(settle(lookup(parts, _maximal_conversations(prefixes), ["conv"]), "kept-parts"))
+        overflow = spare(settle(prefixes.where("part > 0").select(*TURN, "part"), "later-turns"))
+
+    # Only the turns beyond a conversation's first part need looking up, so the texts are usually shuffled once.
+    placed = lookup(rows, overflow, TURN, "left").fillna(0, ["part"])
+    in_order = F.sort_array(F.collect_set(F.struct("order", "digest", "role", "text")))
+    gathered = placed.groupBy(*PART).agg(F.min("conv_id").alias("conv_id"), in_order.alias("turns"))
+    return _render(gathered.join(kept, PART), template)
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
@@ -68,15 +73,18 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
 
     XOR is associative, so the hash rolls within each part and the parts before it are folded in afterwards.
     """
-    own = {lane: F.xxhash64(F.lit(lane), "position", "digest") for lane in LANES}
-    turns = materialize(turns.withColumns(own), "numbered-turns")
+    turns = settle(turns.withColumns({lane: _turn_hash(lane) for lane in LANES}), "numbered-turns")
     totals = turns.groupBy(*PART).agg(*(F.bit_xor(lane).alias(lane) for lane in LANES))
     earlier = Window.partitionBy("conv").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(*PART, *(F.bit_xor(lane).over(earlier).alias(f"{lane}_before") for lane in LANES))
     so_far = Window.partitionBy(*PART).orderBy("position")
     rolled = {lane: F.bit_xor(lane).over(so_far).bitwiseXOR(F.zeroifnull(f"{lane}_before")) for lane in LANES}
     hashed = turns.join(carried.where("part > 0"), PART, "left").withColumns(rolled)
-    return materialize(hashed.select(*turns.columns), "prefix-hashes")
+    return settle(hashed.select(*turns.columns), "prefix-hashes")
+
+
+def _turn_hash(lane: str) -> Column:
+    return F.xxhash64(F.lit(lane), "position", "digest")
 
 
 def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
@@ -85,22 +93,30 @@ def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
     last = prefixes.groupBy("conv").agg(*(F.max_by(name, "position").alias(name) for name in prefix))
     different = last.groupBy(*prefix).agg(F.min("conv").alias("conv"), F.count("*").alias("n_logged"))
     # Taking a turn out of its own hash again gives the prefix that it continues.
-    undone = [F.col(lane).bitwiseXOR(F.xxhash64(F.lit(lane), "position", "digest")).alias(lane) for lane in LANES]
+    undone = [F.col(lane).bitwiseXOR(_turn_hash(lane)).alias(lane) for lane in LANES]
     continued = prefixes.where("position > 1").select(*undone, (F.col("position") - 1).alias("position"))
     return different.join(continued.distinct(), prefix, "anti").select("conv", "n_logged")
 
 
-def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    body = F.concat("text", F.lit(template.closing))
-    written = F.concat(F.lit(template.opening), "role", F.lit(template.separator), body)
-    end = F.sum(F.length(written)).over(Window.partitionBy(*PART).orderBy("position"))
-    span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
-    in_order = F.sort_array(F.collect_list(F.struct("position", written.alias("written"))))
-    parts = turns.withColumn("end", end).groupBy(*PART)
-    return parts.agg(
-        F.min("conv_id").alias("conv_id"),
-        F.count("*").alias("n_turns"),
-        F.min("n_logged").alias("n_logged"),
-        F.array_join(in_order["written"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.trained_roles), span))).alias("loss_spans"),
-    ).select("conv_id", "part", "n_turns", "n_logged", "text", "loss_spans")
+def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    opening, separator, closing = map(F.lit, (template.opening, template.separator, template.closing))
+
+    def written(turn: Column) -> Column:
+        return F.concat(opening, turn["role"], separator, turn["text"], closing)
+
+    def advance(so_far: Column, turn: Column) -> Column:
+        end = so_far["end"] + F.length(written(turn))
+        span = F.struct((end - F.length(turn["text"]) - len(template.closing)).alias("start"), end.alias("end"))
+        is_trained = turn["role"].isin(*template.trained_roles)
+        spans = F.when(is_trained, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
+        return F.struct(end.alias("end"), spans.alias("spans"))
+
+    start = F.struct(F.lit(0), F.array()).cast("struct<end: bigint, spans: array<struct<start: bigint, end: bigint>>>")
+    return parts.select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        "n_logged",
+        F.array_join(F.transform("turns", written), "").alias("text"),
+        F.aggregate("turns", start, advance)["spans"].alias("loss_spans"),
+    )
