@@ -29,7 +29,8 @@ def spanning_links(nodes: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
 
 def with_smallest_reachable(members: DataFrame, links: DataFrame, value: Column) -> DataFrame:
     """Add ``smallest``: the least ``value`` among the members whose ``node`` is this one or is connected to it."""
-    both_ways = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    backward = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    both_ways = links.select(F.inline(F.array(F.struct("node", "other"), backward)))
     components = _components(_stored_edges(both_ways))
     labelled = lookup(members, components, ["node"], "left").withColumn("label", F.coalesce("label", "node"))
     labelled = materialize(labelled, "components")
