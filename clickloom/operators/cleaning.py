@@ -56,10 +56,10 @@ def enrich_clicks(clicks: DataFrame, ads: DataFrame, click_cap: int = CLICK_CAP)
 def clean_clicks(clicks: DataFrame, ads: DataFrame, caps: Caps = Caps(), seed: int = SEED) -> Cleaned:
     """Enrich the clicks, then thin every heavy user to a random ``user_cap`` of them.
 
-    The log is joined to the ads once. Only the clicks of the few heavy users are shuffled for the draw.
+    The log is shuffled to the ads at most once. Only the clicks of the few heavy users are shuffled for the draw.
     """
     described = fill_missing(ads).select(*AD_KEY, *DOMAINS[1:], F.lit(True).alias("matched"))
-    joined = materialize(lookup(clicks, described, AD_KEY, "left"), "joined-clicks")
+    joined = _lookup_for_reuse(clicks, described, AD_KEY)
     counted = joined.groupBy(*USER_KEY).agg(
         F.count("*").alias("n_raw"),
         F.count("matched").alias("n_matched"),
@@ -70,13 +70,17 @@ def clean_clicks(clicks: DataFrame, ads: DataFrame, caps: Caps = Caps(), seed: i
     heavy = materialize(users.where("n_kept < n_matched").select(*USER_KEY, F.lit(True).alias("heavy")), "heavy-users")
 
     clipped = joined.where("matched").withColumn("click_times", clip_upper(F.col("click_times"), caps.click_cap))
-    rows = lookup(clipped.select("cohort", *CLEAN_COLUMNS), heavy, USER_KEY, "left")
-    if not fits_broadcast(heavy):
-        rows = materialize(rows, "flagged-clicks")
+    rows = _lookup_for_reuse(clipped.select("cohort", *CLEAN_COLUMNS), heavy, USER_KEY)
     thinned = cap_per_key(rows.where("heavy").drop("heavy"), USER_KEY, caps.user_cap, seed)
     return Cleaned(rows.where("heavy IS NULL").drop("heavy").unionByName(thinned), users)
 
 
+def _lookup_for_reuse(clicks: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left lookup that is cheap to read twice: one that takes a shuffle is stored."""
+    joined = lookup(clicks, table, keys, "left")
+    return joined if fits_broadcast(table) else materialize(joined, "joined-clicks")
+
+
 def derive_caps(clicks: DataFrame, cohort: str, permille: int = 990) -> Caps:
     """The caps at a percentile of one cohort's raw clicks, rounded down; the defaults without data."""
     measures = {"user_record": "user_cap", "click_times": "click_cap"}
