@@ -202,7 +202,7 @@ def _verified_links(entries: DataFrame, nodes: DataFrame, min_likeness: float) -
     led = settle(buckets.where("size > 1").join(nodes.toDF("leading", "other"), "other"), "shared-bands")
     members = lookup(entries, led, ["bucket"]).where("node != other").join(nodes, "node")
     follows = likeness(F.col("fingerprint"), F.col("leading")) >= min_likeness
-    judged = settle(members.withColumn("follows", follows).drop("leading"), "band-members")
+    tested = settle(members.withColumn("follows", follows).drop("leading"), "band-members")
 
     def tiles(rows: DataFrame, name: str) -> DataFrame:
         n_tiles = F.ceil(F.col("size") / TILE)
@@ -211,10 +211,10 @@ def _verified_links(entries: DataFrame, nodes: DataFrame, min_likeness: float) -
         return tiled.groupBy("bucket", "n_tiles", "tile").agg(listed.alias(name))
 
     every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    rest = tiles(judged.where("NOT follows"), "rest").withColumn("tile", every_tile)
-    meetings = rest.join(tiles(judged, "members"), ["bucket", "n_tiles", "tile"]).select("rest", "members")
+    rest = tiles(tested.where("NOT follows"), "rest").withColumn("tile", every_tile)
+    meetings = rest.join(tiles(tested, "members"), ["bucket", "n_tiles", "tile"]).select("rest", "members")
     found = meetings.mapInArrow(partial(_link_tiles, min_likeness), LINK_FIELDS)
-    return judged.where("follows").select("node", "other").unionByName(found)
+    return tested.where("follows").select("node", "other").unionByName(found)
 
 
 def _link_tiles(min_likeness: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,15 +45,15 @@ def exact_duplicates(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8)
     Returns one row per input row: doc_id, keep_id, group_size, kept and text_sha256 (lowercase hex).
     """
     digest = F.lower(F.hex("digest")).alias("text_sha256")
-    return _judged(docs, keep, fan_in).select("doc_id", "keep_id", "group_size", "kept", digest)
+    return _grouped(docs, keep, fan_in).select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8) -> DataFrame:
     """Exactly one row of ``docs`` for each different text, with all its columns; see ``exact_duplicates``."""
-    return keep_rows(docs, _judged(docs, keep, fan_in).where("kept"))
+    return keep_rows(docs, _grouped(docs, keep, fan_in).where("kept"))
 
 
-def _judged(docs: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
+def _grouped(docs: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
     if keep not in ("smallest", "largest") or fan_in < 2:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2")
 

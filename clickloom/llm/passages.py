@@ -54,7 +54,7 @@ class Inquiry(NamedTuple):
 class Poll(NamedTuple):
     """How keys are answered.
 
-    ``fold`` takes the number of each key and its value, and gives one value per number. ``judge`` takes an owner's
+    ``fold`` takes the number of each key and its value, and gives one value per number. ``reply`` takes an owner's
     distinct keys and their folded values, and gives the replies.
     """
 
@@ -62,7 +62,7 @@ class Poll(NamedTuple):
     value_type: np.dtype
     fold: Callable[[np.ndarray, np.ndarray], np.ndarray]
     reply_type: np.dtype
-    judge: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    reply: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def whole_passages(docs: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def _exchange(
     def answer(received: pa.Table) -> pa.Table:
         keys, values, _, conclude = _opened(received, poll)
         distinct, which = distinct_rows(keys)
-        return conclude(poll.judge(distinct, poll.fold(which, values)).take(which))
+        return conclude(poll.reply(distinct, poll.fold(which, values)).take(which))
 
     def receive(group: pa.Table, returned: pa.Table) -> pa.Table:
         inquiry, order, _ = addressed(group)

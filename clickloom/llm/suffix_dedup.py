@@ -72,7 +72,7 @@ def repeated_byte_spans(docs: DataFrame, length: int, crowd: int) -> DataFrame:
 
     per_segment = F.when(F.col("crowded"), 1).otherwise((search.reach + 1) / 2)
     n_parts = group_count(spark, search.width * total(shared, F.ceil(size / per_segment)), SUFFIXES_PER_PART)
-    poll = Poll(search.width + 1, np.dtype(np.int64), _earliest, search.reply_type, search.judge_segments)
+    poll = Poll(search.width + 1, np.dtype(np.int64), _earliest, search.reply_type, search.mark_segments)
     n_blocks = group_count(spark, n_parts, PARTS_PER_BLOCK)
     spans = consult_owners(shared, search.state_segments, poll, SPAN_FIELDS, n_blocks=n_blocks, n_owners=n_parts)
     spans = settle(spans, "repeated-bytes")
@@ -220,7 +220,7 @@ class _Search:
 
         return Inquiry(content, docs, routes.astype(np.uint32), conclude)
 
-    def judge_segments(self, segments: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    def mark_segments(self, segments: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """Build one part of the suffix array, and mark the suffixes whose bucket holds an earlier document."""
         sizes = self.width - np.argmax(segments[:, ::-1] > 0, axis=1)
         room = sizes.astype(np.int32)[:, None] - np.arange(self.width + 1, dtype=np.int32)
