@@ -30,11 +30,15 @@ def identity() -> list[Column]:
     return [doc.alias("doc"), F.xxhash64(whole_text()).alias("checksum")]
 
 
+def other_columns(row: Column) -> Column:
+    """What orders rows of the same identity, given as structs of all their columns."""
+    return row.dropFields("text").cast("string")
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``IDENTITY`` in ``kept``."""
-    row = F.col("row")
     rows = docs.select(*identity(), F.struct("*").alias("row"))
-    single = first_rows(rows, IDENTITY, [row.dropFields("text").cast("string")], 1)
+    single = first_rows(rows, IDENTITY, [other_columns(F.col("row"))], 1)
     return single.join(kept.select(*IDENTITY).distinct(), IDENTITY, "semi").select("row.*")
 
 
@@ -48,7 +52,8 @@ def repeat_rows(rows: DataFrame, most: int) -> DataFrame:
     if most > COPIES_PER_CHUNK:
         size = max(COPIES_PER_CHUNK, math.isqrt(most))
         chunks = wanted.withColumn("copy", F.explode(F.sequence(first, last, F.lit(size))))
-        wanted = chunks.repartition(shuffle_partitions(rows.sparkSession), *IDENTITY, "copy")
+        numbers = [name for name, data_type in chunks.dtypes if data_type == "bigint"]
+        wanted = chunks.repartition(shuffle_partitions(rows.sparkSession), *numbers)
         first, last = F.col("copy"), F.least(F.col("copy") + size - 1, last)
     return wanted.withColumn("copy", F.explode(F.sequence(first, last)))
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from clickloom.defaults import SEED
 from clickloom.functions.draws import ticket
-from clickloom.llm.documents import IDENTITY, identity, repeat_rows, whole_text
+from clickloom.llm.documents import IDENTITY, identity, other_columns, repeat_rows, whole_text
 from clickloom.operators.joins import lookup
+from clickloom.operators.ranking import number_within
 from clickloom.session import shuffle_partitions
 from clickloom.sources.workspace import materialize
 
@@ -32,22 +33,28 @@ def mix_sources(
     """Repeat and thin documents so that each ``source`` gets its share of the text, and shuffle them globally.
 
     A document is written as often as a Poisson draw says, whose mean is its source's rate; see ``repetition_rates``.
-    Draws are hashes of id, text and seed, so they are the same for every row order and every retry of a task, and
-    repeated rows draw alike.
+    Draws are hashes of source, id, text and seed, so they are the same for every row order and every retry of a task.
+    Repeated rows are numbered first, so that they draw and travel apart.
 
     Returns all columns of ``docs`` and, if ``numbered``, ``copy`` (from 1) and ``shuffle_key``, which replace any
     columns of those names. Rows are in ascending order of that key, within and across partitions.
     """
-    laws = materialize(_poisson_laws(repetition_rates(docs, weights, temperature, epochs)), "poisson-laws")
+    sizes = _source_sizes(docs)
+    laws = materialize(_poisson_laws(_with_rates(sizes, weights, temperature, epochs)), "poisson-laws")
     most = laws.select(F.max(F.col("fewest") + F.size("steps"))).first()[0] or 0
     rows = docs.select(*identity(), _source_key(F.col("source")).alias("key"), F.struct("*").alias("row"))
-    drawn = rows.withColumn("chance", F.shiftrightunsigned(ticket("copies", seed, *IDENTITY), 11) / 2.0**53)
-    copies = F.col("fewest") + F.size(F.filter("steps", lambda step: step <= F.col("chance")))
-    repeated = repeat_rows(lookup(drawn, laws, ["key"]).select(*IDENTITY, "row", copies.alias("copies")), most)
+    if sizes.where("has_twins").isEmpty():
+        rows = rows.withColumn("twin", F.lit(1).cast("bigint"))
+    else:
+        rows = number_within(rows, ["key", *IDENTITY], [other_columns(F.col("row"))], "twin")
+    drawn = rows.select("key", "row", ticket("copies", seed, "key", *IDENTITY, "twin").alias("draw"))
+    chance = F.shiftrightunsigned("draw", 11) / 2.0**53
+    copies = F.col("fewest") + F.size(F.filter("steps", lambda step: step <= chance))
+    repeated = repeat_rows(lookup(drawn, laws, ["key"]).select("draw", "row", copies.alias("copies")), most)
 
     # Keys are uniform, so equal ranges of them are even partitions, and no pass is needed to sample bounds.
     n_partitions, key = shuffle_partitions(docs.sparkSession), F.col("shuffle_key")
-    keyed = repeated.select("row", "copy", ticket("order", seed, *IDENTITY, "copy").alias("shuffle_key"))
+    keyed = repeated.select("row", "copy", ticket("order", seed, "draw", "copy").alias("shuffle_key"))
     partition = F.shiftright((F.shiftright(key, 32) + 2**31) * n_partitions, 32).cast("int")
     shuffled = keyed.repartitionById(n_partitions, partition).sortWithinPartitions(key)
     row = F.col("row").withField("copy", F.col("copy")).withField("shuffle_key", key) if numbered else F.col("row")
@@ -63,10 +70,20 @@ def repetition_rates(
     not named gets none. Without weights they follow the sources' sizes to the power of ``1 / temperature``, which
     favours small sources. Null is a source of its own. A source without any text gets no share.
     """
+    return _with_rates(_source_sizes(docs).drop("has_twins"), weights, temperature, epochs)
+
+
+def _source_sizes(docs: DataFrame) -> DataFrame:
+    """Per source: n_chars, and whether it ``has_twins``, rows that are equal in id and text."""
+    equal = docs.groupBy("source", *identity(), F.length(whole_text()).alias("size")).count()
+    sizes = equal.groupBy("source").agg(F.expr("sum(size * count) AS n_chars"), F.expr("max(count) > 1 AS has_twins"))
+    return materialize(sizes, "source-sizes")
+
+
+def _with_rates(sizes: DataFrame, weights: Weights | None, temperature: float, epochs: float) -> DataFrame:
     if min(temperature, epochs) <= 0 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("temperature and epochs must be positive, and weights finite and not negative")
     size = F.col("n_chars")
-    sizes = materialize(docs.groupBy("source").agg(F.sum(F.length(whole_text())).alias("n_chars")), "source-sizes")
     if weights is None:
         weight = F.pow(size, 1 / temperature)
     else:

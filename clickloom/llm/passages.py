@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import byte_slices, distinct_rows, offsets_of, runs, small_batches
 from clickloom.llm.documents import IDENTITY, identity, text_bytes
+from clickloom.operators.ranking import first_rows
+from clickloom.sources.workspace import settle
 
 BLOCK_BYTES = 2 << 20
 FAN_OUT = 4096
@@ -65,8 +67,14 @@ class Poll(NamedTuple):
     reply: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def whole_passages(docs: DataFrame) -> DataFrame:
-    return docs.select(*identity(), F.lit(0).cast("bigint").alias("start"), text_bytes().alias("text"))
+def whole_passages(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The documents as passages, and their bytes. Equal rows share a block, so two of them stand for all."""
+    passages = docs.select(*identity(), F.lit(0).cast("bigint").alias("start"), text_bytes().alias("text"))
+    equal = passages.groupBy(*IDENTITY, F.octet_length("text").alias("size")).count()
+    size, most = equal.selectExpr("sum(size * least(count, 2))", "max(count)").first()
+    if (most or 0) > 2:
+        passages = first_rows(passages, IDENTITY, ["text"], 2).drop("position")
+    return passages, size or 0
 
 
 def total(passages: DataFrame, size: Column) -> int:
@@ -213,7 +221,9 @@ def cut_spans(
             rows = list(map(cut, batch["text"].to_pylist(), batch["spans"].to_pylist()))
             yield pa.RecordBatch.from_pylist(rows, outputs).add_column(0, "doc_id", batch["doc_id"])
 
+    # Against a stored table, Spark can split the join's partition of a row that is repeated very often.
     listed = spans.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    listed = settle(listed, "spans")
     texts = docs.select(F.col("doc_id").cast("bigint"), *identity(), text_bytes().alias("text"))
     schema = "doc_id long, kept binary, n_units long, n_removed long, spans array<struct<start: long, end: long>>"
     return texts.join(listed, IDENTITY, "left").drop(*IDENTITY).mapInArrow(apply, schema)

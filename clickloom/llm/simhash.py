@@ -26,7 +26,7 @@ from clickloom.sources.workspace import materialize
 
 BITS = 64
 HASH_SEED = 42
-MAX_RADIUS = 8
+MAX_RADIUS = 6
 SHINGLES_PER_STEP = 2**16 - 1
 BUCKETS_PER_STEP = 128
 

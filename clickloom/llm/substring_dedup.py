@@ -50,9 +50,8 @@ def repeated_word_spans(docs: DataFrame, window: int, first_length: int) -> Data
     """The ranges of words that runs of repeated windows cover, by document identity."""
     if min(window, first_length) < 1:
         raise ValueError("a window has at least one word")
-    length, passages = min(first_length, window), whole_passages(docs)
-    size = total(passages, F.octet_length("text"))
-    passages = _repeated_passages(passages, size, length, window)
+    length = min(first_length, window)
+    passages = _repeated_passages(*whole_passages(docs), length, window)
     while length < window and (size := total(passages, F.octet_length("text"))):
         length, candidates = min(2 * length, window), passages
         passages = _repeated_passages(candidates, size, length, window)

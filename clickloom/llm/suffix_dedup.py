@@ -64,8 +64,8 @@ def repeated_byte_spans(docs: DataFrame, length: int, crowd: int) -> DataFrame:
     if length < FIRST_DEPTH or crowd < 2:
         raise ValueError(f"length must be at least {FIRST_DEPTH}, and crowd at least 2")
     spark, search, size = docs.sparkSession, _Search(length, crowd), F.octet_length("text")
-    texts = whole_passages(docs).where(size >= length)
-    n_blocks = group_count(spark, total(texts, size), BLOCK_BYTES)
+    texts, n_bytes = whole_passages(docs.where(size >= length))
+    n_blocks = group_count(spark, n_bytes, BLOCK_BYTES)
     schema = f"{SPAN_FIELDS}, text binary, crowded boolean"
     counted = count_hashes(texts, search.find_anchors, schema, n_blocks=n_blocks, key_bytes=4, up_to=crowd)
     shared = settle(counted.drop("end"), "shared-anchors")
