@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom.operators.ranking import first_rows
 from clickloom.session import run_each, shuffle_partitions
@@ -137,7 +138,9 @@ class UpsertTable:
         return stored or [[] for _ in range(self.n_buckets or shuffle_partitions(self.store.spark))]
 
     def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets)).cast("int").alias("bucket")
+        declared = StructType.fromDDL(self.schema)
+        key = [F.col(name).cast(declared[name].dataType) for name in self.key]
+        return F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("int").alias("bucket")
 
     def _write(self, rows: DataFrame, name: str, batch: int, n_buckets: int) -> Iterable[tuple[int, str]]:
         placed = rows.select("*", F.lit(batch).cast("bigint").alias("batch"), self._bucket(n_buckets))

@@ -105,11 +105,12 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
 
 def test_a_tidy_block_removes_its_own_intermediate_tables_only(spark, tmp_path):
     shared, earlier = Path(spark.conf.get("spark.checkpoint.dir")), workspace.materialize(spark.range(3), "earlier")
-    with workspace.tidy_workspace(spark):
+    with workspace.tidy_workspace(spark) as spare:
         (passing,) = run_together(spark, lambda: workspace.materialize(earlier, "passing"))
         kept = workspace.store(passing, f"{tmp_path}/kept")
+        spared = spare(workspace.materialize(passing, "spared"))
         assert list(shared.glob("passing-*"))
-    assert not list(shared.glob("passing-*")) and earlier.count() == kept.count() == 3
+    assert not list(shared.glob("passing-*")) and earlier.count() == kept.count() == spared.count() == 3
 
 
 def test_only_tables_made_in_this_run_can_be_discarded(spark, tmp_path):

@@ -140,6 +140,9 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, data, tmp_path):
     assert_beats_the_commonest_class(rows_of(scored.where("label IS NOT NULL").select("label", "predicted")))
     assert len(csv_in(f"{model_dir}/gender_pred_detail.csv")[1]) == users.count()
     assert len(csv_in(f"{model_dir}/gender_export.csv")[1]) == users.where("cohort = 'test'").count()
+    features.withMetadata("features", {"width": 65}).write.parquet(f"{tmp_path}/wider/user_features.parquet")
+    with pytest.raises(ValueError, match="width 64"):
+        classic.score_with_saved_model(spark, f"{tmp_path}/wider", model_dir)
 
 
 def test_dense_network(spark, data, tmp_path):
