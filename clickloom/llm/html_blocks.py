@@ -40,14 +40,14 @@ LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Step(NamedTuple):
     """The last step of a tag path.
 
-    ``names`` are the element's id, classes and roles, without the digits that number them. It ``leads`` if it is or
-    holds a top-level heading, which tells an article's division from nameless ones beside it.
+    ``names`` are the element's id, classes and roles, without the digits that number them. ``heading`` is
+    the highest heading that it is or holds, which tells an article's division from nameless ones beside it.
     """
 
     parent: int
     tag: str
     names: tuple[str, ...] = ()
-    leads: bool = False
+    heading: str = "none"
 
 
 class Block(NamedTuple):
@@ -69,12 +69,12 @@ def read_blocks(html: str) -> tuple[list[Step], list[Block]]:
     reader = _BlockReader()
     reader.feed(LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
-    leads = [element.tag == "h1" for element in reader.elements]
-    for place in reversed(range(len(leads))):
-        leads[reader.elements[place].parent] |= leads[place]
+    headings = [element.tag if element.tag in HEADINGS else element.heading for element in reader.elements]
+    for place, element in reversed(list(enumerate(reader.elements))):
+        headings[element.parent] = min(headings[element.parent], headings[place])
     paths, path_of = {reader.elements[0]: 0}, [0]
-    for (parent, tag, names, _), leading in zip(reader.elements[1:], leads[1:]):
-        path_of.append(paths.setdefault(Step(path_of[parent], tag, names, leading), len(paths)))
+    for (parent, tag, names, _), heading in zip(reader.elements[1:], headings[1:]):
+        path_of.append(paths.setdefault(Step(path_of[parent], tag, names, heading), len(paths)))
     return list(paths), [Block(path_of[element], *texts) for element, *texts in reader.blocks]
 
 

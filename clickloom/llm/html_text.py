@@ -31,9 +31,11 @@ FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
 FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related share sharing sidebar signup social sponsor sponsored subscribe widget".split()
+    "contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related share sidebar signup social sponsor sponsored subscribe widget".split()
 )
+# Words that make a header the article's own, and not the page's.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # First words of names that tell of an element's state or subject, such as "has-sidebar", and not what it is.
 QUALIFIERS = frozenset("category has is no tag with without".split())
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -130,7 +132,8 @@ def _furniture(steps: Sequence[Step], n_chars: np.ndarray) -> np.ndarray:
     for path, step in enumerate(steps):
         names = ([word.lower() for word in NAME_WORDS.findall(name)] for name in step.names)
         words = {word for name in names if name and name[0] not in QUALIFIERS for word in name}
-        page_header = "header" in {step.tag, *words} and not in_landmark[step.parent] and step.tag not in HEADINGS
+        of_article = in_landmark[step.parent] or step.tag in HEADINGS or not words.isdisjoint(ARTICLE_WORDS)
+        page_header = "header" in {step.tag, *words} and not of_article
         declared = step.tag in FURNITURE_TAGS or page_header or not words.isdisjoint(FURNITURE_WORDS)
         is_central = leads[path] > 0 or articles[path] == articles[0] > 0 and words.isdisjoint(COMMENT_WORDS)
         wraps_page = step.tag in ("html", "body", "main") or is_central and 2 * held[path] > held[0]
@@ -145,7 +148,8 @@ def _landmark_ranks(steps: Sequence[Step], n_blocks: np.ndarray, n_chars: np.nda
     The element around the headline counts as an article, declared or not.
     """
     blocks, shares = _subtree_sums(steps, n_blocks), _subtree_sums(steps, n_chars / max(n_chars.sum(), 1))
-    own = [_landmark(step) if step.leads or share >= LANDMARK_SHARE else None for step, share in zip(steps, shares)]
+    weighty = [step.heading == "h1" or share >= LANDMARK_SHARE for step, share in zip(steps, shares)]
+    own = [_landmark(step) if counts else None for step, counts in zip(steps, weighty)]
     for path, step in enumerate(steps):
         for place in (step.parent, steps[step.parent].parent) if step.tag == "h1" and n_blocks[path] else ():
             needed = LANDMARK_SHARE if blocks[place] >= LANDMARK_BLOCKS else 0.5

@@ -43,6 +43,14 @@ LAYOUTS = {
         f'<div class="p"><div class="q"><h1>Title</h1>{BODY.replace("</p>", "</p></div><div>", 1)}</div></div>'
         f"<div><article><p>{NOISE}</p></article></div>"
     ),
+    "own header": f'<div><div class="post-header"><h1>Title</h1></div><div>{BODY}</div></div><div>{NOISE}</div>',
+    "lower headline": f"<div><h1>Site</h1></div><div><h2>Title</h2>{BODY}</div><div><p>{NOISE}</p></div>",
+    "wrapper named after its sidebar": (
+        f'<div class="content-sidebar"><article><h2>Title</h2>{BODY}</article><div class="sidebar">{NOISE}</div></div>'
+    ),
+    "comments as articles": (
+        f'<article><h1>Title</h1>{BODY}<div id="comments">{RANTS.replace("div", "article")}</div></article>'
+    ),
     "no container": f"<div>{NOISE}</div><h1>Title</h1>{BODY}<ul>{LINKS}</ul>",
 }
 
