@@ -23,20 +23,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import byte_slices, distinct_rows, offsets_of, runs, small_batches
 from clickloom.llm.documents import IDENTITY, identity, text_bytes
 from clickloom.operators.ranking import first_rows
+from clickloom.session import shuffle_partitions
 from clickloom.sources.workspace import settle
 
 BLOCK_BYTES = 2 << 20
 FAN_OUT = 4096
 
 SPAN_FIELDS = "doc bigint, checksum bigint, start bigint, end bigint"
-PARCEL_FIELDS = "group bigint, sender bigint, keys binary, values binary, routes binary"
-REPLY_FIELDS = "group bigint, sender bigint, replies binary"
+PARCEL_FIELDS = "group int, sender int, keys binary, values binary, routes binary"
+REPLY_FIELDS = "group int, sender int, replies binary"
 
 Conclude = Callable[[np.ndarray], pa.Table]
 
@@ -93,7 +94,7 @@ def consult_owners(
     """The rows, under ``schema``, that the blocks conclude from the owners' answers to what they ask."""
     # Rows arrive in any order, but both visits of a block must put its questions alike.
     order = [(name, "ascending") for name in [*IDENTITY, "start", "text"]]
-    blocks = passages.withColumn("group", F.pmod(F.xxhash64(*IDENTITY, "start"), F.lit(n_blocks)))
+    blocks = passages.withColumn("group", F.pmod(F.xxhash64(*IDENTITY, "start"), F.lit(n_blocks)).cast("int"))
     return _exchange(blocks, lambda block: ask(block.sort_by(order)), poll, schema, FAN_OUT, n_owners)
 
 
@@ -116,8 +117,8 @@ def _exchange(
         sender, (first, last) = group["group"][0].as_py(), runs(ranges)
         content = {"keys": keys, "values": values, "routes": routes if relayed else np.empty((len(keys), 0))}
         parcels = {name: byte_slices(part.take(order, axis=0), first, last + 1) for name, part in content.items()}
-        receivers = ranges[first].astype(np.int64) * per_range + sender % per_range
-        return pa.table({"group": receivers, "sender": np.full(len(first), sender), **parcels})
+        receivers = ranges[first].astype(np.int32) * per_range + sender % per_range
+        return pa.table({"group": receivers, "sender": np.full_like(receivers, sender), **parcels})
 
     def answer(received: pa.Table) -> pa.Table:
         keys, values, _, conclude = _opened(received, poll)
@@ -130,13 +131,18 @@ def _exchange(
         replies[order] = _joined(returned.sort_by("sender")["replies"], poll.reply_type)
         return inquiry.conclude(replies)
 
-    groups = rows.repartition("group").groupBy("group")
+    def grouped(members: DataFrame) -> GroupedData:
+        """Groups are few, large and alike, so they are dealt to the partitions in turn rather than by hash."""
+        n_partitions = min(n_owners, shuffle_partitions(members.sparkSession))
+        return members.repartitionById(n_partitions, "group").groupBy("group")
+
+    groups = grouped(rows)
     sent = groups.applyInArrow(send, PARCEL_FIELDS)
     if relayed:
         answered = _exchange(sent, lambda got: _opened(got, poll), poll, REPLY_FIELDS, n_ranges * FAN_OUT, n_owners)
     else:
-        answered = sent.groupBy("group").applyInArrow(answer, REPLY_FIELDS)
-    return groups.cogroup(answered.groupBy("group")).applyInArrow(receive, schema)
+        answered = grouped(sent).applyInArrow(answer, REPLY_FIELDS)
+    return groups.cogroup(grouped(answered)).applyInArrow(receive, schema)
 
 
 def _folded(inquiry: Inquiry, poll: Poll) -> Inquiry:
