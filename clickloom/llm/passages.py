@@ -9,8 +9,8 @@ grouped into blocks, and a question takes three groupings:
 2. Each owner sees all statements of its keys and returns every parcel with a reply per key.
 3. Each block works out its keys again and reads the replies off in the same order, so no address ever travels.
 
-Where there are more than ``FAN_OUT`` owners, parcels go there and back through relays, each of which acts as one
-block for the parcels it gets. Parcels thus stay large at any size of corpus. Equal keys are folded at every step,
+Where there are too many owners for that, parcels go there and back through relays, each of which acts as one
+block for the parcels it gets. Parcels thus keep their size on any corpus. Equal keys are folded at every step,
 so a key that fills a third of the corpus costs no group more than one entry per parcel.
 """
 
@@ -33,7 +33,8 @@ from clickloom.session import shuffle_partitions
 from clickloom.sources.workspace import settle
 
 BLOCK_BYTES = 2 << 20
-FAN_OUT = 4096
+# An owner's worth of keys is cut into at most this many parcels, which leaves each some ten keys.
+FAN_OUT = 1 << 15
 
 SPAN_FIELDS = "doc bigint, checksum bigint, start bigint, end bigint"
 PARCEL_FIELDS = "group int, sender int, keys binary, values binary, routes binary"
@@ -95,7 +96,8 @@ def consult_owners(
     # Rows arrive in any order, but both visits of a block must put its questions alike.
     order = [(name, "ascending") for name in [*IDENTITY, "start", "text"]]
     blocks = passages.withColumn("group", F.pmod(F.xxhash64(*IDENTITY, "start"), F.lit(n_blocks)).cast("int"))
-    return _exchange(blocks, lambda block: ask(block.sort_by(order)), poll, schema, FAN_OUT, n_owners)
+    n_ranges = FAN_OUT * max(1, n_owners // n_blocks)
+    return _exchange(blocks, lambda block: ask(block.sort_by(order)), poll, schema, n_ranges, n_owners)
 
 
 def _exchange(

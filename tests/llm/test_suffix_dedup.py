@@ -46,7 +46,7 @@ def test_agrees_with_brute_force(spark, length, crowd):
 def test_relays_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(passages, "FAN_OUT", 4)
     monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 5000)
-    monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_PART", 10_000)
+    monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_PART", 4000)
     rows = patchwork(1)
     assert_same_rows(rows_of(remove_repeated_bytes(documents(spark, rows))), brute_force(rows, 50))
 
