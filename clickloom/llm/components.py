@@ -29,12 +29,11 @@ def spanning_links(nodes: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
 
 def with_smallest_reachable(members: DataFrame, links: DataFrame, value: Column) -> DataFrame:
     """Add ``smallest``: the least ``value`` among the members whose ``node`` is this one or is connected to it."""
-    backward = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    both_ways = links.select(F.inline(F.array(F.struct("node", "other"), backward)))
-    components = _components(_stored_edges(both_ways))
+    one_way = _stored_edges(links.select("node", "other"))
+    components = _components(_stored_edges(one_way.unionByName(one_way.toDF("other", "node"))))
     labelled = lookup(members, components, ["node"], "left").withColumn("label", F.coalesce("label", "node"))
     labelled = materialize(labelled, "components")
-    discard(components)
+    discard(one_way, components)
     shared = labelled.groupBy("label").agg(F.min(value).alias("smallest"), F.count("*").alias("size")).where("size > 1")
     found = lookup(labelled, shared.drop("size"), ["label"], "left")
     return found.withColumn("smallest", F.coalesce("smallest", value)).drop("label")
