@@ -24,10 +24,14 @@ def text_bytes() -> Column:
     return whole_text().cast("binary")
 
 
+def text_checksum() -> Column:
+    return F.xxhash64(whole_text())
+
+
 def identity() -> list[Column]:
     """The ``IDENTITY`` columns, by which results find their way back to a row even if its id is null or taken twice."""
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID))
-    return [doc.alias("doc"), F.xxhash64(whole_text()).alias("checksum")]
+    return [doc.alias("doc"), text_checksum().alias("checksum")]
 
 
 def other_columns(row: Column) -> Column:

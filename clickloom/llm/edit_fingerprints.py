@@ -7,7 +7,8 @@ or deletion they soon fall into step again. Few edits thus give outputs that dif
 
 A fingerprint is the output at every 2^scale-th step of the whole walk: the scale, then 64 to 128 symbols or so
 (fewer for a very short text), in hex. Near duplicates are found by bands of symbols sampled from the fingerprints,
-as in Zhang and Zhang's EmbedJoin (2017), and verified on the whole fingerprints.
+as in Zhang and Zhang's EmbedJoin (2017). Links are verified on the whole fingerprints, and the groups that they form
+on the whole texts; see ``edit_distance``.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from clickloom.defaults import SEED
 from clickloom.llm.arrays import GOLDEN, mix, offsets_of
 from clickloom.llm.components import LINK_FIELDS, spanning_links, with_smallest_reachable
+from clickloom.llm.documents import text_checksum
 from clickloom.operators.joins import lookup
 from clickloom.session import fill_cores
 from clickloom.sources.workspace import materialize, settle
@@ -66,9 +68,9 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """doc_id and fingerprint of every row, as a stored table."""
-    prints = fill_cores(docs.select("doc_id", "text")).withColumn("fingerprint", fingerprint(F.col("text"), seed))
-    return materialize(prints.drop("text"), "fingerprints")
+    """doc_id, the text's checksum and the fingerprint of every row, as a stored table."""
+    digests = {"checksum": text_checksum(), "fingerprint": fingerprint(F.col("text"), seed)}
+    return materialize(fill_cores(docs.select("doc_id", "text")).withColumns(digests).drop("text"), "fingerprints")
 
 
 def group_fingerprints(

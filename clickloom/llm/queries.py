@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.chats import format_chats
+from clickloom.llm.edit_distance import verify_groups
 from clickloom.llm.edit_fingerprints import fingerprint_documents, group_fingerprints
 from clickloom.llm.exact_dedup import exact_duplicates
 from clickloom.llm.html_text import extract_main_text
@@ -68,8 +69,9 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edit_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's edit fingerprint, and its group of texts that differ by few edits."""
-    return group_fingerprints(fingerprint_documents(read_table(spark, folder, "documents")))
+    """Every document's edit fingerprint, its group of like texts, and whether the edit distance bears that out."""
+    docs = read_table(spark, folder, "documents")
+    return verify_groups(group_fingerprints(fingerprint_documents(docs)), docs)
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
