@@ -14,6 +14,8 @@ LAST_ID = 2**63 - 1
 IDENTITY = ["doc", "checksum"]
 
 COPIES_PER_CHUNK = 1024
+# This bounds a Bloom filter at 8 MB. It is of use up to some twenty million checksums.
+MAX_FILTER_WORDS = 1 << 20
 
 
 def whole_text() -> Column:
@@ -46,6 +48,20 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return single.join(kept.select(*IDENTITY).distinct(), IDENTITY, "semi").select("row.*")
 
 
+def maybe_listed(listed: DataFrame) -> Column:
+    """A Bloom filter on ``checksum``: true for all those in a stored table, and for few others while it has room.
+
+    Ahead of a join with that table, it keeps the texts that cannot match out of the shuffle.
+    """
+    n_words = min(listed.count() // 2 + 1, MAX_FILTER_WORDS)
+    word = F.pmod("checksum", F.lit(n_words)).cast("int").alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(checksum >> {place} & 63))" for place in (46, 52, 58)))
+    blank = listed.sparkSession.range(n_words).select("id", F.lit(0))
+    words = listed.select(word, bits.alias("bits")).union(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    in_order = words.select(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
+    return F.get(in_order.scalar(), word).bitwiseAND(bits) == bits
+
+
 def repeat_rows(rows: DataFrame, most: int) -> DataFrame:
     """Write each row out ``copies`` times, numbered from 1 in ``copy``. No row has more than ``most`` copies.
 

@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.documents import IDENTITY, LAST_ID, identity, text_bytes
+from clickloom.llm.documents import IDENTITY, LAST_ID, identity, maybe_listed, text_bytes
 from clickloom.operators.joins import lookup
+from clickloom.operators.ranking import first_rows
 from clickloom.session import fill_cores
 from clickloom.sources.workspace import settle, tidy_workspace
 
@@ -37,8 +38,9 @@ def verify_groups(groups: DataFrame, docs: DataFrame, max_edit_share: float = 0.
         first = F.min_by("checksum", F.struct(*IDENTITY)).alias("first")
         varied = versions.groupBy("component_id").agg(first, F.count("*").alias("size")).where("size > 1")
         wanted = settle(lookup(versions, varied.drop("size"), ["component_id"]), "wanted-versions")
-        fetched = lookup(docs.select(*identity(), text_bytes().alias("text")), wanted, IDENTITY)
-        texts = settle(fetched.groupBy(*version, "first").agg(F.first("text").alias("text")), "version-texts")
+        likely = docs.select(*identity(), text_bytes().alias("text")).where(maybe_listed(wanted))
+        single = first_rows(likely, IDENTITY, ["text"], 1)
+        texts = settle(single.join(wanted, IDENTITY).select(*version, "first", "text"), "version-texts")
         originals = texts.where("checksum = first").select("component_id", F.col("text").alias("original"))
         pairs = lookup(fill_cores(texts.where("checksum != first")), originals, ["component_id"])
         judged = pairs.select(*version, _is_close(F.col("text"), F.col("original"), max_edit_share).alias("close"))
