@@ -43,11 +43,11 @@ TILE = 128
 def fingerprint(text: Column, seed: int = SEED) -> Column:
     """The fingerprint of a whole text. Equal texts get equal ones, and a null text that of the empty text."""
 
+    # Several of these in one projection share a Python worker, where each iterator UDF would start its own.
     @F.arrow_udf("string")
-    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coins = draw_coins(seed)
-        for texts in batches:
-            yield pa.array(fingerprint_symbols([to_symbols(text.as_py() or b"") for text in texts], coins), pa.string())
+    def embed(texts: pa.Array) -> pa.Array:
+        symbols = [to_symbols(text.as_py() or b"") for text in texts]
+        return pa.array(fingerprint_symbols(symbols, draw_coins(seed)), pa.string())
 
     return embed(text.cast("binary"))
 
