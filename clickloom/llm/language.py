@@ -1,4 +1,9 @@
-"""Language identification by multinomial naive Bayes over hashed character n-grams."""
+"""Language identification by multinomial naive Bayes over hashed character n-grams.
+
+A posterior only compares the known languages, and is near 1 for one of them even on a text in none. So the model also
+has a *background* class of random n-grams: half of them fall evenly on the buckets seen in training, and half on all
+buckets. Unknown scripts and gibberish are likelier under it than in any known language.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +23,7 @@ from clickloom.session import collect_at_most, fill_cores
 
 UNDETERMINED = "und"
 
-# Together these bound the model, which is collected and broadcast, at 128 MB.
+# Together these bound the model, which is collected and broadcast, at 129 MB.
 MAX_LANGUAGES = 256
 BUCKET_BITS = 17
 
@@ -39,21 +44,25 @@ class NgramCounts(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """Log priors by language, and log probabilities as a matrix of buckets by languages."""
+    """Log priors by language, and log probabilities as a matrix of buckets by languages, the background last."""
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
     def predict(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text, the first in sorted order on a tie, and its posterior probability."""
+        """The likeliest language of each text, the first in sorted order on a tie, and its score.
+
+        That is its posterior probability, or 0 if the background explains the text better than every language.
+        """
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             rows, buckets, counts, known = count_ngrams(texts)
             evidence = np.add.reduceat(self.log_probabilities.take(buckets, axis=0) * counts[:, None], runs(rows)[0])
-            joint = evidence[known] + self.log_priors
+            joint = evidence[known, :-1] + self.log_priors
+            familiar = evidence[known].argmax(axis=1) < len(self.languages)
             names[known] = np.array(self.languages, object)[joint.argmax(axis=1)]
-            scores[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            scores[known] = familiar / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         return names, scores
 
 
@@ -61,7 +70,7 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel
     """Learn from the whole ``text`` of every row whose ``lang`` is not null. Repeated rows count each time.
 
     Every task adds up its own counts, so only one row per language and bucket leaves it. Buckets that no language
-    has seen carry no evidence. Without any labelled row the model knows no language.
+    has seen are equally unlikely in all of them. Without any labelled row the model knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
     n_docs = dict(sorted(collect_at_most(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")))
@@ -80,19 +89,26 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel
     summed = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(places), 1 << BUCKET_BITS))
     counts.ravel()[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-    seen = counts.any(axis=0)
-    smoothed = counts[:, seen] + smoothing
-    log_probabilities = np.zeros(counts.T.shape, np.float32)
-    log_probabilities[seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).T
     sizes = np.array(list(n_docs.values()), float)
-    return LanguageModel(tuple(n_docs), np.log(sizes / sizes.sum()), log_probabilities)
+    return LanguageModel(tuple(n_docs), np.log(sizes / sizes.sum()), _log_probabilities(counts, smoothing))
+
+
+def _log_probabilities(counts: np.ndarray, smoothing: float) -> np.ndarray:
+    """Turn counts of languages by buckets into the model's matrix."""
+    (n_languages, n_buckets), seen = counts.shape, counts.any(axis=0)
+    unseen = np.log(smoothing / (counts.sum() + smoothing * n_buckets))
+    matrix = np.full((n_buckets, n_languages + 1), unseen, np.float32)
+    for place, row in enumerate(counts):
+        matrix[seen, place] = np.log((row[seen] + smoothing) / (row.sum() + smoothing * seen.sum()))
+    matrix[:, -1] = np.log((seen / max(seen.sum(), 1) + 1 / n_buckets) / 2)
+    return matrix
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score`` to every row, in place of any columns of those names.
 
     Only the text is looked at, and all of it. A text that is null or has no letter is ``und`` with score 0, and so
-    is every text if the model knows no language.
+    is every text if the model knows no language. A text unlike all known languages gets the nearest, with score 0.
     """
     guess = _guess(docs.sparkSession, model)
     return fill_cores(docs).withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
@@ -103,7 +119,8 @@ def keep_identified(
 ) -> DataFrame:
     """The rows of ``docs`` that are in one of ``languages``, by default any known one, with ``min_score`` or more.
 
-    Texts without a letter always go. A model that knows no language has no grounds to reject any other.
+    Texts without a letter always go, and those in an unknown script or in gibberish unless ``min_score`` is 0.
+    A model that knows no language has no grounds to reject a text with letters.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))

@@ -1,5 +1,7 @@
 import math
+import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -64,6 +66,19 @@ def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     assert keep_identified(docs, tied).isEmpty()
 
 
+def test_unknown_scripts_and_gibberish_are_rejected_and_unseen_prose_is_kept(spark, larger_tables):
+    docs, rng = queries.read_table(spark, larger_tables, "documents"), random.Random(1)
+    learned = fit_language_model(docs.where("doc_id % 2 = 0"))
+    # The last text is keyboard noise, made up for the test.
+    noise = " ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(100))
+    texts = ["这是用另一种语言写成的文本", "это совсем другой язык", "μια εντελώς άλλη γλώσσα", noise]
+    foreign = documents(spark, enumerate(texts))
+    found = identify_languages(foreign, learned).collect()
+    assert [row.score for row in found] == [0.0] * 4 and {row.lang_pred for row in found} <= set(learned.languages)
+    assert keep_identified(foreign, learned).isEmpty()
+    assert identify_languages(docs, learned).where("score = 0").isEmpty()
+
+
 def test_without_labels_or_rows(spark, model):
     docs = documents(spark, [(1, "words", None), (2, "123", None)], LABELLED)
     blank = fit_language_model(docs)
