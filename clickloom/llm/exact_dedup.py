@@ -4,6 +4,9 @@ Every node starts with sorted runs of the digests it has read. In each round, ``
 their runs into one, as in a binomial tree, and fold equal texts into one entry with the smallest identifier. Each
 round also cuts the digest range into ``fan_in`` times as many slices, which are merged apart. A task therefore holds
 about one node's share at every level, the root included, and a text with any number of copies is one entry per run.
+
+Every merge verifies equal digests by the length and an independent checksum of their texts. Before anything is
+dropped, the texts behind each folded entry are also compared byte by byte.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import GOLDEN, byte_slices, runs
-from clickloom.llm.documents import LAST_ID, group_count, identity, keep_rows, whole_text
+from clickloom.llm.documents import LAST_ID, group_count, identity, keep_rows, maybe_listed, text_checksum, whole_text
 from clickloom.operators.joins import lookup
 from clickloom.sources.workspace import materialize, settle
 
@@ -36,24 +39,29 @@ ENTRY_FIELDS = "digest binary, n_bytes bigint, checksum bigint, rank bigint, cop
 RUN_FIELDS = "node bigint, slice bigint, run binary"
 
 
-def exact_duplicates(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8, compare_texts: bool = True
+) -> DataFrame:
     """Group identical texts. In each group the ``smallest`` or the ``largest`` doc_id stays.
 
     Null and empty texts are one group. A null id stays only if its group has no other. Repeated rows each count
-    towards the size and get the same answer. ``fan_in`` affects only the number of rounds.
+    towards the size and get the same answer. ``fan_in`` affects only the number of rounds. ``compare_texts`` reads
+    the texts a second time, and raises rather than group different ones; without it, the hashes are trusted.
 
     Returns one row per input row: doc_id, keep_id, group_size, kept and text_sha256 (lowercase hex).
     """
     digest = F.lower(F.hex("digest")).alias("text_sha256")
-    return _grouped(docs, keep, fan_in).select("doc_id", "keep_id", "group_size", "kept", digest)
+    return _grouped(docs, keep, fan_in, compare_texts).select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
-def drop_exact_duplicates(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8) -> DataFrame:
+def drop_exact_duplicates(
+    docs: DataFrame, keep: Keep = "smallest", fan_in: int = 8, compare_texts: bool = True
+) -> DataFrame:
     """Exactly one row of ``docs`` for each different text, with all its columns; see ``exact_duplicates``."""
-    return keep_rows(docs, _grouped(docs, keep, fan_in).where("kept"))
+    return keep_rows(docs, _grouped(docs, keep, fan_in, compare_texts).where("kept"))
 
 
-def _grouped(docs: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
+def _grouped(docs: DataFrame, keep: Keep, fan_in: int, compare_texts: bool) -> DataFrame:
     if keep not in ("smallest", "largest") or fan_in < 2:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2")
 
@@ -61,18 +69,34 @@ def _grouped(docs: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
         """Ids to ranks, of which the smallest stays, and back."""
         return ids if keep == "smallest" else F.bitwise_not(ids)
 
-    digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
-    n_bytes = F.octet_length(whole_text()).cast("bigint").alias("n_bytes")
-    digests = materialize(docs.select(F.col("doc_id").cast("bigint"), *identity(), digest, n_bytes), "digests")
+    rows = docs.select(F.col("doc_id").cast("bigint"), *identity(), "text")
+    digests = materialize(rows.withColumns(_text_key()).drop("text"), "digests")
     rank = F.coalesce(turned(F.col("doc_id")), F.lit(LAST_ID))
     n_nodes = group_count(docs.sparkSession, digests.count(), ENTRIES_PER_NODE)
     groups = settle(_repeated_texts(digests.select(*TEXT_KEY, rank.alias("rank")), n_nodes, fan_in), "copies")
+    if compare_texts and _count_collisions(docs, groups):
+        raise RuntimeError("different texts have the same digest, length and checksum")
 
     keep_id = F.coalesce(turned(F.nullif("rank", F.lit(LAST_ID))), "doc_id")
     sized = lookup(digests, groups, TEXT_KEY, "left").withColumn("group_size", F.coalesce("copies", F.lit(1)))
     return sized.withColumns({"keep_id": keep_id, "kept": keep_id.eqNullSafe(F.col("doc_id"))})
 
 
+def _text_key() -> dict[str, Column]:
+    text = whole_text()
+    return dict(zip(TEXT_KEY, [F.unhex(F.sha2(text, 256)), F.octet_length(text).cast("bigint"), text_checksum()]))
+
+
+def _count_collisions(docs: DataFrame, groups: DataFrame) -> int:
+    """How many of the stored ``groups`` hold different texts.
+
+    Texts in no group are filtered out at the scan, and each task folds its equal texts before they are shuffled.
+    """
+    texts = docs.select(whole_text().alias("text")).withColumns(_text_key()).where(maybe_listed(groups))
+    different = texts.select("text").distinct().withColumns(_text_key())
+    return different.groupBy(*TEXT_KEY).count().where("count > 1").count()
+
+
 def _repeated_texts(entries: DataFrame, n_nodes: int, fan_in: int) -> DataFrame:
     """Merge up the tree, and return the entries of the root that stand for several rows."""
     n_slices = min(fan_in, n_nodes)

@@ -4,6 +4,7 @@ from collections import defaultdict
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.llm import exact_dedup, queries
 from clickloom.llm.exact_dedup import ENTRY, drop_exact_duplicates, exact_duplicates, merge_runs
@@ -47,6 +48,17 @@ def test_equal_digests_of_different_texts_are_not_folded():
     assert [entry[1:] for entry in merged.tolist()] == [(5, 1, 10, 5), (5, 2, 20, 1), (6, 1, 40, 1)]
 
 
+def test_texts_that_agree_in_every_hash_are_told_apart_by_their_bytes(spark, monkeypatch):
+    blind = {"digest": F.lit(bytes(32)), "checksum": F.xxhash64(F.length("text"))}
+    text_key = exact_dedup._text_key() | blind
+    monkeypatch.setattr(exact_dedup, "_text_key", lambda: text_key)
+    docs = documents(spark, [(1, "same"), (2, "same"), (3, "longer"), (4, "sane")])
+    assert sorted(row.keep_id for row in exact_duplicates(docs.where("doc_id < 4")).collect()) == [1, 1, 3]
+    assert sorted(row.keep_id for row in exact_duplicates(docs, compare_texts=False).collect()) == [1, 1, 1, 3]
+    with pytest.raises(RuntimeError, match="different texts"):
+        exact_duplicates(docs)
+
+
 def test_a_hot_text_is_spread_over_tasks(spark, no_broadcast, no_coalescing):
     docs = spark.range(60_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'hot', string(id)) AS text")
     assert largest_partition_share(exact_duplicates(docs).where("group_size > 0")) < 0.3
