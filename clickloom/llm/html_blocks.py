@@ -7,6 +7,8 @@ from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from clickloom.llm.html_names import ADVERT_WORDS, FURNITURE_WORDS, declared_words, element_names
+
 # Elements that start a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -32,7 +34,6 @@ IMPLIED_ENDS = {
 }
 
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-DIGITS = re.compile(r"\d+")
 # Python refuses to read a number with thousands of digits; eight are already beyond every code point.
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -40,8 +41,8 @@ LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Step(NamedTuple):
     """The last step of a tag path.
 
-    ``names`` are the element's id, classes and roles, without the digits that number them. ``heading`` is
-    the highest heading that it is or holds, which tells an article's division from nameless ones beside it.
+    ``names`` are the ``element_names``. ``heading`` is the highest heading that the element is or holds, which tells
+    an article's division from nameless ones beside it.
     """
 
     parent: int
@@ -60,8 +61,9 @@ class _Open(NamedTuple):
     tag: str
     element: int
     block_depth: int
-    unseen: bool
-    linked: bool
+    unseen: bool = False
+    linked: bool = False
+    inline_furniture: bool = False
 
 
 def read_blocks(html: str) -> tuple[list[Step], list[Block]]:
@@ -79,44 +81,56 @@ def read_blocks(html: str) -> tuple[list[Step], list[Block]]:
 
 
 class _BlockReader(HTMLParser):
-    """Lists the block elements, and each block of text with its element. Inline elements end no block."""
+    """Lists the block elements, and each block of text with its element. Inline elements end no block.
+
+    They are on no tag path either, so their names are heeded here. An inline advert is left out. Other inline
+    furniture, such as a share link, may be part of a sentence, and is left out only if its block has no other text.
+    """
 
     def __init__(self) -> None:
         super().__init__()
         self.elements = [Step(0, "html")]
         self.blocks: list[tuple[int, str, str]] = []
-        self._open = [_Open("", 0, 0, False, False)]
+        self._open = [_Open("", 0, 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        self._pieces: list[tuple[str, bool]] = []
+        self._pieces: list[tuple[str, _Open]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             self.handle_data(" " if tag in ("br", "hr") else "")
             return
-        if tag in BLOCKS and not self._open[-1].unseen:
+        values = {name: value or "" for name, value in attrs}
+        names = element_names(tag, values)
+        words = declared_words(names) if names and tag not in BLOCKS else ()
+        is_furniture = not FURNITURE_WORDS.isdisjoint(words)
+        is_block = tag in BLOCKS or "-" in tag and is_furniture
+        if is_block and not self._open[-1].unseen:
             self._end_block()
         while tag in BLOCKS and self._is_ended_by(tag):
             self._close_from(self._open[-1].block_depth)
-        outer, values = self._open[-1], {name: value or "" for name, value in attrs}
+        outer = self._open[-1]
         hidden = "hidden" in values or HIDING_STYLE.search(values.get("style", ""))
         element, block_depth = outer.element, outer.block_depth
-        if tag in BLOCKS:
-            names = " ".join(values.get(name, "") for name in ("id", "class", "role", "itemprop"))
+        if is_block:
             element, block_depth = len(self.elements), len(self._open)
-            self.elements.append(Step(outer.element, tag, tuple(DIGITS.sub("", names).split())))
-        unseen, linked = outer.unseen or tag in UNSEEN or bool(hidden), outer.linked or tag == "a" and "href" in values
+            self.elements.append(Step(outer.element, tag, names))
+        unseen = outer.unseen or tag in UNSEEN or bool(hidden) or not ADVERT_WORDS.isdisjoint(words)
+        linked = outer.linked or tag == "a" and "href" in values
+        inline_furniture = not is_block and (outer.inline_furniture or is_furniture)
         self._depths[tag].append(len(self._open))
-        self._open.append(_Open(tag, element, block_depth, unseen, linked))
+        self._open.append(_Open(tag, element, block_depth, unseen, linked, inline_furniture))
 
     def handle_endtag(self, tag: str) -> None:
         if not self._depths[tag]:
             self.handle_data(" " if tag in ("br", "p") else "")
-        elif tag in BLOCKS or tag in UNSEEN or tag == "a" or self._depths[tag][-1] > self._open[-1].block_depth:
-            self._close_from(self._depths[tag][-1])
+            return
+        depth = self._depths[tag][-1]
+        if tag in BLOCKS or tag == "a" or "-" in tag or self._open[depth].unseen or depth > self._open[-1].block_depth:
+            self._close_from(depth)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
-            self._pieces.append((data, self._open[-1].linked))
+            self._pieces.append((data, self._open[-1]))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise."""
@@ -141,8 +155,9 @@ class _BlockReader(HTMLParser):
             self._depths[self._open.pop().tag].pop()
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(piece for piece, _ in self._pieces).split()):
-            plain = [piece for piece, linked in self._pieces if not linked]
+        if any(piece.strip() for piece, within in self._pieces if not within.inline_furniture):
+            text = " ".join("".join(piece for piece, _ in self._pieces).split())
+            plain = [piece for piece, within in self._pieces if not within.linked]
             unlinked = text if len(plain) == len(self._pieces) else " ".join("".join(plain).split())
             self.blocks.append((self._open[-1].element, text, unlinked))
         self._pieces.clear()

@@ -13,7 +13,6 @@ What the markup says of itself weights the features: landmarks count for more, a
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,23 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.html_blocks import HEADINGS, Block, Step, read_blocks
+from clickloom.llm.html_names import ARTICLE_WORDS, COMMENT_WORDS, FURNITURE_WORDS, declared_words
 from clickloom.session import fill_cores
 
 PUNCTUATION = ".,;:!?…。，、；：！？،؛؟।"
 
-# Elements, and words in ids, classes and roles, that declare something other than the article.
+# Elements that declare something other than the article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
-FURNITURE_WORDS = COMMENT_WORDS | frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related share sidebar signup social sponsor sponsored subscribe widget".split()
-)
-# Words that make a header the article's own, and not the page's.
-ARTICLE_WORDS = frozenset("article entry post story".split())
-# First words of names that tell of an element's state or subject, such as "has-sidebar", and not what it is.
-QUALIFIERS = frozenset("category has is no tag with without".split())
-NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Elements that are part of a running text, as opposed to those that divide a page into regions.
 FLOW_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre tbody thead ul".split())
@@ -123,15 +112,17 @@ def _furniture(steps: Sequence[Step], n_chars: np.ndarray) -> np.ndarray:
     """Which paths lie in a menu, header, footer, sidebar, notice, advert, form or comment section.
 
     An element so named does not count if it wraps the page itself: most of the text, along with the headline or the
-    main region, or with all articles that are not comments.
+    main region, or with all articles that are not comments. Comments, however long, are no part of that text.
     """
-    held = _subtree_sums(steps, n_chars)
+    named = [declared_words(step.names) for step in steps]
     leads = _subtree_sums(steps, [step.tag in ("h1", "main") for step in steps])
+    in_comments = np.zeros(len(steps), bool)
+    for path, (step, words) in enumerate(zip(steps, named)):
+        in_comments[path] = in_comments[step.parent] or not (leads[path] or words.isdisjoint(COMMENT_WORDS))
+    held = _subtree_sums(steps, n_chars * ~in_comments)
     articles = _subtree_sums(steps, [step.tag == "article" for step in steps])
     furniture, in_landmark = [False] * len(steps), [False] * len(steps)
-    for path, step in enumerate(steps):
-        names = ([word.lower() for word in NAME_WORDS.findall(name)] for name in step.names)
-        words = {word for name in names if name and name[0] not in QUALIFIERS for word in name}
+    for path, (step, words) in enumerate(zip(steps, named)):
         of_article = in_landmark[step.parent] or step.tag in HEADINGS or not words.isdisjoint(ARTICLE_WORDS)
         page_header = "header" in {step.tag, *words} and not of_article
         declared = step.tag in FURNITURE_TAGS or page_header or not words.isdisjoint(FURNITURE_WORDS)

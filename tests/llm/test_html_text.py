@@ -51,6 +51,11 @@ LAYOUTS = {
     "comments as articles": (
         f'<article><h1>Title</h1>{BODY}<div id="comments">{RANTS.replace("div", "article")}</div></article>'
     ),
+    "wrapper with fewer words than its comments": (
+        f'<div class="content-sidebar-wrap"><h1>Title</h1>{BODY}</div><div class="comments">{RANTS}</div>'
+    ),
+    "state in a class": f'<div class="post comments-open"><h2>Title</h2>{BODY}</div><div>{NOISE}</div>',
+    "headline spelled in its id": f'<article><h1 id="a-social-history">Title</h1>{BODY}</article>',
     "no container": f"<div>{NOISE}</div><h1>Title</h1>{BODY}<ul>{LINKS}</ul>",
 }
 
@@ -61,6 +66,24 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page) == f"Title {TEXT}"
 
 
+INSERTS = {
+    "inline advert": f'<ins class="adsbygoogle">{NOISE}</ins>',
+    "inline advert with an open paragraph": f'<span class="advert"><p>{NOISE}</span>',
+    "custom advert": f"<amp-ad>{NOISE}</amp-ad>",
+    "custom notice": f"<cookie-banner><p>{NOISE}</cookie-banner>",
+    "alert": f'<div role="alert">{NOISE}</div>',
+    "search box": f'<div role="search">{NOISE}</div>',
+    "labelled comments": f'<section aria-label="Reader comments">{RANTS}</section>',
+    "comments by microdata": f'<div itemscope itemtype="https://schema.org/Comment">{RANTS}</div>',
+    "share links": '<p><a class="share" href="/a">Share</a> <a class="share" href="/b"><b>Send</b></a></p>',
+}
+
+
+@pytest.mark.parametrize("insert", INSERTS)
+def test_furniture_between_the_paragraphs_is_left_out(insert):
+    assert main_text(f"<article>{BODY.replace('</p>', '</p>' + INSERTS[insert], 1)}</article>") == TEXT
+
+
 def test_smoothing_keeps_short_blocks_within_the_article():
     extras = "<h2>Part</h2><ul><li>one<li>two</ul><table><tr><td>3<td>4</table><blockquote><p>Said</blockquote>"
     page = f"<div class='a'>{BODY}{extras}<p><a href='/x'>Link</a></div><div class='b'><p>Elsewhere</div>"
@@ -77,6 +100,7 @@ def test_smoothing_keeps_short_blocks_within_the_article():
         ("<P TITLE='a > b'>1 < 2</P></div></b>", "1 < 2"),
         ("<p>cut off<a href='", "cut off"),
         ("<p>a<![odd]>b &#" + "9" * 5000 + ";", "ab �"),
+        ("<p>a <span class='ad'>no</span> b <span class='related'>c</span></p>", "a b c"),
         ("plain text", "plain text"),
         (f"<nav><ul>{LINKS}</ul></nav><footer>{NOISE}</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
