@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from clickloom.defaults import SEED
 from clickloom.llm.arrays import GOLDEN, mix, offsets_of
-from clickloom.llm.components import LINK_FIELDS, spanning_links, with_smallest_reachable
+from clickloom.llm.components import LINK_FIELDS, spanning_links, with_component, with_smallest_reachable
 from clickloom.llm.documents import text_checksum
 from clickloom.operators.joins import lookup
 from clickloom.session import fill_cores
@@ -197,10 +197,11 @@ def _band_entries(
 def _verified_links(entries: DataFrame, nodes: DataFrame, min_likeness: float) -> DataFrame:
     """Links that connect the nodes just as all like pairs within buckets would.
 
-    Every member of a bucket is compared with its leader. Those that pass are connected through it and need not meet
-    each other. Only the others are compared with the whole bucket, in tiles of bounded size.
+    Every member of a bucket is compared with a leader drawn for that bucket. Members that are connected through
+    leaders need not meet each other. Only the ``_outsiders`` meet the whole bucket, in tiles of bounded size.
     """
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("other"))
+    leader = F.min_by("node", F.xxhash64("bucket", "node"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), leader.alias("other"))
     led = settle(buckets.where("size > 1").join(nodes.toDF("leading", "other"), "other"), "shared-bands")
     members = lookup(entries, led, ["bucket"]).where("node != other").join(nodes, "node")
     follows = likeness(F.col("fingerprint"), F.col("leading")) >= min_likeness
@@ -213,12 +214,28 @@ def _verified_links(entries: DataFrame, nodes: DataFrame, min_likeness: float) -
         return tiled.groupBy("bucket", "n_tiles", "tile").agg(listed.alias(name))
 
     every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    rest = tiles(tested.where("NOT follows"), "rest").withColumn("tile", every_tile)
+    rest = tiles(_outsiders(tested), "rest").withColumn("tile", every_tile)
     meetings = rest.join(tiles(tested, "members"), ["bucket", "n_tiles", "tile"]).select("rest", "members")
     found = meetings.mapInArrow(partial(_link_tiles, min_likeness), LINK_FIELDS)
     return tested.where("follows").select("node", "other").unionByName(found)
 
 
+def _outsiders(tested: DataFrame) -> DataFrame:
+    """The members of every bucket, less one set of them that is already connected.
+
+    In a small bucket that set is the leader's followers. In a crowded one it is the largest that the leaders of all
+    buckets connect, which takes in nearly a whole family of copies even if this bucket's leader is a stranger to it.
+    """
+    unlike, is_crowded = tested.where("NOT follows"), F.col("size") > TILE
+    if unlike.where(is_crowded).isEmpty():
+        return unlike
+    labelled = with_component(tested.where(is_crowded), tested.where("follows"))
+    sets = labelled.groupBy("bucket", "label").count()
+    largest = sets.groupBy("bucket").agg(F.max_by("label", F.struct("count", "label")).alias("label"))
+    apart = lookup(labelled, settle(largest, "largest-sets"), ["bucket", "label"], "anti")
+    return unlike.where(~is_crowded).unionByName(apart.drop("label"))
+
+
 def _link_tiles(min_likeness: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
