@@ -27,19 +27,25 @@ def spanning_links(nodes: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": names[linked], "other": names[roots[linked]]})
 
 
-def with_component(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members as a stored table with a ``label``, which is equal where their ``node`` is equal or connected."""
+def component_labels(links: DataFrame) -> DataFrame:
+    """A stored table of every linked ``node`` with its ``label``: one node that stands for its whole component."""
     one_way = _stored_edges(links.select("node", "other"))
-    components = _components(_stored_edges(one_way.unionByName(one_way.toDF("other", "node"))))
-    labelled = lookup(members, components, ["node"], "left").withColumn("label", F.coalesce("label", "node"))
-    labelled = materialize(labelled, "components")
-    discard(one_way, components)
-    return labelled
+    labels = _components(_stored_edges(one_way.unionByName(one_way.toDF("other", "node"))))
+    discard(one_way)
+    return labels
+
+
+def contracted(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace every ``node`` that has one of the ``component_labels`` by that label."""
+    return lookup(rows, labels, ["node"], "left").withColumn("node", F.coalesce("label", "node")).drop("label")
 
 
 def with_smallest_reachable(members: DataFrame, links: DataFrame, value: Column) -> DataFrame:
     """Add ``smallest``: the least ``value`` among the members whose ``node`` is this one or is connected to it."""
-    labelled = with_component(members, links)
+    components = component_labels(links)
+    labelled = lookup(members, components, ["node"], "left").withColumn("label", F.coalesce("label", "node"))
+    labelled = materialize(labelled, "components")
+    discard(components)
     shared = labelled.groupBy("label").agg(F.min(value).alias("smallest"), F.count("*").alias("size")).where("size > 1")
     found = lookup(labelled, shared.drop("size"), ["label"], "left")
     return found.withColumn("smallest", F.coalesce("smallest", value)).drop("label")

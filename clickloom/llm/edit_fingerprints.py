@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from clickloom.defaults import SEED
 from clickloom.llm.arrays import GOLDEN, mix, offsets_of
-from clickloom.llm.components import LINK_FIELDS, spanning_links, with_component, with_smallest_reachable
+from clickloom.llm.components import LINK_FIELDS, component_labels, contracted, spanning_links, with_smallest_reachable
 from clickloom.llm.documents import text_checksum
 from clickloom.operators.joins import lookup
 from clickloom.session import fill_cores
@@ -87,9 +87,11 @@ def group_fingerprints(
     distinct = prints.select("fingerprint").distinct()
     nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-fingerprints")
     banded = partial(_band_entries, min_likeness, n_bands, band_size, seed)
-    links = _verified_links(nodes.mapInArrow(banded, "bucket bigint, node bigint"), nodes, min_likeness)
+    tested = _held_against_leaders(nodes.mapInArrow(banded, "bucket bigint, node bigint"), nodes, min_likeness)
+    families = component_labels(tested.where("follows"))
+    links = _links_between_families(settle(contracted(tested.where("size > 2"), families), "families"), min_likeness)
     members = lookup(prints.select("doc_id", "fingerprint", F.struct("*").alias("row")), nodes, ["fingerprint"])
-    grouped = with_smallest_reachable(members.drop("fingerprint"), links, F.col("doc_id"))
+    grouped = with_smallest_reachable(contracted(members.drop("fingerprint"), families), links, F.col("doc_id"))
     return grouped.select(F.col("row").withField("component_id", F.col("smallest")).alias("row")).select("row.*")
 
 
@@ -194,46 +196,43 @@ def _band_entries(
             yield pa.record_batch({"bucket": buckets.view(np.int64).ravel(), "node": nodes})
 
 
-def _verified_links(entries: DataFrame, nodes: DataFrame, min_likeness: float) -> DataFrame:
-    """Links that connect the nodes just as all like pairs within buckets would.
+def _held_against_leaders(entries: DataFrame, nodes: DataFrame, min_likeness: float) -> DataFrame:
+    """Every bucket's members, and whether each ``follows`` the leader: is like ``other``, the bucket's smallest node.
 
-    Every member of a bucket is compared with a leader drawn for that bucket. Members that are connected through
-    leaders need not meet each other. Only the ``_outsiders`` meet the whole bucket, in tiles of bounded size.
+    Like fingerprints share most bands, so a member is compared once with each of its leaders, not once per band.
+    """
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("other"))
+    members = lookup(entries, settle(buckets.where("size > 1"), "shared-bands"), ["bucket"]).where("node != other")
+    pairs = members.groupBy("node", "other").agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"))
+    both = lookup(settle(pairs.join(nodes, "node"), "led-pairs"), nodes.toDF("leading", "other"), ["other"])
+    tested = both.withColumn("follows", likeness(F.col("fingerprint"), F.col("leading")) >= min_likeness)
+    return settle(tested.select(F.inline("buckets"), "node", "other", "fingerprint", "follows"), "band-members")
+
+
+def _links_between_families(members: DataFrame, min_likeness: float) -> DataFrame:
+    """Links that connect the families just as all like pairs within buckets would.
+
+    A family is what the leaders connect, and is the ``node`` of its members. They need not meet each other, so only
+    the ``_outsiders`` are compared with the whole bucket, in tiles of bounded size.
     """
-    leader = F.min_by("node", F.xxhash64("bucket", "node"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), leader.alias("other"))
-    led = settle(buckets.where("size > 1").join(nodes.toDF("leading", "other"), "other"), "shared-bands")
-    members = lookup(entries, led, ["bucket"]).where("node != other").join(nodes, "node")
-    follows = likeness(F.col("fingerprint"), F.col("leading")) >= min_likeness
-    tested = settle(members.withColumn("follows", follows).drop("leading"), "band-members")
 
     def tiles(rows: DataFrame, name: str) -> DataFrame:
         n_tiles = F.ceil(F.col("size") / TILE)
-        tiled = rows.where("size > 2").withColumns({"n_tiles": n_tiles, "tile": F.pmod(F.xxhash64("node"), n_tiles)})
+        tiled = rows.withColumns({"n_tiles": n_tiles, "tile": F.pmod(F.xxhash64("fingerprint"), n_tiles)})
         listed = F.collect_list(F.struct("node", "fingerprint"))
         return tiled.groupBy("bucket", "n_tiles", "tile").agg(listed.alias(name))
 
     every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    rest = tiles(_outsiders(tested), "rest").withColumn("tile", every_tile)
-    meetings = rest.join(tiles(tested, "members"), ["bucket", "n_tiles", "tile"]).select("rest", "members")
-    found = meetings.mapInArrow(partial(_link_tiles, min_likeness), LINK_FIELDS)
-    return tested.where("follows").select("node", "other").unionByName(found)
-
+    rest = tiles(_outsiders(members), "rest").withColumn("tile", every_tile)
+    meetings = rest.join(tiles(members, "members"), ["bucket", "n_tiles", "tile"]).select("rest", "members")
+    return meetings.mapInArrow(partial(_link_tiles, min_likeness), LINK_FIELDS)
 
-def _outsiders(tested: DataFrame) -> DataFrame:
-    """The members of every bucket, less one set of them that is already connected.
 
-    In a small bucket that set is the leader's followers. In a crowded one it is the largest that the leaders of all
-    buckets connect, which takes in nearly a whole family of copies even if this bucket's leader is a stranger to it.
-    """
-    unlike, is_crowded = tested.where("NOT follows"), F.col("size") > TILE
-    if unlike.where(is_crowded).isEmpty():
-        return unlike
-    labelled = with_component(tested.where(is_crowded), tested.where("follows"))
-    sets = labelled.groupBy("bucket", "label").count()
-    largest = sets.groupBy("bucket").agg(F.max_by("label", F.struct("count", "label")).alias("label"))
-    apart = lookup(labelled, settle(largest, "largest-sets"), ["bucket", "label"], "anti")
-    return unlike.where(~is_crowded).unionByName(apart.drop("label"))
+def _outsiders(members: DataFrame) -> DataFrame:
+    """The members of every bucket that are not of its largest family, which need not be the leader's."""
+    sizes = members.groupBy("bucket", "node").count()
+    largest = sizes.groupBy("bucket").agg(F.max_by("node", F.struct("count", "node")).alias("node"))
+    return lookup(members, settle(largest, "largest-families"), ["bucket", "node"], "anti")
 
 
 def _link_tiles(min_likeness: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
