@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from os.path import commonprefix
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,10 @@ from clickloom.sources.workspace import settle, tidy_workspace
 # Two values beyond every code point, which end the two texts and match nothing.
 STOPS = (0x110000, 0x110001)
 CELLS_PER_STEP = 1 << 16
+# Up to this length, whole columns of the distance table are quicker than its diagonals. Both ways are exact.
+LONGEST_COLUMN = 1 << 14
+# A quick alignment seeks pieces of this length, up to this far beyond where it expects them.
+PIECE, REACH = 12, 100
 
 
 def verify_groups(groups: DataFrame, docs: DataFrame, max_edit_share: float = 0.2) -> DataFrame:
@@ -43,14 +49,14 @@ def verify_groups(groups: DataFrame, docs: DataFrame, max_edit_share: float = 0.
         texts = settle(single.join(wanted, IDENTITY).select(*version, "first", "text"), "version-texts")
         originals = texts.where("checksum = first").select("component_id", F.col("text").alias("original"))
         pairs = lookup(fill_cores(texts.where("checksum != first")), originals, ["component_id"])
-        judged = pairs.select(*version, _is_close(F.col("text"), F.col("original"), max_edit_share).alias("close"))
+        judged = pairs.select(*version, is_close(F.col("text"), F.col("original"), max_edit_share).alias("close"))
         verdicts = spare(settle(judged, "verdicts"))
     found = lookup(groups.select(*version, F.struct("*").alias("row")), verdicts.where("NOT close"), version, "left")
     verified = F.when(F.col("component_id").isNotNull(), F.col("close").isNull())
     return found.select(F.col("row").withField("verified", verified).alias("row")).select("row.*")
 
 
-def _is_close(first: Column, second: Column, max_edit_share: float) -> Column:
+def is_close(first: Column, second: Column, max_edit_share: float) -> Column:
     @F.arrow_udf("boolean")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         pairs = ([text.as_py().decode(errors="replace") for text in pair] for pair in zip(left, right))
@@ -60,16 +66,67 @@ def _is_close(first: Column, second: Column, max_edit_share: float) -> Column:
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and substitutions of code points turn one text into the other.
+    """Whether at most ``limit`` insertions, deletions and substitutions of code points turn one text into the other."""
+    if _edits_that_suffice(first, second) <= limit:
+        return True
+    start = _shared_start(_code_points(first), _code_points(second))
+    first, second = first[start:], second[start:]
+    end = _shared_start(_code_points(first)[::-1], _code_points(second)[::-1])
+    shorter, longer = sorted((text[: len(text) - end] for text in (first, second)), key=len)
+    return (_within_by_columns if len(longer) <= LONGEST_COLUMN else _within_by_diagonals)(shorter, longer, limit)
+
+
+def _edits_that_suffice(first: str, second: str) -> int:
+    """The edits of a quick alignment. They are never below the distance, so they can prove a pair close."""
+    ours = theirs = edits = 0
+    for at in range(0, len(first) - PIECE + 1, PIECE):
+        found = second.find(first[at : at + PIECE], theirs, theirs + at - ours + REACH)
+        if found < 0:
+            continue
+        if at > ours or found > theirs:
+            gaps = [first[ours:at], second[theirs:found]]
+            start = len(commonprefix(gaps))
+            edits += max(map(len, gaps)) - start - len(commonprefix([gap[start:][::-1] for gap in gaps]))
+        ours, theirs = at + PIECE, found + PIECE
+    return edits + max(len(first) - ours, len(second) - theirs)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<i4")
 
-    By Ukkonen's method (1985): for each number of edits, keep the furthest row reached on every diagonal of the
-    distance table. Memory is linear. On prose, time is the length plus the square of the edits made, and the search
-    ends as soon as the edits that are left could replace all the rest.
+
+def _shared_start(ours: np.ndarray, theirs: np.ndarray) -> int:
+    return int(np.append(ours[: len(theirs)] != theirs[: len(ours)], True).argmax())
+
+
+def _within_by_columns(shorter: str, longer: str, limit: int) -> bool:
+    """By Myers's method (1999): a column of the distance table is the bits at which it rises and at which it falls.
+
+    The diagonal that ends in the last cell never falls, and rises by at most one a column, so it often decides early.
+    """
+    points, full = _code_points(longer), (1 << len(longer)) - 1
+    packed = {char: np.packbits(points == ord(char), bitorder="little") for char in set(shorter)}
+    places = {char: int.from_bytes(bits.tobytes(), "little") for char, bits in packed.items()}
+    rises, falls, done, edits = full, 0, 0, len(longer) - len(shorter)
+    while edits <= limit < edits + len(shorter) - done:
+        for char in (stretch := shorter[done : done + max(limit - edits, 16)]):
+            equal = places[char]
+            level = ((equal & rises) + rises ^ rises) | equal | falls
+            gains = (falls | (level | rises) ^ full) << 1 | 1
+            rises, falls = (level & rises) << 1 | (level | gains) ^ full, level & gains
+        rises, falls, done = rises & full, falls & full, done + len(stretch)
+        above = full >> len(shorter) - done
+        edits = done + (rises & above).bit_count() - (falls & above).bit_count()
+    return edits <= limit
+
+
+def _within_by_diagonals(first: str, second: str, limit: int) -> bool:
+    """By Ukkonen's method (1985): for each number of edits, keep the furthest row reached on every diagonal.
+
+    Memory is linear. On prose, time is the length plus the square of the edits made, and the search ends as soon as
+    the edits that are left could replace all the rest.
     """
-    ours, theirs = (
-        np.append(np.frombuffer(text.encode("utf-32-le"), "<i4"), np.int32(stop))
-        for text, stop in zip((first, second), STOPS)
-    )
+    ours, theirs = (np.append(_code_points(text), np.int32(stop)) for text, stop in zip((first, second), STOPS))
     rows, diagonals, unreached = np.zeros(1, int), np.zeros(1, int), np.full(2, -1)
     for left in range(limit, -1, -1):
         ends = np.minimum(len(first), len(second) - diagonals)

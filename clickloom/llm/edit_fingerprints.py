@@ -7,8 +7,8 @@ or deletion they soon fall into step again. Few edits thus give outputs that dif
 
 A fingerprint is the output at every 2^scale-th step of the whole walk: the scale, then 64 to 128 symbols or so
 (fewer for a very short text), in hex. Near duplicates are found by bands of symbols sampled from the fingerprints,
-as in Zhang and Zhang's EmbedJoin (2017). Links are verified on the whole fingerprints, and the groups that they form
-on the whole texts; see ``edit_distance``.
+as in Zhang and Zhang's EmbedJoin (2017). ``group_fingerprints`` links by the fingerprints alone. Where the texts are at
+hand, ``edit_groups`` finds far more of the near copies and decides each link by the exact edit distance.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ COIN_STEPS = 1 << 12
 # Fewer walks than this are quicker one by one than side by side.
 FEWEST_TOGETHER = 32
 TILE = 128
+MIN_LIKENESS, N_BANDS, BAND_SIZE = 0.8, 24, 10
+BAND_FIELDS = "bucket bigint, node bigint"
 
 
 def fingerprint(text: Column, seed: int = SEED) -> Column:
@@ -74,7 +76,11 @@ def fingerprint_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def group_fingerprints(
-    prints: DataFrame, min_likeness: float = 0.8, n_bands: int = 24, band_size: int = 10, seed: int = SEED
+    prints: DataFrame,
+    min_likeness: float = MIN_LIKENESS,
+    n_bands: int = N_BANDS,
+    band_size: int = BAND_SIZE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Add ``component_id`` to a stored table of doc_id and fingerprint: the smallest id that links lead to.
 
@@ -86,16 +92,26 @@ def group_fingerprints(
         raise ValueError("min_likeness must be above 0.5 and at most 1, and bands must not be empty")
     distinct = prints.select("fingerprint").distinct()
     nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-fingerprints")
-    banded = partial(_band_entries, min_likeness, n_bands, band_size, seed)
-    links = _verified_links(nodes.mapInArrow(banded, "bucket bigint, node bigint"), nodes, min_likeness)
+    links = _verified_links(fingerprint_bands(nodes, min_likeness, n_bands, band_size, seed), nodes, min_likeness)
     members = lookup(prints.select("doc_id", "fingerprint", F.struct("*").alias("row")), nodes, ["fingerprint"])
     grouped = with_smallest_reachable(members.drop("fingerprint"), links, F.col("doc_id"))
     return grouped.select(F.col("row").withField("component_id", F.col("smallest")).alias("row")).select("row.*")
 
 
+def fingerprint_bands(
+    nodes: DataFrame,
+    min_likeness: float = MIN_LIKENESS,
+    n_bands: int = N_BANDS,
+    band_size: int = BAND_SIZE,
+    seed: int = SEED,
+) -> DataFrame:
+    """A row for each ``bucket`` of every ``node``, from a table of node and fingerprint."""
+    return nodes.mapInArrow(partial(_band_entries, min_likeness, n_bands, band_size, seed), BAND_FIELDS)
+
+
 def draw_coins(seed: int) -> np.ndarray:
     """Whether a walk moves on, by step and symbol. Longer walks go through the steps again."""
-    bits = np.unpackbits(_random_bytes(f"coins/{seed}", COIN_STEPS * 256 // 8)).reshape(COIN_STEPS, 256)
+    bits = np.unpackbits(random_bytes(f"coins/{seed}", COIN_STEPS * 256 // 8)).reshape(COIN_STEPS, 256)
     bits[:, END] = 0
     return bits
 
@@ -146,7 +162,7 @@ def _walk_together(texts: Sequence[bytes], stride: int, coins: np.ndarray) -> It
     return (walk.tobytes().rstrip(bytes([END])) for walk in np.stack(samples, axis=1))
 
 
-def _random_bytes(purpose: str, size: int) -> np.ndarray:
+def random_bytes(purpose: str, size: int) -> np.ndarray:
     """Random bytes that no library version can change, so that stored fingerprints stay comparable."""
     return np.frombuffer(hashlib.shake_128(purpose.encode()).digest(size), np.uint8)
 
@@ -176,7 +192,7 @@ def _band_entries(
     min_likeness: float, n_bands: int, band_size: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The buckets of every node. A band has a random order of the samples, and takes the first that a walk has."""
-    orders = _random_bytes(f"bands/{seed}", n_bands * 2 * SAMPLES * 8).view("<u8").reshape(n_bands, -1)
+    orders = random_bytes(f"bands/{seed}", n_bands * 2 * SAMPLES * 8).view("<u8").reshape(n_bands, -1)
     for batch in batches:
         prints = _parsed(batch["fingerprint"])
         # A walk near the upper end of its scale can be like one at the next scale, so it is banded there too.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.chats import format_chats
 from clickloom.llm.edit_distance import verify_groups
-from clickloom.llm.edit_fingerprints import fingerprint_documents, group_fingerprints
+from clickloom.llm.edit_fingerprints import fingerprint_documents
+from clickloom.llm.edit_groups import group_near_copies
 from clickloom.llm.exact_dedup import exact_duplicates
 from clickloom.llm.html_text import extract_main_text
 from clickloom.llm.language import fit_language_model, identify_languages
@@ -71,7 +72,7 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
 def edit_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's edit fingerprint, its group of like texts, and whether the edit distance bears that out."""
     docs = read_table(spark, folder, "documents")
-    return verify_groups(group_fingerprints(fingerprint_documents(docs)), docs)
+    return verify_groups(group_near_copies(fingerprint_documents(docs), docs), docs)
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
