@@ -19,6 +19,7 @@ ARTICLE_WORDS = frozenset("article entry post story".split())
 QUALIFIERS = frozenset("category has is no tag with without".split())
 STATES = frozenset("closed disabled enabled open".split())
 
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 DIGITS = re.compile(r"\d+")
 # A label with more words than this is a title rather than a name.
@@ -28,12 +29,13 @@ LABEL_WORDS = 2
 def element_names(tag: str, attributes: Mapping[str, str]) -> tuple[str, ...]:
     """The id, classes, roles, microdata, short label and custom tag, without the digits that number them.
 
-    A headline's id is left out, because it usually spells the headline.
+    A heading's id is left out, because it usually spells the heading, unless a lower one names comments or adverts.
     """
     names = [attributes.get(name, "") for name in ("class", "role", "itemprop")]
     names.append(attributes.get("itemtype", "").rpartition("/")[2])
-    if tag != "h1":
-        names.append(attributes.get("id", ""))
+    own_id = attributes.get("id", "")
+    if tag != "h1" and (tag not in SUBHEADINGS or declared_words([own_id]) & (COMMENT_WORDS | ADVERT_WORDS)):
+        names.append(own_id)
     if len(label := attributes.get("aria-label", "").split()) <= LABEL_WORDS:
         names += label
     if "-" in tag:

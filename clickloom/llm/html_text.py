@@ -8,7 +8,8 @@ An article's paragraphs share one root-to-leaf tag path, and that path has long,
 3. The features are fused into one score by their geometric mean.
 4. The blocks of all paths that reach a share of the best score are the text.
 
-What the markup says of itself weights the features: landmarks count for more, and declared page furniture for nothing.
+What the markup says of itself weights the features: landmarks count for more, and comments, adverts and elements
+such as ``nav`` for nothing. Any other name of page furniture is only a penalty, which article-like ratios overcome.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.html_blocks import HEADINGS, Block, Step, read_blocks
-from clickloom.llm.html_names import ARTICLE_WORDS, COMMENT_WORDS, FURNITURE_WORDS, declared_words
+from clickloom.llm.html_names import ADVERT_WORDS, ARTICLE_WORDS, COMMENT_WORDS, FURNITURE_WORDS, declared_words
 from clickloom.session import fill_cores
 
 PUNCTUATION = ".,;:!?…。，、；：！？،؛؟।"
@@ -38,13 +39,15 @@ LANDMARK_WEIGHT = 5.0
 # An article without the headline is a landmark from this share of the page's text. So is any element with the
 # headline, if it has this many blocks, more than a headline, byline and summary make, or most of the text.
 LANDMARK_SHARE, LANDMARK_BLOCKS = 0.15, 4
+# An element with a name like furniture has this weight, and needs a path with this share of the best path's ratios.
+SUSPECT_WEIGHT, SUSPECT_SHARE = 0.25, 0.5
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     """Replace the column ``html`` by ``text``, the article; a column of that name is replaced as well.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by one
-    space in page order. The whole page is read. Null or empty html, or a page with nothing but furniture, gives
+    space in page order. The whole page is read. Null or empty html, or a page on which nothing has weight, gives
     the empty text. Paths with equal scores are treated alike, and each row is handled on its own, with no shuffle.
     """
 
@@ -69,16 +72,38 @@ def path_scores(steps: Sequence[Step], blocks: Sequence[Block]) -> np.ndarray:
     sums = np.zeros((len(steps), 4))
     for path, text, unlinked in blocks:
         sums[path] += 1, len(text), len(unlinked), sum(map(unlinked.count, PUNCTUATION))
+    n_blocks, _, n_chars, n_marks = sums.T
+    barred, suspect = _furniture(steps, n_chars)
+    features, ranks, _ = _weighted_features(steps, sums, barred, suspect)
+    if suspect.any():
+        own_scores = features.prod(axis=1)
+        best = own_scores.argmax()
+        ratios = np.sqrt((n_chars + 1) * (n_marks + 1)) / n_blocks.clip(min=1) * (own_scores > 0)
+        like_article = np.array(_subtree_sums(steps, ratios >= SUSPECT_SHARE * ratios[best])) > 0
+        # An element that holds the best path in spite of its penalty is the article's container.
+        suspect &= np.array(_subtree_sums(steps, np.arange(len(steps)) == best)) == 0
+        features, ranks, trust = _weighted_features(steps, sums, barred | suspect & ~like_article, suspect)
+        # The other suspects stand on their ratios alone, so that mere bulk brings no sidebar in.
+        features[trust < 1, :2] = features[trust < 1, 2:]
+    has_weight = features[:, 0] > 0
+    _smooth(features, steps, n_blocks, ranks)
+    return features.prod(axis=1) ** (1 / features.shape[1]) * has_weight
+
+
+def _weighted_features(
+    steps: Sequence[Step], sums: np.ndarray, barred: np.ndarray, suspect: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every path's length and punctuation, in all and per block; its landmark rank; and the weight of its names."""
     n_blocks, n_shown, n_chars, n_marks = sums.T
-    eligible = ~_furniture(steps, n_chars)
-    ranks = _landmark_ranks(steps, n_blocks * eligible, n_chars * eligible)
+    trust = np.where(barred, 0, np.where(suspect, SUSPECT_WEIGHT, 1))
+    for path, step in enumerate(steps):
+        trust[path] = min(trust[path], trust[step.parent])
+    ranks = _landmark_ranks(steps, n_blocks * (trust > 0), n_chars * trust)
     is_title = np.array([step.tag == "h1" for step in steps]) & (ranks > 0)
-    weights = (eligible & (n_blocks > 0) & ((3 * n_chars >= n_shown) | is_title)) * LANDMARK_WEIGHT**ranks
+    weights = trust * ((n_blocks > 0) & ((3 * n_chars >= n_shown) | is_title)) * LANDMARK_WEIGHT**ranks
 
     totals = np.stack([n_chars + 1, n_marks + 1], axis=1) * weights[:, None]
-    features = np.hstack([totals, totals / n_blocks.clip(min=1)[:, None]])
-    _smooth(features, steps, n_blocks, ranks)
-    return features.prod(axis=1) ** (1 / features.shape[1]) * (weights > 0)
+    return np.hstack([totals, totals / n_blocks.clip(min=1)[:, None]]), ranks, trust
 
 
 def _smooth(features: np.ndarray, steps: Sequence[Step], n_blocks: np.ndarray, ranks: np.ndarray) -> None:
@@ -108,8 +133,8 @@ def _landmark(step: Step) -> str | None:
     return "article" if step.tag == "article" or {"article", "articleBody"} & set(step.names) else None
 
 
-def _furniture(steps: Sequence[Step], n_chars: np.ndarray) -> np.ndarray:
-    """Which paths lie in a menu, header, footer, sidebar, notice, advert, form or comment section.
+def _furniture(steps: Sequence[Step], n_chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which elements are barred, as comments, adverts or by their tag, and which are only suspect for a name.
 
     An element so named does not count if it wraps the page itself: most of the text, along with the headline or the
     main region, or with all articles that are not comments. Comments, however long, are no part of that text.
@@ -121,16 +146,18 @@ def _furniture(steps: Sequence[Step], n_chars: np.ndarray) -> np.ndarray:
         in_comments[path] = in_comments[step.parent] or not (leads[path] or words.isdisjoint(COMMENT_WORDS))
     held = _subtree_sums(steps, n_chars * ~in_comments)
     articles = _subtree_sums(steps, [step.tag == "article" for step in steps])
-    furniture, in_landmark = [False] * len(steps), [False] * len(steps)
+    barred, suspect, in_landmark = np.zeros((3, len(steps)), bool)
     for path, (step, words) in enumerate(zip(steps, named)):
         of_article = in_landmark[step.parent] or step.tag in HEADINGS or not words.isdisjoint(ARTICLE_WORDS)
         page_header = "header" in {step.tag, *words} and not of_article
-        declared = step.tag in FURNITURE_TAGS or page_header or not words.isdisjoint(FURNITURE_WORDS)
+        by_tag = step.tag in FURNITURE_TAGS or page_header and step.tag == "header"
         is_central = leads[path] > 0 or articles[path] == articles[0] > 0 and words.isdisjoint(COMMENT_WORDS)
         wraps_page = step.tag in ("html", "body", "main") or is_central and 2 * held[path] > held[0]
-        furniture[path] = furniture[step.parent] or declared and not wraps_page
+        if not wraps_page:
+            barred[path] = by_tag or not (words.isdisjoint(COMMENT_WORDS) and words.isdisjoint(ADVERT_WORDS))
+            suspect[path] = page_header or not words.isdisjoint(FURNITURE_WORDS)
         in_landmark[path] = in_landmark[step.parent] or _landmark(step) is not None
-    return np.array(furniture)
+    return barred, suspect
 
 
 def _landmark_ranks(steps: Sequence[Step], n_blocks: np.ndarray, n_chars: np.ndarray) -> np.ndarray:

@@ -84,6 +84,33 @@ def test_furniture_between_the_paragraphs_is_left_out(insert):
     assert main_text(f"<article>{BODY.replace('</p>', '</p>' + INSERTS[insert], 1)}</article>") == TEXT
 
 
+MORE = f"{prose(60, 15)}, {prose(61, 20)}."
+SHARE = f'<div class="share-box">{NOISE}</div>'
+MISLEADING_NAMES = {
+    "section": (
+        f'<article>{BODY * 9}<section id="related-work"><h2>Related work</h2><p>{MORE}</p>{SHARE}</section></article>',
+        f"{' '.join([TEXT] * 9)} Related work {MORE}",
+    ),
+    "heading": (f'<article>{BODY}<h2 id="social-impact">Impact</h2><p>{MORE}</p></article>', f"{TEXT} Impact {MORE}"),
+    "container": (
+        f'<div><h1>Title</h1><div class="elementor-widget"><div class="elementor-widget-container">{BODY}{SHARE}'
+        f"</div></div></div><div>{NOISE}</div>",
+        f"Title {TEXT}",
+    ),
+}
+
+
+@pytest.mark.parametrize("case", MISLEADING_NAMES)
+def test_article_text_outweighs_a_name_like_furniture(case):
+    page, text = MISLEADING_NAMES[case]
+    assert main_text(page) == text
+
+
+def test_wordy_furniture_beside_the_article_is_left_out():
+    page = f'<div class="cookie-notice"><p>{MORE}</p></div><div>{BODY}</div><div class="sidebar">{RANTS}</div>'
+    assert main_text(page) == TEXT
+
+
 def test_smoothing_keeps_short_blocks_within_the_article():
     extras = "<h2>Part</h2><ul><li>one<li>two</ul><table><tr><td>3<td>4</table><blockquote><p>Said</blockquote>"
     page = f"<div class='a'>{BODY}{extras}<p><a href='/x'>Link</a></div><div class='b'><p>Elsewhere</div>"
