@@ -1,6 +1,6 @@
 """Each operator with its usual settings, as a function of a session and a data folder.
 
-The folder holds ``documents.parquet``, ``pages.parquet`` and ``conversations.parquet``; see ``SCHEMAS``.
+The folder holds the tables of ``SCHEMAS``, each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ from clickloom.llm.edit_groups import group_near_copies
 from clickloom.llm.exact_dedup import exact_duplicates
 from clickloom.llm.html_text import extract_main_text
 from clickloom.llm.language import fit_language_model, identify_languages
+from clickloom.llm.lexical_search import rank_documents
+from clickloom.llm.licenses import scan_licenses
 from clickloom.llm.mixing import mix_sources
 from clickloom.llm.packing import pack_documents
+from clickloom.llm.periodic_runs import collapse_periodic_runs
 from clickloom.llm.simhash import simhash_groups
 from clickloom.llm.substring_dedup import remove_repeated_words
 from clickloom.llm.suffix_dedup import remove_repeated_bytes
@@ -26,7 +29,10 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "benchmark": "item_id bigint, text string",
 }
+# The commonest licence notices, whose places are reported apart.
+BASE_NOTICES = ("gnu general public license", "apache license", "cc by", "mit license")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +102,30 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
 def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
     """All tokens of all documents in batches of 65,536, within 16 length buckets up to 4,096."""
     return pack_documents(read_table(spark, folder, "documents"), read_ranks())
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item, by BM25 with k1 = 0.8 and b = 0.9."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), top=10)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names and the terms that follow, with the places of the base notices."""
+    scanned = scan_licenses(read_table(spark, folder, "documents"))
+    base = F.filter("mentions", lambda mention: mention["phrase"].isin(*BASE_NOTICES))
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(F.flatten("base.labels"))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        "terms",
+    )
+
+
+def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's runs of six or more words that hold their period four times, and its text without them."""
+    return collapse_periodic_runs(read_table(spark, folder, "documents"), min_length=6, min_repeats=4)
