@@ -103,6 +103,15 @@ def number_at_random(df: DataFrame, by: Sequence[str], ticket: Column, name: str
     return placed.select(*df.columns, (F.col("_before") + F.col("_place")).alias(name))
 
 
+def running_totals(df: DataFrame, ticket: Column, weight: Column, name: str) -> DataFrame:
+    """Give each row the total ``weight`` of itself and all rows before it, in the order of their tickets."""
+    rows = random_buckets(df, ticket)
+    so_far = Window.partitionBy("_bucket").orderBy("_ticket", *df.columns).rowsBetween(Window.unboundedPreceding, 0)
+    summed = rows.withColumn("_own", F.sum(weight).over(so_far))
+    placed = summed.join(F.broadcast(_bucket_offsets(rows, [], weight)), "_bucket")
+    return placed.select(*df.columns, (F.col("_before") + F.col("_own")).alias(name))
+
+
 def rows_at_ranks(
     rows: DataFrame,
     by: Sequence[str],
