@@ -15,8 +15,9 @@ from clickloom.defaults import COHORTS, DOMAINS, MODEL_TYPES, SEQUENCE_LENGTH, T
 from clickloom.models.classifiers import BoostedTrees
 from clickloom.models.skipgram import SkipGram
 from clickloom.models.training import Training
+from clickloom.models.tuning import parse_candidates
 from clickloom.operators.cleaning import Caps
-from clickloom.plans import classic, cleaning, datasets, embeddings, neural, sequences, submission, widths
+from clickloom.plans import classic, cleaning, datasets, embeddings, neural, sequences, submission, tuning, widths
 from clickloom.plans.deliveries import ClickIntake, UserSequenceTable
 from clickloom.plans.end_to_end import EndToEnd
 from clickloom.plans.model_inputs import DENSE_MODEL_TYPE
@@ -31,6 +32,7 @@ from clickloom.queries import (
     streams,
 )
 from clickloom.session import build_session
+from clickloom.sources import files
 from clickloom.sources.click_files import read_click_lines
 from clickloom.sources.feature_files import FIRST_VERSION
 from clickloom.sources.tables import read_clicks
@@ -62,6 +64,7 @@ OPTIONS = {
     "word-maps": {"required": True, "help": "folder with a word map per domain, or with learned vectors"},
     "cohorts": {"nargs": "+", "choices": COHORTS, "default": COHORTS, "help": "the cohorts to read"},
     "folds": {"type": int, "default": 5},
+    "candidates": {"help": "JSON file that gives each candidate's learner, settings and grid"},
     "out-of-fold": {"action": "store_true", "help": "the gender export also gives the train users' gender"},
     "gender-export": {"help": "model, relative to the input folder, whose export gives the test users' gender"},
     "from-samples": {"action": "store_true", "help": "the input folder holds written sample files"},
@@ -191,6 +194,16 @@ def train_trees(spark: SparkSession, args: Arguments) -> None:
     classic.train_classifier(spark, args.input, args.output, model, learner, factors, args.data_version, args.labels)
 
 
+@command("input output target model-version candidates folds data-version labels")
+def tune(spark: SparkSession, args: Arguments) -> None:
+    """Choose among classifiers on dense features by cross-validation; refit, evaluate and export the winner."""
+    model, candidates = ModelId("tuned", TARGETS[args.target], args.model_version), tuning.USUAL_CANDIDATES
+    if args.candidates:
+        candidates = parse_candidates(files.read_json(spark, args.candidates))
+    job = (spark, args.input, args.output, model, candidates)
+    tuning.tune_classifier(*job, args.folds, args.data_version, args.labels)
+
+
 @command("input output target model-version folds data-version labels")
 def cross_validate(spark: SparkSession, args: Arguments) -> None:
     """Cross-validate a linear model, and export every user's label as predicted without their own."""

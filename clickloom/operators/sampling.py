@@ -47,6 +47,14 @@ def shuffle_rows(df: DataFrame, by: Sequence[str], identity: Sequence[str], seed
     return number_at_random(df, by, ticket("shuffle", seed, *identity))
 
 
+def deal_folds(users: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
+    """Add ``fold``, from 1, to one row per user: at random, and so that the folds' sizes differ by one at most."""
+    if n_folds < 2:
+        raise ValueError("cross-validation takes at least two folds")
+    fold = ((F.col("position") - 1) % n_folds + 1).cast("int")
+    return shuffle_rows(users, [], ["user_id"], seed).select(*users.columns, fold.alias("fold"))
+
+
 class SplitRule(NamedTuple):
     """A drawn split in a form that can be stored: a user belongs to the first cut that their ticket is within."""
 

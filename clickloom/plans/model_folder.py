@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.defaults import TEST, Target
-from clickloom.operators.evaluation import prediction_drift
+from clickloom.operators.evaluation import accuracy, prediction_drift
 from clickloom.session import run_together
 from clickloom.sources.exports import write_detail, write_export
 from clickloom.sources.run_log import RunLog
@@ -49,6 +49,12 @@ class ModelFolder:
     def write_detail(self, scored: DataFrame, name: str) -> None:
         write_detail(scored, f"{self.path}/{self.target.name}_{name}.csv", self.target)
 
+    def evaluate(self, scored: DataFrame, part: str, detail_name: str) -> None:
+        """Write the detail of some labelled users, and record their accuracy as ``<part>_accuracy``."""
+        self.write_detail(scored, detail_name)
+        measured = scored.agg(F.count("*").alias("n_users"), accuracy().alias("accuracy")).first()
+        self.record(f"{part}_accuracy", measured.asDict())
+
     def export(self, scored: DataFrame, cohorts: Sequence[str] = (TEST,)) -> None:
         """Write the labels of the cohorts' users, and record their class shares and how those differ from the prior."""
         chosen = scored.where(F.col("cohort").isin(*cohorts)).withColumn("target", F.lit(self.target.name))

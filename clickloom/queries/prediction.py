@@ -20,6 +20,7 @@ from clickloom.plans import classic, neural, supplied
 from clickloom.plans.datasets import dataset_folder, read_dataset, write_sequence_dataset
 from clickloom.plans.delivered_dataset import read_delivered_dataset
 from clickloom.plans.end_to_end import EndToEnd
+from clickloom.plans.tuning import tune_classifier
 from clickloom.plans.widths import compare_widths
 from clickloom.queries.ensembles import CHOSEN_GENDER_MODEL
 from clickloom.session import run_each
@@ -46,6 +47,11 @@ def boosted_trees_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return classic.train_classifier(spark, data_dir, new_folder(spark, "models"), ModelId("trees", AGE, VERSION))
 
 
+def tune_dense_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best gender model among two depths of boosted trees and two perceptrons, by three-fold cross-validation."""
+    return tune_classifier(spark, data_dir, new_folder(spark, "models"), ModelId("tuned", GENDER, VERSION))
+
+
 def softmax_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear baseline for age, fitted to convergence on all labelled users, with the ``objective`` it reached."""
     users, learner = _labelled_features(spark, data_dir, AGE), LinearSoftmax()
