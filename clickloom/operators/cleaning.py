@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from clickloom.defaults import AD_KEY, CLICK_CAP, DOMAINS, OPTIONAL_DOMAINS, SEED, USER_CAP, USER_KEY
 from clickloom.functions.numbers import clip_upper
 from clickloom.operators.activity import activity_thresholds
-from clickloom.operators.joins import lookup
+from clickloom.operators.joins import lookup, lookup_for_reuse
+from clickloom.operators.membership import split_by_keys
 from clickloom.operators.sampling import cap_per_key
-from clickloom.session import fits_broadcast
 from clickloom.sources.workspace import materialize
 
 CLEAN_COLUMNS = ("time", "user_id", "creative_id", "click_times", *DOMAINS[1:])
@@ -59,7 +59,7 @@ def clean_clicks(clicks: DataFrame, ads: DataFrame, caps: Caps = Caps(), seed: i
     The log is shuffled to the ads at most once. Only the clicks of the few heavy users are shuffled for the draw.
     """
     described = fill_missing(ads).select(*AD_KEY, *DOMAINS[1:], F.lit(True).alias("matched"))
-    joined = _lookup_for_reuse(clicks, described, AD_KEY)
+    joined = lookup_for_reuse(clicks, described, AD_KEY, "left")
     counted = joined.groupBy(*USER_KEY).agg(
         F.count("*").alias("n_raw"),
         F.count("matched").alias("n_matched"),
@@ -67,18 +67,10 @@ def clean_clicks(clicks: DataFrame, ads: DataFrame, caps: Caps = Caps(), seed: i
         clip_upper(F.count("matched"), caps.user_cap).alias("n_kept"),
     )
     users = materialize(counted, "user-counts")
-    heavy = materialize(users.where("n_kept < n_matched").select(*USER_KEY, F.lit(True).alias("heavy")), "heavy-users")
 
     clipped = joined.where("matched").withColumn("click_times", clip_upper(F.col("click_times"), caps.click_cap))
-    rows = _lookup_for_reuse(clipped.select("cohort", *CLEAN_COLUMNS), heavy, USER_KEY)
-    thinned = cap_per_key(rows.where("heavy").drop("heavy"), USER_KEY, caps.user_cap, seed)
-    return Cleaned(rows.where("heavy IS NULL").drop("heavy").unionByName(thinned), users)
-
-
-def _lookup_for_reuse(clicks: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left lookup that is cheap to read twice: one that takes a shuffle is stored."""
-    joined = lookup(clicks, table, keys, "left")
-    return joined if fits_broadcast(table) else materialize(joined, "joined-clicks")
+    heavy, light = split_by_keys(clipped.select("cohort", *CLEAN_COLUMNS), users.where("n_kept < n_matched"), USER_KEY)
+    return Cleaned(light.unionByName(cap_per_key(heavy, USER_KEY, caps.user_cap, seed)), users)
 
 
 def derive_caps(clicks: DataFrame, cohort: str, permille: int = 990) -> Caps:

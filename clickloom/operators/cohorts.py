@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.defaults import COHORTS, DOMAINS, TEST, TRAIN
-from clickloom.operators.joins import lookup
+from clickloom.defaults import AD_KEY, COHORTS, DOMAINS, TEST, TRAIN
+from clickloom.operators.membership import rows_with_keys, selective_lookup, split_by_keys
 from clickloom.operators.profiling import ads_with_traffic
+from clickloom.sources.workspace import materialize
 
 
 def _listed_by(cohort: str, listed: Column) -> Column:
@@ -25,8 +26,21 @@ def shared_values(ads: DataFrame, columns: Sequence[str] = DOMAINS) -> DataFrame
 
 def clicks_on_shared_creatives(clicks: DataFrame, ads: DataFrame) -> DataFrame:
     """The clicks on creatives that both cohorts list."""
-    shared = shared_values(ads, ["creative_id"]).select(F.col("value").alias("creative_id"))
-    return lookup(clicks, shared, ["creative_id"], "semi").select(*clicks.columns)
+    return rows_with_keys(clicks, _shared(ads, "creative_id"), ["creative_id"])
+
+
+def clicks_by_overlap(clicks: DataFrame, ads: DataFrame, column: str, shared: bool = True) -> DataFrame:
+    """The matched clicks, with their ad's ``column``, whose value both cohorts list or, unless ``shared``, only one.
+
+    The values are looked up for the ads, so the log is joined once, and only to the ads that qualify.
+    """
+    described = ads.select(*dict.fromkeys([*AD_KEY, column]))
+    inside, outside = split_by_keys(described, _shared(ads, column), [column])
+    return selective_lookup(clicks, materialize(inside if shared else outside, "chosen-ads"), AD_KEY)
+
+
+def _shared(ads: DataFrame, column: str) -> DataFrame:
+    return shared_values(ads, [column]).select(F.col("value").alias(column))
 
 
 def compare_cohorts(clicks: DataFrame, ads: DataFrame, columns: Sequence[str] = DOMAINS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.defaults import SEED
@@ -16,6 +16,7 @@ from clickloom.sources.workspace import materialize
 PROBE_FRACTION = 0.02
 # A key is hot once it would fill more than one of this many slots of a shuffle partition.
 SLOTS_PER_PARTITION = 4
+SALT = "_salt"
 
 Probe = Callable[[], DataFrame]
 
@@ -28,13 +29,13 @@ def finest_first(keys: Sequence[str]) -> list[str]:
     return list(reversed(keys))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys too frequent for one task, each with ``_ways``, the number of tasks it needs.
+def hot_keys(df: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> DataFrame:
+    """The keys too frequent for one task of a shuffle, or of ``n_tasks``, each with ``_ways``, the tasks it needs.
 
     Each holds more than one slot's share of the rows, so there are fewer of them than slots
     and the result may be broadcast.
     """
-    slots = SLOTS_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    slots = SLOTS_PER_PARTITION * (n_tasks or shuffle_partitions(df.sparkSession))
     counts = df.select(*keys).sample(PROBE_FRACTION, SEED).groupBy(*keys).count()
     ways = F.ceil(F.col("count") * slots / counts.select(F.sum("count")).scalar()).cast("int")
     return materialize(counts.select(*keys, ways.alias("_ways")).where("_ways > 1").repartition(1), "hot-keys")
@@ -57,11 +58,32 @@ def lookup(
     added = [] if how in ("semi", "anti") else [name for name in table.columns if name not in keys]
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how).select(*facts.columns, *added)
-    hot = F.broadcast(probe() if callable(probe) else hot_keys(facts if probe is None else probe, keys))
-    ways = F.coalesce("_ways", F.lit(1))
+    hot = probe() if callable(probe) else hot_keys(facts if probe is None else probe, keys)
+    joined = deal_hot_rows(facts, hot, keys).join(copy_hot_rows(table, hot, keys), [*finest_first(keys), SALT], how)
+    return joined.select(*facts.columns, *added)
+
+
+def lookup_for_reuse(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """A ``lookup`` that is cheap to read several times: one that takes a shuffle is stored."""
+    joined = lookup(facts, table, keys, how, probe)
+    return joined if fits_broadcast(table) else materialize(joined, "joined")
+
+
+def deal_hot_rows(facts: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``SALT``, which parts the rows of each of the ``hot_keys`` as many ways as it needs, and is 0 for others."""
     # A retried task deals the same way. The input partition is hashed too, so that identical rows also part.
     numbers = [name for name, data_type in facts.dtypes if data_type in ("int", "bigint")]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), ways)
-    dealt = facts.join(hot, list(keys), "left").withColumn("_salt", salt)
-    copied = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copied, [*finest_first(keys), "_salt"], how).select(*facts.columns, *added)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), _ways())
+    return facts.join(F.broadcast(hot), list(keys), "left").select(*facts.columns, F.zeroifnull(salt).alias(SALT))
+
+
+def copy_hot_rows(table: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repeat each row for every ``SALT`` that ``deal_hot_rows`` gives its key."""
+    salts = F.explode(F.sequence(F.lit(0), _ways() - 1))
+    return table.join(F.broadcast(hot), list(keys), "left").select(*table.columns, salts.alias(SALT))
+
+
+def _ways() -> Column:
+    return F.coalesce("_ways", F.lit(1))

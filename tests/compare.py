@@ -99,13 +99,32 @@ def cluster_of(spark, cores):
         yield
 
 
-def records_shuffled(spark, job):
-    """How many records ``job`` writes to shuffles."""
+def stages_of(spark, job):
+    """Run ``job``, and return Spark's figures for each of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     job()
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    # Skipped stages, which wrote nothing, are the first that Spark forgets.
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    # Skipped stages, which did nothing, are the first that Spark forgets.
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def records_shuffled(spark, job):
+    """How many records ``job`` writes to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, job))
+
+
+def plans_of(spark, job):
+    """Run ``job``, and return the physical plans of everything that it has executed, writes included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = latest()
+    job()
+    runs = (store.execution(number + 1) for number in range(before, latest()))
+    return [run.get().physicalPlanDescription() for run in runs if run.isDefined()]
