@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.defaults import AUGMENT_ABOVE, SEED, SEQUENCE_LENGTH, TRAIN, USER_KEY
@@ -83,21 +83,28 @@ def merge_summaries(
     )
 
 
-def augment_drop_one(
-    clicks: DataFrame, copies: int = 2, above: int = AUGMENT_ABOVE, length: int = SEQUENCE_LENGTH, seed: int = SEED
+def drop_one_copies(
+    users: DataFrame, eligible: Column, copies: int, length: int, above: int = AUGMENT_ABOVE, seed: int = SEED
 ) -> DataFrame:
-    """Each user's creative sequence, plus ``copies`` for train users with more than ``above`` clicks.
+    """Each row of ``summarise_users`` as ``copy_no`` 0, plus ``copies`` if eligible and over ``above`` clicks long.
 
-    A copy lacks one click, drawn from the whole history, and is then cut to ``length``.
+    A copy lacks the click at its ``dropped_position``, drawn from the whole history. All heads are then cut to
+    ``length``, so they must come with one click more than that.
     """
-    users = summarise_users(clicks, length=length + 1)
-    last_copy = F.when((F.col("cohort") == TRAIN) & (F.col("n_clicks") > above), copies).otherwise(0)
-    is_copy = F.col("copy_no") > 0
-    dropped = F.when(is_copy, F.pmod(ticket("drop one", seed, *USER_KEY, "copy_no"), "n_clicks") + 1)
-    remaining = F.slice(drop_position(F.col("head.creative_id"), F.col("dropped_position")), 1, length)
+    last_copy = F.when(eligible & (F.col("n_clicks") > above), copies).otherwise(0)
+    dropped = F.when(F.col("copy_no") > 0, F.pmod(ticket("drop one", seed, *USER_KEY, "copy_no"), "n_clicks") + 1)
     return (
         users.withColumn("copy_no", F.explode(F.sequence(F.lit(0), last_copy)))
         .withColumn("dropped_position", dropped)
-        .select(*USER_KEY, "copy_no", is_copy.alias("is_resample"), "dropped_position", remaining.alias("creative_ids"))
-        .withColumn("seq_len", F.size("creative_ids"))
+        .withColumn("head", F.slice(drop_position(F.col("head"), F.col("dropped_position")), 1, length))
     )
+
+
+def augment_drop_one(
+    clicks: DataFrame, copies: int = 2, above: int = AUGMENT_ABOVE, length: int = SEQUENCE_LENGTH, seed: int = SEED
+) -> DataFrame:
+    """Each user's creative sequence, plus flagged ``drop_one_copies`` of those of train users."""
+    users = summarise_users(clicks, length=length + 1)
+    rows = drop_one_copies(users, F.col("cohort") == TRAIN, copies, length, above, seed)
+    sequence = ["head.creative_id AS creative_ids", "size(head) AS seq_len"]
+    return rows.selectExpr(*USER_KEY, "copy_no", "copy_no > 0 AS is_resample", "dropped_position", *sequence)

@@ -7,6 +7,7 @@ exactly ``width`` finite values.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from clickloom.functions.arrays import add_vectors, divide_vector, is_finite_vec
 from clickloom.functions.draws import random_vector
 from clickloom.functions.text import token_value
 from clickloom.operators.cleaning import fill_missing, match_clicks
-from clickloom.operators.joins import lookup
-from clickloom.operators.sequences import collect_steps, earliest_clicks
+from clickloom.operators.joins import finest_first, lookup
+from clickloom.operators.sequences import collect_in_order, earliest_clicks
 from clickloom.session import fits_broadcast
 from clickloom.sources.workspace import materialize
 
@@ -71,35 +72,39 @@ def embed_steps(
     """One row for each of a user's earliest matched clicks, with the domains' vectors side by side.
 
     A token without a usable vector takes its domain's UNK vector, or zeros; ``n_unknown`` counts those.
-    Histories are cut before the wide vectors are attached. Vector tables too large to broadcast are
-    first joined to the ads, so that the steps take one shuffle rather than one per domain.
+    Histories are cut before the wide vectors are attached, and the result is partitioned by user. Vector tables too
+    large to broadcast are first joined to the ads, so that the steps take one shuffle rather than one per domain.
+    The vectors of the other domains are attached last, and are never shuffled.
     """
     tables = {domain: _vectors_by_value(token_vectors, domain, width) for domain in domains}
+    if not all(map(fits_broadcast, tables.values())):
+        # Until it is stored on its own, a domain is taken to be as large as all together.
+        tables = {domain: materialize(table, "domain-vectors") for domain, table in tables.items()}
+    small = [domain for domain in domains if fits_broadcast(tables[domain])]
+    large = [domain for domain in domains if domain not in small]
 
-    def with_vectors(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        joined, n_unknown, vectors = rows, F.lit(0), []
-        for domain, table in tables.items():
-            joined = lookup(joined, table, [domain], "left", probe=rows)
-            n_unknown += F.isnull(f"{domain}_vector").cast("int")
-            vectors.append(F.coalesce(f"{domain}_vector", _unknown_vector(token_vectors, domain, width)))
-        return joined.select(*keep, n_unknown.alias("n_unknown"), F.concat(*vectors).alias("vector"))
+    def with_vectors(rows: DataFrame, chosen: Sequence[str]) -> DataFrame:
+        return reduce(lambda joined, domain: lookup(joined, tables[domain], [domain], "left", probe=rows), chosen, rows)
 
-    step_key = [*USER_KEY, "position"]
-    if all(map(fits_broadcast, tables.values())):
-        return with_vectors(earliest_clicks(match_clicks(clicks, ads, domains), length), step_key)
-    steps = earliest_clicks(match_clicks(clicks, ads, []), length).select(*step_key, "creative_id")
-    return lookup(steps, with_vectors(fill_missing(ads), AD_KEY), AD_KEY, probe=clicks).drop("creative_id")
+    steps = earliest_clicks(match_clicks(clicks, ads, small), length)
+    if large:
+        described = with_vectors(fill_missing(ads), large).select(*AD_KEY, *[f"{domain}_vector" for domain in large])
+        steps = lookup(steps, described, AD_KEY, probe=clicks).repartition(*finest_first(USER_KEY))
+    n_unknown = sum(F.isnull(f"{domain}_vector").cast("int") for domain in domains)
+    vectors = [F.coalesce(f"{domain}_vector", _unknown_vector(token_vectors, domain, width)) for domain in domains]
+    embedded = [n_unknown.alias("n_unknown"), F.concat(*vectors).alias("vector")]
+    return with_vectors(steps, small).select(*USER_KEY, "position", *embedded)
 
 
 def embed_indexes(samples: DataFrame, table: DataFrame, domains: Sequence[str], strict: bool = True) -> DataFrame:
-    """Like ``embed_steps``, for users whose sequences are already encoded as ``idx_1``, ``idx_2`` and so on.
+    """Like ``embed_steps``, per numbered ``sample`` that is already encoded as ``idx_1``, ``idx_2`` and so on.
 
     ``table`` is the ``embedding_table`` of the vocabulary they were encoded with; an index that it lacks
     fails the job if ``strict``, and is otherwise the unknown token. Padding and a leading CLS give no step.
     """
     zipped = F.arrays_zip(*[F.col(f"idx_{place}").alias(domain) for place, domain in enumerate(domains, 1)])
-    real = samples.select(*USER_KEY, F.posexplode(F.slice(zipped, 1, F.col("seq_len"))).alias("position", "step"))
-    rows = steps = real.select(*USER_KEY, "position", "step.*").where(F.col(domains[0]) != CLS_INDEX)
+    real = samples.select("sample", F.posexplode(F.slice(zipped, 1, F.col("seq_len"))).alias("position", "step"))
+    rows = steps = real.select("sample", "position", "step.*").where(F.col(domains[0]) != CLS_INDEX)
     for domain in domains:
         columns = [F.col("idx").alias(domain), F.coalesce("pretrained", "drawn").alias(f"{domain}_vector")]
         own = materialize(table.where(F.col("domain") == domain).select(*columns), "embedding-table")
@@ -109,14 +114,14 @@ def embed_indexes(samples: DataFrame, table: DataFrame, domains: Sequence[str],
             rows = rows.withColumn(f"{domain}_vector", F.coalesce(f"{domain}_vector", unknown))
     vector = F.concat(*[f"{domain}_vector" for domain in domains])
     complaint = F.raise_error("the samples hold an index that the embedding table lacks")
-    return rows.select(*USER_KEY, "position", F.coalesce(vector, complaint).alias("vector"))
+    return rows.select("sample", "position", F.coalesce(vector, complaint).alias("vector"))
 
 
-def sequence_inputs(embedded_steps: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
-    """Per user: ``seq_len``, the totals of the ``summed`` counts, and ``inputs``, all step vectors end to end."""
+def sequence_inputs(embedded_steps: DataFrame, summed: Sequence[str] = (), by: Sequence[str] = USER_KEY) -> DataFrame:
+    """Per sequence: ``seq_len``, the totals of the ``summed`` counts, and ``inputs``, all step vectors end to end."""
     totals = [F.aggregate(name, F.lit(0), lambda total, count: total + count).alias(name) for name in summed]
-    users = collect_steps(embedded_steps, [*summed, "vector"])
-    return users.select(*USER_KEY, "seq_len", *totals, F.flatten("vector").alias("inputs"))
+    users = collect_in_order(embedded_steps, by, ["position"], [*summed, "vector"])
+    return users.select(*by, "seq_len", *totals, F.flatten("vector").alias("inputs"))
 
 
 def ad_vectors(

@@ -90,12 +90,29 @@ def encode_clicks(
 
     A leading CLS takes one of the places and counts in ``seq_len``.
     """
-    names = [f"{domain}_idx" for domain in domains]
-    encoded = lookup(clicks, _describe_ads(ads, vocabulary, "idx", domains).fillna(UNKNOWN_INDEX, names), AD_KEY)
-    users = collect_steps(earliest_clicks(encoded, length - with_cls), names)
-    columns = {name: prepend_cls(F.col(name)) if with_cls else F.col(name) for name in names}
-    padded = [pad(indexes, length).alias(name) for name, indexes in columns.items()]
-    return users.select(*USER_KEY, *padded, (F.col("seq_len") + int(with_cls)).alias("seq_len"))
+    return encode_histories(lookup(clicks, ad_indexes(ads, vocabulary, domains), AD_KEY), domains, length, with_cls)
+
+
+def index_columns(domains: Sequence[str]) -> list[str]:
+    return [f"{domain}_idx" for domain in domains]
+
+
+def ad_indexes(ads: DataFrame, vocabulary: DataFrame, domains: Sequence[str]) -> DataFrame:
+    """Every ad's ``<domain>_idx``, which for a token outside the vocabulary is that of the unknown token."""
+    return _describe_ads(ads, vocabulary, "idx", domains).fillna(UNKNOWN_INDEX, index_columns(domains))
+
+
+def encode_histories(indexed: DataFrame, domains: Sequence[str], length: int, with_cls: bool = False) -> DataFrame:
+    """``encode_clicks``, for clicks that already have their ``ad_indexes``."""
+    users = collect_steps(earliest_clicks(indexed, length - with_cls), index_columns(domains))
+    return pad_indexes(users, domains, length, with_cls).select(*USER_KEY, *index_columns(domains), "seq_len")
+
+
+def pad_indexes(users: DataFrame, domains: Sequence[str], length: int, with_cls: bool = False) -> DataFrame:
+    """Pad every ``<domain>_idx`` to ``length``, behind a leading CLS if asked, and set ``seq_len``."""
+    columns = {name: prepend_cls(F.col(name)) if with_cls else F.col(name) for name in index_columns(domains)}
+    padded = {name: pad(indexes, length) for name, indexes in columns.items()}
+    return users.withColumns({**padded, "seq_len": F.size(index_columns(domains)[0]) + int(with_cls)})
 
 
 def encode_token_sequences(

@@ -19,3 +19,7 @@ def publish_report(spark: SparkSession, folder: str, name: str, facts: Report) -
     log.info("%s: %s", name, facts)
     files.write_json(spark, f"{folder}/reports/{name}.json", facts)
     return facts
+
+
+def read_report(spark: SparkSession, folder: str, name: str) -> Report:
+    return files.read_json(spark, f"{folder}/reports/{name}.json")

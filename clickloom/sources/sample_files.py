@@ -18,7 +18,7 @@ from clickloom.functions.draws import ticket
 from clickloom.functions.labels import flagged_label
 from clickloom.functions.text import DECIMAL_NUMBER, ID_DIGITS, INT_DIGITS, join_fields, matches, split_fields
 from clickloom.operators.joins import finest_first
-from clickloom.sources.lines import read_numbered_lines, write_lines
+from clickloom.sources.lines import read_numbered_lines
 
 
 @dataclass(frozen=True)
@@ -43,16 +43,19 @@ SPECIAL_LAYOUTS = {
 }
 
 
-def write_samples(
-    samples: DataFrame, fields: Sequence[Column], path: str, partition_by: Sequence[str], seed: int = SEED
-) -> None:
-    """Write each user's id and the arrays in ``fields`` as one line, with the users in random order.
+def sample_line(fields: Sequence[Column]) -> Column:
+    """The user's id and the entries of the arrays in ``fields``, as one line."""
+    return join_fields(F.array("user_id"), *fields)
 
-    Rows that are already partitioned by user are only sorted, not shuffled again.
+
+def in_random_order(samples: DataFrame, partition_by: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Shuffle the samples of every output. Those of one user, told apart by any ``copy_no``, go their own ways.
+
+    Without copies, rows that are already partitioned by user are only sorted.
     """
-    order = ticket("sample files", seed, "user_id")
-    shuffled = samples.repartition(*finest_first(USER_KEY)).sortWithinPartitions(*partition_by, order)
-    write_lines(shuffled, join_fields(F.array("user_id"), *fields), path, partition_by)
+    copy = ["copy_no"] if "copy_no" in samples.columns else []
+    order = ticket("sample files", seed, "user_id", *copy)
+    return samples.repartition(*finest_first(USER_KEY), *copy).sortWithinPartitions(*partition_by, order)
 
 
 def _has_fields(n_integers: int, n_decimals: int) -> Column:
