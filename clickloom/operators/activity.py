@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.defaults import TEST, TRAIN
@@ -58,22 +58,32 @@ def activity_thresholds(
     return quantiles(activity_measures(clicks, measures), ["cohort", "measure"], permilles)
 
 
-def activity_histogram(clicks: DataFrame, bounds: Mapping[tuple[str, str], int] = HISTOGRAM_BOUNDS) -> DataFrame:
-    """How many keys have each row count, up to the bound for their cohort and key name."""
+def tail_bound(key_name: Column, bounds: Mapping[tuple[str, str], int] = HISTOGRAM_BOUNDS) -> Column:
+    """The bound for a row's cohort and key name; null if there is none."""
     bound = F.lit(None)
     for (cohort, key), top in bounds.items():
-        bound = F.when((F.col("cohort") == cohort) & (F.col("key_name") == key), top).otherwise(bound)
-    below_tail = activity_counts(clicks).where(F.col("n_rows") <= bound)
+        bound = F.when((F.col("cohort") == cohort) & (key_name == key), top).otherwise(bound)
+    return bound
+
+
+def activity_histogram(clicks: DataFrame, bounds: Mapping[tuple[str, str], int] = HISTOGRAM_BOUNDS) -> DataFrame:
+    """How many keys have each row count, up to the bound for their cohort and key name."""
+    below_tail = activity_counts(clicks).where(F.col("n_rows") <= tail_bound(F.col("key_name"), bounds))
     return below_tail.groupBy("cohort", "key_name", "n_rows").agg(F.count("*").alias("n_keys"))
 
 
 def truncation_coverage(clicks: DataFrame, lengths: Sequence[int] = CANDIDATE_LENGTHS) -> DataFrame:
     """Per sequence length: the share of users it leaves whole and the share of clicks it keeps."""
     users = rows_per_key(clicks, "user_id").groupBy("cohort", "n_rows").agg(F.count("*").alias("users"))
+    return coverage_of_histogram(users, ["cohort"], lengths)
+
+
+def coverage_of_histogram(users: DataFrame, by: Sequence[str], lengths: Sequence[int] = CANDIDATE_LENGTHS) -> DataFrame:
+    """``truncation_coverage`` per group, from the number of ``users`` with each ``n_rows``."""
     size, count, length = F.col("n_rows"), F.col("users"), F.col("max_len")
     return (
         users.withColumn("max_len", F.explode(F.lit(list(lengths))))
-        .groupBy("cohort", "max_len")
+        .groupBy(*by, "max_len")
         .agg(
             F.sum(count).alias("n_users"),
             (F.sum(F.when(size <= length, count).otherwise(0)) / F.sum(count)).alias("user_share"),

@@ -19,6 +19,7 @@ from clickloom.operators.ranking import first_rows
 from clickloom.sources.workspace import materialize
 
 QUARTILES = {"p25": 250, "p50": 500, "p75": 750}
+COLUMN_KEY = ("cohort", "table_name", "column_name")
 
 
 def _data_columns(df: DataFrame) -> list[str]:
@@ -58,14 +59,18 @@ def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     The tables are scanned once, into counts per value; every statistic is read from those counts.
     """
-    by = ["cohort", "table_name", "column_name"]
     cells = [
         df.unpivot("cohort", _data_columns(df), "column_name", "value").withColumns(
             {"table_name": F.lit(name), "value": F.col("value").cast("bigint")}
         )
         for name, df in tables.items()
     ]
-    counts = sorted_value_counts(reduce(DataFrame.unionByName, cells), by)
+    return describe_counts(sorted_value_counts(reduce(DataFrame.unionByName, cells), COLUMN_KEY))
+
+
+def describe_counts(counts: DataFrame) -> DataFrame:
+    """``describe_columns``, from the ``sorted_value_counts`` of each ``COLUMN_KEY``."""
+    by = list(COLUMN_KEY)
     quartiles = (
         quantiles_of_counts(counts, by, list(QUARTILES.values()))
         .groupBy(*by)
@@ -102,14 +107,22 @@ def ads_with_traffic(clicks: DataFrame, ads: DataFrame) -> DataFrame:
 
     Counting first keeps the click log out of the join, whatever its skew.
     """
-    traffic = rows_per_key(clicks, "creative_id", "n_clicks")
+    return join_traffic(ads, rows_per_key(clicks, "creative_id", "n_clicks"))
+
+
+def join_traffic(ads: DataFrame, traffic: DataFrame) -> DataFrame:
+    """``ads_with_traffic``, from the ``n_clicks`` of each cohort's creatives."""
     joined = ads.withColumn("listed", F.lit(True)).join(traffic, list(AD_KEY), "full")
     return joined.fillna({"listed": False, "n_clicks": 0})
 
 
 def missing_rates(clicks: DataFrame, ads: DataFrame, columns: Sequence[str] = OPTIONAL_DOMAINS) -> DataFrame:
     """How often a column is missing, per ad and per click. A click on an unlisted ad is not missing."""
-    per_ad = ads_with_traffic(clicks, ads)
+    return missing_rates_of_traffic(ads_with_traffic(clicks, ads), columns)
+
+
+def missing_rates_of_traffic(per_ad: DataFrame, columns: Sequence[str] = OPTIONAL_DOMAINS) -> DataFrame:
+    """``missing_rates``, from ``ads_with_traffic``."""
     cells = per_ad.unpivot(["cohort", "listed", "n_clicks"], list(columns), "column_name", "value")
     weighted = cells.select(
         "cohort",

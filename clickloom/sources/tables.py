@@ -79,10 +79,18 @@ def read_clicks(spark: SparkSession, folder: str, cohorts: Sequence[str] = COHOR
 
 def read_ads(spark: SparkSession, folder: str, cohorts: Sequence[str] = COHORTS) -> DataFrame:
     """One row per cohort and creative, with every domain as a number and missing values as null."""
-    ads = _read_cohorts(spark, folder, cohorts, "ad_catalog", "ad.csv", AD_FIELDS)
+    return parse_ads(_read_cohorts(spark, folder, cohorts, "ad_catalog", "ad.csv", AD_FIELDS))
+
+
+def parse_ads(ads: DataFrame) -> DataFrame:
+    """Read product and industry as numbers. Anything but 1 to 18 digits is missing."""
     return ads.withColumns({name: parse_id(F.col(name)) for name in OPTIONAL_DOMAINS})
 
 
+def has_labels(spark: SparkSession, folder: str) -> bool:
+    return has_table(spark, folder, "user_labels") or files.exists(spark, f"{folder}/{TRAIN}/user.csv")
+
+
 def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Age and gender of the train users, as stored."""
     if has_table(spark, folder, "user_labels"):
