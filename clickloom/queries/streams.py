@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from the stored tables in several instalments with a restart between them."""
+"""The streaming jobs, each reading its stored table in several batches."""
 
 from __future__ import annotations
 
@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.defaults import AGE
 from clickloom.queries.sql_parts import MATCHED, VOTED
-from clickloom.sources.tables import read_clicks, read_table
-from clickloom.streaming.catalogue import backfill
+from clickloom.sources.workspace import new_folder
+from clickloom.streaming.catalogue import run_on_table
+
+
+def _run(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    return run_on_table(spark, name, data_dir, new_folder(spark, name))
 
 
 def stream_clean_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean log that results from enriching and clipping clicks as they arrive."""
-    return backfill(read_clicks(spark, data_dir), "clean-log", data_dir)
+    return _run(spark, "clean-log", data_dir)
 
 
 STREAM_CLEAN_CLICKS_SQL = f"""
@@ -23,7 +27,7 @@ SELECT * EXCLUDE (position) REPLACE (if(click_times > 2, 2, click_times) AS clic
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct users and clipped clicks per day, kept current while clicks arrive, late ones included."""
-    return backfill(read_clicks(spark, data_dir), "daily-activity", data_dir)
+    return _run(spark, "daily-activity", data_dir)
 
 
 STREAM_DAILY_ACTIVITY_SQL = """
@@ -35,7 +39,7 @@ FROM click_log GROUP BY ALL
 
 def stream_user_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's earliest 46 creatives and advertisers, kept current while clicks arrive out of order."""
-    return backfill(read_clicks(spark, data_dir), "user-sequences", data_dir)
+    return _run(spark, "user-sequences", data_dir)
 
 
 STREAM_USER_SEQUENCES_SQL = f"""
@@ -49,13 +53,13 @@ FROM matched GROUP BY cohort, user_id
 
 def stream_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's age prediction from their mean creative vector, refreshed as their clicks arrive."""
-    users = backfill(read_clicks(spark, data_dir), "user-scores", data_dir)
+    users = _run(spark, "user-scores", data_dir)
     return users.drop("n_clicks").withColumnRenamed("predicted", AGE.export_column)
 
 
 def stream_vote_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The majority vote, kept current while the members' exports arrive."""
-    return backfill(read_table(spark, data_dir, "model_exports"), "vote-fusion", data_dir)
+    return _run(spark, "vote-fusion", data_dir)
 
 
 STREAM_VOTE_FUSION_SQL = f"WITH {VOTED} SELECT target, user_id, n_votes, predicted, max_freq FROM voted"

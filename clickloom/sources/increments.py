@@ -1,41 +1,33 @@
-"""Parquet tables that grow batch by batch, for jobs that must survive a stop at any point.
+"""Parquet tables that are partitioned by the batch that wrote each row, for jobs that must survive a stop.
 
 Batches are numbered 0, 1, 2 and so on, and one counts only once its marker file exists. A rerun replaces what an
-unfinished batch left behind and skips a finished one. The latest marker says all that a reader needs.
-
-A writer removes the markers and files that it has made itself as soon as nothing reads them any more. What an
-earlier run made is left alone.
+unfinished batch left behind and skips a finished one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.operators.ranking import first_rows
-from clickloom.session import run_each, shuffle_partitions
+from clickloom.session import run_each
 from clickloom.sources import files
 from clickloom.sources.tables import no_rows
 from clickloom.sources.workspace import store
 
-# For every bucket of an upserted table, the folders that hold its rows, oldest first.
-Chains = list[list[str]]
+# Every batch of an upserted table has this many folders at most, each with as many files as its size needs.
+N_BUCKETS = 16
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class BatchedTables:
-    """Tables in one folder whose batches are added together or not at all. There is one writer at a time.
-
-    ``made`` holds the paths, below the folder, that this writer has made and not yet removed.
-    """
+    """Tables in one folder whose batches are added together or not at all. There is one writer at a time."""
 
     spark: SparkSession
     folder: str
-    made: set[str] = field(default_factory=set, init=False)
 
     def next_batch(self) -> int:
         return max(map(int, files.list_names(self.spark, f"{self.folder}/finished")), default=-1) + 1
@@ -43,32 +35,23 @@ class BatchedTables:
     def has(self, batch: int) -> bool:
         return batch < self.next_batch()
 
-    def add(
-        self,
-        batch: int,
-        appends: Mapping[str, DataFrame] | None = None,
-        upserts: Mapping[UpsertTable, DataFrame] | None = None,
-    ) -> None:
-        """Add one batch: rows for the named tables, split by cohort if they have one, and changed rows to upsert."""
-        expected, appends = self.next_batch(), appends or {}
+    def add(self, batch: int, tables: Mapping[str, DataFrame]) -> None:
+        """Add one batch of rows to each named table, split by their ``bucket`` or else ``cohort``, if they have one."""
+        expected = self.next_batch()
         if batch < expected:
             return
         if batch > expected:
             raise ValueError(f"{self.folder} takes batch {expected} next, not {batch}")
 
         def append(name: str) -> None:
-            split = ["cohort"] if "cohort" in appends[name].columns else []
-            store(appends[name], f"{self.folder}/{name}/batch={batch}", split)
+            split = [column for column in ("bucket", "cohort") if column in tables[name].columns]
+            store(tables[name], f"{self.folder}/{name}/batch={batch}", split[:1])
 
-        run_each(self.spark, append, appends)
-        before = self.chains()
-        after = before | {table.name: table.write_changes(batch, rows) for table, rows in (upserts or {}).items()}
-        files.publish_json(self.spark, f"{self.folder}/finished", str(batch), after)
-        self.made.add(f"finished/{batch}")
-        self._expire(_paths_of(batch - 1, before), _paths_of(batch, after))
+        run_each(self.spark, append, tables)
+        files.publish_json(self.spark, f"{self.folder}/finished", str(batch), sorted(tables))
 
     def read(self, table: str, schema: str, latest_only: bool = False) -> DataFrame:
-        """The rows that the finished batches, or the latest of them, have appended, each with its ``batch``."""
+        """The rows that the finished batches, or the latest of them, have added, each with its ``batch``."""
         empty, latest = no_rows(self.spark, f"{schema}, batch bigint"), self.next_batch() - 1
         if latest < 0:
             return empty
@@ -77,87 +60,31 @@ class BatchedTables:
         rows = reader.parquet(f"{root}/batch={latest}" if latest_only else root)
         return rows.where(F.col("batch") <= latest).select(*empty.columns)
 
-    def chains(self) -> dict[str, Chains]:
-        """What the latest marker says of the upserted tables."""
-        latest = self.next_batch() - 1
-        return files.read_json(self.spark, f"{self.folder}/finished/{latest}") if latest >= 0 else {}
-
-    def _expire(self, previous: set[str], current: set[str]) -> None:
-        """Remove what this writer has made and superseded. The previous state stays, for readers still at work."""
-        for path in self.made - previous - current:
-            files.remove_own(self.spark, f"{self.folder}/{path}")
-            self.made.remove(path)
-
 
-def _paths_of(batch: int, tables: Mapping[str, Chains]) -> set[str]:
-    """The marker of a batch, the bucket folders that it names, and the folders around those."""
-    buckets = {path for chains in tables.values() for chain in chains for path in chain}
-    return {f"finished/{batch}", *buckets, *(path.rpartition("/")[0] for path in buckets)}
-
-
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class UpsertTable:
-    """A batched table with one current row per key, in buckets by a hash of the key.
-
-    A batch writes only the changed rows, and a lookup opens only the buckets of its keys. A bucket is rewritten in
-    one piece when more than ``longest_chain`` batches have changed it. The number of buckets is fixed by the first
-    batch: ``n_buckets``, or else the session's number of shuffle partitions.
-    """
+    """A batched table to which each batch adds its changed rows. A key's current row is that of its latest batch."""
 
     store: BatchedTables
     name: str
     key: Sequence[str]
     schema: str
-    longest_chain: int = 16
-    n_buckets: int | None = None
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key occurs in ``keys``."""
-        chains = self._chains()
-        if keys is None:
-            return self._current(chains)
-        touched = keys.select(self._bucket(len(chains))).distinct().collect()
-        return self._current([chains[bucket] for (bucket,) in touched], keys)
 
     def upsert(self, batch: int, changed: DataFrame, **appends: DataFrame) -> None:
         """Insert or replace the ``changed`` rows, in one batch with ``appends`` to other tables."""
-        self.store.add(batch, appends, {self: changed})
-
-    def write_changes(self, batch: int, changed: DataFrame) -> Chains:
-        """Write a batch's files, and return the chains that hold once its marker is in place."""
-        chains = self._chains()
-        for bucket, path in self._write(changed, f"changes-{batch}", batch, len(chains)):
-            chains[bucket].append(path)
-        if long := [chain for chain in chains if len(chain) > self.longest_chain]:
-            for bucket, path in self._write(self._current(long), f"whole-{batch}", batch, len(chains)):
-                chains[bucket] = [path]
-        return chains
-
-    def _chains(self) -> Chains:
-        stored = self.store.chains().get(self.name)
-        return stored or [[] for _ in range(self.n_buckets or shuffle_partitions(self.store.spark))]
-
-    def _bucket(self, n_buckets: int) -> Column:
+        placed = changed.select(*StructType.fromDDL(self.schema).names, self._bucket()).hint("rebalance", "bucket")
+        self.store.add(batch, {self.name: placed, **appends})
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those with a key in ``keys``, for which only their buckets are read."""
+        rows = self.store.read(self.name, f"{self.schema}, bucket int")
+        if keys is not None:
+            touched = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+            rows = rows.where(F.col("bucket").isin(touched)).join(keys.select(*self.key), list(self.key), "semi")
+        latest = F.max_by(F.struct(*StructType.fromDDL(self.schema).names), "batch")
+        return rows.groupBy(*self.key).agg(latest.alias("_latest")).select("_latest.*")
+
+    def _bucket(self) -> Column:
         declared = StructType.fromDDL(self.schema)
         key = [F.col(name).cast(declared[name].dataType) for name in self.key]
-        return F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("int").alias("bucket")
-
-    def _write(self, rows: DataFrame, name: str, batch: int, n_buckets: int) -> Iterable[tuple[int, str]]:
-        placed = rows.select("*", F.lit(batch).cast("bigint").alias("batch"), self._bucket(n_buckets))
-        path = f"{self.name}/{name}"
-        store(placed.hint("rebalance", "bucket"), f"{self.store.folder}/{path}", ["bucket"])
-        buckets = [f"{path}/{folder}" for folder in files.list_names(self.store.spark, f"{self.store.folder}/{path}")]
-        self.store.made.update([path, *buckets])
-        return [(int(bucket.rpartition("=")[2]), bucket) for bucket in buckets]
-
-    def _current(self, chains: Chains, keys: DataFrame | None = None) -> DataFrame:
-        empty = no_rows(self.store.spark, self.schema)
-        paths = [f"{self.store.folder}/{path}" for chain in chains for path in chain]
-        if not paths:
-            return empty
-        rows = self.store.spark.read.schema(f"{self.schema}, batch bigint").parquet(*paths, recursiveFileLookup=True)
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key), list(self.key), "semi")
-        if max(map(len, chains)) > 1:
-            rows = first_rows(rows, self.key, [F.desc("batch")], 1, "_recency")
-        return rows.select(*empty.columns)
+        return F.pmod(F.xxhash64(*key), F.lit(N_BUCKETS)).cast("int").alias("bucket")

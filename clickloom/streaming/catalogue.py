@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickloom.defaults import VECTOR_WIDTH
 from clickloom.operators.voting import ensemble_members
@@ -11,8 +12,7 @@ from clickloom.plans.embeddings import read_item_vectors
 from clickloom.plans.supplied import DENSE_NET, read_supplied_net
 from clickloom.session import estimated_bytes, session_with, task_count
 from clickloom.sources import files
-from clickloom.sources.tables import read_ads, read_table
-from clickloom.sources.workspace import new_folder
+from clickloom.sources.tables import read_ads, read_clicks, read_table
 from clickloom.streaming import clicks, votes
 from clickloom.streaming.job import StreamJob, read_arrivals
 
@@ -25,14 +25,16 @@ STREAMED_TABLES = {
     "vote-fusion": "model_exports",
 }
 
-# How much of a stored table one state partition of a backfill looks after.
+# How much of a stored table one state partition looks after.
 FEWEST_BYTES_PER_TASK = 2**16
 MOST_BYTES_PER_TASK = 2**26
 
 
-def open_job(spark: SparkSession, name: str, inbox: str, data_dir: str, output_dir: str) -> StreamJob:
+def open_job(
+    spark: SparkSession, name: str, inbox: str, data_dir: str, output_dir: str, files_per_batch: int | None = None
+) -> StreamJob:
     """The named job on the files that arrive in ``inbox``. Opened on an earlier ``output_dir``, it continues."""
-    stream = read_arrivals(spark, inbox, STREAMED_TABLES[name])
+    stream = read_arrivals(spark, inbox, STREAMED_TABLES[name], files_per_batch)
     if name == "daily-activity":
         return clicks.daily_activity(stream, output_dir)
     if name == "vote-fusion":
@@ -40,28 +42,31 @@ def open_job(spark: SparkSession, name: str, inbox: str, data_dir: str, output_d
     ads = read_ads(spark, data_dir)
     if name == "clean-log":
         return clicks.clean_log(stream, ads, output_dir)
+    so_far = spark.read.schema(stream.schema).parquet(inbox, recursiveFileLookup=True)
     if name == "user-sequences":
-        return clicks.user_sequences(stream, ads, output_dir)
+        return clicks.user_sequences(stream, ads, output_dir, so_far)
     vectors = read_item_vectors(spark, data_dir, DENSE_NET.domains, VECTOR_WIDTH).table
-    return clicks.user_scores(stream, ads, vectors, *read_supplied_net(spark, data_dir, DENSE_NET), output_dir)
+    return clicks.user_scores(stream, ads, vectors, *read_supplied_net(spark, data_dir, DENSE_NET), output_dir, so_far)
 
 
-def backfill(history: DataFrame, name: str, data_dir: str, instalments: int = 3) -> DataFrame:
-    """Feed a stored table, unchanged, through the named job and return the job's result.
+def run_on_table(spark: SparkSession, name: str, data_dir: str, output_dir: str, n_batches: int = 3) -> DataFrame:
+    """Let the named job read its table of a data folder as a stream of several batches, and return the job's result.
 
-    The rows are dealt in turn into several instalments, which also parts the copies of a repeated row.
-    The job is stopped and restarted between them.
+    A batch is made of whole files. So a table that is not a folder of enough Parquet files is first copied into one.
     """
-    spark = history.sparkSession
-    folder = new_folder(spark, name)
-    dealt = history.withColumn("instalment", F.monotonically_increasing_id() % instalments)
-    dealt.write.partitionBy("instalment").parquet(f"{folder}/waiting")
-    files.make_folder(spark, f"{folder}/inbox")
+    table = STREAMED_TABLES[name]
+    rows = read_clicks(spark, data_dir) if table == "click_log" else read_table(spark, data_dir, table)
+    source = f"{data_dir}/{table}.parquet"
+    if _count_files(spark, source) < max(n_batches, 2):
+        source = f"{output_dir}/source"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(source)
     # Spark never coalesces state partitions, so their number is fitted to the table here.
-    partitions = task_count(spark, estimated_bytes(history), FEWEST_BYTES_PER_TASK, MOST_BYTES_PER_TASK)
+    partitions = task_count(spark, estimated_bytes(rows), FEWEST_BYTES_PER_TASK, MOST_BYTES_PER_TASK)
     session = session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})
-    job = open_job(session, name, f"{folder}/inbox", data_dir, f"{folder}/output")
-    for number, instalment in enumerate(files.list_names(spark, f"{folder}/waiting")):
-        files.move(spark, f"{folder}/waiting/{instalment}", f"{folder}/inbox/{number}")
-        job.catch_up()
+    job = open_job(session, name, source, data_dir, output_dir, math.ceil(_count_files(spark, source) / n_batches))
+    job.catch_up()
     return job.result()
+
+
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return sum(name.endswith(".parquet") for name in files.list_names(spark, folder))

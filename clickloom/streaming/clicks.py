@@ -1,40 +1,43 @@
 """Jobs on a stream of clicks.
 
-They work on each batch with the batch operators, and so share their handling of hot users and
-creatives. Their stored tables are all the state that they need.
+Running totals are streaming aggregations, so Spark keeps them in its state store and adds up a hot user's clicks
+before they are shuffled. Every batch writes just the rows that it has changed.
+
+A stream cannot be probed for hot creatives. The jobs that join it to the ads seek them in ``known``, any clicks at
+hand, which matters only for ads beyond the broadcast limit, and never to a result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from clickloom.defaults import AD_KEY, CLICK_CAP, SEQUENCE_LENGTH, USER_KEY
 from clickloom.functions.numbers import clip_upper
 from clickloom.models.layers import Weights
 from clickloom.models.networks import Network
 from clickloom.models.scoring import score_users
-from clickloom.operators.cleaning import enrich_clicks, match_clicks
+from clickloom.operators.cleaning import enrich_clicks
 from clickloom.operators.joins import lookup
-from clickloom.operators.sequences import merge_summaries, summarise_users
-from clickloom.operators.vectors import ad_vectors, mean_vector, merge_vector_sums, sum_per_user
+from clickloom.operators.sequences import CLICK_ORDER
+from clickloom.operators.vectors import ad_vectors, mean_vector, sum_per_user
 from clickloom.sources.clean_log import CLEAN_FIELDS
 from clickloom.sources.increments import BatchedTables, UpsertTable
+from clickloom.sources.tables import SCHEMAS, no_rows
 from clickloom.sources.workspace import materialize
 from clickloom.streaming.job import StreamJob
 
 DAY_KEY = ("cohort", "time")
 DAY_SCHEMA = "cohort string, time int, n_rows bigint, n_users bigint, n_clicks bigint"
-VISIT_KEY = (*DAY_KEY, "user_id")
-VISIT_SCHEMA = "cohort string, time int, user_id bigint"
 SEQUENCE_SCHEMA = (
     "cohort string, user_id bigint, n_clicks bigint, last_time int, "
-    "head array<struct<time: int, creative_id: bigint, advertiser_id: bigint>>"
-)
-SCORE_SCHEMA = (
-    "cohort string, user_id bigint, n_clicks bigint, n_known bigint, "
-    "total array<double>, prob array<double>, predicted int"
+    "creative_ids array<bigint>, advertiser_ids array<bigint>"
 )
+SCORE_SCHEMA = "cohort string, user_id bigint, n_clicks bigint, n_known bigint, prob array<double>, predicted int"
 
 
 def clean_log(clicks: DataFrame, ads: DataFrame, output_dir: str, click_cap: int = CLICK_CAP) -> StreamJob:
@@ -51,54 +54,54 @@ def clean_log(clicks: DataFrame, ads: DataFrame, output_dir: str, click_cap: int
 
 
 def daily_activity(clicks: DataFrame, output_dir: str, click_cap: int = CLICK_CAP) -> StreamJob:
-    """Keep rows, exact distinct users and clipped clicks per cohort and day.
-
-    A second table holds the days on which each user has been seen, so that a user adds to a day only once.
-    """
-    store = BatchedTables(clicks.sparkSession, output_dir)
-    days = UpsertTable(store, "days", DAY_KEY, DAY_SCHEMA)
-    visits = UpsertTable(store, "visits", VISIT_KEY, VISIT_SCHEMA)
-
-    def upsert(rows: DataFrame, batch: int) -> None:
-        clipped = F.coalesce(clip_upper(F.col("click_times"), click_cap), F.lit(0))
-        fresh = rows.groupBy(*VISIT_KEY).agg(F.count("*").alias("n_rows"), F.sum(clipped).alias("n_clicks"))
-        fresh = materialize(fresh, "visits")
-        first = materialize(fresh.select(*VISIT_KEY).join(visits.read(fresh), list(VISIT_KEY), "anti"), "first-visits")
-        added = fresh.unionByName(first.withColumn("n_users", F.lit(1)), allowMissingColumns=True)
-        both = added.unionByName(days.read(fresh.select(*DAY_KEY).distinct()), allowMissingColumns=True)
-        changed = both.groupBy(*DAY_KEY).agg(*[F.sum(name).alias(name) for name in ("n_rows", "n_users", "n_clicks")])
-        store.add(batch, upserts={days: changed, visits: first})
-
-    return StreamJob(clicks, store, upsert, days.read)
-
+    """Keep rows, exact distinct users and clipped clicks per cohort and day."""
+    visits = clicks.select(*DAY_KEY, "user_id")
+    first_visits = visits.mapInArrow(_without_repeats, visits.schema).distinct().withColumn("n_users", F.lit(1))
+    clipped = F.zeroifnull(clip_upper(F.col("click_times"), click_cap))
+    rows = clicks.select(*DAY_KEY, F.lit(1).alias("n_rows"), clipped.alias("n_clicks"))
+    totals = [F.sum(name).alias(name) for name in ("n_rows", "n_users", "n_clicks")]
+    days = rows.unionByName(first_visits, allowMissingColumns=True).groupBy(*DAY_KEY).agg(*totals)
+    return StreamJob.upserting(days, _table(clicks, output_dir, "days", DAY_KEY, DAY_SCHEMA))
+
+
+def user_sequences(
+    clicks: DataFrame, ads: DataFrame, output_dir: str, known: DataFrame | None = None, length: int = SEQUENCE_LENGTH
+) -> StreamJob:
+    """Keep each user's click count, last time and earliest creatives and advertisers. State is bounded per user."""
+    matched = _join_ads(clicks, ads.select(*AD_KEY, "advertiser_id"), known)
+    earliest = InternalFunction.collect_top_k(F.struct(*CLICK_ORDER, "advertiser_id"), length, reverse=True)
+    users = matched.groupBy(*USER_KEY).agg(
+        F.count("*").alias("n_clicks"), F.max("time").alias("last_time"), F.sort_array(earliest).alias("head")
+    )
+    arrays = users.selectExpr("*", "head.creative_id AS creative_ids", "head.advertiser_id AS advertiser_ids")
+    return StreamJob.upserting(arrays, _table(clicks, output_dir, "users", USER_KEY, SEQUENCE_SCHEMA))
 
-def user_sequences(clicks: DataFrame, ads: DataFrame, output_dir: str, length: int = SEQUENCE_LENGTH) -> StreamJob:
-    """Keep each user's click count, last time and earliest creatives and advertisers."""
-    table = UpsertTable(BatchedTables(clicks.sparkSession, output_dir), "users", USER_KEY, SEQUENCE_SCHEMA)
 
-    def upsert(rows: DataFrame, batch: int) -> None:
-        matched = match_clicks(rows, ads, ["advertiser_id"])
-        fresh = materialize(summarise_users(matched, ["advertiser_id"], length), "new-users")
-        table.upsert(batch, merge_summaries(table.read(fresh), fresh, length))
+def user_scores(
+    clicks: DataFrame,
+    ads: DataFrame,
+    token_vectors: DataFrame,
+    network: Network,
+    weights: Weights,
+    output_dir: str,
+    known: DataFrame | None = None,
+) -> StreamJob:
+    """Keep each user's sum of creative vectors, and rescore the users with new clicks from its mean."""
+    sums = sum_per_user(_join_ads(clicks, materialize(ad_vectors(ads, token_vectors), "ad-vectors"), known))
+    scored = score_users(sums.withColumn("inputs", mean_vector()).drop("total"), network, weights)
+    return StreamJob.upserting(scored, _table(clicks, output_dir, "users", USER_KEY, SCORE_SCHEMA))
 
-    def result() -> DataFrame:
-        arrays = ["head.creative_id AS creative_ids", "head.advertiser_id AS advertiser_ids"]
-        return table.read().selectExpr(*USER_KEY, "n_clicks", "last_time", *arrays)
 
-    return StreamJob(clicks, table.store, upsert, result)
+def _table(clicks: DataFrame, output_dir: str, name: str, key: tuple[str, ...], schema: str) -> UpsertTable:
+    return UpsertTable(BatchedTables(clicks.sparkSession, output_dir), name, key, schema)
 
 
-def user_scores(
-    clicks: DataFrame, ads: DataFrame, token_vectors: DataFrame, network: Network, weights: Weights, output_dir: str
-) -> StreamJob:
-    """Keep each user's sum of creative vectors, and rescore the users with new clicks from its mean."""
-    table = UpsertTable(BatchedTables(clicks.sparkSession, output_dir), "users", USER_KEY, SCORE_SCHEMA)
-    vectors = materialize(ad_vectors(ads, token_vectors), "ad-vectors")
-    shared = clicks.sparkSession.sparkContext.broadcast(weights)
+def _join_ads(clicks: DataFrame, table: DataFrame, known: DataFrame | None) -> DataFrame:
+    probe = no_rows(clicks.sparkSession, SCHEMAS["click_log"]) if known is None else known
+    return lookup(clicks, table, AD_KEY, probe=probe)
 
-    def upsert(rows: DataFrame, batch: int) -> None:
-        fresh = materialize(sum_per_user(lookup(rows, vectors, AD_KEY)), "new-users")
-        merged = merge_vector_sums(table.read(fresh), fresh)
-        table.upsert(batch, score_users(merged.withColumn("inputs", mean_vector()), network, shared))
 
-    return StreamJob(clicks, table.store, upsert, lambda: table.read().drop("total"))
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark drops a stream's repeats only after the shuffle, which would send all of a robot's day to one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

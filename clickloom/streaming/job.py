@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.session import setting
-from clickloom.sources.increments import BatchedTables
+from clickloom.sources.increments import BatchedTables, UpsertTable
 from clickloom.sources.tables import SCHEMAS
 from clickloom.sources.workspace import tidy_workspace
 
@@ -19,10 +19,10 @@ BATCH_BYTES = 64 * 2**30
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files as they appear anywhere below ``inbox``, under the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(inbox, recursiveFileLookup=True)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(inbox, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,11 @@ class StreamJob:
     apply_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
 
+    @classmethod
+    def upserting(cls, changes: DataFrame, table: UpsertTable) -> StreamJob:
+        """The job that keeps ``table`` equal to a streaming aggregation."""
+        return cls(changes, table.store, lambda rows, batch: table.upsert(batch, rows), table.read)
+
     def start(self, **trigger: object) -> StreamingQuery:
         """Start, or continue where an earlier run stopped; for instance ``start(processingTime="1 minute")``."""
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._apply_once)

@@ -22,4 +22,4 @@ def vote_fusion(exports: DataFrame, members: Mapping[str, Sequence[str]], output
     """
     voted = majority_vote(exports, members).withColumn("n_votes", F.size(F.array_compact("votes"))).drop("votes")
     table = UpsertTable(BatchedTables(exports.sparkSession, output_dir), "fused", ("target", "user_id"), VOTE_SCHEMA)
-    return StreamJob(voted, table.store, lambda rows, batch: table.upsert(batch, rows), table.read)
+    return StreamJob.upserting(voted, table)

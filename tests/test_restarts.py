@@ -14,6 +14,7 @@ from clickloom.sources import files
 from clickloom.sources.click_files import read_click_lines
 from clickloom.sources.tables import read_ads, read_clicks, read_table
 from clickloom.streaming import clicks, votes
+from clickloom.streaming.catalogue import run_on_table
 from clickloom.streaming.job import read_arrivals
 from tests import plain_networks
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
@@ -95,6 +96,15 @@ def test_click_streams(spark, odd_tables, tmp_path, make_job, sql):
     assert_matches_sql(run_with_two_stops(spark, odd_tables, "click_log", f"{tmp_path}/in", job), sql, odd_tables)
 
 
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_a_stored_table_is_read_in_several_batches_and_in_place_if_it_can_be(spark, odd_tables, tmp_path, n_files):
+    read_clicks(spark, odd_tables).repartition(n_files).write.parquet(f"{tmp_path}/click_log.parquet")
+    days = run_on_table(spark, "daily-activity", str(tmp_path), f"{tmp_path}/out")
+    assert_matches_sql(days, streams.STREAM_DAILY_ACTIVITY_SQL, odd_tables)
+    assert len(list(tmp_path.glob("out/days/batch=*"))) == 3 and (tmp_path / "out/source").exists() == (n_files == 1)
+    assert "RocksDB" in (tmp_path / "out/progress/offsets/2").read_text()
+
+
 def test_vote_stream(spark, odd_tables, tmp_path):
     def job(stream):
         members = ensemble_members(read_table(spark, odd_tables, "model_runs"))

@@ -63,39 +63,33 @@ def test_the_run_log_only_ever_grows(spark, tmp_path):
 PAIRS = "key int, value int"
 
 
-def upsert_table(spark, folder, **settings):
-    return UpsertTable(BatchedTables(spark, str(folder)), "t", ["key"], PAIRS, **settings)
+def upsert_table(spark, folder):
+    return UpsertTable(BatchedTables(spark, str(folder)), "t", ["key"], PAIRS)
 
 
-def folders_read(df):
-    return {"/".join(path.split("/")[-3:-1]) for path in df.inputFiles()}
-
-
-def test_upserts_across_a_rewrite_and_a_repeated_batch(spark, tmp_path):
-    table, expected = upsert_table(spark, tmp_path, longest_chain=2, n_buckets=1), {}
+def test_upserts_across_an_empty_and_a_repeated_batch(spark, tmp_path):
+    table, expected = upsert_table(spark, tmp_path), {}
     assert table.read().isEmpty()
     for batch, keys in enumerate([[1, 2, 3], [2], [], [3, 4], [1]]):
         table.upsert(batch, spark.createDataFrame([(key, batch) for key in keys], PAIRS))
         table.upsert(batch, spark.createDataFrame([(1, -1)], PAIRS))
         expected |= dict.fromkeys(keys, batch)
         assert_same_rows(rows_of(table.read()), expected.items())
-    assert folders_read(table.read()) == {"whole-3/bucket=0", "changes-4/bucket=0"}
     with pytest.raises(ValueError, match="takes batch 5 next"):
         table.upsert(7, table.read())
 
 
-def test_a_batch_of_one_key_touches_one_bucket_and_a_writer_expires_only_its_own_files(spark, tmp_path):
-    start = spark.createDataFrame([(key, 0) for key in range(500)], PAIRS)
-    upsert_table(spark, tmp_path, n_buckets=20).upsert(0, start)
-    table, one = upsert_table(spark, tmp_path, longest_chain=2), spark.createDataFrame([(7,)], "key int")
-    for batch in range(1, 8):
+def test_a_batch_of_one_key_reads_and_writes_one_bucket(spark, tmp_path):
+    table, one = upsert_table(spark, tmp_path), spark.createDataFrame([(7,)], "key bigint")
+    table.upsert(0, spark.createDataFrame([(key, 0) for key in range(500)], PAIRS))
+    for batch in range(1, 4):
         table.upsert(batch, table.read(one).selectExpr("key", "value + 1 AS value"))
-    assert_same_rows(rows_of(table.read()), [(key, 7 * (key == 7)) for key in range(500)])
-    assert len(folders_read(table.read())) == 21
-    assert len({Path(path).name for path in folders_read(table.read(one))}) == 1
-    assert len(list(tmp_path.glob("t/whole-6/bucket=*"))) == 1
-    assert sorted(path.name for path in tmp_path.glob("t/*")) == ["changes-0", "changes-7", "whole-6"]
-    assert sorted(path.name for path in tmp_path.glob("finished/[0-9]*")) == ["0", "6", "7"]
+    assert_same_rows(rows_of(table.read()), [(key, 3 * (key == 7)) for key in range(500)])
+    (own,) = {path.name for path in tmp_path.glob("t/batch=[1-3]/bucket=*")}
+    # The files of all other buckets are corrupted on purpose.
+    for part in set(tmp_path.glob("t/*/*/part-*")) - set(tmp_path.glob(f"t/*/{own}/part-*")):
+        part.write_text("unreadable")
+    assert rows_of(table.read(one)) == [(7, 3)]
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark):
