@@ -31,6 +31,8 @@ SQL_DEFAULTS = {
     # A user's embedded sequence is a row of some 20 KB, which makes the usual batches too large.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
+    # Lets a join rely on the order within a bucketed table's files, and not sort them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
 

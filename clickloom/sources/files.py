@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -26,6 +28,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same to a catalogue as it does to a reader."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
     system, location = locate(spark, folder)
@@ -35,6 +43,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def input_digest(table: DataFrame) -> int | None:
+    """A hash of the paths, sizes and modification times of the files that a table reads. No file is opened."""
+    listing = table.sparkSession.read.format("binaryFile").load([*map(unquote, table.inputFiles())])
+    return listing.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def replaceable(spark: SparkSession, path: str) -> str:
     """``path``, if it is free or holds a whole or half-written Spark output. Anything else must not be overwritten."""
     if exists(spark, path) and not exists(spark, f"{path}/_SUCCESS"):
@@ -44,11 +58,6 @@ def replaceable(spark: SparkSession, path: str) -> str:
     return path
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = locate(spark, folder)
-    system.mkdirs(location)
-
-
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename to a path that is still free."""
     system, location = locate(spark, source)
