@@ -42,9 +42,10 @@ def labelled_scores(scored: DataFrame, labels: DataFrame) -> DataFrame:
     return with_true_labels(scored, labels).where("label IS NOT NULL")
 
 
-def final_epoch(scored: DataFrame) -> DataFrame:
-    """Each model's rows of its highest epoch."""
-    last = materialize(scored.groupBy("model_name").agg(F.max("epoch").alias("epoch")), "last-epochs")
+def final_epoch(scored: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Each model's rows of its highest epoch, or of the highest that it has ``among`` other rows."""
+    models = (scored if among is None else among).groupBy("model_name")
+    last = materialize(models.agg(F.max("epoch").alias("epoch")), "last-epochs")
     return lookup(scored, last, ["model_name", "epoch"], "semi")
 
 
