@@ -11,14 +11,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.defaults import AGE_GROUPS, SEED
@@ -37,6 +37,7 @@ CROSS_ENTROPY, FOCAL = "cross_entropy", "focal"
 # With these settings a scan neither splits a file nor packs two into one task.
 TASK_PER_FILE = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], str(2**40))
 ADAM_DECAYS = (0.9, 0.999)
+SHARDS_SETTING, USUAL_SHARDS = "spark.clickloom.shards", 8
 
 
 @dataclass(frozen=True)
@@ -45,12 +46,13 @@ class Training:
 
     ``shards`` copies of the network learn side by side, each from batches of ``batch_size`` users, and are averaged
     after about ``average_every`` steps and at the end of an epoch. Set ``shards`` to the cores that should be busy.
+    Left unset, it is the session's ``spark.clickloom.shards``. It shapes the model, and is recorded with it.
     """
 
     epochs: int = 50
     learning_rate: float = 1e-3
     batch_size: int = 64
-    shards: int = 8
+    shards: int | None = None
     average_every: int = 64
     dropout: float = 0.2
     l2: float = 0.0
@@ -63,9 +65,13 @@ class Training:
     def __post_init__(self) -> None:
         if self.loss not in (CROSS_ENTROPY, FOCAL):
             raise ValueError(f"unknown loss {self.loss!r}")
-        if min(self.batch_size, self.shards, self.average_every) < 1:
+        if min(self.batch_size, self.average_every) < 1 or self.shards is not None and self.shards < 1:
             raise ValueError("batch_size, shards and average_every must be positive")
 
+    def in_session(self, spark: SparkSession) -> Training:
+        """These settings, with the number of shards decided."""
+        return replace(self, shards=self.shards or int(spark.conf.get(SHARDS_SETTING, str(USUAL_SHARDS))))
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -108,6 +114,7 @@ def train_epochs(
     """
     if progress.epoch >= training.epochs:
         return
+    training = training.in_session(samples.sparkSession)
     n_users = samples.where(F.col("split") == TRAINING_SPLIT).count()
     if not n_users:
         raise ValueError("there are no users to train on")
@@ -134,7 +141,8 @@ def _dealt(users: DataFrame, training: Training, n_rounds: int) -> Iterator[list
     placed = placed.withColumn("round", F.col("shard") % n_rounds).repartitionById(n_files, "shard")
     spark, folder = session_with(users.sparkSession, TASK_PER_FILE), new_folder(users.sparkSession, "shards")
     try:
-        placed.sortWithinPartitions("round", "user_id").drop("user_id").write.partitionBy("round").parquet(folder)
+        ordered = placed.sortWithinPartitions("round", "user_id", "inputs")
+        ordered.drop("user_id").write.partitionBy("round").parquet(folder)
         reader = spark.read.schema(placed.drop("user_id", "round").schema)
         yield [reader.parquet(f"{folder}/{name}") for name in files.list_names(spark, folder)]
     finally:

@@ -22,7 +22,6 @@ from clickloom.plans.delivered_dataset import read_delivered_dataset
 from clickloom.plans.end_to_end import EndToEnd
 from clickloom.plans.tuning import tune_classifier
 from clickloom.plans.widths import compare_widths
-from clickloom.queries.ensembles import CHOSEN_GENDER_MODEL
 from clickloom.session import run_each
 from clickloom.sources.feature_files import FIRST_VERSION, read_features
 from clickloom.sources.tables import read_labels, read_table
@@ -87,10 +86,15 @@ def train_recurrent_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_side_recurrent_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The age LSTM with category flags crossed by gender beside its state, and a second head for the age group."""
+    """The age LSTM with category flags crossed by gender beside its state, and a second head for the age group.
+
+    Everyone's gender is predicted out of fold, so the held-out users are judged as the test users will be.
+    """
     folder, model = new_folder(spark, "models"), ModelId("rnn2cross", AGE, VERSION)
-    training = replace(neural.RECURRENT_TRAINING, group_weight=0.5)
-    run = neural.train_sequence_network(spark, data_dir, folder, model, training, gender_model=CHOSEN_GENDER_MODEL)
+    gender, training = ModelId("folds", GENDER, VERSION), replace(neural.RECURRENT_TRAINING, group_weight=0.5)
+    classic.predict_out_of_fold(spark, data_dir, folder, gender)
+    side = {"gender_model": gender.name, "gender_dir": folder, "out_of_fold": True}
+    run = neural.train_sequence_network(spark, data_dir, folder, model, training, **side)
     return run.folder.scores().select(*USER_KEY, *OUTCOME, "predicted_group")
 
 
