@@ -6,6 +6,7 @@ The users are made up and easy to tell apart, so a few trees and epochs are enou
 from collections import Counter
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from clickloom.defaults import AGE, AGE_GROUPS, GENDER, ModelId
 from clickloom.models.classifiers import BoostedTrees, LinearSoftmax
 from clickloom.models.skipgram import SkipGram
-from clickloom.models.training import Training
+from clickloom.models.training import SHARDS_SETTING, Training
 from clickloom.operators.features import attach_labels, usable_features
 from clickloom.plans import classic, end_to_end, neural
 from clickloom.plans.delivered_dataset import read_delivered_dataset
@@ -24,9 +25,13 @@ from clickloom.plans.model_folder import ModelFolder
 from clickloom.plans.widths import compare_widths
 from clickloom.queries import prediction
 from clickloom.queries.sql_parts import MATCHED
+from clickloom.session import setting
 from clickloom.sources.feature_files import read_features
 from clickloom.sources.tables import SCHEMAS, read_labels, read_table
-from tests.compare import assert_same_rows, cluster_of, csv_in, json_in, rows_of, sql_rows
+from tests.compare import assert_same_rows, cluster_of, csv_in, json_in, rows_of, sql_rows, stages_of
+from tests.test_file_jobs import RAW_FILES
+
+ONE_SMALL_EPOCH = {"training": Training(epochs=1), "shape": neural.Shape([4], units=4)}
 
 
 @pytest.fixture
@@ -289,6 +294,59 @@ def test_delivered_files_are_read_leniently(spark, tmp_path):
     assert json_in(tmp_path / "reports/delivered_samples.json") == fates
 
 
+@pytest.mark.parametrize(
+    "kind, line, complaint",
+    [
+        ("vectors", "creative_id_7 0.5", "broken vector line"),
+        ("vectors", "creative_id_7 0.5 nan", "broken vector line"),
+        ("vectors", "creative_id_5 1 1", "two vectors"),
+        ("word_map", "creative_id_6\t9", "index twice"),
+    ],
+)
+def test_a_delivery_with_broken_vectors_or_word_maps_is_refused(spark, tmp_path, kind, line, complaint):
+    delivery = {"word_map": ["UNK\t2", "creative_id_5\t9"], "vectors": ["1 2", "creative_id_5 0.5 -1"]}
+    delivery[kind].append(line)
+    rows = [(key, no, key, "creative_id", "all", text) for key in delivery for no, text in enumerate(delivery[key], 1)]
+    with pytest.raises(ValueError, match=complaint):
+        read_delivered_dataset(spark.createDataFrame(rows, SCHEMAS["dataset_lines"]), "rnn", GENDER, str(tmp_path))
+
+
+def test_the_session_decides_on_how_many_tasks_a_ready_made_network_trains(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(neural, "train_dense_network", partial(neural.train_dense_network, **ONE_SMALL_EPOCH))
+    monkeypatch.setattr(prediction, "new_folder", lambda *_: str(tmp_path))
+    with setting(spark, SHARDS_SETTING, "64"):
+        stages = stages_of(spark, lambda: prediction.train_mlp_age(spark, data))
+    # A round's tasks each read a shard, and each pass one sum up the tree.
+    assert any(stage.numTasks() == stage.shuffleWriteRecords() == 64 for stage in stages)
+    assert json_in(tmp_path / "mlp_age_0001/training.json")["shards"] == 64
+
+
+def test_with_an_out_of_fold_gender_no_true_gender_reaches_the_network(spark, data, tmp_path):
+    classic.predict_out_of_fold(spark, data, str(tmp_path), ModelId("folds", GENDER, "1"), 2)
+    swapped = read_labels(spark, data).withColumn("gender", 3 - F.col("gender"))
+    swapped.write.parquet(f"{tmp_path}/user_labels.parquet")
+
+    def scores(version, labels, out_of_fold):
+        side = {"gender_model": "folds_gender_1", "gender_dir": str(tmp_path), "out_of_fold": out_of_fold}
+        job = (spark, data, str(tmp_path), ModelId("rnn2gender", AGE, version))
+        run = neural.train_sequence_network(*job, labels_dir=labels, **side, **ONE_SMALL_EPOCH)
+        return sorted(rows_of(run.folder.scores()))
+
+    assert scores("1", data, True) == scores("2", str(tmp_path), True) != scores("3", str(tmp_path), False)
+
+
+def test_end_to_end_notices_a_changed_file_of_the_same_size(spark, tmp_path, monkeypatch):
+    for name, text in RAW_FILES.items():
+        (tmp_path / "raw data" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw data" / name).write_text(text)
+    job = end_to_end.EndToEnd(spark, f"{tmp_path}/raw data", f"{tmp_path}/work")
+    names = list(job.stages())
+    monkeypatch.setattr(end_to_end.EndToEnd, "stages", lambda _: dict.fromkeys(names, lambda: None))
+    assert [job.run(), job.run()] == [names, []]
+    (tmp_path / "raw data/train/user.csv").write_text(RAW_FILES["train/user.csv"].replace(",3,", ",4,"))
+    assert job.run() == names
+
+
 def test_end_to_end_repeats_the_stages_that_a_change_concerns(spark, data, tables, tmp_path, monkeypatch):
     job = end_to_end.EndToEnd(spark, data, str(tmp_path))
     names = list(job.stages())
