@@ -11,16 +11,24 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.defaults import COHORTS, DOMAINS, MODEL_TYPES, SEQUENCE_LENGTH, TARGETS, ModelId
+from clickloom.defaults import COHORTS, DOMAINS, MODEL_DOMAINS, MODEL_TYPES, SEQUENCE_LENGTH, TARGETS, ModelId
 from clickloom.models.classifiers import BoostedTrees
+from clickloom.models.neighbours import NeighbourSearch, similar_items
 from clickloom.models.skipgram import SkipGram
 from clickloom.models.training import Training
 from clickloom.models.tuning import parse_candidates
 from clickloom.operators.cleaning import Caps
+from clickloom.operators.cohorts import clicks_by_overlap
+from clickloom.operators.vectors import usable_vectors
 from clickloom.plans import classic, cleaning, datasets, embeddings, neural, sequences, submission, tuning, widths
+from clickloom.plans.audiences import write_audience_features
+from clickloom.plans.calibration import calibrate_model
 from clickloom.plans.deliveries import ClickIntake, UserSequenceTable
 from clickloom.plans.end_to_end import EndToEnd
+from clickloom.plans.exploration import explore_cohort
+from clickloom.plans.layouts import BucketedLog, DomainTables
 from clickloom.plans.model_inputs import DENSE_MODEL_TYPE
+from clickloom.plans.reach import REACH_COLUMNS, ReachStore
 from clickloom.queries import (
     ensembles,
     evaluation,
@@ -35,8 +43,8 @@ from clickloom.session import build_session
 from clickloom.sources import files
 from clickloom.sources.click_files import read_click_lines
 from clickloom.sources.feature_files import FIRST_VERSION
-from clickloom.sources.tables import read_clicks
-from clickloom.sources.workspace import tidy_workspace
+from clickloom.sources.tables import read_ads, read_clicks
+from clickloom.sources.workspace import store, tidy_workspace
 from clickloom.streaming.catalogue import STREAMED_TABLES, open_job
 
 Settings = TypeVar("Settings")
@@ -67,6 +75,15 @@ OPTIONS = {
     "candidates": {"help": "JSON file that gives each candidate's learner, settings and grid"},
     "out-of-fold": {"action": "store_true", "help": "the gender export also gives the train users' gender"},
     "gender-export": {"help": "model, relative to the input folder, whose export gives the test users' gender"},
+    "copies": {"type": int, "default": 0, "help": "further lines per long training sequence, each less one click"},
+    "shards": {"type": int, "help": "copies of the network that learn side by side; else spark.clickloom.shards"},
+    "calibrated": {"action": "store_true", "help": "apply the model's calibration"},
+    "unshared": {"action": "store_true", "help": "keep the clicks whose value only their own cohort lists instead"},
+    "buckets": {"type": int, "help": "number of buckets, if not that of the shuffle partitions"},
+    "ads-only": {"action": "store_true", "help": "replace the ads of an existing layout and keep its clicks"},
+    "deliveries": {"help": "folder with delivered click files, to add in place of the input folder's click log"},
+    "days": {"required": True, "type": int, "nargs": 2, "metavar": ("FIRST", "LAST")},
+    "columns": {"nargs": "+", "choices": REACH_COLUMNS, "default": REACH_COLUMNS},
     "from-samples": {"action": "store_true", "help": "the input folder holds written sample files"},
     "hidden": {"type": int, "nargs": "+", "help": "widths of the hidden layers"},
     "class-factors": {"type": float, "nargs": "+", "help": "how often each class is drawn, from class 1"},
@@ -110,6 +127,51 @@ def _overridden(defaults: Settings, args: Arguments) -> Settings:
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
+@command("input output cohort")
+def explore(spark: SparkSession, args: Arguments) -> None:
+    """Write all figures about a cohort's raw tables as one long table."""
+    explore_cohort(spark, args.input, args.output, args.cohort)
+
+
+@command("input output domain unshared")
+def shared_clicks(spark: SparkSession, args: Arguments) -> None:
+    """Keep the clicks whose value in a domain both cohorts list."""
+    clicks, ads = read_clicks(spark, args.input), read_ads(spark, args.input)
+    store(clicks_by_overlap(clicks, ads, args.domain, shared=not args.unshared), args.output, ["cohort"])
+
+
+@command("input output deliveries")
+def summarise_days(spark: SparkSession, args: Arguments) -> None:
+    """Add a click log, or delivered click files, to a store of daily summaries."""
+    summaries, ads = ReachStore(spark, args.output), read_ads(spark, args.input)
+    if args.deliveries:
+        summaries.add_delivery(read_click_lines(spark, args.deliveries), ads)
+    else:
+        summaries.add(read_clicks(spark, args.input), ads)
+
+
+@command("input days columns")
+def reach(spark: SparkSession, args: Arguments) -> None:
+    """Count the distinct users and ad values of a range of days, from a store of daily summaries."""
+    ReachStore(spark, args.input).between(*args.days, args.columns).show()
+
+
+@command("input output buckets ads-only")
+def bucket_log(spark: SparkSession, args: Arguments) -> None:
+    """Store clicks and ads in matching buckets, so that they join without a shuffle."""
+    log, ads = BucketedLog(spark, args.output), read_ads(spark, args.input)
+    if args.ads_only:
+        log.replace_ads(ads)
+    else:
+        log.write(read_clicks(spark, args.input), ads, args.buckets)
+
+
+@command("input output domains length")
+def bucket_domains(spark: SparkSession, args: Arguments) -> None:
+    """From a bucketed log, store each domain's encoded sequences in matching buckets by user."""
+    DomainTables(spark, args.output).write(BucketedLog(spark, args.input), args.domains or MODEL_DOMAINS, args.length)
+
+
 @command("input output cohort", Caps)
 def clean(spark: SparkSession, args: Arguments) -> None:
     """Turn a cohort's raw clicks and ads into the clean log."""
@@ -135,6 +197,20 @@ def import_vectors(spark: SparkSession, args: Arguments) -> None:
     entries.groupBy("accepted", "file_name").count().orderBy("accepted", "file_name").show(truncate=False)
 
 
+@command("input output domains width", NeighbourSearch)
+def nearest_items(spark: SparkSession, args: Arguments) -> None:
+    """List every item's most similar items by their vectors."""
+    vectors = embeddings.read_item_vectors(spark, args.input, args.domains or DOMAINS[:1], args.width)
+    store(similar_items(usable_vectors(*vectors), _overridden(NeighbourSearch(), args)), args.output, ["domain"])
+
+
+@command("input output domains folds data-version labels")
+def audience_features(spark: SparkSession, args: Arguments) -> None:
+    """Write the age and gender mix of others who clicked the same ads as a dense feature data set."""
+    domains = args.domains or MODEL_DOMAINS
+    write_audience_features(spark, args.input, args.output, domains, args.folds, args.data_version, args.labels)
+
+
 @command("input output domain data-version vectors width")
 def pool_users(spark: SparkSession, args: Arguments) -> None:
     """Write each user's mean item vector as the dense feature data set."""
@@ -149,7 +225,7 @@ def compare_widths(spark: SparkSession, args: Arguments) -> None:
     widths.compare_widths(spark, args.input, args.output, args.widths, args.domain, TARGETS[args.target], args.labels)
 
 
-@command("input output target model-type data-version domains length labels vectors width gender-export")
+@command("input output target model-type data-version domains length labels vectors width gender-export copies")
 def sequence_dataset(spark: SparkSession, args: Arguments) -> None:
     """Write encoded, padded and labelled sequence samples."""
     datasets.write_sequence_dataset(
@@ -165,6 +241,7 @@ def sequence_dataset(spark: SparkSession, args: Arguments) -> None:
         labels_dir=args.labels,
         vectors_dir=args.vectors,
         width=args.width,
+        copies=args.copies,
     )
 
 
@@ -238,10 +315,17 @@ def train_network(spark: SparkSession, args: Arguments) -> None:
         neural.train_dense_network(*job, data_version=args.data_version, labels_dir=args.labels)
 
 
-@command("input model data-version labels")
+@command("model target folds")
+def calibrate(spark: SparkSession, args: Arguments) -> None:
+    """Calibrate a trained model's probabilities on its held-out users, and show the cross-entropy per fold."""
+    bins = calibrate_model(spark, args.model, TARGETS[args.target], args.folds)
+    bins.select("fold", "loss_before", "loss_after").distinct().orderBy("fold").show(args.folds)
+
+
+@command("input model data-version labels calibrated")
 def score(spark: SparkSession, args: Arguments) -> None:
     """Score dense features with a saved tree or linear model."""
-    classic.score_with_saved_model(spark, args.input, args.model, args.data_version, args.labels)
+    classic.score_with_saved_model(spark, args.input, args.model, args.data_version, args.labels, args.calibrated)
 
 
 @command("input output model cohort data-version gender-export")

@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.defaults import AGE, GENDER, TRAIN
+from clickloom.functions.scores import softmax
 from clickloom.operators import evaluation, voting
+from clickloom.plans.calibration import Calibration
 from clickloom.queries.sql_parts import USABLE_SCORES, rate_at_four_decimals
 from clickloom.sources.tables import read_clicks, read_labels, read_table
+from clickloom.sources.workspace import materialize, new_folder
+
+VALIDATION_SPLITS = ["va_1", "va_2"]
 
 
 def read_usable_scores(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
@@ -62,6 +68,58 @@ GROUP BY model_name, epoch, split
 """
 
 
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrate each model's last epoch on one validation split and judge it on the other, both ways round.
+
+    Returns the reliability of every class in ten bins, with the split's cross-entropy before and after.
+    """
+    rows = evaluation.with_true_labels(read_usable_scores(spark, data_dir), read_labels(spark, data_dir))
+    fold = F.array_position(F.lit(VALIDATION_SPLITS), F.col("split")).cast("int")
+    columns = ["model_name", "epoch", "user_id", fold.alias("fold"), "label", softmax(F.col("logits")).alias("prob")]
+    scored = materialize(rows.select(*columns), "probabilities")
+    calibration = Calibration(spark, new_folder(spark, "calibration"))
+    calibration.fit(evaluation.final_epoch(scored, among=scored.where("label IS NOT NULL")))
+    split = F.get(F.lit(VALIDATION_SPLITS), F.col("fold") - 1)
+    return calibration.reliability().withColumn("fold", split).withColumnRenamed("fold", "split")
+
+
+# At a point, an isotonic fit is the largest, over all earlier starts, of the smallest mean up to any later end.
+CALIBRATE_PROBABILITIES_SQL = f"""
+WITH {USABLE_SCORES},
+cells AS (
+    SELECT *, (class = label)::INT AS hit, round_even(prob[class] * 10000, 0) AS p
+    FROM (SELECT model_name, split, user_id, label, prob, generate_subscripts(prob, 1)::INT AS class FROM finished)
+),
+points AS (SELECT model_name, split, class, p, count(*) AS n, sum(hit) AS hits FROM cells GROUP BY ALL),
+stretches AS (
+    SELECT model_name, split, class, a.p AS start, b.p, sum(b.hits) OVER so_far / sum(b.n) OVER so_far AS mean
+    FROM points a JOIN points b USING (model_name, split, class) WHERE a.p <= b.p
+    WINDOW so_far AS (PARTITION BY model_name, split, class, a.p ORDER BY b.p)
+),
+fitted AS (
+    SELECT model_name, split AS fitted_on, class, p AS knot, max(lowest) AS value
+    FROM (SELECT *, min(mean) OVER (PARTITION BY model_name, split, class, start ORDER BY p DESC) AS lowest
+          FROM stretches)
+    GROUP BY ALL
+),
+mapped AS (
+    SELECT model_name, split, user_id, class, hit, p, max(knot) FILTER (knot <= p) AS x0,
+           max(value) FILTER (knot <= p) AS y0, min(knot) FILTER (knot > p) AS x1, min(value) FILTER (knot > p) AS y1,
+           greatest(coalesce(y0 + (y1 - y0) * (p - x0) / (x1 - x0), y0, y1), 0.0001) AS raised
+    FROM cells JOIN fitted USING (model_name, class) WHERE fitted_on <> split
+    GROUP BY model_name, split, user_id, class, hit, p
+),
+scaled AS (SELECT *, raised / sum(raised) OVER (PARTITION BY model_name, user_id) AS q FROM mapped),
+losses AS (
+    SELECT model_name, split, avg(-ln(greatest(p, 1) / 10000)) AS loss_before, avg(-ln(q)) AS loss_after
+    FROM scaled WHERE hit = 1 GROUP BY ALL
+)
+SELECT model_name, split, class AS label, least(p::INT // 1000, 9) AS bin, count(*) AS n_users, avg(hit) AS rate,
+       avg(p / 10000) AS mean_before, avg(q) AS mean_after, loss_before, loss_after
+FROM scaled JOIN losses USING (model_name, split) GROUP BY ALL
+"""
+
+
 def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's best epoch on the first validation split, with its unbiased accuracy on the second."""
     return evaluation.best_epoch(read_labelled_scores(spark, data_dir))

@@ -11,6 +11,7 @@ from clickloom.plans.deliveries import ClickIntake, UserSequenceTable
 from clickloom.plans.embeddings import import_vector_lines
 from clickloom.plans.model_inputs import DENSE_MODEL_TYPE
 from clickloom.plans.register import read_runs, record_runs
+from clickloom.queries.sql_parts import CLICK_LINES
 from clickloom.sources.click_files import CLICK_SYNTAX, OK, read_click_lines
 from clickloom.sources.embedding_files import parse_word_map
 from clickloom.sources.feature_files import feature_path, read_features, write_features
@@ -34,26 +35,6 @@ def _domain_lines(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return _stage_lines(spark, data_dir, kind).withColumnRenamed("subject", "domain")
 
 
-_CLICK_LINES = r"""
-lines AS (SELECT DISTINCT *, string_split(regexp_replace(line, '\r$', ''), ',') AS fields FROM click_lines),
-headers AS (
-    SELECT file_name, fields AS header FROM lines
-    WHERE line_no = 1 AND list_sort(fields) = ['click_times', 'creative_id', 'time', 'user_id']
-),
-judged AS (
-    SELECT *, [fields[list_position(header, x)] FOR x IN ['time', 'user_id', 'creative_id', 'click_times']] AS click,
-           CASE WHEN header IS NULL THEN 'bad_header' WHEN len(fields) <> 4 THEN 'bad_width'
-                WHEN regexp_full_match(array_to_string(click, ','), '\d{1,9},\d{1,18},\d{1,18},(\d{1,9}|\\N)') THEN 'ok'
-                ELSE 'bad_value' END AS status
-    FROM lines LEFT JOIN headers USING (file_name) WHERE header IS NULL OR line_no <> 1
-),
-parsed AS (
-    SELECT file_name, line_no, cohort, status, good[1]::INT AS time, good[2]::BIGINT AS user_id,
-           good[3]::BIGINT AS creative_id, try_cast(good[4] AS INT) AS click_times
-    FROM (SELECT *, if(status = 'ok', click, NULL) AS good FROM judged)
-)"""
-
-
 def ingest_click_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered click files, and read back every line with its status: good clicks and quarantine."""
     intake = ClickIntake(spark, new_folder(spark, "click-intake"))
@@ -62,7 +43,7 @@ def ingest_click_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("file_name", "line_no", "cohort", "status", *CLICK_SYNTAX)
 
 
-INGEST_CLICK_FILES_SQL = f"WITH {_CLICK_LINES} SELECT * FROM parsed"
+INGEST_CLICK_FILES_SQL = f"WITH {CLICK_LINES} SELECT * FROM parsed"
 
 
 def merge_new_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +55,7 @@ def merge_new_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_NEW_CLICKS_SQL = f"""
-WITH {_CLICK_LINES}
+WITH {CLICK_LINES}
 SELECT cohort, user_id, count(*) AS n_clicks, max(time) AS last_time,
        list(creative_id ORDER BY time, creative_id)[:46] AS creative_ids,
        CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END AS action

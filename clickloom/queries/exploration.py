@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.defaults import DOMAINS, MISSING, TRAIN
+from clickloom.defaults import COHORTS, DOMAINS, MISSING, TRAIN
 from clickloom.operators import activity, cohorts, profiling, sketches
 from clickloom.operators.cleaning import match_clicks
 from clickloom.operators.distributions import class_distribution, stack_targets
-from clickloom.queries.sql_parts import AD_COLUMNS, ADS, MATCHED, rate_at_four_decimals
+from clickloom.plans.exploration import explore_cohort, read_exploration
+from clickloom.plans.reach import ReachStore
+from clickloom.queries.sql_parts import AD_COLUMNS, ADS, CLICK_LINES, MATCHED, rate_at_four_decimals
+from clickloom.session import run_each
+from clickloom.sources.click_files import read_click_lines
 from clickloom.sources.tables import read_ads, read_clicks, read_labels
+from clickloom.sources.workspace import new_folder
 
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -170,6 +175,29 @@ FROM (SELECT *, unnest([46, 90, 100, 156]) AS max_len FROM activity WHERE key_na
 """
 
 
+def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of the queries above as one long table, written per cohort from one scan of its clicks."""
+    output_dir = new_folder(spark, "exploration")
+    run_each(spark, lambda cohort: explore_cohort(spark, data_dir, output_dir, cohort), COHORTS)
+    return read_exploration(spark, output_dir)
+
+
+EXPLORATION_REPORT_SQL = f"""
+SELECT cohort, table_name, column_name, metric, value::DOUBLE AS value FROM ({PROFILE_COHORTS_SQL})
+UNPIVOT (value FOR metric IN (n_rows, n_missing, n_distinct, mean, stddev, min_value, p25, p50, p75, max_value))
+UNION ALL SELECT 'train', 'user_labels', target, 'users_' || label, n_users FROM ({LABEL_DISTRIBUTION_SQL})
+UNION ALL SELECT 'train', 'user_labels', target, 'rate_' || label, rate FROM ({LABEL_DISTRIBUTION_SQL})
+UNION ALL SELECT cohort, if(level = 'ad', 'ad_catalog', 'click_log'), column_name, 'missing_rate', rate
+FROM ({MISSING_RATES_SQL})
+UNION ALL SELECT cohort, 'click_log', column_name, 'rows_at_' || value, n_rows FROM ({CLICK_VALUE_COUNTS_SQL})
+UNION ALL SELECT cohort, 'click_log', measure, 'permille_' || permille, value FROM ({ACTIVITY_THRESHOLDS_SQL})
+UNION ALL SELECT cohort, 'click_log', replace(key_name, '_id', '_record'), 'keys_with_' || n_rows, n_keys
+FROM ({ACTIVITY_HISTOGRAM_SQL})
+UNION ALL SELECT cohort, 'click_log', 'user_record', 'users_within_' || max_len, user_share
+FROM ({TRUNCATION_COVERAGE_SQL})
+"""
+
+
 def top_active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most active users and creatives of each cohort, where robots show first."""
     return activity.top_keys(read_clicks(spark, data_dir))
@@ -276,6 +304,65 @@ WHERE creative_id IN (SELECT creative_id FROM ad_catalog GROUP BY creative_id HA
 """
 
 
+def clicks_on_shared_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks, with their product, on products that both cohorts list. Missing, given as null, is one."""
+    return cohorts.clicks_by_overlap(read_clicks(spark, data_dir), read_ads(spark, data_dir), "product_id")
+
+
+CLICKS_ON_SHARED_PRODUCTS_SQL = f"""
+WITH {ADS},
+shared AS (SELECT product_id AS value FROM ads GROUP BY value HAVING count(DISTINCT cohort) = 2)
+SELECT cohort, time, user_id, creative_id, click_times, product_id
+FROM click_log JOIN ads USING (cohort, creative_id) JOIN shared ON value IS NOT DISTINCT FROM product_id
+"""
+
+
+def clicks_on_unshared_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks, with their ad, on ads that the other cohort does not list, and of which it can teach nothing."""
+    return cohorts.clicks_by_overlap(read_clicks(spark, data_dir), read_ads(spark, data_dir), "ad_id", shared=False)
+
+
+CLICKS_ON_UNSHARED_ADS_SQL = """
+SELECT cohort, time, user_id, creative_id, click_times, ad_id FROM click_log JOIN ad_catalog USING (cohort, creative_id)
+WHERE ad_id IN (SELECT ad_id FROM ad_catalog GROUP BY ad_id HAVING count(DISTINCT cohort) = 1)
+"""
+
+
+def reach_by_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users and ad values, per cohort and shared, for the day, week, four weeks and all time up to each day.
+
+    The click log and then the delivered click files go into a store of daily bitmaps, which alone gives the answers.
+    """
+    store, ads = ReachStore(spark, new_folder(spark, "reach")), read_ads(spark, data_dir)
+    store.add(read_clicks(spark, data_dir), ads)
+    store.add_delivery(read_click_lines(spark, data_dir), ads)
+    return store.rolling()
+
+
+REACH_BY_DAY_RANGE_SQL = f"""
+WITH {ADS}, {CLICK_LINES},
+clicks AS (
+    SELECT cohort, time, user_id, creative_id FROM click_log
+    UNION SELECT cohort, time, user_id, creative_id FROM parsed WHERE status = 'ok'
+),
+cells AS (
+    SELECT DISTINCT * FROM (FROM clicks JOIN ads USING (cohort, creative_id))
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (user_id, {AD_COLUMNS}))
+),
+ranges AS (
+    SELECT last_day, unnest(['day', 'week', 'four_weeks', 'to_date']) AS span, unnest([1, 7, 28, 2 ** 32]) AS n_days
+    FROM (SELECT DISTINCT time AS last_day FROM cells)
+),
+seen AS (
+    SELECT column_name, last_day, span, bool_or(cohort = 'train') AS train, bool_or(cohort = 'test') AS test
+    FROM ranges JOIN cells ON time > last_day - n_days AND time <= last_day GROUP BY column_name, last_day, span, value
+)
+SELECT column_name, last_day, span, count(*) FILTER (train) AS train_values, count(*) FILTER (test) AS test_values,
+       count(*) FILTER (train AND test) AS shared_values
+FROM seen GROUP BY ALL
+"""
+
+
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users and ad values among each cohort's matched clicks, within 5%."""
     ads = sketches.mark_missing(read_ads(spark, data_dir))

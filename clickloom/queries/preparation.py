@@ -12,11 +12,13 @@ from clickloom.defaults import AGE, COHORTS, DOMAINS, GENDER, MODEL_DOMAINS, MOD
 from clickloom.functions.text import to_token
 from clickloom.operators import features, sampling, sequences, vocabulary
 from clickloom.operators.cleaning import match_clicks
-from clickloom.operators.joins import lookup
+from clickloom.operators.membership import flag_rows
 from clickloom.plans import cleaning, datasets
 from clickloom.plans.classic import CLASS_FACTORS
+from clickloom.plans.layouts import BucketedLog, DomainTables
 from clickloom.plans.model_inputs import DENSE_MODEL_TYPE
-from clickloom.plans.sequences import write_sequence_files
+from clickloom.plans.reports import read_report
+from clickloom.plans.sequences import check_corpus, write_sequence_files
 from clickloom.queries.sql_parts import AD_COLUMNS, MATCHED, VOCABULARY
 from clickloom.session import run_each
 from clickloom.sources.clean_log import read_clean_log, read_user_counts
@@ -26,7 +28,7 @@ from clickloom.sources.lines import read_lines
 from clickloom.sources.sample_files import SequenceLayout, parse_dense_samples, parse_sequence_samples
 from clickloom.sources.sequence_files import corpus_line_of
 from clickloom.sources.tables import read_ads, read_clicks, read_labels, read_table
-from clickloom.sources.workspace import materialize, new_folder
+from clickloom.sources.workspace import new_folder
 
 
 def clean_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,42 @@ FROM click_log LEFT JOIN ad_catalog USING (cohort, creative_id) GROUP BY cohort,
 """
 
 
+def _bucketed_log(spark: SparkSession, data_dir: str) -> BucketedLog:
+    log = BucketedLog(spark, new_folder(spark, "bucketed-log"))
+    log.write(read_clicks(spark, data_dir), read_ads(spark, data_dir))
+    return log
+
+
+def enrich_bucketed_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store clicks and ads in matching buckets, then match, fill and clip the clicks from there with no shuffle."""
+    return _bucketed_log(spark, data_dir).enriched()
+
+
+ENRICH_BUCKETED_CLICKS_SQL = f"""
+WITH {MATCHED}
+SELECT * EXCLUDE (position) REPLACE (if(click_times > 2, 2, click_times) AS click_times) FROM matched
+"""
+
+
+def join_bucketed_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store three domains' encoded sequences as tables in buckets by user, then join them with no shuffle."""
+    tables = DomainTables(spark, new_folder(spark, "domain-tables"))
+    tables.write(_bucketed_log(spark, data_dir), MODEL_DOMAINS)
+    return tables.join(MODEL_DOMAINS)
+
+
+JOIN_BUCKETED_DOMAINS_SQL = f"""
+WITH {VOCABULARY},
+sequences AS (
+    SELECT cohort, user_id, domain, list_resize(list(coalesce(idx, 2) ORDER BY position), 46, 0) AS indexes,
+           least(count(*), 46)::INT AS size
+    FROM tokens LEFT JOIN vocabulary USING (domain, token) GROUP BY cohort, user_id, domain
+)
+PIVOT sequences ON domain IN ('creative_id', 'advertiser_id', 'product_id')
+USING first(indexes) AS idx, first(size) AS len
+"""
+
+
 def _write_sequences(spark: SparkSession, data_dir: str, domains: Sequence[str]) -> str:
     """A new folder with both cohorts' clean logs, sequence files and corpus."""
     output_dir = new_folder(spark, "sequence-files")
@@ -74,8 +112,8 @@ def _write_sequences(spark: SparkSession, data_dir: str, domains: Sequence[str])
 
 def _with_is_whole(users: DataFrame, cleaned_dir: str) -> DataFrame:
     """Add ``is_whole``: whether cleaning has kept all the user's matched clicks."""
-    thinned = read_user_counts(users.sparkSession, cleaned_dir).where("n_kept < n_matched").select(*USER_KEY, "n_kept")
-    return users.join(thinned, list(USER_KEY), "left").withColumn("is_whole", F.isnull("n_kept"))
+    thinned = read_user_counts(users.sparkSession, cleaned_dir).where("n_kept < n_matched")
+    return flag_rows(users, thinned, USER_KEY, "thinned").withColumn("is_whole", ~F.col("thinned"))
 
 
 def build_sequence_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,20 +122,17 @@ def build_sequence_files(spark: SparkSession, data_dir: str) -> DataFrame:
     The line of a user whom cleaning has thinned is a random draw, and is set apart as ``drawn_line``.
     """
     output_dir = _write_sequences(spark, data_dir, DOMAINS)
+    # A corpus line names no user, so it is derived from the sequence line once the two outputs are known to agree.
+    check_corpus(spark, output_dir)
     line, is_whole = F.col("line"), F.col("is_whole")
     user_id = F.substring_index(F.substring_index(line, " ", 1), "_", -1).cast("bigint")
     lines = read_lines(spark, f"{output_dir}/sequences", ["cohort", "domain"]).withColumn("user_id", user_id)
-    # A corpus line names no user, so it is derived from the sequence line and then looked up in the written corpus.
-    in_corpus = F.xxhash64("cohort", "corpus_line").alias("in_corpus")
-    corpus = read_lines(spark, f"{output_dir}/corpus", ["cohort"]).withColumnRenamed("line", "corpus_line")
-    written = materialize(corpus.select(in_corpus, F.lit(True).alias("is_written")).distinct(), "corpus-lines")
-    lines = _with_is_whole(lines, output_dir).withColumn("corpus_line", corpus_line_of(line))
-    return lookup(lines.select("*", in_corpus), written, ["in_corpus"], "left").select(
+    return _with_is_whole(lines, output_dir).select(
         *USER_KEY,
         "domain",
         (F.size(F.split(line, " ")) - 1).alias("n_events"),
         F.when(is_whole, line).alias("line"),
-        F.when(is_whole & F.col("is_written"), F.col("corpus_line")).alias("corpus_line"),
+        F.when(is_whole, corpus_line_of(line)).alias("corpus_line"),
         F.when(~is_whole, line).alias("drawn_line"),
     )
 
@@ -178,6 +213,44 @@ def sequence_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.select(*USER_KEY, "split", *indexes, "seq_len", F.col("flags").cast("array<int>").alias("onehot"))
 
 
+def augmented_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three-domain age samples with two more lines for each long sequence, each less one random click.
+
+    Per user: their own ``line``, and the ``dropped_positions`` and ``copy_lines`` of any copies.
+    """
+    output_dir = new_folder(spark, "augmented-dataset")
+    datasets.write_sequence_dataset(spark, data_dir, output_dir, AGE, "rnn3", copies=2)
+    ledger = spark.read.parquet(datasets.ledger_path(datasets.dataset_folder(output_dir, "rnn3", FIRST_VERSION, AGE)))
+    user = [*USER_KEY, "split", "n_clicks"]
+    return sequences.collect_in_order(ledger, user, ["copy_no"], ["dropped_position", "line"]).select(
+        *user,
+        F.col("line")[0].alias("line"),
+        F.array_compact("dropped_position").alias("dropped_positions"),
+        F.slice("line", 2, F.size("line")).alias("copy_lines"),
+    )
+
+
+def sample_stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns after each stage of writing the three-domain age samples, counted by that job itself."""
+    output_dir = new_folder(spark, "sequence-dataset")
+    datasets.write_sequence_dataset(spark, data_dir, output_dir, AGE, "rnn3")
+    stages = read_report(spark, output_dir, f"rnn3_{FIRST_VERSION}_{AGE.name}_stages")
+    rows = [(place, name, shape["rows"], shape["columns"]) for place, (name, shape) in enumerate(stages.items(), 1)]
+    return spark.createDataFrame(rows, "position int, stage string, n_rows bigint, n_columns int")
+
+
+SAMPLE_STAGE_SHAPES_SQL = f"""
+WITH {MATCHED},
+users AS (SELECT DISTINCT cohort, user_id FROM matched),
+samples AS (FROM users LEFT JOIN user_labels USING (user_id) WHERE cohort = 'test' OR age BETWEEN 1 AND 10)
+SELECT 1 AS position, 'read' AS stage, count(*) AS n_rows, 5 AS n_columns FROM click_log
+UNION ALL SELECT 2, 'matched', count(*), 8 FROM matched
+UNION ALL SELECT 3, 'encoded', count(*), 6 FROM users
+UNION ALL SELECT 4, 'labelled', count(*), 7 FROM samples
+UNION ALL SELECT 5, 'written', count(*), 3 FROM samples
+"""
+
+
 def samples_from_sequence_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sequence files and word maps, build each cohort's age samples from those alone, and read the lines back.
 
