@@ -7,8 +7,7 @@ or deletion they soon fall into step again. Few edits thus give outputs that dif
 
 A fingerprint is the output at every 2^scale-th step of the whole walk: the scale, then 64 to 128 symbols or so
 (fewer for a very short text), in hex. Near duplicates are found by bands of symbols sampled from the fingerprints,
-as in Zhang and Zhang's EmbedJoin (2017). ``group_fingerprints`` links by the fingerprints alone. Where the texts are at
-hand, ``edit_groups`` finds far more of the near copies and decides each link by the exact edit distance.
+as in Zhang and Zhang's EmbedJoin (2017). ``edit_groups`` does that, and decides each link by the exact edit distance.
 """
 
 from __future__ import annotations
@@ -25,11 +24,9 @@ from pyspark.sql import functions as F
 
 from clickloom.defaults import SEED
 from clickloom.llm.arrays import GOLDEN, mix, offsets_of
-from clickloom.llm.components import LINK_FIELDS, spanning_links, with_smallest_reachable
 from clickloom.llm.documents import text_checksum
-from clickloom.operators.joins import lookup
 from clickloom.session import fill_cores
-from clickloom.sources.workspace import materialize, settle
+from clickloom.sources.workspace import settle
 
 SAMPLES = 128
 # The symbol after a text's last character, on which a walk stays for ever.
@@ -37,7 +34,6 @@ END = 255
 COIN_STEPS = 1 << 12
 # Fewer walks than this are quicker one by one than side by side.
 FEWEST_TOGETHER = 32
-TILE = 128
 MIN_LIKENESS, N_BANDS, BAND_SIZE = 0.8, 24, 10
 BAND_FIELDS = "bucket bigint, node bigint"
 
@@ -69,44 +65,30 @@ def likeness(first: Column, second: Column) -> Column:
     return compare(first, second)
 
 
-def fingerprint_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """doc_id, the text's checksum and the fingerprint of every row, as a stored table."""
-    digests = {"checksum": text_checksum(), "fingerprint": fingerprint(F.col("text"), seed)}
-    return materialize(fill_cores(docs.select("doc_id", "text")).withColumns(digests).drop("text"), "fingerprints")
+def fingerprint_documents(
+    docs: DataFrame, seed: int = SEED, versions: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """doc_id, the columns ``keep``, and the text's checksum and fingerprint for every row, as a stored table.
 
+    ``versions`` names further text columns to hold against ``text``, such as a revision. Each gives
+    ``<name>_fingerprint`` and ``near_<name>``, the likeness of the two. A null text is empty. Every row is read
+    whole and on its own, so repeated rows and null ids need no rule.
+    """
+    rows = docs.select("doc_id", *keep, "text", *versions)
+    others = [fingerprint(F.col(name), seed).alias(f"{name}_fingerprint") for name in versions]
+    digests = [text_checksum().alias("checksum"), fingerprint(F.col("text"), seed).alias("fingerprint"), *others]
+    prints = settle(fill_cores(rows).select("doc_id", *keep, *digests), "fingerprints")
+    near = {f"near_{name}": likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint")) for name in versions}
+    return prints.withColumns(near)
 
-def group_fingerprints(
-    prints: DataFrame,
-    min_likeness: float = MIN_LIKENESS,
-    n_bands: int = N_BANDS,
-    band_size: int = BAND_SIZE,
-    seed: int = SEED,
-) -> DataFrame:
-    """Add ``component_id`` to a stored table of doc_id and fingerprint: the smallest id that links lead to.
 
-    Two fingerprints are linked if they agree in a band and have ``min_likeness`` or more. With the defaults, a pair
-    at 0.8 shares a band nine times in ten, and a pair at 0.9 nearly always. Equal fingerprints, such as those of
-    repeated rows or of null and empty texts, are one node. A null id names a group only if it has no other id.
+def fingerprint_bands(nodes: DataFrame, seed: int = SEED) -> DataFrame:
+    """A row for each ``bucket`` of every ``node``, from a table of node and fingerprint.
+
+    A pair with a likeness of ``MIN_LIKENESS`` shares a bucket nine times in ten, and one at 0.9 nearly always.
     """
-    if not 0.5 < min_likeness <= 1 or min(n_bands, band_size) < 1:
-        raise ValueError("min_likeness must be above 0.5 and at most 1, and bands must not be empty")
-    distinct = prints.select("fingerprint").distinct()
-    nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-fingerprints")
-    links = _verified_links(fingerprint_bands(nodes, min_likeness, n_bands, band_size, seed), nodes, min_likeness)
-    members = lookup(prints.select("doc_id", "fingerprint", F.struct("*").alias("row")), nodes, ["fingerprint"])
-    grouped = with_smallest_reachable(members.drop("fingerprint"), links, F.col("doc_id"))
-    return grouped.select(F.col("row").withField("component_id", F.col("smallest")).alias("row")).select("row.*")
-
-
-def fingerprint_bands(
-    nodes: DataFrame,
-    min_likeness: float = MIN_LIKENESS,
-    n_bands: int = N_BANDS,
-    band_size: int = BAND_SIZE,
-    seed: int = SEED,
-) -> DataFrame:
-    """A row for each ``bucket`` of every ``node``, from a table of node and fingerprint."""
-    return nodes.mapInArrow(partial(_band_entries, min_likeness, n_bands, band_size, seed), BAND_FIELDS)
+    entries = partial(_band_entries, MIN_LIKENESS, N_BANDS, BAND_SIZE, seed)
+    return nodes.select("node", "fingerprint").mapInArrow(entries, BAND_FIELDS)
 
 
 def draw_coins(seed: int) -> np.ndarray:
@@ -208,42 +190,3 @@ def _band_entries(
                 buckets = mix(buckets + samples[rows[:, None], picks])
             nodes = np.repeat(batch["node"].to_numpy()[places[rows]], n_bands)
             yield pa.record_batch({"bucket": buckets.view(np.int64).ravel(), "node": nodes})
-
-
-def _verified_links(entries: DataFrame, nodes: DataFrame, min_likeness: float) -> DataFrame:
-    """Links that connect the nodes just as all like pairs within buckets would.
-
-    Every member of a bucket is compared with its leader. Those that pass are connected through it and need not meet
-    each other. Only the others are compared with the whole bucket, in tiles of bounded size.
-    """
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("other"))
-    led = settle(buckets.where("size > 1").join(nodes.toDF("leading", "other"), "other"), "shared-bands")
-    members = lookup(entries, led, ["bucket"]).where("node != other").join(nodes, "node")
-    follows = likeness(F.col("fingerprint"), F.col("leading")) >= min_likeness
-    tested = settle(members.withColumn("follows", follows).drop("leading"), "band-members")
-
-    def tiles(rows: DataFrame, name: str) -> DataFrame:
-        n_tiles = F.ceil(F.col("size") / TILE)
-        tiled = rows.where("size > 2").withColumns({"n_tiles": n_tiles, "tile": F.pmod(F.xxhash64("node"), n_tiles)})
-        listed = F.collect_list(F.struct("node", "fingerprint"))
-        return tiled.groupBy("bucket", "n_tiles", "tile").agg(listed.alias(name))
-
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    rest = tiles(tested.where("NOT follows"), "rest").withColumn("tile", every_tile)
-    meetings = rest.join(tiles(tested, "members"), ["bucket", "n_tiles", "tile"]).select("rest", "members")
-    found = meetings.mapInArrow(partial(_link_tiles, min_likeness), LINK_FIELDS)
-    return tested.where("follows").select("node", "other").unionByName(found)
-
-
-def _link_tiles(min_likeness: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for tiles in zip(batch["rest"], batch["members"]):
-            ours, theirs = (_parsed(tile.values.field("fingerprint")) for tile in tiles)
-            nodes, others = (tile.values.field("node").to_numpy() for tile in tiles)
-            scales = np.maximum.outer(_scales(ours), _scales(theirs))
-            for scale in range(scales.min(), scales.max() + 1):
-                left, right = (_samples_at(side, _scales(side).clip(min=scale)) for side in (ours, theirs))
-                rows, columns = np.nonzero((scales == scale) & (_agreement(left[:, None], right) >= min_likeness))
-                found.append([nodes[rows], others[columns]])
-        yield spanning_links(*np.concatenate(found, axis=1))

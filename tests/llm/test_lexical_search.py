@@ -103,7 +103,8 @@ def test_odd_rows_ties_and_clashing_columns_in_several_blocks(spark, no_broadcas
     rng, hot = random.Random(1), prose(7, 30)
     docs = [*odd_rows(), *patchwork(1), *[(5_000 - place, hot) for place in range(90)], (None, hot), (2**63 - 1, "one")]
     items = [(doc_id, " ".join(rng.sample(text.split(), 5))) for doc_id, text in patchwork(1) if len(text) > 99]
-    items += [(1, None), (2, ""), (3, "?"), (None, "ONE"), (None, prose(1, 9)), (4, hot), (4, hot), (5, prose(5, 1_500))]
+    items += [(1, None), (2, ""), (3, "?"), (None, "ONE"), (None, prose(1, 9)), (4, hot), (4, hot)]
+    items.append((5, prose(5, 1_500)))
     asked = with_clashing_columns(documents(spark, [*items, (6, "absent")], QUERY_FIELDS))
     found = rank_documents(with_clashing_columns(documents(spark, docs)), asked, 4, 12, 75, block_bytes=10_000)
     assert_same_rows(rows_of(found), plain_ranking(docs, items, 4, 12, 75))
