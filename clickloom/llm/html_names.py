@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 # Words in names that declare something other than the article.
 COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
 ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts".split())
-FURNITURE_WORDS = (COMMENT_WORDS | ADVERT_WORDS).union(
+# These also occur in the names of an article's own parts, such as "related-work" or a page builder's "text-widget".
+AMBIGUOUS_WORDS = frozenset("related search share social widget".split())
+FURNITURE_WORDS = (COMMENT_WORDS | ADVERT_WORDS | AMBIGUOUS_WORDS).union(
     "alert alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog "
-    "footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo related search "
-    "share sidebar signup social sponsor sponsored subscribe widget".split()
+    "footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo sidebar signup "
+    "sponsor sponsored subscribe".split()
 )
+# Words that only say where a piece of furniture is, or what it is made of.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container content form icons inner left links list main media page "
+    "panel post posts primary reader right section site slot stories thread title top unit user wrap wrapper".split()
+)
+# A name that ends in one of these is furniture even where it could be a title.
+PLAIN_ENDINGS = frozenset("commentlist comments footer navbar sidebar".split())
 # Words that make a header the article's own, and not the page's.
 ARTICLE_WORDS = frozenset("article entry post story".split())
 # First and last words of names that tell of an element's subject or state, as in "has-sidebar" or "comments-open".
@@ -29,12 +38,17 @@ LABEL_WORDS = 2
 def element_names(tag: str, attributes: Mapping[str, str]) -> tuple[str, ...]:
     """The id, classes, roles, microdata, short label and custom tag, without the digits that number them.
 
-    A heading's id is left out, because it usually spells the heading, unless a lower one names comments or adverts.
+    The id of a section or a heading usually spells its title, as in "ad-hoc-networks". It is left out, unless it
+    plainly names furniture: for a subheading, comments or adverts.
     """
     names = [attributes.get(name, "") for name in ("class", "role", "itemprop")]
     names.append(attributes.get("itemtype", "").rpartition("/")[2])
     own_id = attributes.get("id", "")
-    if tag != "h1" and (tag not in SUBHEADINGS or declared_words([own_id]) & (COMMENT_WORDS | ADVERT_WORDS)):
+    if tag in SUBHEADINGS:
+        is_title = _reads_as_title(own_id) or declared_words([own_id]).isdisjoint(COMMENT_WORDS | ADVERT_WORDS)
+    else:
+        is_title = tag == "h1" or "section" in (tag, *names[0].split()) and _reads_as_title(own_id)
+    if not is_title:
         names.append(own_id)
     if len(label := attributes.get("aria-label", "").split()) <= LABEL_WORDS:
         names += label
@@ -45,5 +59,31 @@ def element_names(tag: str, attributes: Mapping[str, str]) -> tuple[str, ...]:
 
 def declared_words(names: Iterable[str]) -> set[str]:
     """The lower-cased words of those names that say what an element is."""
-    split = ([word.lower() for word in NAME_WORDS.findall(name)] for name in names)
-    return {word for name in split if name and name[0] not in QUALIFIERS and name[-1] not in STATES for word in name}
+    return {word for name in _declaring(names) for word in name}
+
+
+def is_furniture(names: Iterable[str]) -> bool:
+    """Whether any of the names leaves no doubt: "cookie-banner" and "share-box" do, "text-widget" does not."""
+    for words in _declaring(names):
+        # A layout of content and sidebar holds the article too.
+        is_layout = words[0] in ("content", "layout") and "sidebar" in words
+        if not is_layout and not (FURNITURE_WORDS - AMBIGUOUS_WORDS).isdisjoint(words):
+            return True
+        if (telling := set(words) - LAYOUT_WORDS - {"widget"}) and telling <= AMBIGUOUS_WORDS:
+            return True
+    return False
+
+
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in NAME_WORDS.findall(name)]
+
+
+def _declaring(names: Iterable[str]) -> Iterator[list[str]]:
+    return (words for words in map(_words, names) if words and words[0] not in QUALIFIERS and words[-1] not in STATES)
+
+
+def _reads_as_title(name: str) -> bool:
+    """Whether a name has a word of furniture, but among others that no furniture is named by."""
+    words = _words(name)
+    is_mixed = not FURNITURE_WORDS.isdisjoint(words) and not (FURNITURE_WORDS | LAYOUT_WORDS).issuperset(words)
+    return is_mixed and words[-1] not in PLAIN_ENDINGS

@@ -8,8 +8,8 @@ An article's paragraphs share one root-to-leaf tag path, and that path has long,
 3. The features are fused into one score by their geometric mean.
 4. The blocks of all paths that reach a share of the best score are the text.
 
-What the markup says of itself weights the features: landmarks count for more, and comments, adverts and elements
-such as ``nav`` for nothing. Any other name of page furniture is only a penalty, which article-like ratios overcome.
+What the markup says of itself weights the features: landmarks count for more, and declared furniture, such as
+``nav``, a sidebar or a cookie notice, for nothing. An ambiguous name is a penalty, which article-like ratios overcome.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.html_blocks import HEADINGS, Block, Step, read_blocks
-from clickloom.llm.html_names import ADVERT_WORDS, ARTICLE_WORDS, COMMENT_WORDS, FURNITURE_WORDS, declared_words
+from clickloom.llm.html_names import ARTICLE_WORDS, COMMENT_WORDS, FURNITURE_WORDS, declared_words, is_furniture
 from clickloom.session import fill_cores
 
 PUNCTUATION = ".,;:!?…。，、；：！？،؛؟।"
@@ -39,8 +39,10 @@ LANDMARK_WEIGHT = 5.0
 # An article without the headline is a landmark from this share of the page's text. So is any element with the
 # headline, if it has this many blocks, more than a headline, byline and summary make, or most of the text.
 LANDMARK_SHARE, LANDMARK_BLOCKS = 0.15, 4
-# An element with a name like furniture has this weight, and needs a path with this share of the best path's ratios.
+# An element with an ambiguous name has this weight, and needs a path with this share of the best path's ratios.
 SUSPECT_WEIGHT, SUSPECT_SHARE = 0.25, 0.5
+# A form with this many blocks, more than a title and a prompt make, may be a whole page.
+FORM_BLOCKS = 3
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
@@ -73,7 +75,7 @@ def path_scores(steps: Sequence[Step], blocks: Sequence[Block]) -> np.ndarray:
     for path, text, unlinked in blocks:
         sums[path] += 1, len(text), len(unlinked), sum(map(unlinked.count, PUNCTUATION))
     n_blocks, _, n_chars, n_marks = sums.T
-    barred, suspect = _furniture(steps, n_chars)
+    barred, suspect = _furniture(steps, n_blocks, n_chars)
     features, ranks, _ = _weighted_features(steps, sums, barred, suspect)
     if suspect.any():
         own_scores = features.prod(axis=1)
@@ -99,8 +101,14 @@ def _weighted_features(
     for path, step in enumerate(steps):
         trust[path] = min(trust[path], trust[step.parent])
     ranks = _landmark_ranks(steps, n_blocks * (trust > 0), n_chars * trust)
-    is_title = np.array([step.tag == "h1" for step in steps]) & (ranks > 0)
-    weights = trust * ((n_blocks > 0) & ((3 * n_chars >= n_shown) | is_title)) * LANDMARK_WEIGHT**ranks
+    is_prose = (n_blocks > 0) & (3 * n_chars >= n_shown)
+    # A heading may be a link if it is a landmark's headline, or stands beside paragraphs.
+    with_prose = {step.parent for step, counts in zip(steps, is_prose) if counts and step.tag == "p"}
+    is_title = [
+        step.tag in HEADINGS and step.parent in with_prose or step.tag == "h1" and rank > 0
+        for step, rank in zip(steps, ranks)
+    ]
+    weights = trust * (is_prose | (n_blocks > 0) & is_title) * LANDMARK_WEIGHT**ranks
 
     totals = np.stack([n_chars + 1, n_marks + 1], axis=1) * weights[:, None]
     return np.hstack([totals, totals / n_blocks.clip(min=1)[:, None]]), ranks, trust
@@ -133,28 +141,32 @@ def _landmark(step: Step) -> str | None:
     return "article" if step.tag == "article" or {"article", "articleBody"} & set(step.names) else None
 
 
-def _furniture(steps: Sequence[Step], n_chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which elements are barred, as comments, adverts or by their tag, and which are only suspect for a name.
+def _furniture(steps: Sequence[Step], n_blocks: np.ndarray, n_chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which elements are barred, by their tag or a plain name, and which are only suspect for an ambiguous one.
 
     An element so named does not count if it wraps the page itself: most of the text, along with the headline or the
     main region, or with all articles that are not comments. Comments, however long, are no part of that text.
+    Some sites put every page into a form, so for a form it is enough that no landmark lies outside it.
     """
     named = [declared_words(step.names) for step in steps]
     leads = _subtree_sums(steps, [step.tag in ("h1", "main") for step in steps])
     in_comments = np.zeros(len(steps), bool)
     for path, (step, words) in enumerate(zip(steps, named)):
         in_comments[path] = in_comments[step.parent] or not (leads[path] or words.isdisjoint(COMMENT_WORDS))
-    held = _subtree_sums(steps, n_chars * ~in_comments)
+    held, blocks = _subtree_sums(steps, n_chars * ~in_comments), _subtree_sums(steps, n_blocks)
     articles = _subtree_sums(steps, [step.tag == "article" for step in steps])
+    top_heading = min(step.heading for step in steps)
     barred, suspect, in_landmark = np.zeros((3, len(steps)), bool)
     for path, (step, words) in enumerate(zip(steps, named)):
         of_article = in_landmark[step.parent] or step.tag in HEADINGS or not words.isdisjoint(ARTICLE_WORDS)
         page_header = "header" in {step.tag, *words} and not of_article
         by_tag = step.tag in FURNITURE_TAGS or page_header and step.tag == "header"
         is_central = leads[path] > 0 or articles[path] == articles[0] > 0 and words.isdisjoint(COMMENT_WORDS)
+        if step.tag == "form" and blocks[path] >= FORM_BLOCKS and not is_furniture(step.names):
+            is_central |= leads[0] == articles[0] == 0 and step.heading == top_heading
         wraps_page = step.tag in ("html", "body", "main") or is_central and 2 * held[path] > held[0]
         if not wraps_page:
-            barred[path] = by_tag or not (words.isdisjoint(COMMENT_WORDS) and words.isdisjoint(ADVERT_WORDS))
+            barred[path] = by_tag or is_furniture(step.names)
             suspect[path] = page_header or not words.isdisjoint(FURNITURE_WORDS)
         in_landmark[path] = in_landmark[step.parent] or _landmark(step) is not None
     return barred, suspect

@@ -1,6 +1,7 @@
 """All pages here are made up for the tests, and some are deliberately malformed."""
 
 import html
+import math
 import re
 
 import pytest
@@ -8,7 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from clickloom.llm import queries
-from clickloom.llm.html_text import extract_main_text, main_text
+from clickloom.llm.html_blocks import read_blocks
+from clickloom.llm.html_text import FLOW_TAGS, extract_main_text, main_text, path_scores
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import prose, with_clashing_columns
 
@@ -111,6 +113,90 @@ def test_wordy_furniture_beside_the_article_is_left_out():
     assert main_text(page) == TEXT
 
 
+WORDY = f"<p>{MORE} {prose(62, 25)}, {prose(63, 20)}.</p>"
+SHORT = f"<p>{PARAGRAPHS[0]}</p>"
+PLAIN_FURNITURE = [
+    *[f'class="{name}"' for name in ("cookie-banner", "newsletter-box", "sidebar", "footer", "banner", "notice")],
+    *[f'class="{name}"' for name in ("related-posts", "social-share", "site-footer widget")],
+    *[f'role="{role}"' for role in ("dialog", "complementary", "contentinfo", "search")],
+    *[f'id="{name}"' for name in ("sidebar", "footer", "cookie-notice", "wp-comments")],
+]
+
+
+@pytest.mark.parametrize("tag", ["div", "section"])
+@pytest.mark.parametrize("name", PLAIN_FURNITURE)
+def test_plainly_named_furniture_is_left_out_however_wordy_and_wherever_it_stands(tag, name):
+    piece = f"<{tag} {name}>{WORDY * 3}</{tag}>"
+    assert main_text(f'<div id="page"><h1>Title</h1><div class="content">{BODY}</div>{piece}</div>') == f"Title {TEXT}"
+    assert main_text(f"<article>{BODY}{piece}</article>") == main_text(f"<main>{piece}{BODY}</main>") == TEXT
+    assert main_text(f"<article>{SHORT}</article>{piece}") == PARAGRAPHS[0]
+    assert main_text(f'{piece}<div class="post">{SHORT}</div>') == PARAGRAPHS[0]
+    assert main_text(piece) == ""
+
+
+@pytest.mark.parametrize("title", ["ad-hoc-networks", "the-reply", "cookie-recipes", "comments-in-python"])
+def test_an_id_that_spells_a_title_hides_nothing(title):
+    parts = [f'<section id="{title}"><h2>Part</h2><p>Brief.</p></section>', f'<h2 id="{title}">Part</h2><p>Brief.</p>']
+    assert {main_text(f"<article>{BODY}{part}</article>") for part in parts} == {f"{TEXT} Part Brief."}
+
+
+def test_a_linked_subheading_stays_but_a_list_of_linked_headlines_does_not():
+    teasers = "<div>" + '<h3><a href="/next">Read on</a></h3>' * 3 + "</div>"
+    assert main_text(f'<article>{BODY}<h2><a href="#s">Part</a></h2>{BODY}{teasers}</article>') == f"{TEXT} Part {TEXT}"
+
+
+@pytest.mark.parametrize("wrapper", ["<form>", '<form id="aspnetForm"><div>', '<div class="content-sidebar-wrap">'])
+def test_a_wrapped_page_needs_no_first_level_headline(wrapper):
+    assert main_text(f"{wrapper}<h2>Title</h2>{BODY}") == f"Title {TEXT}"
+
+
+def test_a_form_that_is_no_page_is_left_out():
+    assert main_text(f"<form><h2>Sign in</h2>{WORDY}</form>") == ""
+    assert main_text(f"<article>{SHORT}</article><form><h2>Write to us</h2>{WORDY * 3}</form>") == PARAGRAPHS[0]
+
+
+def plain_path_scores(steps, blocks):
+    """For a page without names, links and landmarks: every path's features, carried along the route to each other."""
+
+    def line(path):
+        return [path, *line(steps[path].parent)] if path else [0]
+
+    def fade(source, target):
+        factor = 1
+        for path in set(line(source)) - set(line(target)):
+            flows = steps[path].tag in FLOW_TAGS or steps[path].tag == "div" and len(texts.get(path, ())) > 1
+            factor *= 0.95 if flows else 0.2
+        for path in set(line(target)) - set(line(source)):
+            factor *= 0.2 if steps[path].parent == 0 and steps[path].tag in ("div", "section") else 0.95
+        return factor
+
+    texts, features = {path: [block.text for block in blocks if block.path == path] for path, *_ in blocks}, {}
+    for path, own in texts.items():
+        length, marks = len("".join(own)) + 1, len(re.findall("[.,]", "".join(own))) + 1
+        features[path] = length, marks, length / len(own), marks / len(own)
+    return {
+        target: math.prod(max(features[source][kind] * fade(source, target) for source in texts) for kind in range(4))
+        ** 0.25
+        for target in texts
+    }
+
+
+def element(tag, children):
+    return f"<{tag}>{''.join(children)}</{tag}>"
+
+
+@given(
+    st.recursive(
+        st.sampled_from([NOISE, "word", SHORT, WORDY, "<h2>Part</h2>"]),
+        lambda inner: st.builds(element, st.sampled_from(["div", "section", "ul", "td"]), st.lists(inner, max_size=4)),
+    )
+)
+def test_path_scores_equal_a_plain_version(page):
+    steps, blocks = read_blocks(page + WORDY)
+    scores = {path: score for path, score in enumerate(path_scores(steps, blocks)) if score}
+    assert scores == pytest.approx(plain_path_scores(steps, blocks))
+
+
 def test_smoothing_keeps_short_blocks_within_the_article():
     extras = "<h2>Part</h2><ul><li>one<li>two</ul><table><tr><td>3<td>4</table><blockquote><p>Said</blockquote>"
     page = f"<div class='a'>{BODY}{extras}<p><a href='/x'>Link</a></div><div class='b'><p>Elsewhere</div>"
