@@ -41,9 +41,9 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     all kept, in the order of their digests, and turns without a number come last. A null text is empty, a null role
     is the template's ``missing_role``, and rows without a conv_id are one conversation. Other columns are ignored.
 
-    Returns conv_id, part, n_turns, n_logged (how many equal conversations there were), text and loss_spans: the code
-    points, from 0 and with the end excluded, of each trained turn's text and closing. A conversation is one row,
-    with part 0, unless it has over ``turns_per_part`` turns; it then goes on in further rows.
+    Returns conv_id, part, n_turns, n_logged (how many equal conversations there were), text, loss_spans and n_parts.
+    The spans are the code points, from 0 and with the end excluded, of each trained turn's text and closing. A
+    conversation is one row, with part 0, unless it has over ``turns_per_part`` turns; it then takes ``n_parts`` rows.
     """
     if turns_per_part < 1:
         raise ValueError("a part has at least one turn")
@@ -58,7 +58,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
         numbered = number_within(settle(rows.select(*TURN).distinct(), "turns"), ["conv"], ["order", "digest"])
         prefixes = _prefix_hashes(numbered.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part)))
         parts = prefixes.where((F.col("position") - 1) % turns_per_part == 0).select(*PART)
-        kept = spare(settle(lookup(parts, _maximal_conversations(prefixes), ["conv"]), "kept-parts"))
+        maximal = _maximal_conversations(prefixes).withColumn("n_parts", F.ceil(F.col("position") / turns_per_part))
+        kept = spare(settle(lookup(parts, maximal.drop("position"), ["conv"]), "kept-parts"))
         overflow = spare(settle(prefixes.where("part > 0").select(*TURN, "part"), "later-turns"))
 
     # Only the turns beyond a conversation's first part need looking up, so the texts are usually shuffled once.
@@ -88,14 +89,14 @@ def _turn_hash(lane: str) -> Column:
 
 
 def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
-    """``conv`` and ``n_logged`` of the conversations that no other one continues."""
+    """``conv``, ``n_logged`` and the last ``position`` of the conversations that no other one continues."""
     prefix = [*LANES, "position"]
     last = prefixes.groupBy("conv").agg(*(F.max_by(name, "position").alias(name) for name in prefix))
     different = last.groupBy(*prefix).agg(F.min("conv").alias("conv"), F.count("*").alias("n_logged"))
     # Taking a turn out of its own hash again gives the prefix that it continues.
     undone = [F.col(lane).bitwiseXOR(_turn_hash(lane)).alias(lane) for lane in LANES]
     continued = prefixes.where("position > 1").select(*undone, (F.col("position") - 1).alias("position"))
-    return different.join(continued.distinct(), prefix, "anti").select("conv", "n_logged")
+    return different.join(continued.distinct(), prefix, "anti").select("conv", "n_logged", "position")
 
 
 def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -119,4 +120,5 @@ def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         "n_logged",
         F.array_join(F.transform("turns", written), "").alias("text"),
         F.aggregate("turns", start, advance)["spans"].alias("loss_spans"),
+        "n_parts",
     )

@@ -51,6 +51,7 @@ def test_a_conversation_with_a_third_of_all_turns_is_rendered_in_parts(spark):
     rows += [(conv, 0, "user", f"other {conv}") for conv in range(3, 3000)]
     long = format_chats(turns_table(spark, rows)).where("conv_id < 3")
     assert sorted(rows_of(long.select("conv_id", "part", "n_turns"))) == [(1, 0, 1024), (1, 1, 1024), (1, 2, 952)]
+    assert {row.n_parts for row in long.collect()} == {3}
 
 
 def test_odd_rows_and_clashing_columns(spark):
