@@ -23,7 +23,7 @@ from clickloom.session import collect_at_most, fill_cores
 
 UNDETERMINED = "und"
 
-# Together these bound the model, which is collected and broadcast, at 129 MB.
+# Together these bound the broadcast model at 129 MB, and the counts that are collected for it at about 540 MB.
 MAX_LANGUAGES = 256
 BUCKET_BITS = 17
 
@@ -70,7 +70,8 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel
     """Learn from the whole ``text`` of every row whose ``lang`` is not null. Repeated rows count each time.
 
     Every task adds up its own counts, so only one row per language and bucket leaves it. Buckets that no language
-    has seen are equally unlikely in all of them. Without any labelled row the model knows no language.
+    has seen are equally unlikely in all of them. Without any labelled row the model knows no language. More than
+    ``MAX_LANGUAGES`` different labels raise ``ValueError`` before any text is read; none is ever dropped.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
     n_docs = dict(sorted(collect_at_most(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")))

@@ -74,6 +74,7 @@ def optimal_bounds(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """The ascending upper bounds of at most ``n_buckets`` buckets that pad the counted lengths the least.
 
     By dynamic programming: ``cost[k, j]`` is the least padded size of the ``j`` shortest lengths in ``k`` buckets.
+    Of equally good choices, that with the widest last bucket is taken, and so on backwards.
     """
     lengths = sorted(histogram)
     n_buckets, below = min(n_buckets, len(lengths)), offsets_of(histogram[length] for length in lengths)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import base64
+import heapq
 import os
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 
 from clickloom.llm.arrays import offsets_of
@@ -19,10 +21,10 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The encoder overflows its stack on a huge run of like characters, so a long text is handed over in stretches.
-# They end before a space that starts a word, which no token spans; only a stretch without any is cut anywhere.
+# The encoder is slow on a huge run of like characters, or overflows its stack, so a long text is handed over in
+# stretches. They end where the pattern splits whatever follows: after letters, after digits, or before white space.
 LONGEST_STRETCH = 50_000
-STRETCHES = re.compile(rf".{{1,{LONGEST_STRETCH}}}(?= \S|\Z)|.{{1,{LONGEST_STRETCH}}}", re.DOTALL)
+SURE_SPLIT = r"(?:(?<=\p{L})(?!\p{L})|(?<=\p{N})(?!\p{N})|(?<=\S)(?=\s)|\Z)"
 # By first byte in UTF-8: whether a character is certainly no white space.
 SURELY_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 
@@ -31,6 +33,8 @@ Ranks = dict[bytes, int]
 
 def read_ranks(path: str | None = None) -> Ranks:
     """The token ids in a local ``.tiktoken`` file; by default the usual one in the folder ``TOKENIZER_DIR``."""
+    if not (path or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"give the path of a vocabulary, or set TOKENIZER_DIR to a folder with {DEFAULT_VOCABULARY}")
     lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
 
@@ -46,9 +50,48 @@ def build_encoding(ranks: Ranks) -> tiktoken.Encoding:
 
 
 def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    """The token ids of a whole text."""
-    stretches = STRETCHES.findall(text) if len(text) > LONGEST_STRETCH else [text]
-    return np.concatenate([encoding.encode_to_numpy(stretch) for stretch in stretches])
+    """The token ids of a whole text, which are those of ``encode_ordinary`` however long it is."""
+    if len(text) <= LONGEST_STRETCH:
+        return encoding.encode_to_numpy(text)
+    parts = []
+    for stretch in regex.findall(rf"(?s).{{1,{LONGEST_STRETCH}}}{SURE_SPLIT}|.+?{SURE_SPLIT}", text):
+        if len(stretch) <= LONGEST_STRETCH:
+            parts.append(encoding.encode_to_numpy(stretch))
+        else:
+            pieces = regex.findall(SPLIT_PATTERN, stretch)
+            parts += [np.fromiter(_merge_bytes(encoding, piece.encode()), np.uint32) for piece in pieces]
+    return np.concatenate(parts)
+
+
+def _merge_bytes(encoding: tiktoken.Encoding, piece: bytes) -> Iterator[int]:
+    """The ids of one huge piece, in n log n steps. The leftmost neighbours that make the lowest id merge first."""
+
+    @cache
+    def token_id(content: bytes) -> int | None:
+        try:
+            return encoding.encode_single_token(content)
+        except KeyError:
+            return None
+
+    def offer(start: int) -> None:
+        if start >= 0 and ends[start] < size and (merged := token_id(piece[start : ends[ends[start]]])) is not None:
+            heapq.heappush(offers, (merged, start, ends[ends[start]]))
+
+    # By the byte at which a part starts: where it ends, or the whole size once it is merged, and the part before it.
+    size, offers = len(piece), []
+    ends, before = list(range(1, size + 1)), list(range(-1, size))
+    for start in range(size):
+        offer(start)
+    while offers:
+        _, start, end = heapq.heappop(offers)
+        if (middle := ends[start]) < size and ends[middle] == end:
+            ends[start], ends[middle], before[end] = end, size, start
+            offer(before[start])
+            offer(start)
+    start = 0
+    while start < size:
+        yield token_id(piece[start : ends[start]])
+        start = ends[start]
 
 
 def encode_all(encoding: tiktoken.Encoding, texts: Sequence[bytes], stored_type: np.dtype) -> pa.LargeListArray:

@@ -98,3 +98,8 @@ def test_query_is_accurate_on_held_out_documents_and_ignores_their_labels(spark,
     mislabelled = found.join(docs, "doc_id").withColumn("lang", F.expr("if(held_out, 'xx', lang)"))
     mislabelled.select(*docs.columns).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(rows_of(queries.document_languages(spark, str(tmp_path))), rows_of(found))
+
+
+def test_too_many_labels_are_refused(spark):
+    with pytest.raises(ValueError, match="at most 256 languages"):
+        fit_language_model(documents(spark, [(place, "text", str(place)) for place in range(257)], LABELLED))
