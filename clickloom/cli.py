@@ -118,7 +118,8 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in QUERY_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
 
 

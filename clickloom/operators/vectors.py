@@ -72,12 +72,12 @@ def embed_steps(
     """One row for each of a user's earliest matched clicks, with the domains' vectors side by side.
 
     A token without a usable vector takes its domain's UNK vector, or zeros; ``n_unknown`` counts those.
-    Histories are cut before the wide vectors are attached, and the result is partitioned by user. Vector tables too
-    large to broadcast are first joined to the ads, so that the steps take one shuffle rather than one per domain.
-    The vectors of the other domains are attached last, and are never shuffled.
+    Histories are cut before the wide vectors are attached. Vector tables too large to broadcast are first joined
+    to the ads, so that the steps take one shuffle rather than one per domain. The vectors of the other domains are
+    attached once the steps are back with their users, and so are never shuffled.
     """
     tables = {domain: _vectors_by_value(token_vectors, domain, width) for domain in domains}
-    if not all(map(fits_broadcast, tables.values())):
+    if not fits_broadcast(token_vectors):
         # Until it is stored on its own, a domain is taken to be as large as all together.
         tables = {domain: materialize(table, "domain-vectors") for domain, table in tables.items()}
     small = [domain for domain in domains if fits_broadcast(tables[domain])]
@@ -89,7 +89,9 @@ def embed_steps(
     steps = earliest_clicks(match_clicks(clicks, ads, small), length)
     if large:
         described = with_vectors(fill_missing(ads), large).select(*AD_KEY, *[f"{domain}_vector" for domain in large])
-        steps = lookup(steps, described, AD_KEY, probe=clicks).repartition(*finest_first(USER_KEY))
+        steps = lookup(steps, described, AD_KEY, probe=clicks)
+    if large and small:
+        steps = steps.repartition(*finest_first(USER_KEY))
     n_unknown = sum(F.isnull(f"{domain}_vector").cast("int") for domain in domains)
     vectors = [F.coalesce(f"{domain}_vector", _unknown_vector(token_vectors, domain, width)) for domain in domains]
     embedded = [n_unknown.alias("n_unknown"), F.concat(*vectors).alias("vector")]
