@@ -22,7 +22,7 @@ from clickloom.defaults import (
     USER_KEY,
     VECTOR_WIDTH,
 )
-from clickloom.functions.arrays import add_vectors, divide_vector, is_finite_vector, sum_vectors, zeros
+from clickloom.functions.arrays import divide_vector, is_finite_vector, sum_vectors, zeros
 from clickloom.functions.draws import random_vector
 from clickloom.functions.text import token_value
 from clickloom.operators.cleaning import fill_missing, match_clicks
@@ -156,13 +156,6 @@ def sum_per_user(vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
     )
 
 
-def merge_vector_sums(stored: DataFrame, fresh: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
-    """Combine two results of ``sum_per_user``."""
-    total = F.aggregate(F.collect_list("total"), zeros(width, "double"), add_vectors)
-    both = stored.select(*fresh.columns).unionByName(fresh).groupBy(*USER_KEY)
-    return both.agg(F.sum("n_clicks").alias("n_clicks"), F.sum("n_known").alias("n_known"), total.alias("total"))
-
-
 def mean_vector() -> Column:
     """The mean over the known clicks of a ``sum_per_user`` row; zeros without any."""
     return divide_vector(F.col("total"), F.col("n_known"))
