@@ -7,7 +7,6 @@ exactly ``width`` finite values.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +24,9 @@ from clickloom.defaults import (
 from clickloom.functions.arrays import divide_vector, is_finite_vector, sum_vectors, zeros
 from clickloom.functions.draws import random_vector
 from clickloom.functions.text import token_value
+from clickloom.operators.blocks import BLOCK, lookup_per_block
 from clickloom.operators.cleaning import fill_missing, match_clicks
-from clickloom.operators.joins import finest_first, lookup
+from clickloom.operators.joins import lookup
 from clickloom.operators.sequences import collect_in_order, earliest_clicks
 from clickloom.session import fits_broadcast
 from clickloom.sources.workspace import materialize
@@ -72,30 +72,45 @@ def embed_steps(
     """One row for each of a user's earliest matched clicks, with the domains' vectors side by side.
 
     A token without a usable vector takes its domain's UNK vector, or zeros; ``n_unknown`` counts those.
-    Histories are cut before the wide vectors are attached. Vector tables too large to broadcast are first joined
-    to the ads, so that the steps take one shuffle rather than one per domain. The vectors of the other domains are
-    attached once the steps are back with their users, and so are never shuffled.
+    Histories are cut before the wide vectors are attached. The vectors of a domain that fits a broadcast are never
+    shuffled. Those of a larger one travel once to each block of users that needs them, not once per step.
     """
+    return _embedded(clicks, ads, token_vectors, domains, length, width).drop(BLOCK)
+
+
+def embed_users(
+    clicks: DataFrame,
+    ads: DataFrame,
+    token_vectors: DataFrame,
+    domains: Sequence[str],
+    length: int = SEQUENCE_LENGTH,
+    width: int = VECTOR_WIDTH,
+) -> DataFrame:
+    """The ``sequence_inputs`` of ``embed_steps``, with ``n_unknown``. The steps are gathered where they are."""
+    steps = _embedded(clicks, ads, token_vectors, domains, length, width)
+    by = [name for name in (*USER_KEY, BLOCK) if name in steps.columns]
+    return sequence_inputs(steps, ["n_unknown"], by).drop(BLOCK)
+
+
+def _embedded(
+    clicks: DataFrame, ads: DataFrame, token_vectors: DataFrame, domains: Sequence[str], length: int, width: int
+) -> DataFrame:
+    """The rows of ``embed_steps``, with their ``BLOCK`` if any domain is too large to broadcast."""
     tables = {domain: _vectors_by_value(token_vectors, domain, width) for domain in domains}
     if not fits_broadcast(token_vectors):
         # Until it is stored on its own, a domain is taken to be as large as all together.
         tables = {domain: materialize(table, "domain-vectors") for domain, table in tables.items()}
-    small = [domain for domain in domains if fits_broadcast(tables[domain])]
-    large = [domain for domain in domains if domain not in small]
-
-    def with_vectors(rows: DataFrame, chosen: Sequence[str]) -> DataFrame:
-        return reduce(lambda joined, domain: lookup(joined, tables[domain], [domain], "left", probe=rows), chosen, rows)
-
-    steps = earliest_clicks(match_clicks(clicks, ads, small), length)
+    large = {domain: table for domain, table in tables.items() if not fits_broadcast(table)}
+    steps = earliest_clicks(match_clicks(clicks, ads, domains), length).select(*USER_KEY, "position", *domains)
     if large:
-        described = with_vectors(fill_missing(ads), large).select(*AD_KEY, *[f"{domain}_vector" for domain in large])
-        steps = lookup(steps, described, AD_KEY, probe=clicks)
-    if large and small:
-        steps = steps.repartition(*finest_first(USER_KEY))
+        steps = lookup_per_block(steps, large, USER_KEY)
+    for domain in domains:
+        if domain not in large:
+            steps = lookup(steps, tables[domain], [domain], "left")
     n_unknown = sum(F.isnull(f"{domain}_vector").cast("int") for domain in domains)
     vectors = [F.coalesce(f"{domain}_vector", _unknown_vector(token_vectors, domain, width)) for domain in domains]
     embedded = [n_unknown.alias("n_unknown"), F.concat(*vectors).alias("vector")]
-    return with_vectors(steps, small).select(*USER_KEY, "position", *embedded)
+    return steps.select(*USER_KEY, *([BLOCK] if large else []), "position", *embedded)
 
 
 def embed_indexes(samples: DataFrame, table: DataFrame, domains: Sequence[str], strict: bool = True) -> DataFrame:

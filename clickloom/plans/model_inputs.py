@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.defaults import GENDER, MODEL_TYPES, USER_KEY, ModelType, Target
 from clickloom.operators.features import category_flags, side_features, top_categories
-from clickloom.operators.vectors import embed_steps, sequence_inputs
+from clickloom.operators.vectors import embed_users
 from clickloom.sources import files
 from clickloom.sources.exports import read_exports, require_models
 from clickloom.sources.sample_files import SequenceLayout
@@ -68,8 +68,8 @@ class InputLayout:
 
     def embed(self, clicks: DataFrame, ads: DataFrame, vectors: DataFrame, side: SideSources) -> DataFrame:
         """Every user with matched clicks: cohort, user_id, seq_len, n_unknown, inputs and any side values."""
-        steps = embed_steps(clicks, ads, vectors, self.domains, self.length - self.kind.with_cls, self.width)
-        return self.with_side_values(sequence_inputs(steps, ["n_unknown"]), clicks, ads, side)
+        users = embed_users(clicks, ads, vectors, self.domains, self.length - self.kind.with_cls, self.width)
+        return self.with_side_values(users, clicks, ads, side)
 
     def with_side_values(self, users: DataFrame, clicks: DataFrame, ads: DataFrame, sources: SideSources) -> DataFrame:
         """Add the array ``side`` if the model type has one. Types that use gender need a gender model's export."""
