@@ -6,7 +6,7 @@ exactly ``width`` finite values.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,9 +87,7 @@ def embed_users(
     width: int = VECTOR_WIDTH,
 ) -> DataFrame:
     """The ``sequence_inputs`` of ``embed_steps``, with ``n_unknown``. The steps are gathered where they are."""
-    steps = _embedded(clicks, ads, token_vectors, domains, length, width)
-    by = [name for name in (*USER_KEY, BLOCK) if name in steps.columns]
-    return sequence_inputs(steps, ["n_unknown"], by).drop(BLOCK)
+    return sequence_inputs(_embedded(clicks, ads, token_vectors, domains, length, width), ["n_unknown"])
 
 
 def _embedded(
@@ -100,17 +98,24 @@ def _embedded(
     if not fits_broadcast(token_vectors):
         # Until it is stored on its own, a domain is taken to be as large as all together.
         tables = {domain: materialize(table, "domain-vectors") for domain, table in tables.items()}
-    large = {domain: table for domain, table in tables.items() if not fits_broadcast(table)}
     steps = earliest_clicks(match_clicks(clicks, ads, domains), length).select(*USER_KEY, "position", *domains)
-    if large:
-        steps = lookup_per_block(steps, large, USER_KEY)
-    for domain in domains:
-        if domain not in large:
-            steps = lookup(steps, tables[domain], [domain], "left")
     n_unknown = sum(F.isnull(f"{domain}_vector").cast("int") for domain in domains)
     vectors = [F.coalesce(f"{domain}_vector", _unknown_vector(token_vectors, domain, width)) for domain in domains]
     embedded = [n_unknown.alias("n_unknown"), F.concat(*vectors).alias("vector")]
-    return steps.select(*USER_KEY, *([BLOCK] if large else []), "position", *embedded)
+    return _with_vectors(steps, tables, USER_KEY, embedded)
+
+
+def _with_vectors(
+    steps: DataFrame, tables: Mapping[str, DataFrame], owner: Sequence[str], derived: Sequence[Column]
+) -> DataFrame:
+    """Each step's ``owner``, position and any ``BLOCK``, and the columns ``derived`` from its domains' vectors."""
+    large = {domain: table for domain, table in tables.items() if not fits_broadcast(table)}
+    if large:
+        steps, owner = lookup_per_block(steps, large, owner), [*owner, BLOCK]
+    for domain, table in tables.items():
+        if domain not in large:
+            steps = lookup(steps, table, [domain], "left")
+    return steps.select(*owner, "position", *derived)
 
 
 def embed_indexes(samples: DataFrame, table: DataFrame, domains: Sequence[str], strict: bool = True) -> DataFrame:
@@ -121,23 +126,22 @@ def embed_indexes(samples: DataFrame, table: DataFrame, domains: Sequence[str],
     """
     zipped = F.arrays_zip(*[F.col(f"idx_{place}").alias(domain) for place, domain in enumerate(domains, 1)])
     real = samples.select("sample", F.posexplode(F.slice(zipped, 1, F.col("seq_len"))).alias("position", "step"))
-    rows = steps = real.select("sample", "position", "step.*").where(F.col(domains[0]) != CLS_INDEX)
+    steps = real.select("sample", "position", "step.*").where(F.col(domains[0]) != CLS_INDEX)
+    tables, vectors = {}, []
     for domain in domains:
         columns = [F.col("idx").alias(domain), F.coalesce("pretrained", "drawn").alias(f"{domain}_vector")]
-        own = materialize(table.where(F.col("domain") == domain).select(*columns), "embedding-table")
-        rows = lookup(rows, own, [domain], "left", probe=steps)
-        if not strict:
-            unknown = own.where(F.col(domain) == UNKNOWN_INDEX).drop(domain).scalar()
-            rows = rows.withColumn(f"{domain}_vector", F.coalesce(f"{domain}_vector", unknown))
-    vector = F.concat(*[f"{domain}_vector" for domain in domains])
+        own = tables[domain] = materialize(table.where(F.col("domain") == domain).select(*columns), "embedding-table")
+        unknown = [] if strict else [own.where(F.col(domain) == UNKNOWN_INDEX).drop(domain).scalar()]
+        vectors.append(F.coalesce(f"{domain}_vector", *unknown))
     complaint = F.raise_error("the samples hold an index that the embedding table lacks")
-    return rows.select("sample", "position", F.coalesce(vector, complaint).alias("vector"))
+    return _with_vectors(steps, tables, ["sample"], [F.coalesce(F.concat(*vectors), complaint).alias("vector")])
 
 
 def sequence_inputs(embedded_steps: DataFrame, summed: Sequence[str] = (), by: Sequence[str] = USER_KEY) -> DataFrame:
     """Per sequence: ``seq_len``, the totals of the ``summed`` counts, and ``inputs``, all step vectors end to end."""
     totals = [F.aggregate(name, F.lit(0), lambda total, count: total + count).alias(name) for name in summed]
-    users = collect_in_order(embedded_steps, by, ["position"], [*summed, "vector"])
+    together = [*by, BLOCK] if BLOCK in embedded_steps.columns else by
+    users = collect_in_order(embedded_steps, together, ["position"], [*summed, "vector"])
     return users.select(*by, "seq_len", *totals, F.flatten("vector").alias("inputs"))
 
 

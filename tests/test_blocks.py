@@ -1,9 +1,10 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickloom.operators.blocks import BLOCK, lookup_per_block
-from clickloom.operators.vectors import embed_steps, embed_users
+from clickloom.operators.vectors import embed_indexes, embed_steps, embed_users, sequence_inputs
 from clickloom.session import setting, shuffle_partitions
 from clickloom.sources.tables import read_ads, read_clicks, read_table
 from tests.compare import assert_same_rows, largest_partition_share, rows_of, stages_of
@@ -44,3 +45,14 @@ def test_fetched_vectors_equal_broadcast_ones(spark, odd_tables):
             found = rows_of(fetched)
         assert found and fetched.dtypes == expected.dtypes
         assert_same_rows(found, rows_of(expected))
+
+
+def test_encoded_samples_fetch_their_vectors_and_notice_a_missing_index(spark, no_broadcast):
+    entries = [(domain, idx, [float(sign * idx)], None) for domain, sign in (("a", 1), ("b", -1)) for idx in range(6)]
+    table = spark.createDataFrame(entries, "domain string, idx int, pretrained array<float>, drawn array<float>")
+    rows = [(1, [1, 3, 4], [1, 5, 3], 3), (2, [9, 0, 0], [4, 0, 0], 1)]
+    samples = spark.createDataFrame(rows, "sample bigint, idx_1 array<int>, idx_2 array<int>, seq_len int")
+    lenient = sequence_inputs(embed_indexes(samples, table, ["a", "b"], strict=False), by=["sample"])
+    assert_same_rows(rows_of(lenient), [(1, 2, [3.0, -5.0, 4.0, -3.0]), (2, 1, [2.0, -4.0])])
+    with pytest.raises(Exception, match="embedding table lacks"):
+        embed_indexes(samples, table, ["a", "b"]).collect()
