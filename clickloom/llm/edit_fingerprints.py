@@ -40,14 +40,21 @@ BAND_FIELDS = "bucket bigint, node bigint"
 
 def fingerprint(text: Column, seed: int = SEED) -> Column:
     """The fingerprint of a whole text. Equal texts get equal ones, and a null text that of the empty text."""
+    return _fingerprints([text], seed)[0]
 
-    # Several of these in one projection share a Python worker, where each iterator UDF would start its own.
-    @F.arrow_udf("string")
-    def embed(texts: pa.Array) -> pa.Array:
-        symbols = [to_symbols(text.as_py() or b"") for text in texts]
-        return pa.array(fingerprint_symbols(symbols, draw_coins(seed)), pa.string())
 
-    return embed(text.cast("binary"))
+def _fingerprints(texts: Sequence[Column], seed: int) -> Column:
+    """An array with the fingerprint of each column. A text is walked once per batch, wherever in it it recurs."""
+
+    @F.arrow_udf("array<string>")
+    def embed(*columns: pa.Array) -> pa.Array:
+        places: dict[bytes, int] = {}
+        symbols = (to_symbols(text.as_py() or b"") for row in zip(*columns) for text in row)
+        chosen = pa.array([places.setdefault(text, len(places)) for text in symbols], pa.int32())
+        prints = pa.array(fingerprint_symbols(list(places), draw_coins(seed)), pa.string())
+        return pa.ListArray.from_arrays(np.arange(0, len(chosen) + 1, len(columns)), prints.take(chosen))
+
+    return embed(*[text.cast("binary") for text in texts])
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -74,10 +81,10 @@ def fingerprint_documents(
     ``<name>_fingerprint`` and ``near_<name>``, the likeness of the two. A null text is empty. Every row is read
     whole and on its own, so repeated rows and null ids need no rule.
     """
-    rows = docs.select("doc_id", *keep, "text", *versions)
-    others = [fingerprint(F.col(name), seed).alias(f"{name}_fingerprint") for name in versions]
-    digests = [text_checksum().alias("checksum"), fingerprint(F.col("text"), seed).alias("fingerprint"), *others]
-    prints = settle(fill_cores(rows).select("doc_id", *keep, *digests), "fingerprints")
+    texts, names = ["text", *versions], ["fingerprint", *[f"{name}_fingerprint" for name in versions]]
+    walks = _fingerprints([F.col(name) for name in texts], seed)
+    digests = [text_checksum().alias("checksum"), *[walks[place].alias(name) for place, name in enumerate(names)]]
+    prints = settle(fill_cores(docs.select("doc_id", *keep, *texts)).select("doc_id", *keep, *digests), "fingerprints")
     near = {f"near_{name}": likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint")) for name in versions}
     return prints.withColumns(near)
 
