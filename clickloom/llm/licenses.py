@@ -25,6 +25,8 @@ RESERVED = "reserved"
 # The phrases by which notices name each family of licences.
 NOTICES = {
     "affero general public license": "agpl",
+    "agplv3": "agpl",
+    "gnu agpl": "agpl",
     "apache license": "apache",
     "apache org licenses": "apache",
     "bsd license": "bsd",
@@ -40,6 +42,9 @@ NOTICES = {
     "creativecommons org licenses by nc": "cc-by-nc",
     "cc by nd": "cc-by-nd",
     "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution no derivative works": "cc-by-nd",
+    "creative commons attribution no derivatives": "cc-by-nd",
     "creativecommons org licenses by nd": "cc-by-nd",
     "cc by sa": "cc-by-sa",
     "creative commons attribution sharealike": "cc-by-sa",
@@ -47,16 +52,21 @@ NOTICES = {
     "creativecommons org licenses by sa": "cc-by-sa",
     "cc0 1 0": "cc0",
     "creativecommons org publicdomain zero": "cc0",
+    "common development and distribution license": "cddl",
     "eclipse public license": "epl",
+    "european union public license": "eupl",
     "gnu free documentation license": "gfdl",
     "gnu general public license": "gpl",
-    "gnu general public licence": "gpl",
     "gnu gpl": "gpl",
+    "gplv2": "gpl",
+    "gplv3": "gpl",
     "isc license": "isc",
+    "gnu lgpl": "lgpl",
     "lesser general public license": "lgpl",
+    "lgplv2": "lgpl",
+    "lgplv3": "lgpl",
     "library general public license": "lgpl",
     "mit license": "mit",
-    "mit licence": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "mozilla public license": "mpl",
     "open database license": "odbl",
@@ -65,6 +75,7 @@ NOTICES = {
     "all rights reserved": RESERVED,
     "server side public license": "sspl",
 }
+NOTICES |= {phrase.replace("license", "licence"): NOTICES[phrase] for phrase in NOTICES if phrase.endswith("license")}
 
 SCAN_FIELDS = (
     "n_words bigint, mentions array<struct<"
