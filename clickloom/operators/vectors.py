@@ -75,7 +75,7 @@ def embed_steps(
     Histories are cut before the wide vectors are attached. The vectors of a domain that fits a broadcast are never
     shuffled. Those of a larger one travel once to each block of users that needs them, not once per step.
     """
-    return _embedded(clicks, ads, token_vectors, domains, length, width).drop(BLOCK)
+    return _embedded(_earliest_steps(clicks, ads, domains, length), token_vectors, domains, width, USER_KEY).drop(BLOCK)
 
 
 def embed_users(
@@ -85,24 +85,36 @@ def embed_users(
     domains: Sequence[str],
     length: int = SEQUENCE_LENGTH,
     width: int = VECTOR_WIDTH,
+    side: DataFrame | None = None,
 ) -> DataFrame:
-    """The ``sequence_inputs`` of ``embed_steps``, with ``n_unknown``. The steps are gathered where they are."""
-    return sequence_inputs(_embedded(clicks, ads, token_vectors, domains, length, width), ["n_unknown"])
+    """The ``sequence_inputs`` of ``embed_steps``, with ``n_unknown``. The steps are gathered where they are.
+
+    ``side`` has one row per user and is inner-joined before the vectors are, so that its join does not shuffle them.
+    """
+    steps, kept = _earliest_steps(clicks, ads, domains, length), []
+    if side is not None:
+        steps, kept = steps.join(side, list(USER_KEY)), side.drop(*USER_KEY).columns
+    owner = [*USER_KEY, *kept]
+    users = sequence_inputs(_embedded(steps, token_vectors, domains, width, owner), ["n_unknown"], owner)
+    return users.select(*USER_KEY, "seq_len", "n_unknown", "inputs", *kept)
+
+
+def _earliest_steps(clicks: DataFrame, ads: DataFrame, domains: Sequence[str], length: int) -> DataFrame:
+    return earliest_clicks(match_clicks(clicks, ads, domains), length).select(*USER_KEY, "position", *domains)
 
 
 def _embedded(
-    clicks: DataFrame, ads: DataFrame, token_vectors: DataFrame, domains: Sequence[str], length: int, width: int
+    steps: DataFrame, token_vectors: DataFrame, domains: Sequence[str], width: int, owner: Sequence[str]
 ) -> DataFrame:
     """The rows of ``embed_steps``, with their ``BLOCK`` if any domain is too large to broadcast."""
     tables = {domain: _vectors_by_value(token_vectors, domain, width) for domain in domains}
     if not fits_broadcast(token_vectors):
         # Until it is stored on its own, a domain is taken to be as large as all together.
         tables = {domain: materialize(table, "domain-vectors") for domain, table in tables.items()}
-    steps = earliest_clicks(match_clicks(clicks, ads, domains), length).select(*USER_KEY, "position", *domains)
     n_unknown = sum(F.isnull(f"{domain}_vector").cast("int") for domain in domains)
     vectors = [F.coalesce(f"{domain}_vector", _unknown_vector(token_vectors, domain, width)) for domain in domains]
     embedded = [n_unknown.alias("n_unknown"), F.concat(*vectors).alias("vector")]
-    return _with_vectors(steps, tables, USER_KEY, embedded)
+    return _with_vectors(steps, tables, owner, embedded)
 
 
 def _with_vectors(
@@ -118,15 +130,18 @@ def _with_vectors(
     return steps.select(*owner, "position", *derived)
 
 
-def embed_indexes(samples: DataFrame, table: DataFrame, domains: Sequence[str], strict: bool = True) -> DataFrame:
+def embed_indexes(
+    samples: DataFrame, table: DataFrame, domains: Sequence[str], strict: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
     """Like ``embed_steps``, per numbered ``sample`` that is already encoded as ``idx_1``, ``idx_2`` and so on.
 
     ``table`` is the ``embedding_table`` of the vocabulary they were encoded with; an index that it lacks
     fails the job if ``strict``, and is otherwise the unknown token. Padding and a leading CLS give no step.
+    Every step carries its sample's columns ``keep``.
     """
     zipped = F.arrays_zip(*[F.col(f"idx_{place}").alias(domain) for place, domain in enumerate(domains, 1)])
-    real = samples.select("sample", F.posexplode(F.slice(zipped, 1, F.col("seq_len"))).alias("position", "step"))
-    steps = real.select("sample", "position", "step.*").where(F.col(domains[0]) != CLS_INDEX)
+    real = samples.select("sample", *keep, F.posexplode(F.slice(zipped, 1, F.col("seq_len"))).alias("position", "step"))
+    steps = real.select("sample", *keep, "position", "step.*").where(F.col(domains[0]) != CLS_INDEX)
     tables, vectors = {}, []
     for domain in domains:
         columns = [F.col("idx").alias(domain), F.coalesce("pretrained", "drawn").alias(f"{domain}_vector")]
@@ -134,7 +149,7 @@ def embed_indexes(samples: DataFrame, table: DataFrame, domains: Sequence[str],
         unknown = [] if strict else [own.where(F.col(domain) == UNKNOWN_INDEX).drop(domain).scalar()]
         vectors.append(F.coalesce(f"{domain}_vector", *unknown))
     complaint = F.raise_error("the samples hold an index that the embedding table lacks")
-    return _with_vectors(steps, tables, ["sample"], [F.coalesce(F.concat(*vectors), complaint).alias("vector")])
+    return _with_vectors(steps, tables, ["sample", *keep], [F.coalesce(F.concat(*vectors), complaint).alias("vector")])
 
 
 def sequence_inputs(embedded_steps: DataFrame, summed: Sequence[str] = (), by: Sequence[str] = USER_KEY) -> DataFrame:

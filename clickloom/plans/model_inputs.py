@@ -68,14 +68,18 @@ class InputLayout:
 
     def embed(self, clicks: DataFrame, ads: DataFrame, vectors: DataFrame, side: SideSources) -> DataFrame:
         """Every user with matched clicks: cohort, user_id, seq_len, n_unknown, inputs and any side values."""
-        users = embed_users(clicks, ads, vectors, self.domains, self.length - self.kind.with_cls, self.width)
-        return self.with_side_values(users, clicks, ads, side)
+        length = self.length - self.kind.with_cls
+        return embed_users(clicks, ads, vectors, self.domains, length, self.width, self._side_values(clicks, ads, side))
 
     def with_side_values(self, users: DataFrame, clicks: DataFrame, ads: DataFrame, sources: SideSources) -> DataFrame:
         """Add the array ``side`` if the model type has one. Types that use gender need a gender model's export."""
-        spark, column = users.sparkSession, self.kind.side_column
+        side = self._side_values(clicks, ads, sources)
+        return users if side is None else users.join(side, list(USER_KEY))
+
+    def _side_values(self, clicks: DataFrame, ads: DataFrame, sources: SideSources) -> DataFrame | None:
+        spark, column = clicks.sparkSession, self.kind.side_column
         if column is None:
-            return users
+            return None
         if column == "category_flags":
             side = category_flags(clicks, ads, self.categories)
         elif sources.gender_model is None:
@@ -85,4 +89,4 @@ class InputLayout:
             export = read_exports(spark, [sources.folder], GENDER, [sources.gender_model])
             side = side_features(clicks, ads, sources.labels, export, self.categories)
             side = side.withColumn("gender_flags", F.array("gender_flag"))
-        return users.join(side.select(*USER_KEY, F.col(column).alias("side")), list(USER_KEY))
+        return side.select(*USER_KEY, F.col(column).alias("side"))

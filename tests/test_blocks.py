@@ -1,13 +1,15 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickloom.operators.blocks import BLOCK, lookup_per_block
 from clickloom.operators.vectors import embed_indexes, embed_steps, embed_users, sequence_inputs
+from clickloom.plans.model_inputs import InputLayout, SideSources
 from clickloom.session import setting, shuffle_partitions
 from clickloom.sources.tables import read_ads, read_clicks, read_table
-from tests.compare import assert_same_rows, largest_partition_share, rows_of, stages_of
+from tests.compare import assert_same_rows, largest_partition_share, plan_of, rows_of, stages_of
 
 
 def test_a_lookup_per_block_equals_plain_left_joins(spark, no_broadcast):
@@ -47,6 +49,18 @@ def test_fetched_vectors_equal_broadcast_ones(spark, odd_tables):
         assert_same_rows(found, rows_of(expected))
 
 
+def test_side_values_join_without_a_shuffle_of_the_inputs(spark, odd_tables):
+    clicks, ads, sources = read_clicks(spark, odd_tables), read_ads(spark, odd_tables), SideSources(odd_tables, None)
+    vectors = read_table(spark, odd_tables, "token_vectors")
+    layout = InputLayout("rnn2cate", ("creative_id", "advertiser_id"), 46, 64).with_categories(clicks, ads)
+    expected = rows_of(layout.with_side_values(embed_users(clicks, ads, vectors, layout.domains), clicks, ads, sources))
+    assert_same_rows(rows_of(layout.embed(clicks, ads, vectors, sources)), expected)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        users = layout.embed(clicks, ads, vectors, sources)
+        assert expected and BLOCK in re.search(r"^ +\+- Exchange .*", plan_of(users), re.MULTILINE)[0]
+        assert_same_rows(rows_of(users), expected)
+
+
 def test_encoded_samples_fetch_their_vectors_and_notice_a_missing_index(spark, no_broadcast):
     entries = [(domain, idx, [float(sign * idx)], None) for domain, sign in (("a", 1), ("b", -1)) for idx in range(6)]
     table = spark.createDataFrame(entries, "domain string, idx int, pretrained array<float>, drawn array<float>")
