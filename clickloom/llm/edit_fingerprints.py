@@ -13,9 +13,10 @@ as in Zhang and Zhang's EmbedJoin (2017). ``edit_groups`` does that, and decides
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count, cycle, islice
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.defaults import SEED
-from clickloom.llm.arrays import GOLDEN, mix, offsets_of
+from clickloom.llm.arrays import GOLDEN, mix
+from clickloom.llm.collisions import BAND_FIELDS, Banding
 from clickloom.llm.documents import text_checksum
 from clickloom.session import fill_cores
 from clickloom.sources.workspace import settle
@@ -31,11 +33,14 @@ from clickloom.sources.workspace import settle
 SAMPLES = 128
 # The symbol after a text's last character, on which a walk stays for ever.
 END = 255
-COIN_STEPS = 1 << 12
+PADDING = bytes([END])
+COIN_SCALE = 12
+COIN_STEPS = 1 << COIN_SCALE
 # Fewer walks than this are quicker one by one than side by side.
 FEWEST_TOGETHER = 32
+# These keep the characters that are walked at once within a processor's cache.
+MOST_TOGETHER, CELLS_PER_STRETCH, SHORTEST_STRETCH = 500, 1 << 17, 32
 MIN_LIKENESS, N_BANDS, BAND_SIZE = 0.8, 24, 10
-BAND_FIELDS = "bucket bigint, node bigint"
 
 
 def fingerprint(text: Column, seed: int = SEED) -> Column:
@@ -49,9 +54,9 @@ def _fingerprints(texts: Sequence[Column], seed: int) -> Column:
     @F.arrow_udf("array<string>")
     def embed(*columns: pa.Array) -> pa.Array:
         places: dict[bytes, int] = {}
-        symbols = (to_symbols(text.as_py() or b"") for row in zip(*columns) for text in row)
-        chosen = pa.array([places.setdefault(text, len(places)) for text in symbols], pa.int32())
-        prints = pa.array(fingerprint_symbols(list(places), draw_coins(seed)), pa.string())
+        contents = (text.as_py() or b"" for row in zip(*columns) for text in row)
+        chosen = pa.array([places.setdefault(text, len(places)) for text in contents], pa.int32())
+        prints = pa.array(fingerprint_symbols([to_symbols(text) for text in places], draw_coins(seed)), pa.string())
         return pa.ListArray.from_arrays(np.arange(0, len(chosen) + 1, len(columns)), prints.take(chosen))
 
     return embed(*[text.cast("binary") for text in texts])
@@ -94,8 +99,12 @@ def fingerprint_bands(nodes: DataFrame, seed: int = SEED) -> DataFrame:
 
     A pair with a likeness of ``MIN_LIKENESS`` shares a bucket nine times in ten, and one at 0.9 nearly always.
     """
-    entries = partial(_band_entries, MIN_LIKENESS, N_BANDS, BAND_SIZE, seed)
-    return nodes.select("node", "fingerprint").mapInArrow(entries, BAND_FIELDS)
+    return nodes.select("node", "fingerprint").mapInArrow(walk_banding(seed), BAND_FIELDS)
+
+
+def walk_banding(seed: int = SEED) -> Banding:
+    """What ``fingerprint_bands`` does within a task."""
+    return partial(_band_entries, MIN_LIKENESS, N_BANDS, BAND_SIZE, seed)
 
 
 def draw_coins(seed: int) -> np.ndarray:
@@ -116,39 +125,65 @@ def to_symbols(text: bytes) -> bytes:
 
 
 def fingerprint_symbols(texts: Sequence[bytes], coins: np.ndarray) -> list[str]:
-    """Walk over all texts. A walk takes about two steps per character, which sets its scale."""
-    scales = np.array([(max(2 * len(text) - 1, 0) // SAMPLES).bit_length() for text in texts])
-    prints = [""] * len(texts)
-    for scale in np.unique(scales).tolist():
-        members = np.flatnonzero(scales == scale).tolist()
-        walk = _walk_together if len(members) >= FEWEST_TOGETHER else _walk_each
-        for member, samples in zip(members, walk([texts[member] for member in members], 1 << scale, coins)):
-            prints[member] = f"{scale:02x}{samples.hex()}"
+    """Walk over all texts, those of like length side by side. About two steps per character set a walk's scale."""
+    scales = np.array([(max(2 * len(text) - 1, 0) // SAMPLES).bit_length() for text in texts], np.uint16)
+    longest_first = sorted(range(len(texts)), key=lambda place: -len(texts[place]))
+    prints, departures = [""] * len(texts), _departures(coins)
+    for start in range(0, len(texts), MOST_TOGETHER):
+        team = longest_first[start : start + MOST_TOGETHER]
+        for member, samples in zip(team, _walk([texts[member] for member in team], scales[team], departures)):
+            prints[member] = f"{scales[member]:02x}{samples.hex()}"
     return prints
 
 
-def _walk_each(texts: Sequence[bytes], stride: int, coins: np.ndarray) -> Iterator[bytes]:
-    tosses = [row.tobytes() for row in coins]
-    for text in texts:
-        symbols, at, samples, steps = text + bytes([END]), 0, bytearray(), cycle(tosses)
-        while at < len(text):
-            samples.append(symbols[at])
-            for moves in islice(steps, stride):
-                at += moves[symbols[at]]
-        yield bytes(samples)
-
-
-def _walk_together(texts: Sequence[bytes], stride: int, coins: np.ndarray) -> Iterator[bytes]:
-    symbols = np.frombuffer(bytes([END]).join([*texts, b""]), np.uint8)
-    at, samples = offsets_of(len(text) + 1 for text in texts)[:-1], []
-    for step, moves in zip(count(), cycle(coins)):
-        current = symbols.take(at)
-        if step % stride == 0:
-            samples.append(current)
-            if current.min() == END:
-                break
-        at += moves.take(current)
-    return (walk.tobytes().rstrip(bytes([END])) for walk in np.stack(samples, axis=1))
+def _departures(coins: np.ndarray) -> np.ndarray:
+    """By symbol and step of arrival, the step at which a walk reaches the next character. ``END`` takes no step."""
+    following = np.arange(1, 2 * COIN_STEPS + 1, dtype=np.uint16)
+    moves = np.where(np.tile(coins.T, 2), following, following[-1])
+    departures = np.minimum.accumulate(moves[:, ::-1], axis=1)[:, ::-1][:, :COIN_STEPS] & COIN_STEPS - 1
+    departures[END] = np.arange(COIN_STEPS)
+    return np.ascontiguousarray(departures)
+
+
+def _walk(texts: Sequence[bytes], scales: np.ndarray, departures: np.ndarray) -> list[bytearray]:
+    """The samples of texts that come longest first. They advance stretch by stretch, and the finished ones drop out.
+
+    Steps are counted only within the coins' cycle, so a walk of a coarser scale is sampled once a cycle and thinned.
+    """
+    samples, steps = [bytearray() for _ in texts], np.zeros(len(texts), np.uint16)
+    shifts, done = np.minimum(scales, COIN_SCALE), 0
+    while texts := [text for text in texts if len(text) > done]:
+        # Three quarters of the texts fill the whole stretch.
+        width = max(SHORTEST_STRETCH, min(CELLS_PER_STRETCH // len(texts), len(texts[3 * len(texts) // 4]) - done))
+        stretch = b"".join([text[done : done + width].ljust(width, PADDING) for text in texts])
+        symbols, shift = np.frombuffer(stretch, np.uint8).reshape(-1, width), shifts[: len(texts), None]
+        arrivals = _arrivals(symbols, steps[: len(texts)], departures)
+        # A character is sampled once for every multiple of the stride among the steps spent on it.
+        counts = (arrivals[:, :-1] - 1 & (1 << shift) - 1) + (np.diff(arrivals) & COIN_STEPS - 1) >> shift
+        cells = np.flatnonzero(counts > 0)
+        cells = cells.repeat(counts.take(cells))
+        sampled, bounds = symbols.take(cells).tobytes(), cells.searchsorted(width * np.arange(len(texts) + 1))
+        for own, (start, end) in zip(samples, pairwise(bounds.tolist())):
+            own += sampled[start:end]
+        steps, done = arrivals[:, -1], done + width
+    return [own[:: 1 << coarser] for own, coarser in zip(samples, (scales - shifts).tolist())]
+
+
+def _arrivals(symbols: np.ndarray, steps: np.ndarray, departures: np.ndarray) -> np.ndarray:
+    """For every row of symbols, entered at its step: the step at which each is reached, and the one after the last."""
+    if len(symbols) < FEWEST_TOGETHER:
+        by_symbol = [memoryview(row) for row in departures]
+
+        def alone(row: bytes, step: int) -> array:
+            return array("H", [step, *[step := by_symbol[symbol][step] for symbol in row]])
+
+        return np.array([alone(row.tobytes(), step) for row, step in zip(symbols, steps.tolist())], np.uint16)
+    arrivals = np.empty((symbols.shape[1] + 1, len(symbols)), np.uint16)
+    arrivals[0] = steps
+    for cells, reached in zip(np.left_shift(symbols.T, COIN_SCALE, dtype=np.intp, order="C"), arrivals[1:]):
+        cells += steps
+        steps = departures.take(cells, out=reached, mode="clip")
+    return np.ascontiguousarray(arrivals.T)
 
 
 def random_bytes(purpose: str, size: int) -> np.ndarray:
