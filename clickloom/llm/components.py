@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,13 +29,31 @@ def spanning_links(nodes: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": names[linked], "other": names[roots[linked]]})
 
 
+def thinned_links(links: DataFrame) -> DataFrame:
+    """About one link per node, which leave the same nodes connected. Only ``other`` may be a hot key."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (spanning_links(batch["node"].to_numpy(), batch["other"].to_numpy()) for batch in batches)
+
+    # In a full order, a retried task gets the same batches and so writes the same links.
+    ordered = links.select("node", "other").repartition("node").sortWithinPartitions("node", "other")
+    return ordered.mapInArrow(thin, LINK_FIELDS)
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """A stored table with a ``label`` for every ``node`` that is linked to another: one node of its component."""
+    one_way = _stored_edges(links.select("node", "other"))
+    edges = _stored_edges(one_way.unionByName(one_way.toDF("other", "node")))
+    discard(one_way)
+    return _components(edges)
+
+
 def with_smallest_reachable(members: DataFrame, links: DataFrame, value: Column) -> DataFrame:
     """Add ``smallest``: the least ``value`` among the members whose ``node`` is this one or is connected to it."""
-    one_way = _stored_edges(links.select("node", "other"))
-    components = _components(_stored_edges(one_way.unionByName(one_way.toDF("other", "node"))))
+    components = component_labels(links)
     labelled = lookup(members, components, ["node"], "left").withColumn("label", F.coalesce("label", "node"))
     labelled = materialize(labelled, "components")
-    discard(one_way, components)
+    discard(components)
     shared = labelled.groupBy("label").agg(F.min(value).alias("smallest"), F.count("*").alias("size")).where("size > 1")
     found = lookup(labelled, shared.drop("size"), ["label"], "left")
     return found.withColumn("smallest", F.coalesce("smallest", value)).drop("label")
