@@ -2,8 +2,9 @@
 
 import json
 import math
+import time
 import uuid
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from pathlib import Path
 from unittest import mock
 
@@ -116,6 +117,29 @@ def records_shuffled(spark, job):
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, job))
 
 
+def share_of_shuffles_left(spark, job):
+    """The share of the bytes shuffled by ``job`` that is still on disk just after it."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    shuffled = bytes_shuffled(spark, job)
+    # Files are released in the background.
+    time.sleep(1)
+    left = 0
+    for path in shuffle_files() - before:
+        with suppress(FileNotFoundError):
+            left += path.stat().st_size
+    return left / shuffled
+
+
+def bytes_shuffled(spark, job):
+    """How many bytes ``job`` writes to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, job))
+
+
 def plans_of(spark, job):
     """Run ``job``, and return the physical plans of everything that it has executed, writes included."""
     store = spark._jsparkSession.sharedState().statusStore()
