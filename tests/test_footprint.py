@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from clickloom.models.graph import graph_user_vectors
 from clickloom.models.skipgram import SkipGram, learn_vectors
+from clickloom.operators import blocks
 from clickloom.sources import workspace
 from tests import compare
 
@@ -26,3 +28,20 @@ def test_overlapping_blocks_release_shuffles_until_the_last_one_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(workspace.RELEASE_SHUFFLES) == "true"
     assert spark.conf.get(workspace.RELEASE_SHUFFLES) == before
+
+
+def test_the_shuffle_files_of_graph_steps_do_not_pile_up(spark, no_broadcast):
+    creative = "id div 20 % 8 * 30 + pmod(xxhash64(id), 30) AS creative_id"
+    clicks = spark.range(8_000).selectExpr("'train' AS cohort", "id div 20 AS user_id", creative)
+    assert compare.share_of_shuffles_left(spark, lambda: graph_user_vectors(clicks, width=8, tolerance=0.1)) < 0.2
+
+
+def test_blocks_multiply_until_what_each_fetches_fits_a_task(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 500 * (8 + blocks.ENTRY_BYTES))
+    rows = spark.range(10_000).selectExpr("id div 2 AS user", "id AS item")
+    table = spark.range(9_000).selectExpr("id AS item", "-id AS value")
+    dealt = blocks.deal_blocks(rows, ["user"], {("item",): table}, 8)
+    found = dealt.lookup(dealt.rows(), table, dealt.requests(["item"]))
+    per_task = found.groupBy(F.spark_partition_id()).agg(F.count("value"), F.count_distinct(blocks.BLOCK))
+    assert all(n_values < 650 and n_blocks == 1 for _, n_values, n_blocks in per_task.collect())
+    compare.assert_same_rows(found.drop(blocks.BLOCK).collect(), rows.join(table, "item", "left").collect())
