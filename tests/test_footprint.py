@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from clickloom.models.graph import graph_user_vectors
 from clickloom.models.skipgram import SkipGram, learn_vectors
 from clickloom.operators import blocks
+from clickloom.plans.end_to_end import EndToEnd
 from clickloom.sources import workspace
 from tests import compare
 
@@ -45,3 +46,10 @@ def test_blocks_multiply_until_what_each_fetches_fits_a_task(spark, no_broadcast
     per_task = found.groupBy(F.spark_partition_id()).agg(F.count("value"), F.count_distinct(blocks.BLOCK))
     assert all(n_values < 650 and n_blocks == 1 for _, n_values, n_blocks in per_task.collect())
     compare.assert_same_rows(found.drop(blocks.BLOCK).collect(), rows.join(table, "item", "left").collect())
+
+
+def test_a_stage_of_the_whole_job_leaves_no_shuffle_files_to_the_next(spark, tables, tmp_path, monkeypatch):
+    job = EndToEnd(spark, tables, str(tmp_path))
+    first_two = dict(list(job.stages().items())[:2])
+    monkeypatch.setattr(EndToEnd, "stages", lambda _: first_two)
+    assert compare.share_of_shuffles_left(spark, job.run) < 0.05
