@@ -53,3 +53,9 @@ def test_a_stage_of_the_whole_job_leaves_no_shuffle_files_to_the_next(spark, tab
     first_two = dict(list(job.stages().items())[:2])
     monkeypatch.setattr(EndToEnd, "stages", lambda _: first_two)
     assert compare.share_of_shuffles_left(spark, job.run) < 0.05
+
+
+def test_the_changes_of_shards_are_no_larger_than_the_vectors_they_were_sent(spark):
+    corpus, model = corpus_of(spark, 800), SkipGram(width=32, epochs=1, shards=4)
+    stages = compare.stages_of(spark, lambda: learn_vectors(corpus, model))
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 1.2 * model.shards * 800 * 2 * model.width * 4
