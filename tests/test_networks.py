@@ -163,3 +163,17 @@ def test_a_resumed_run_ends_exactly_like_an_unbroken_one(spark, separable_users,
         NetworkRun(broken.folder, replace(network, hidden=(8,))).train(separable_users, training)
     with pytest.raises(ValueError, match="other settings: {'seed': 7}"):
         broken.train(separable_users, replace(training, seed=8, epochs=8))
+
+
+def test_epochs_read_each_users_inputs_in_one_piece(spark, separable_users, monkeypatch):
+    read = []
+
+    def watched(users, *rest):
+        read.append(dict(users.dtypes)["inputs"])
+        return sum_over_tasks(users, *rest)
+
+    monkeypatch.setattr("clickloom.models.training.sum_over_tasks", watched)
+    network = Network(2, 2, (16,))
+    start = fresh_start(network, SHORT_TRAINING.seed)
+    *_, (_, outcomes) = train_epochs(separable_users, network, SHORT_TRAINING, start)
+    assert set(read) == {"binary"} and outcomes[-1].accuracy > 0.85
