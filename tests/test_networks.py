@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -177,3 +178,18 @@ def test_epochs_read_each_users_inputs_in_one_piece(spark, separable_users, monk
     start = fresh_start(network, SHORT_TRAINING.seed)
     *_, (_, outcomes) = train_epochs(separable_users, network, SHORT_TRAINING, start)
     assert set(read) == {"binary"} and outcomes[-1].accuracy > 0.85
+
+
+def test_attention_equals_its_definition_without_a_key_and_value_per_step():
+    rng, lengths = np.random.default_rng(0), np.array([1, 700, 300])
+    steps, kernel, bias = rng.normal(size=(1_001, 64)), rng.normal(0, 0.2, (64, 192)), rng.normal(size=192)
+    tracemalloc.start()
+    found = Chain({"attention": (kernel, bias)}).attend_from_first(steps, lengths, "attention", heads=4)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    for own, row in zip(np.split(steps, np.cumsum(lengths)[:-1]), found, strict=True):
+        query, key, value = (own @ kernel + bias).reshape(len(own), 3, 4, 16).swapaxes(0, 1)
+        weights = np.exp(np.einsum("hd,shd->sh", query[0], key) / 4)
+        attended = np.einsum("sh,shd->hd", weights / weights.sum(axis=0), value)
+        np.testing.assert_allclose(row, own[0] + attended.ravel(), atol=1e-12)
+    assert peak < steps.nbytes
