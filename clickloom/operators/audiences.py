@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.defaults import TARGETS, TRAIN, USER_KEY
 from clickloom.functions.arrays import divide_vector, sum_vectors, zeros
 from clickloom.functions.labels import one_hot, valid_label
+from clickloom.operators.blocks import PACKED, deal_blocks
 from clickloom.operators.cleaning import match_clicks
-from clickloom.operators.joins import lookup
+from clickloom.operators.joins import finest_first, hot_keys, lookup
 from clickloom.sources.workspace import materialize
 
 # A share for every age band, and then for every gender.
 N_SHARES = sum(target.n_classes for target in TARGETS.values())
+AUDIENCE_KEY = ("domain", "fold", "value")
 
 
 def audience_features(
@@ -30,11 +32,11 @@ def audience_features(
     """
     if n_folds < 2:
         raise ValueError("leaving a user's own fold out takes at least two folds")
-    cells = match_clicks(clicks, ads, domains).unpivot(list(USER_KEY), list(domains), "domain", "value")
     fold = F.pmod("user_id", F.lit(n_folds)).cast("int")
-    clicked = materialize(cells.distinct(), "clicked-values").withColumn("fold", fold)
+    clicked = materialize(_clicked_values(clicks, ads, domains), "clicked-values").withColumn("fold", fold)
     audiences = materialize(_other_folds_shares(clicked, labels, n_folds), "audiences")
-    users = lookup(clicked, audiences, ["domain", "fold", "value"], "left").groupBy(*USER_KEY, "domain", "fold")
+    blocks = deal_blocks(clicked, [*USER_KEY, "piece"], {AUDIENCE_KEY: audiences}, 8 * N_SHARES, fold, n_folds)
+    users = blocks.lookup(blocks.rows(), audiences, blocks.requests(AUDIENCE_KEY)).groupBy(*USER_KEY, "domain", "fold")
     totals = users.agg(
         F.count("*").alias("n_values"), F.count("shares").alias("n_known"), sum_vectors("shares", N_SHARES).alias("sum")
     )
@@ -47,12 +49,36 @@ def side_by_side(features: DataFrame, domains: Sequence[str]) -> DataFrame:
     return features.groupBy("user_id", "cohort").agg(F.concat(*parts).cast("array<float>").alias("features"))
 
 
+def _clicked_values(clicks: DataFrame, ads: DataFrame, domains: Sequence[str]) -> DataFrame:
+    """Per user, ``domain`` and ``piece``: their distinct values, ``PACKED``.
+
+    An ordinary user is one piece. One with too many clicks for a task has a piece for each value.
+    """
+    hot, user = F.broadcast(hot_keys(clicks, USER_KEY).select(*USER_KEY)), finest_first(USER_KEY)
+
+    def matched(how: str) -> DataFrame:
+        return match_clicks(clicks.join(hot, user, how), ads, domains).select(*USER_KEY, *domains)
+
+    def distinct(domain: str) -> Column:
+        packed = F.transform(F.array_distinct(f"clicks.{domain}"), lambda value: F.struct(value.alias("value")))
+        return F.struct(F.lit(domain).alias("domain"), packed.alias(PACKED))
+
+    users = matched("anti").repartition(*user).groupBy(*user).agg(F.collect_list(F.struct(*domains)).alias("clicks"))
+    ordinary = users.select(*USER_KEY, F.lit(0).alias("piece"), F.inline(F.array(*map(distinct, domains))))
+    if hot.isEmpty():
+        return ordinary
+    cells = matched("semi").unpivot(list(USER_KEY), list(domains), "domain", "value").distinct()
+    alone = cells.withColumns({"piece": F.hash("value"), PACKED: F.array(F.struct("value"))})
+    return ordinary.unionByName(alone.drop("value"))
+
+
 def _other_folds_shares(clicked: DataFrame, labels: DataFrame, n_folds: int) -> DataFrame:
     """Per domain, value and fold: the class ``shares`` among the value's labelled users of all other folds, if any."""
     valid = labels.withColumns({name: valid_label(F.col(name), target) for name, target in TARGETS.items()}).dropna()
     # The last flag is always set, and so counts the users.
     flags = F.concat(*[one_hot(F.col(name) - 1, target.n_classes) for name, target in TARGETS.items()], F.lit([1]))
     members = lookup(clicked.where(F.col("cohort") == TRAIN), valid, ["user_id"]).withColumn("flags", flags)
+    members = members.select("domain", "fold", "flags", F.inline(PACKED))
     folds = members.groupBy("domain", "value", "fold").agg(sum_vectors("flags", N_SHARES + 1).alias("own"))
     by_fold = F.map_from_entries(F.collect_list(F.struct("fold", "own"))).alias("by_fold")
     values = folds.groupBy("domain", "value").agg(sum_vectors("own", N_SHARES + 1).alias("everyone"), by_fold)

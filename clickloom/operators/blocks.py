@@ -11,7 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import finest_first
@@ -56,23 +56,32 @@ class Blocks:
 
 
 def deal_blocks(
-    rows: DataFrame, owner: Sequence[str], tables: Mapping[tuple[str, ...], DataFrame], value_bytes: int
+    rows: DataFrame,
+    owner: Sequence[str],
+    tables: Mapping[tuple[str, ...], DataFrame],
+    value_bytes: int,
+    part: Column | int = 0,
+    n_parts: int = 1,
 ) -> Blocks:
     """Deal stored ``rows`` by ``owner`` into as few blocks as keep the cores busy and fit a task's memory.
 
     ``tables`` are those to be looked up, listed by their key columns, with ``value_bytes`` in each row. Where they are
-    larger than ``BLOCK_BYTES``, what the first block would fetch of them is counted.
+    larger than ``BLOCK_BYTES``, what the first block would fetch of them is counted. Owners may fall into ``n_parts``
+    that share no keys. Each ``part``, from 0, then gets blocks of its own.
     """
     spark = rows.sparkSession
     wave = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, FEWEST_BLOCKS))
+    wave = max(wave // n_parts, 1) * n_parts
     n_blocks = wave * max(math.ceil(_unpacked(rows).count() / ROWS_PER_BLOCK / wave), 1)
 
     def dealt() -> DataFrame:
-        return rows.withColumn(BLOCK, F.pmod(F.hash(*finest_first(owner)), F.lit(n_blocks)))
+        within_part = F.pmod(F.hash(*finest_first(owner)), F.lit(n_blocks // n_parts))
+        return rows.withColumn(BLOCK, within_part * n_parts + part)
 
     def n_fetched() -> int:
-        first = _unpacked(dealt().where(F.col(BLOCK) == 0)).hint("merge")
-        return sum(table.join(first, finest_first(keys), "semi").count() for keys, table in tables.items())
+        firsts = Blocks(dealt().where(F.col(BLOCK) < n_parts), n_parts)
+        sizes = (_fetched(table, firsts.requests(keys)).groupBy(BLOCK).count() for keys, table in tables.items())
+        return sum(size.select(F.max("count")).first()[0] or 0 for size in sizes)
 
     room = BLOCK_BYTES / (value_bytes + ENTRY_BYTES)
     if sum(table.count() for table in tables.values()) > room:

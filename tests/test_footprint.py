@@ -1,14 +1,35 @@
 """What jobs shuffle, keep on disk and hold in a task stays in proportion. The clicks and vectors are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickloom.models.graph import graph_user_vectors
 from clickloom.models.skipgram import SkipGram, learn_vectors
 from clickloom.operators import blocks
+from clickloom.operators.audiences import audience_features
 from clickloom.plans.end_to_end import EndToEnd
+from clickloom.session import setting
 from clickloom.sources import workspace
 from tests import compare
 
+N_CLICKS, DOMAINS = 40_000, ["creative_id", "advertiser_id"]
+
+
+@pytest.fixture
+def wide_shuffles(spark, no_broadcast, no_coalescing):
+    """More shuffle partitions than cores, as on large tables."""
+    with compare.cluster_of(spark, 8), setting(spark, "spark.sql.shuffle.partitions", "40"):
+        yield
+
+
+@pytest.fixture
+def log(spark):
+    """Clicks and ads: 40 clicks per user, on 200 creatives of 100 advertisers."""
+    click = ["int(id % 40) AS time", "id div 40 AS user_id", "pmod(xxhash64(id), 200) AS creative_id"]
+    ad = ["id AS creative_id", "id div 2 AS advertiser_id", "0L AS product_id", "0L AS industry"]
+    cohort = "'train' AS cohort"
+    return spark.range(0, N_CLICKS, 1, 2).selectExpr(cohort, *click), spark.range(200).selectExpr(cohort, *ad)
+
 
 def corpus_of(spark, n_tokens):
     """Sentences so many and so mixed that every shard holds nearly every token."""
@@ -59,3 +80,8 @@ def test_the_changes_of_shards_are_no_larger_than_the_vectors_they_were_sent(spa
     corpus, model = corpus_of(spark, 800), SkipGram(width=32, epochs=1, shards=4)
     stages = compare.stages_of(spark, lambda: learn_vectors(corpus, model))
     assert max(stage.shuffleWriteBytes() for stage in stages) < 1.2 * model.shards * 800 * 2 * model.width * 4
+
+
+def test_audiences_reach_users_without_a_shuffled_row_per_value_clicked(spark, log, wide_shuffles):
+    labels = spark.range(1_000).selectExpr("id AS user_id", "int(id % 7 + 1) AS age", "int(id % 2 + 1) AS gender")
+    assert compare.records_shuffled(spark, lambda: audience_features(*log, labels, DOMAINS).collect()) < 5 * N_CLICKS
