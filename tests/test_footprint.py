@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.models.graph import graph_user_vectors
 from clickloom.models.skipgram import SkipGram, learn_vectors
-from clickloom.operators import blocks
+from clickloom.operators import blocks, vectors
 from clickloom.operators.audiences import audience_features
 from clickloom.plans.end_to_end import EndToEnd
 from clickloom.session import setting
@@ -31,6 +31,13 @@ def log(spark):
     return spark.range(0, N_CLICKS, 1, 2).selectExpr(cohort, *click), spark.range(200).selectExpr(cohort, *ad)
 
 
+@pytest.fixture
+def token_vectors(spark):
+    names = spark.range(200).select("id", F.explode(F.lit(DOMAINS)).alias("domain"))
+    noise = "transform(sequence(1, 64), place -> float(hash(domain, id, place) / 4e9)) AS vector"
+    return names.selectExpr("domain", "concat(domain, '_', id) AS token", noise)
+
+
 def corpus_of(spark, n_tokens):
     """Sentences so many and so mixed that every shard holds nearly every token."""
     tokens = F.expr(f"transform(sequence(1, 50), place -> string(pmod(xxhash64(id, place), {n_tokens})))")
@@ -85,3 +92,8 @@ def test_the_changes_of_shards_are_no_larger_than_the_vectors_they_were_sent(spa
 def test_audiences_reach_users_without_a_shuffled_row_per_value_clicked(spark, log, wide_shuffles):
     labels = spark.range(1_000).selectExpr("id AS user_id", "int(id % 7 + 1) AS age", "int(id % 2 + 1) AS gender")
     assert compare.records_shuffled(spark, lambda: audience_features(*log, labels, DOMAINS).collect()) < 5 * N_CLICKS
+
+
+def test_steps_do_not_fetch_a_vector_once_per_shuffle_partition(spark, log, token_vectors, wide_shuffles):
+    shuffled = compare.bytes_shuffled(spark, vectors.embed_steps(*log, token_vectors, DOMAINS).toArrow)
+    assert shuffled < 25 * 300 * 64 * 4
