@@ -97,3 +97,18 @@ def test_audiences_reach_users_without_a_shuffled_row_per_value_clicked(spark, l
 def test_steps_do_not_fetch_a_vector_once_per_shuffle_partition(spark, log, token_vectors, wide_shuffles):
     shuffled = compare.bytes_shuffled(spark, vectors.embed_steps(*log, token_vectors, DOMAINS).toArrow)
     assert shuffled < 25 * 300 * 64 * 4
+
+
+def test_users_do_not_fetch_a_vector_once_per_shuffle_partition(spark, log, token_vectors, wide_shuffles):
+    users = vectors.embed_users(*log, token_vectors, DOMAINS)
+    assert compare.bytes_shuffled(spark, users.toArrow) < 25 * 300 * 64 * 4
+
+
+def test_inputs_put_together_in_batches_equal_those_gathered_from_steps(spark, log, token_vectors, no_broadcast):
+    clicks, ads = log
+    # Blocks of several batches, histories of unequal length, and tokens without a vector.
+    clicks = clicks.withColumn("user_id", F.pmod(F.xxhash64("user_id", "time"), F.lit(6_000)))
+    tables = clicks, ads, token_vectors.where("token NOT LIKE '%7'")
+    digest = ["cohort", "user_id", "seq_len", "n_unknown", "xxhash64(inputs)"]
+    gathered = vectors.sequence_inputs(vectors.embed_steps(*tables, DOMAINS), ["n_unknown"]).selectExpr(digest)
+    compare.assert_same_rows(vectors.embed_users(*tables, DOMAINS).selectExpr(digest).collect(), gathered.collect())
