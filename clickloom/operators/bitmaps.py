@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickloom.defaults import COHORTS, TEST, TRAIN
 from clickloom.operators.ranking import number_rows
+from clickloom.session import task_count
 
 CODE_FIELDS = "column_name string, value bigint, code bigint"
 BITMAP_FIELDS = "cohort string, column_name string, time int, block bigint, bitmap binary"
@@ -24,11 +25,20 @@ SIDES = (*COHORTS, EITHER)
 # The days that each span covers, up to and including its last; None stands for all.
 SPANS = {"day": 1, "week": 7, "four_weeks": 28, "to_date": None}
 
+# Until they have their codes, values keep the days of a period as the bits of one number.
+PERIOD_BITS = 6
+DAYS_PER_PERIOD = 2**PERIOD_BITS
+# The fewest and the most pairs of a value and a day that one task sorts into bitmaps.
+CELLS_PER_TASK = (50_000, 500_000)
+
 
 def daily_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct cohort, time, ``column_name`` and ``value``. The hottest value has one row per cohort and day."""
+    """Per cohort, ``column_name``, ``value`` and ``period``: the bits of its ``days``, and the first as ``time``."""
     cells = rows.unpivot(["cohort", "time"], list(columns), "column_name", "value")
-    return cells.withColumn("value", F.col("value").cast("bigint")).distinct()
+    cells = cells.withColumns({"value": F.col("value").cast("bigint"), "period": F.shiftright("time", PERIOD_BITS)})
+    day = F.zeroifnull(F.pmod("time", F.lit(DAYS_PER_PERIOD))).cast("int")
+    days = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), day)).alias("days")
+    return cells.groupBy("value", "column_name", "cohort", "period").agg(days, F.min("time").alias("time"))
 
 
 def new_codes(values: DataFrame, codes: DataFrame) -> DataFrame:
@@ -44,10 +54,15 @@ def new_codes(values: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def daily_bitmaps(values: DataFrame, codes: DataFrame) -> DataFrame:
-    """``daily_values`` as one ``bitmap`` per cohort, column, day and block."""
-    block = F.bitmap_bucket_number("code").alias("block")
+    """Stored ``daily_values`` as one ``bitmap`` per cohort, column, day and block, each built by a single task."""
+    n_cells = values.select(F.sum(F.bit_count("days"))).first()[0] or 0
+    coded = _join_codes(values, codes, "inner").withColumn("block", F.bitmap_bucket_number("code"))
+    together = ["block", "column_name", "cohort", "period"]
+    gathered = coded.repartition(task_count(values.sparkSession, n_cells, *CELLS_PER_TASK), *together)
+    cells = gathered.withColumn("day", F.explode(F.lit([*range(DAYS_PER_PERIOD)]))).where("getbit(days, day) = 1")
+    time = (F.col("period") * DAYS_PER_PERIOD + F.col("day")).alias("time")
     bitmap = F.bitmap_construct_agg(F.bitmap_bit_position("code")).alias("bitmap")
-    return _join_codes(values, codes, "inner").groupBy("cohort", "column_name", "time", block).agg(bitmap)
+    return cells.groupBy(time, *together).agg(bitmap).select("cohort", "column_name", "time", "block", "bitmap")
 
 
 def reach(bitmaps: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickloom.defaults import AD_KEY, DOMAINS
 from clickloom.operators import bitmaps
 from clickloom.operators.joins import lookup
+from clickloom.session import small_tasks
 from clickloom.sources.click_files import OK, parse_click_lines
 from clickloom.sources.increments import BatchedTables
 from clickloom.sources.workspace import materialize, tidy_workspace
@@ -33,10 +34,10 @@ class ReachStore:
         """Add the clicks that match an ad, each to the day in its ``time``, however late it comes."""
         tables = BatchedTables(self.spark, self.folder)
         batch, known = tables.next_batch(), tables.read("codes", bitmaps.CODE_FIELDS).drop("batch")
-        with tidy_workspace(self.spark):
+        with tidy_workspace(self.spark), small_tasks(self.spark, clicks.count()):
             values = materialize(bitmaps.daily_values(lookup(clicks, ads, AD_KEY), REACH_COLUMNS), "daily-values")
             fresh = materialize(bitmaps.new_codes(values, known), "new-codes")
-            days = bitmaps.daily_bitmaps(values, known.unionByName(fresh))
+            days = materialize(bitmaps.daily_bitmaps(values, known.unionByName(fresh)), "daily-bitmaps")
             # In this order, a question about a few columns and days reads only their part of the files.
             tables.add(batch, {"codes": fresh, "days": days.orderBy("cohort", "column_name", "time", "block")})
 

@@ -7,7 +7,8 @@ from clickloom import cli
 from clickloom.plans.reach import ReachStore
 from clickloom.queries.exploration import REACH_BY_DAY_RANGE_SQL
 from clickloom.sources.tables import SCHEMAS, parse_ads, read_ads, read_clicks
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from clickloom.sources.workspace import materialize
+from tests.compare import assert_matches_sql, assert_same_rows, records_shuffled, rows_of
 from tests.test_restarts import dying_at_the_marker
 
 ADS = [
@@ -60,3 +61,14 @@ def test_scattered_ids_fill_few_blocks(spark, tmp_path):
     expected = [(0, 3, 0, 0), (1, 6, 1, 1), (2, 6, 2, 1), (3, 6, 2, 1), (4, 3, 2, 1)]
     found = store.rolling({"two_days": 2}, ["user_id"]).drop("column_name", "span")
     assert_same_rows(rows_of(found), [(day, *[7_500 * count for count in counts]) for day, *counts in expected])
+
+
+def test_a_value_is_not_held_or_shuffled_once_per_day(spark, tmp_path):
+    # Each of 300 users clicks on every day from -70 to 129, but for the days that end in their own last digit.
+    clicks = spark.range(60_000).selectExpr("'train'", "int(id % 200) - 70", "id div 200", "1L")
+    clicks = clicks.toDF("cohort", "time", "user_id", "creative_id").where("pmod(time, 10) <> user_id % 10")
+    ads = materialize(parse_ads(spark.createDataFrame(ADS, SCHEMAS["ad_catalog"])), "ads")
+    store = ReachStore(spark, str(tmp_path))
+    assert records_shuffled(spark, lambda: store.add(clicks, ads)) < 20_000
+    found = store.rolling({"day": 1}, ["user_id"]).select("last_day", "train_values")
+    assert sorted(rows_of(found)) == [(day, 270) for day in range(-70, 130)]
