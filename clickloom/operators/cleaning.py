@@ -44,7 +44,7 @@ def fill_missing(ads: DataFrame) -> DataFrame:
 def match_clicks(clicks: DataFrame, ads: DataFrame, domains: Sequence[str] = DOMAINS) -> DataFrame:
     """Add the ad's ``domains`` to each click, and drop clicks on ads that their cohort does not list."""
     attributes = [domain for domain in domains if domain not in AD_KEY]
-    return lookup(clicks, fill_missing(ads).select(*AD_KEY, *attributes), AD_KEY)
+    return lookup(clicks, fill_missing(ads).select(*AD_KEY, *attributes), AD_KEY, hashed=True)
 
 
 def enrich_clicks(clicks: DataFrame, ads: DataFrame, click_cap: int = CLICK_CAP) -> DataFrame:

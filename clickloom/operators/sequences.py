@@ -16,6 +16,7 @@ from clickloom.functions.arrays import drop_position
 from clickloom.functions.draws import ticket
 from clickloom.functions.numbers import floor_divide
 from clickloom.operators.cleaning import match_clicks
+from clickloom.operators.joins import finest_first
 from clickloom.operators.ranking import first_rows, number_within
 
 # The creative decides all ad attributes, so this one order keeps every domain aligned.
@@ -42,8 +43,9 @@ def collect_in_order(df: DataFrame, by: Sequence[str], order: Sequence[str], col
 
 
 def collect_steps(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per user from ``earliest_clicks``, whose partitioning it reuses."""
-    return collect_in_order(steps, USER_KEY, ["position"], columns)
+    """One row per user from ``earliest_clicks``, whose partitioning and order it reuses."""
+    users = collect_in_order(steps, finest_first(USER_KEY), ["position"], columns)
+    return users.select(*USER_KEY, "seq_len", *columns)
 
 
 def build_sequences(clean: DataFrame, domains: Sequence[str]) -> DataFrame:

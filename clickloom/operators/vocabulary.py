@@ -90,7 +90,8 @@ def encode_clicks(
 
     A leading CLS takes one of the places and counts in ``seq_len``.
     """
-    return encode_histories(lookup(clicks, ad_indexes(ads, vocabulary, domains), AD_KEY), domains, length, with_cls)
+    indexed = lookup(clicks, ad_indexes(ads, vocabulary, domains), AD_KEY, hashed=True)
+    return encode_histories(indexed, domains, length, with_cls)
 
 
 def index_columns(domains: Sequence[str]) -> list[str]:

@@ -35,7 +35,8 @@ class ReachStore:
         tables = BatchedTables(self.spark, self.folder)
         batch, known = tables.next_batch(), tables.read("codes", bitmaps.CODE_FIELDS).drop("batch")
         with tidy_workspace(self.spark), small_tasks(self.spark, clicks.count()):
-            values = materialize(bitmaps.daily_values(lookup(clicks, ads, AD_KEY), REACH_COLUMNS), "daily-values")
+            matched = lookup(clicks, ads, AD_KEY, hashed=True)
+            values = materialize(bitmaps.daily_values(matched, REACH_COLUMNS), "daily-values")
             fresh = materialize(bitmaps.new_codes(values, known), "new-codes")
             days = materialize(bitmaps.daily_bitmaps(values, known.unionByName(fresh)), "daily-bitmaps")
             # In this order, a question about a few columns and days reads only their part of the files.
