@@ -24,9 +24,9 @@ from clickloom.defaults import (
 from clickloom.functions.arrays import divide_vector, is_finite_vector, sum_vectors, zeros
 from clickloom.functions.draws import random_vector
 from clickloom.functions.text import token_value
-from clickloom.operators.blocks import BLOCK, PACKED, concat_per_block, lookup_per_block
+from clickloom.operators.blocks import BLOCK, PACKED, concat_per_block, deal_blocks, lookup_per_block
 from clickloom.operators.cleaning import fill_missing, match_clicks
-from clickloom.operators.joins import finest_first, lookup
+from clickloom.operators.joins import SALT, deal_hot_rows, finest_first, hot_keys, lookup
 from clickloom.operators.sequences import collect_in_order, earliest_clicks
 from clickloom.session import fits_broadcast
 from clickloom.sources.workspace import materialize
@@ -192,11 +192,19 @@ def click_vectors(
     domain: str = "creative_id",
     width: int = VECTOR_WIDTH,
 ) -> DataFrame:
-    """The user and ``vector`` of every matched click, null unless usable. A clean log needs no ``ads``."""
+    """The user and ``vector`` of every matched click, null unless usable. A clean log needs no ``ads``.
+
+    Vectors too many to broadcast travel to blocks of users, so that a sum per user is complete before its shuffle.
+    """
     table = _vectors_by_value(token_vectors, domain, width)
-    if ads is not None and not fits_broadcast(table):
-        return lookup(clicks, ad_vectors(ads, token_vectors, domain, width), AD_KEY).select(*USER_KEY, "vector")
-    rows = lookup(clicks if ads is None else match_clicks(clicks, ads, [domain]), table, [domain], "left")
+    rows = (clicks if ads is None else match_clicks(clicks, ads, [domain])).select(*USER_KEY, domain)
+    if fits_broadcast(table):
+        rows = lookup(rows, table, [domain], "left")
+    else:
+        table = materialize(table, "domain-vectors")
+        salted = materialize(deal_hot_rows(rows, hot_keys(clicks, USER_KEY), USER_KEY), "clicked-items")
+        blocks = deal_blocks(salted, [*USER_KEY, SALT], {(domain,): table}, 4 * width)
+        rows = blocks.lookup(blocks.rows(), table, blocks.requests([domain]))
     return rows.select(*USER_KEY, F.col(f"{domain}_vector").alias("vector"))
 
 

@@ -112,3 +112,13 @@ def test_inputs_put_together_in_batches_equal_those_gathered_from_steps(spark, l
     digest = ["cohort", "user_id", "seq_len", "n_unknown", "xxhash64(inputs)"]
     gathered = vectors.sequence_inputs(vectors.embed_steps(*tables, DOMAINS), ["n_unknown"]).selectExpr(digest)
     compare.assert_same_rows(vectors.embed_users(*tables, DOMAINS).selectExpr(digest).collect(), gathered.collect())
+
+
+def test_pooling_does_not_shuffle_a_vector_for_most_clicks(spark, log, token_vectors, wide_shuffles):
+    def pooled():
+        return compare.rows_of(vectors.pool_per_user(vectors.click_vectors(*log, token_vectors)))
+
+    found = []
+    assert compare.bytes_shuffled(spark, lambda: found.extend(pooled())) < 0.4 * N_CLICKS * 64 * 4
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10m"):
+        compare.assert_same_rows(found, pooled())
