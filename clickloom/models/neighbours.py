@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.defaults import RESERVED_TOKENS, SEED, UNKNOWN_INDEX
-from clickloom.functions.arrays import scale_vector
+from clickloom.functions.arrays import scale_vector, sum_vectors
 from clickloom.functions.draws import ticket
 from clickloom.operators.ranking import first_rows
-from clickloom.session import collect_at_most, run_each
+from clickloom.session import cached, collect_at_most, run_each
 from clickloom.sources.tables import no_rows
 from clickloom.sources.workspace import materialize
 
@@ -31,6 +31,8 @@ from clickloom.sources.workspace import materialize
 FILED_PER_TASK, SEEKERS_PER_TASK = 4_096, 16_384
 ROWS_PER_STEP = 512
 SAMPLE_SHARDS = 8
+# K-means ends after this many steps, or once no centre moves further than this.
+MAX_STEPS, SMALLEST_MOVE = 10, 1e-4
 MAX_DOMAINS = 100
 
 NEIGHBOUR_FIELDS = "token string, rank int, neighbour string, cosine double"
@@ -97,11 +99,35 @@ def nearest_neighbours(items: DataFrame, search: NeighbourSearch = NeighbourSear
 
 
 def _centres(sample: DataFrame, n_cells: int, seed: int) -> np.ndarray:
+    """K-means from MLlib's random start. Its own steps would each collect the distances of all pairs of centres."""
     if n_cells < 2:
         return np.array([sample.first().unit], np.float32)
-    ordered = sample.repartition(SAMPLE_SHARDS, "token").sortWithinPartitions("token")
-    means = KMeans(k=n_cells, initMode="random", maxIter=10, seed=seed)
-    return np.array(means.fit(ordered.select(array_to_vector("unit").alias("features"))).clusterCenters(), np.float32)
+    with cached(sample.repartition(SAMPLE_SHARDS, "token").sortWithinPartitions("token")) as ordered:
+        start = KMeans(k=n_cells, initMode="random", maxIter=0, seed=seed)
+        centres = np.array(start.fit(ordered.select(array_to_vector("unit").alias("features"))).clusterCenters())
+        for _ in range(MAX_STEPS):
+            before, centres = centres, _cell_means(ordered, centres)
+            if np.linalg.norm(centres - before, axis=1).max() <= SMALLEST_MOVE:
+                break
+    return centres.astype(np.float32)
+
+
+def _cell_means(sample: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of the vectors nearest to it, if any. One row per cell is collected."""
+    shared = sample.sparkSession.sparkContext.broadcast(centres)
+
+    @F.arrow_udf("bigint")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        squares = (shared.value**2).sum(axis=1)
+        parts = np.split(_matrix(vectors), range(ROWS_PER_STEP, len(vectors), ROWS_PER_STEP))
+        return pa.array(np.concatenate([(squares - 2 * part @ shared.value.T).argmin(axis=1) for part in parts]))
+
+    totals = [sum_vectors("unit", centres.shape[1]).alias("sum"), F.count("*").alias("n")]
+    cells = sample.withColumn("cell", nearest("unit")).groupBy("cell").agg(*totals).toArrow()
+    shared.destroy()
+    moved = centres.copy()
+    moved[cells["cell"].to_numpy()] = _matrix(cells["sum"]) / cells["n"].to_numpy()[:, None]
+    return moved
 
 
 class _InvertedFile:

@@ -4,12 +4,14 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 
 from clickloom.models import neighbours
 from clickloom.models.neighbours import NeighbourSearch, nearest_neighbours
 from clickloom.queries import representations
 from clickloom.queries.sql_parts import USABLE_VECTORS
-from tests.compare import rows_of, sql_rows
+from tests.compare import rows_of, sql_rows, stages_of
 
 
 def recall_of(found, vectors, wanted=10):
@@ -52,3 +54,15 @@ def test_the_ready_made_query(spark, request, folder):
     vectors = sql_rows(items, folder)
     for domain in {row[0] for row in vectors + found}:
         assert recall_of(*([row[1:] for row in rows if row[0] == domain] for rows in (found, vectors))) >= 0.93
+
+
+def test_cells_are_those_of_k_means_but_no_pairs_of_centres_are_collected(spark):
+    unit = "transform(sequence(1, 8), place -> float(hash(id, place) / 4e9)) AS unit"
+    sample, found = spark.range(2_000).selectExpr("string(id) AS token", unit), []
+    stages = stages_of(spark, lambda: found.append(neighbours._centres(sample, 600, seed=1)))
+    assert len(found[0]) == 600 and sum(stage.resultSize() for stage in stages) < 600 * 600 * 8
+
+    ordered = sample.repartition(neighbours.SAMPLE_SHARDS, "token").sortWithinPartitions("token")
+    means = KMeans(k=20, initMode="random", maxIter=10, seed=1)
+    expected = means.fit(ordered.select(array_to_vector("unit").alias("features"))).clusterCenters()
+    np.testing.assert_allclose(neighbours._centres(sample, 20, seed=1), expected, atol=1e-6)
