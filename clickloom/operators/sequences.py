@@ -64,9 +64,12 @@ def summarise_users(clicks: DataFrame, attributes: Sequence[str] = (), length: i
 
     Summaries of separate batches combine through ``merge_summaries``.
     """
-    totals = clicks.groupBy(*USER_KEY).agg(F.count("*").alias("n_clicks"), F.max("time").alias("last_time"))
+    # In the key order of ``earliest_clicks``, the heads are joined where they are made.
+    user = finest_first(USER_KEY)
+    totals = clicks.groupBy(*user).agg(F.count("*").alias("n_clicks"), F.max("time").alias("last_time"))
     head = F.sort_array(F.collect_list(F.struct(*CLICK_ORDER, *attributes)))
-    return totals.join(earliest_clicks(clicks, length).groupBy(*USER_KEY).agg(head.alias("head")), list(USER_KEY))
+    heads = earliest_clicks(clicks, length).groupBy(*user).agg(head.alias("head"))
+    return totals.join(heads, user).select(*USER_KEY, "n_clicks", "last_time", "head")
 
 
 def merge_summaries(
