@@ -12,6 +12,7 @@ from clickloom.defaults import SEED
 from clickloom.functions.draws import distinct_ranks, ticket
 from clickloom.functions.numbers import divide_half_even, floor_divide, share_of
 from clickloom.operators.ranking import first_rows, number_at_random, number_copies, random_buckets, rows_at_ranks
+from clickloom.session import small_tasks
 from clickloom.sources.workspace import materialize
 
 # Each split takes its share of the users that the splits before it have left.
@@ -91,7 +92,9 @@ def resample(df: DataFrame, by: Sequence[str], factor: float, seed: int = SEED)
 
     Identical rows are separate candidates. ``copy_no`` numbers a row's copies from 1.
     """
-    numbered = materialize(number_copies(df, "_copy"), "numbered-copies")
+    # Counting copies keeps nearly every row of a task in a hash table.
+    with small_tasks(df.sparkSession, df.count()):
+        numbered = materialize(number_copies(df, "_copy"), "numbered-copies")
     rows = random_buckets(numbered, ticket("resample", seed, *df.columns, "_copy"))
     return _repeat(rows, by, F.lit(_percent(factor))).select(*df.columns, "copy_no")
 

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom import session
 from clickloom.models.graph import graph_user_vectors
 from clickloom.models.skipgram import SkipGram, learn_vectors
-from clickloom.operators import blocks, vectors
+from clickloom.operators import blocks, sampling, vectors
 from clickloom.operators.audiences import audience_features
 from clickloom.plans.end_to_end import EndToEnd
 from clickloom.session import setting
@@ -122,3 +123,15 @@ def test_pooling_does_not_shuffle_a_vector_for_most_clicks(spark, log, token_vec
     assert compare.bytes_shuffled(spark, lambda: found.extend(pooled())) < 0.4 * N_CLICKS * 64 * 4
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10m"):
         compare.assert_same_rows(found, pooled())
+
+
+def test_resampling_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "SMALL_TASK_ROWS", 5_000)
+    monkeypatch.setattr(session, "SMALL_TASK_BYTES", dict.fromkeys(session.SMALL_TASK_BYTES, 50_000))
+    rows = workspace.materialize(spark.range(0, 60_000, 1, 12).select(F.xxhash64("id").alias("value")), "rows")
+    with compare.cluster_of(spark, 2), setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        before = spark.conf.getAll
+        stages = compare.stages_of(spark, lambda: sampling.resample(rows, [], 1.2))
+        assert spark.conf.getAll == before
+    held = [max(stage.shuffleWriteRecords(), stage.shuffleReadRecords()) / stage.numTasks() for stage in stages]
+    assert 0 < max(held) <= 10_000
