@@ -135,3 +135,8 @@ def test_resampling_takes_more_tasks_for_more_rows(spark, monkeypatch):
         assert spark.conf.getAll == before
     held = [max(stage.shuffleWriteRecords(), stage.shuffleReadRecords()) / stage.numTasks() for stage in stages]
     assert 0 < max(held) <= 10_000
+
+
+def test_users_of_a_single_domain_do_not_fetch_per_shuffle_partition_either(spark, log, token_vectors, wide_shuffles):
+    users = vectors.embed_users(*log, token_vectors, DOMAINS[:1])
+    assert compare.bytes_shuffled(spark, users.toArrow) < 25 * 200 * 64 * 4
