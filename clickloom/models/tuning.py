@@ -1,4 +1,4 @@
-"""Choosing among classifiers and their settings with MLlib's ``CrossValidator``, on folds that the caller has dealt."""
+"""Choosing among classifiers and their settings by cross-validation, on folds that the caller has dealt."""
 
 from __future__ import annotations
 
@@ -8,10 +8,7 @@ from functools import reduce
 from itertools import product
 from typing import Any
 
-from pyspark.ml import Estimator, Model, Pipeline, classification
-from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.param import Param, Params
-from pyspark.ml.tuning import CrossValidator
+from pyspark.ml import Estimator, Pipeline, classification
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +22,7 @@ from clickloom.models.classifiers import (
     fit_classifier,
     stages_of,
 )
-from clickloom.session import MAX_CONCURRENT_JOBS
+from clickloom.session import collect_at_most, run_each
 
 Candidates = Mapping[str, Learner | Estimator]
 
@@ -93,51 +90,23 @@ class Tuning:
 def cross_validate(users: DataFrame, target: Target, candidates: Candidates, n_folds: int) -> Tuning:
     """Fit every candidate once without each ``fold`` of ``users``, numbered from 1, and refit the best on all.
 
-    The best predicts most held-out users right; on a tie, the first such candidate wins. The candidates of a fold
+    The best predicts most held-out users right; on a tie, the first such candidate wins. All folds and candidates
     are fitted side by side. An empty fold is an error.
     """
     if not candidates:
         raise ValueError("there are no candidates to choose from")
-    contest = _Contest(candidates, target)
-    validator = CrossValidator(
-        estimator=contest,
-        estimatorParamMaps=[{contest.candidate: name} for name in candidates],
-        evaluator=_RightAnswers(),
-        numFolds=n_folds,
-        foldCol="fold",
-        parallelism=min(len(candidates), MAX_CONCURRENT_JOBS),
-        collectSubModels=True,
-    )
-    outcome = validator.fit(users.select("user_id", "features", "label", (F.col("fold") - 1).alias("fold")))
-    fold_models = [[entry.classifier for entry in fold] for fold in outcome.subModels]
-    return Tuning(outcome.bestModel.name, outcome.bestModel.classifier, fold_models)
-
-
-class _Contest(Estimator):
-    """An estimator whose one parameter says which candidate it is, so that one grid can span different kinds."""
-
-    candidate = Param(Params._dummy(), "candidate", "the name of the candidate to fit")
-
-    def __init__(self, candidates: Candidates, target: Target):
-        super().__init__()
-        self.candidates, self.target = candidates, target
-
-    def _fit(self, users: DataFrame) -> _Entry:
-        name = self.getOrDefault(self.candidate)
-        return _Entry(name, fit_classifier(self.candidates[name], users, self.target))
-
-
-class _Entry(Model):
-    def __init__(self, name: str, classifier: Classifier):
-        super().__init__()
-        self.name, self.classifier = name, classifier
-
-    def _transform(self, users: DataFrame) -> DataFrame:
-        return self.classifier.score(users)
-
-
-class _RightAnswers(Evaluator):
-    """A count and not a share, so that every user weighs the same in the mean over folds, and ties are exact."""
-
-    def _evaluate(self, scored: DataFrame) -> float:
-        return float(scored.where("predicted = label").count())
+    folds, rows = range(1, n_folds + 1), users.select("user_id", "features", "label", "fold")
+    found = {row.fold for row in collect_at_most(rows.select("fold").distinct(), n_folds, "folds")}
+    if empty := set(folds) - found:
+        raise ValueError(f"fold {min(empty)} is empty")
+
+    def trial(entry: tuple[int, str]) -> tuple[Classifier, int]:
+        fold, name = entry
+        classifier = fit_classifier(candidates[name], rows.where(F.col("fold") != fold), target)
+        return classifier, classifier.score(rows.where(F.col("fold") == fold)).where("predicted = label").count()
+
+    entries = list(product(folds, candidates))
+    trials = dict(zip(entries, run_each(users.sparkSession, trial, entries)))
+    winner = max(candidates, key=lambda name: sum(trials[fold, name][1] for fold in folds))
+    fold_models = [[trials[fold, name][0] for name in candidates] for fold in folds]
+    return Tuning(winner, fit_classifier(candidates[winner], rows, target), fold_models)

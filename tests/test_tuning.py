@@ -1,6 +1,7 @@
 """Any MLlib classifier can be trained, and chosen among others by cross-validation. The users are made up."""
 
 import json
+import threading
 from collections import Counter
 from dataclasses import dataclass
 
@@ -19,13 +20,14 @@ from pyspark.sql import functions as F
 
 from clickloom import cli
 from clickloom.defaults import AGE, GENDER, ModelId, Target
-from clickloom.models.classifiers import BoostedTrees, Perceptron, describe_learner, fit_estimator
+from clickloom.models.classifiers import BoostedTrees, Classifier, Perceptron, describe_learner, fit_estimator
+from clickloom.models.perceptron import minimise
 from clickloom.models.tuning import cross_validate, grid, parse_candidates
 from clickloom.operators.sampling import deal_folds
 from clickloom.plans import classic
 from clickloom.plans.model_folder import ModelFolder
 from clickloom.plans.tuning import USUAL_CANDIDATES, tune_classifier
-from tests.compare import assert_same_rows, cluster_of, csv_in, json_in, rows_of
+from tests.compare import assert_same_rows, cluster_of, csv_in, json_in, rows_of, stages_of
 from tests.test_training_jobs import assert_is_a_good_model
 
 
@@ -62,6 +64,41 @@ def test_every_user_weighs_the_same_and_the_first_best_candidate_wins(spark):
         cross_validate(users, GENDER, {}, 2)
 
 
+def test_all_folds_are_fitted_side_by_side(spark):
+    together = threading.Barrier(3, timeout=60)
+
+    class Waiting(Scripted):
+        def fit(self, users, target):
+            if users.count() < 9:
+                together.wait()
+            return super().fit(users, target)
+
+    users = numbered_users(spark, 9, "1").withColumn("fold", F.expr("int(user_id % 3 + 1)"))
+    assert len(cross_validate(users, GENDER, {"any": Waiting("true")}, 3).fold_models) == 3
+
+
+def test_a_perceptron_takes_a_task_per_core_and_is_the_same_on_any_cluster(spark, tmp_path):
+    far_from_standard = "array(1000 + sin(id), cos(3 * id) / 1000, 0.1d) AS features"
+    users = spark.range(900).selectExpr("id AS user_id", far_from_standard, "if(sin(id) > cos(3 * id), 2, 1) AS label")
+    learner, fitted = Perceptron(hidden=(6,), max_iterations=8, users_per_shard=30), []
+    for cores in (2, 3):
+        with cluster_of(spark, cores):
+            stages = stages_of(spark, lambda: fitted.append(learner.fit(users.coalesce(cores), GENDER)))
+        assert max(stage.numTasks() for stage in stages) == cores
+    fitted[1].save(spark, str(tmp_path))
+    scored = fitted[0].score(users)
+    assert scored.where("predicted = label").count() > 860
+    assert_same_rows(rows_of(scored), rows_of(Classifier.load(spark, str(tmp_path)).score(users)))
+
+
+def test_the_minimiser_follows_a_curved_valley():
+    def rosenbrock(point):
+        x, y = point
+        return (1 - x) ** 2 + 100 * (y - x * x) ** 2, np.array([2 * x - 2 - 400 * x * (y - x * x), 200 * (y - x * x)])
+
+    np.testing.assert_allclose(minimise(rosenbrock, np.array([-1.2, 1]), 60), [1, 1], atol=1e-5)
+
+
 def test_folds_are_even_and_repeatable(spark):
     users = numbered_users(spark, 100, "1")
     dealt = rows_of(deal_folds(users, 3).select("user_id", "fold"))
