@@ -60,6 +60,7 @@ OPTIONS = {
     "target": {"required": True, "choices": TARGETS},
     "domain": {"default": DOMAINS[0], "choices": DOMAINS},
     "domains": {"nargs": "+", "choices": DOMAINS},
+    "compression": {"choices": ["gzip", "bzip2"], "help": "compress the text that is written"},
     "length": {"type": int, "default": SEQUENCE_LENGTH},
     "model-type": {"required": True, "choices": [DENSE_MODEL_TYPE, *MODEL_TYPES]},
     "model-version": {"required": True},
@@ -173,16 +174,17 @@ def bucket_domains(spark: SparkSession, args: Arguments) -> None:
     DomainTables(spark, args.output).write(BucketedLog(spark, args.input), args.domains or MODEL_DOMAINS, args.length)
 
 
-@command("input output cohort", Caps)
+@command("input output cohort compression", Caps)
 def clean(spark: SparkSession, args: Arguments) -> None:
     """Turn a cohort's raw clicks and ads into the clean log."""
-    cleaning.clean_cohort(spark, args.input, args.output, args.cohort, _overridden(Caps(), args))
+    caps = _overridden(Caps(), args)
+    cleaning.clean_cohort(spark, args.input, args.output, args.cohort, caps, compression=args.compression)
 
 
-@command("input cohort domains")
+@command("input cohort domains compression")
 def build_sequences(spark: SparkSession, args: Arguments) -> None:
     """Write sequence and corpus files beside a cohort's clean log."""
-    sequences.write_sequence_files(spark, args.input, args.cohort, args.domains or DOMAINS)
+    sequences.write_sequence_files(spark, args.input, args.cohort, args.domains or DOMAINS, args.compression)
 
 
 @command("input output domain", SkipGram)

@@ -99,12 +99,12 @@ USING first(indexes) AS idx, first(size) AS len
 
 
 def _write_sequences(spark: SparkSession, data_dir: str, domains: Sequence[str]) -> str:
-    """A new folder with both cohorts' clean logs, sequence files and corpus."""
+    """A new folder with both cohorts' clean logs, sequence files and corpus, all as gzip text."""
     output_dir = new_folder(spark, "sequence-files")
 
     def write(cohort: str) -> None:
-        cleaning.clean_cohort(spark, data_dir, output_dir, cohort)
-        write_sequence_files(spark, output_dir, cohort, domains)
+        cleaning.clean_cohort(spark, data_dir, output_dir, cohort, compression="gzip")
+        write_sequence_files(spark, output_dir, cohort, domains, compression="gzip")
 
     run_each(spark, write, COHORTS)
     return output_dir

@@ -9,6 +9,7 @@ from clickloom.models.skipgram import SkipGram, learn_vectors
 from clickloom.operators import blocks, sampling, vectors
 from clickloom.operators.audiences import audience_features
 from clickloom.plans.end_to_end import EndToEnd
+from clickloom.queries import preparation
 from clickloom.session import setting
 from clickloom.sources import workspace
 from tests import compare
@@ -140,3 +141,10 @@ def test_resampling_takes_more_tasks_for_more_rows(spark, monkeypatch):
 def test_users_of_a_single_domain_do_not_fetch_per_shuffle_partition_either(spark, log, token_vectors, wide_shuffles):
     users = vectors.embed_users(*log, token_vectors, DOMAINS[:1])
     assert compare.bytes_shuffled(spark, users.toArrow) < 25 * 200 * 64 * 4
+
+
+def test_all_that_the_sequence_job_writes_is_smaller_than_its_sequence_lines(spark, larger_tables):
+    made = []
+    stages = compare.stages_of(spark, lambda: made.append(preparation.build_sequence_files(spark, larger_tables)))
+    text = made[0].select(F.sum(F.length(F.coalesce("line", "drawn_line")))).first()[0]
+    assert 0 < sum(stage.outputBytes() for stage in stages) < text
