@@ -260,7 +260,7 @@ def samples_from_sequence_files(spark: SparkSession, data_dir: str) -> DataFrame
     entries = vocabulary.build_vocabulary(read_clicks(spark, data_dir), read_ads(spark, data_dir), MODEL_DOMAINS)
     write_word_map(entries, f"{folder}/maps", ["domain"])
     write = partial(datasets.write_samples_from_files, spark, folder, f"{folder}/maps", folder, labels_dir=data_dir)
-    run_each(spark, write, COHORTS)
+    run_each(spark, partial(write, compression="gzip"), COHORTS)
     line, is_whole = F.col("line"), F.col("is_whole")
     lines = read_lines(spark, datasets.dataset_folder(folder, "rnn3", FIRST_VERSION, AGE), ["cohort", "split"])
     return _with_is_whole(lines.withColumn("user_id", F.substring_index(line, " ", 1).cast("bigint")), folder).select(

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from clickloom import session
 from clickloom.models.graph import graph_user_vectors
 from clickloom.models.skipgram import SkipGram, learn_vectors
-from clickloom.operators import blocks, sampling, vectors
+from clickloom.operators import blocks, sampling, vectors, vocabulary
 from clickloom.operators.audiences import audience_features
 from clickloom.plans.end_to_end import EndToEnd
 from clickloom.queries import preparation
 from clickloom.session import setting
-from clickloom.sources import workspace
+from clickloom.sources import lines, workspace
 from tests import compare
 
 N_CLICKS, DOMAINS = 40_000, ["creative_id", "advertiser_id"]
@@ -148,3 +148,27 @@ def test_all_that_the_sequence_job_writes_is_smaller_than_its_sequence_lines(spa
     stages = compare.stages_of(spark, lambda: made.append(preparation.build_sequence_files(spark, larger_tables)))
     text = made[0].select(F.sum(F.length(F.coalesce("line", "drawn_line")))).first()[0]
     assert 0 < sum(stage.outputBytes() for stage in stages) < text
+
+
+def test_stored_sequences_are_encoded_without_a_shuffled_row_per_token(spark, wide_shuffles):
+    domain = F.explode(F.lit(DOMAINS)).alias("domain")
+    tokens = F.expr("transform(sequence(1, 30 + id % 20), place -> string(pmod(hash(id, place), 120))) AS tokens")
+    sequences = spark.range(1_000).select(F.col("id").alias("user_id"), tokens, domain)
+    word_map = spark.range(100).selectExpr("string(id) AS token", "int(id + 3) AS idx").select("*", domain)
+
+    def encoded():
+        return compare.rows_of(vocabulary.encode_token_sequences(sequences, word_map, [], DOMAINS))
+
+    found = []
+    assert compare.records_shuffled(spark, lambda: found.extend(encoded())) < 40_000
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10m"):
+        compare.assert_same_rows(found, encoded())
+
+
+def test_the_last_line_of_a_key_is_found_without_shuffling_its_text(spark):
+    text = "array_join(transform(sequence(1, 20), place -> sha2(string(id * 20 + place), 256)), ' ') AS text"
+    rows = spark.range(1_000).selectExpr("id % 990 AS key", "string(id % 7) AS file_name", "id AS line_no", text)
+    found = []
+    assert compare.bytes_shuffled(spark, lambda: found.extend(lines.last_lines(rows, ["key"]).collect())) < 200_000
+    expected = compare.rows_of(lines.last_line_wins(rows, ["key"], "text"))
+    compare.assert_same_rows([(row.key, row.text) for row in found], expected)
