@@ -193,3 +193,38 @@ def test_attention_equals_its_definition_without_a_key_and_value_per_step():
         attended = np.einsum("sh,shd->hd", weights / weights.sum(axis=0), value)
         np.testing.assert_allclose(row, own[0] + attended.ravel(), atol=1e-12)
     assert peak < steps.nbytes
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def random_histories(rng, count, width):
+    histories = [rng.normal(size=(length, width)) for length in rng.integers(1, 100, count)]
+    return histories, pa.record_batch({"inputs": [steps.ravel() for steps in histories]})
+
+
+def test_an_lstm_learns_from_a_batch_in_the_memory_of_the_batch_before():
+    rng, network = np.random.default_rng(0), Network(4, 3, (), LSTM, units=32)
+    weights = network.views(rng.normal(0, 0.3, network.n_parameters))
+    gradient, expected = np.zeros((2, network.n_parameters))
+    used = Chain(weights, network.views(gradient))
+
+    def learn(chain, users):
+        states = network.encode(chain, users)
+        chain.backward(states)
+        return states
+
+    for count in (5, 60, 1, 40):
+        histories, users = random_histories(rng, count, 4)
+        last_states = [plain_networks.lstm(steps, weights["lstm_0"])[-1] for steps in histories]
+        np.testing.assert_allclose(learn(used, users), last_states, atol=1e-12)
+        learn(Chain(weights, network.views(expected)), users)
+        np.testing.assert_array_equal(gradient, expected)
+    one_state_per_step = sum(map(len, histories)) * network.units * gradient.itemsize
+    assert peak_bytes(lambda: learn(used, users)) < one_state_per_step
