@@ -228,3 +228,18 @@ def test_an_lstm_learns_from_a_batch_in_the_memory_of_the_batch_before():
         np.testing.assert_array_equal(gradient, expected)
     one_state_per_step = sum(map(len, histories)) * network.units * gradient.itemsize
     assert peak_bytes(lambda: learn(used, users)) < one_state_per_step
+
+
+def test_a_run_that_stops_early_trains_only_the_epochs_that_it_saves(spark, separable_users, tmp_path, monkeypatch):
+    trained = []
+
+    def watched(*arguments):
+        sums = sum_over_tasks(*arguments)
+        trained.append("state" in sums)
+        return sums
+
+    monkeypatch.setattr("clickloom.models.training.sum_over_tasks", watched)
+    run = NetworkRun(ModelFolder(spark, f"{tmp_path}/model", GENDER), Network(2, 2, (16,)))
+    for stop_after, last_epoch in [(1, 2), (2, 4), (5, 5)]:
+        run.train(separable_users, replace(SHORT_TRAINING, epochs=5), stop_after)
+        assert sum(trained) == run.curve().agg(F.max("epoch")).first()[0] == last_epoch
