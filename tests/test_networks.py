@@ -243,3 +243,17 @@ def test_a_run_that_stops_early_trains_only_the_epochs_that_it_saves(spark, sepa
     for stop_after, last_epoch in [(1, 2), (2, 4), (5, 5)]:
         run.train(separable_users, replace(SHORT_TRAINING, epochs=5), stop_after)
         assert sum(trained) == run.curve().agg(F.max("epoch")).first()[0] == last_epoch
+
+
+def test_a_shard_reaches_its_task_whole_but_in_small_batches(spark, separable_users, monkeypatch):
+    sizes = []
+
+    def watched(users, n_shards, work):
+        sizes.append(sum_over_tasks(users, n_shards, lambda batches: {"n": np.array([*map(len, batches)])})["n"])
+        return sum_over_tasks(users, n_shards, work)
+
+    monkeypatch.setattr("clickloom.models.training.sum_over_tasks", watched)
+    network, training = Network(2, 2, (16,)), replace(SHORT_TRAINING, epochs=1, shards=1)
+    [(_, outcomes)] = train_epochs(separable_users, network, training, fresh_start(network, 1))
+    assert [outcome.n_users for outcome in outcomes] == [500, 100]
+    assert {(size.sum(), size.max()) for size in sizes} == {(600, 128)}
