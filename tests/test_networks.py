@@ -12,7 +12,7 @@ from clickloom.models.layers import Chain
 from clickloom.models.networks import ATTENTION, LSTM, Network
 from clickloom.models.scoring import supplied_network
 from clickloom.models.tasks import sum_over_tasks
-from clickloom.models.training import Training, fresh_start, loss_and_slope, train_epochs
+from clickloom.models.training import Training, _RoundTask, fresh_start, loss_and_slope, train_epochs
 from clickloom.plans import supplied
 from clickloom.plans.model_folder import ModelFolder
 from clickloom.plans.network_run import NetworkRun
@@ -257,3 +257,21 @@ def test_a_shard_reaches_its_task_whole_but_in_small_batches(spark, separable_us
     [(_, outcomes)] = train_epochs(separable_users, network, training, fresh_start(network, 1))
     assert [outcome.n_users for outcome in outcomes] == [500, 100]
     assert {(size.sum(), size.max()) for size in sizes} == {(600, 128)}
+
+
+def test_adam_decays_kernels_only_and_needs_no_copy_of_a_layer():
+    rng, network, training = np.random.default_rng(0), Network(300, 3, (700,)), Training(l2=0.5)
+    task, state = _RoundTask(network, training, 1, 1), np.zeros((3, network.n_parameters))
+    state[0] = parameters = rng.normal(size=network.n_parameters)
+    mean, square, l2 = np.zeros_like(state)
+    for kernel, _ in network.views(l2).values():
+        kernel[:] = training.l2
+    for step in (1, 2, 3):
+        gradient = rng.normal(size=network.n_parameters)
+        slope = gradient + l2 * parameters
+        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
+        spread = (np.sqrt(square) + 1e-7 * 0.001**0.5) / (1 - 0.999**step) ** 0.5
+        parameters = parameters - training.learning_rate * mean / (1 - 0.9**step) / spread
+        peak = peak_bytes(lambda: task._adam_step(state, gradient, step))
+        np.testing.assert_allclose(state[0], parameters, rtol=0, atol=1e-12)
+        assert peak < gradient.nbytes / 3
