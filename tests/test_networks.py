@@ -11,7 +11,7 @@ from clickloom.defaults import AGE, GENDER
 from clickloom.models.layers import Chain
 from clickloom.models.networks import ATTENTION, LSTM, Network
 from clickloom.models.scoring import supplied_network
-from clickloom.models.tasks import sum_over_tasks
+from clickloom.models.tasks import USERS_PER_STEP, map_users, sum_over_tasks
 from clickloom.models.training import Training, _RoundTask, fresh_start, loss_and_slope, train_epochs
 from clickloom.plans import supplied
 from clickloom.plans.model_folder import ModelFolder
@@ -275,3 +275,14 @@ def test_adam_decays_kernels_only_and_needs_no_copy_of_a_layer():
         peak = peak_bytes(lambda: task._adam_step(state, gradient, step))
         np.testing.assert_allclose(state[0], parameters, rtol=0, atol=1e-12)
         assert peak < gradient.nbytes / 3
+
+
+def test_a_task_maps_all_its_users_with_one_chain_and_so_with_one_working_memory(spark):
+    chains = []
+
+    def count_chains(chain, part):
+        chains.append(chain)
+        return [np.full((len(part), 1), len(set(map(id, chains))))]
+
+    mapped = map_users(spark.range(0, 3 * USERS_PER_STEP, 1, 1), {}, [], ["n_chains"], count_chains)
+    assert [row.n_chains for row in mapped.collect()] == [[1]] * 3 * USERS_PER_STEP
