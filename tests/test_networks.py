@@ -286,3 +286,28 @@ def test_a_task_maps_all_its_users_with_one_chain_and_so_with_one_working_memory
 
     mapped = map_users(spark.range(0, 3 * USERS_PER_STEP, 1, 1), {}, [], ["n_chains"], count_chains)
     assert [row.n_chains for row in mapped.collect()] == [[1]] * 3 * USERS_PER_STEP
+
+
+def test_a_full_sized_lstm_multiplies_in_small_aligned_products_and_keeps_its_results(monkeypatch):
+    rng, network = np.random.default_rng(0), Network(128, 2, (), LSTM)
+    parameters, direction = rng.normal(0, 0.05, (2, network.n_parameters))
+    gradient, (histories, users) = np.zeros_like(parameters), random_histories(rng, 70, 128)
+    chain, products, matmul = Chain(network.views(parameters), network.views(gradient)), [], np.matmul
+
+    def watched(x, matrix, out):
+        products.append((x.shape[-2] * x.shape[-1] * matrix.shape[-1], matrix.ctypes.data % 64))
+        return matmul(x, matrix, out=out)
+
+    def loss_at(point):
+        return np.square(network.encode(Chain(network.views(point)), users)).sum() / 2
+
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "matmul", watched)
+        states = network.encode(chain, users)
+        chain.backward(states)
+    # The last product gives the kernel's gradient, over all ticks at once.
+    assert all(size <= 1_000_000 and not misaligned for size, misaligned in products[:-1])
+    last_states = [plain_networks.lstm(steps, chain.weights["lstm_0"])[-1] for steps in histories]
+    np.testing.assert_allclose(states, last_states, atol=1e-12)
+    difference = (loss_at(parameters + 1e-5 * direction) - loss_at(parameters - 1e-5 * direction)) / 2e-5
+    assert gradient @ direction == pytest.approx(difference, rel=1e-6)
