@@ -22,6 +22,7 @@ from clickloom.plans import classic, end_to_end, neural
 from clickloom.plans.delivered_dataset import read_delivered_dataset
 from clickloom.plans.embeddings import read_item_vectors
 from clickloom.plans.model_folder import ModelFolder
+from clickloom.plans.model_inputs import InputLayout
 from clickloom.plans.widths import compare_widths
 from clickloom.queries import prediction
 from clickloom.queries.sql_parts import MATCHED
@@ -378,3 +379,32 @@ def test_end_to_end_continues_with_the_stage_that_was_cut_short(spark, data, tmp
     assert json_in(tmp_path / "submit/0001/pred_models.json") == ["pooled_age_0001", "pooled_gender_0001"]
     for target in (AGE, GENDER):
         assert_is_a_good_model(ModelFolder(spark, f"{tmp_path}/models/pooled_{target.name}_0001", target))
+
+
+@pytest.fixture
+def stored_inputs(monkeypatch):
+    """The type of the inputs in every table of samples that a training job stores."""
+    types, materialize = [], neural.materialize
+
+    def watched(samples, *rest):
+        types.append(dict(samples.dtypes)["inputs"])
+        return materialize(samples, *rest)
+
+    monkeypatch.setattr(neural, "materialize", watched)
+    return types
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_sequences_are_stored_as_bytes_and_train_like_arrays(
+    spark, data, tmp_path, monkeypatch, stored_inputs, broadcast_limit
+):
+    def scores(version):
+        model = ModelId("rnn2cate", AGE, version)
+        run = neural.train_sequence_network(spark, data, str(tmp_path), model, **ONE_SMALL_EPOCH)
+        return run.folder.scores().sort("cohort", "user_id").collect()
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        from_bytes, embed = scores("1"), InputLayout.embed
+        assert stored_inputs == ["binary"]
+        monkeypatch.setattr(InputLayout, "embed", lambda *arguments, as_bytes: embed(*arguments))
+        assert scores("2") == from_bytes and stored_inputs == ["binary", "array<float>"]
