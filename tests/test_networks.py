@@ -311,3 +311,31 @@ def test_a_full_sized_lstm_multiplies_in_small_aligned_products_and_keeps_its_re
     np.testing.assert_allclose(states, last_states, atol=1e-12)
     difference = (loss_at(parameters + 1e-5 * direction) - loss_at(parameters - 1e-5 * direction)) / 2e-5
     assert gradient @ direction == pytest.approx(difference, rel=1e-6)
+
+
+def test_an_epoch_reads_an_item_vector_once_per_shard_and_learns_the_same(spark, monkeypatch):
+    rng, read = np.random.default_rng(0), []
+    items = rng.normal(size=(10, 8))
+    # Every user has two samples, and each step holds the vectors of two items.
+    histories = [items[rng.integers(10, size=2 * length)].ravel().tolist() for length in rng.integers(1, 20, 600)]
+    rows = [(n // 2, "tr" if n % 5 else "va", 1 + n % 2, inputs) for n, inputs in enumerate(histories)]
+
+    def watched(users, *rest):
+        read.append(users.select(F.sum(F.length("inputs"))).first()[0])
+        return sum_over_tasks(users, *rest)
+
+    def trained(rows, *vector_width):
+        users = spark.createDataFrame(rows, "user_id bigint, split string, label int, inputs array<float>")
+        network, training = Network(16, 2, (4,), LSTM, units=4), replace(SHORT_TRAINING, epochs=1)
+        [(progress, outcomes)] = train_epochs(users, network, training, fresh_start(network, 1), *vector_width)
+        _, _, labels, inputs = zip(*(row for row in rows if row[1] == "va"))
+        logits = network.logits(Chain(network.views(progress.state[0])), pa.record_batch({"inputs": inputs}))
+        assert outcomes[1].loss == pytest.approx(loss_and_slope(logits, np.array(labels) - 1, None)[0].mean())
+        assert [outcome.n_users for outcome in outcomes] == [480, 120]
+        return progress.state
+
+    monkeypatch.setattr("clickloom.models.training.sum_over_tasks", watched)
+    by_step = trained(rows)
+    assert read[-1] == SHORT_TRAINING.shards * len(items) ** 2 * 16 * 4
+    np.testing.assert_array_equal(trained(rows[::-1], 8), by_step)
+    assert read[-1] == SHORT_TRAINING.shards * items.size * 4
